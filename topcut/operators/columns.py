@@ -1,0 +1,21 @@
+"""Checks and changes that concern a table's column names. None of them reads a row."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+
+def lowercase_names(table: DataFrame) -> DataFrame:
+    """Lower-case the column names, refusing names that would become the same."""
+    lowered = [name.lower() for name in table.columns]
+    clashing = [name for name in table.columns if lowered.count(name.lower()) > 1]
+    if clashing:
+        raise ValueError(f"Column names differ only in case: {', '.join(clashing)}")
+    return table if lowered == table.columns else table.toDF(*lowered)
+
+
+def require_columns(table: DataFrame, needed: Iterable[str], described_as: str) -> None:
+    """Raise a ``KeyError`` that names the first of the ``needed`` columns that is missing."""
+    missing = [name for name in needed if name not in table.columns]
+    if missing:
+        raise KeyError(f"Column {missing[0]} is missing from {described_as}")
