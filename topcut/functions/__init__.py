@@ -9,3 +9,14 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """The sum of ``value`` over the rows that meet ``condition``; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(condition, as_column(value))))
+
+
+def first_label(otherwise: str | None = None, **conditions: Column) -> Column:
+    """The name of the first condition that holds, or ``otherwise``."""
+    labels = (F.when(condition, label) for label, condition in conditions.items())
+    return F.coalesce(*labels, F.lit(otherwise))

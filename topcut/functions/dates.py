@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from topcut.functions import ColumnOrName
 
+# A result is due within this many days of being played.
+DEADLINE_DAYS = 14
+
 
 def week_of(date: ColumnOrName = "date") -> Column:
     """The Monday of a date's week."""

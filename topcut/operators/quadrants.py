@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from topcut.functions.categories import quadrant
 from topcut.operators.joins import match
+from topcut.operators.totals import with_rate, with_support
+from topcut.sources.scratch import materialize
 
 RATE_THRESHOLD = 50
 
@@ -31,6 +33,11 @@ def classify(stats: DataFrame, *within: str, rate_threshold: float = RATE_THRESH
     return with_mean(stats, *within).withColumn("category", quadrant(strong, popular))
 
 
+def classify_totals(totals: DataFrame, *within: str) -> DataFrame:
+    """From counts to quadrants: drop the rare entrants, add the rate, store and classify."""
+    return classify(materialize(with_rate(with_support(totals))), *within)
+
+
 def in_category(report: DataFrame, label: str) -> DataFrame:
     """The rows of one quadrant. An unknown label gives none."""
     return report.where(F.col("category") == label)

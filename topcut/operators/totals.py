@@ -8,7 +8,7 @@ Tallies add up, so results are tallied by id before they meet the names: a deck
 a third of all results leaves each scan task as one row, and no name is copied to a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topcut.functions import ColumnOrName
@@ -43,14 +43,19 @@ def one_name_per_id(decks: DataFrame) -> DataFrame:
     return with_values(decks, "deck_id", "deck").groupBy("deck_id").agg(F.min("deck").alias("deck"))
 
 
-def tally(results: DataFrame, *keys: ColumnOrName, top_n: int = TOP_N) -> DataFrame:
-    """One tally for each group of results."""
-    return results.groupBy(*keys).agg(
+def tally_columns(top_n: int = TOP_N) -> list[Column]:
+    """The aggregates that make a tally of a group of results."""
+    return [
         F.count("*").alias("appearances"),
         F.count_if(made_cut(top_n)).alias("top_count"),
         F.min("date").alias("first_seen"),
         F.max("date").alias("last_seen"),
-    )
+    ]
+
+
+def tally(results: DataFrame, *keys: ColumnOrName, top_n: int = TOP_N) -> DataFrame:
+    """One tally for each group of results."""
+    return results.groupBy(*keys).agg(*tally_columns(top_n))
 
 
 def add_counts(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -83,6 +88,16 @@ def deck_totals(results: DataFrame, decks: DataFrame, *keys: str, top_n: int = T
     return name_tallies(tally(results, "deck_id", *keys, top_n=top_n), decks, *keys)
 
 
+def deck_sums(results: DataFrame, decks: DataFrame, **measures: Column) -> DataFrame:
+    """One row per deck with other figures than a tally's. Each measure is a count or a sum."""
+    by_id = results.groupBy("deck_id").agg(*(value.alias(name) for name, value in measures.items()))
+    return (
+        by_id.join(listings(decks), "deck_id")
+        .groupBy("deck_name")
+        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in measures))
+    )
+
+
 def with_support(totals: DataFrame, min_appearances: int = MIN_APPEARANCES) -> DataFrame:
     """Drop the groups that were seen too rarely to report."""
     return totals.where(F.col("appearances") >= min_appearances)

@@ -11,9 +11,9 @@ from topcut.functions.categories import (
     series_order,
     tooltip,
 )
-from topcut.operators.columns import require_columns
 from topcut.operators.quadrants import RATE_THRESHOLD, mean_of
 from topcut.plans.dashboard.report import build_report, deck_stats
+from topcut.sources.columns import require_columns
 from topcut.sources.tables import Source
 
 CHART_COLUMNS = ("deck", "appearances", "top_rate", "category", "top_count")

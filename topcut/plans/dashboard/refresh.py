@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topcut.operators.columns import lowercase_names
 from topcut.operators.quadrants import in_report_order
 from topcut.plans.dashboard.chart import chart_dividers, chart_points, chart_series
 from topcut.plans.dashboard.report import build_report
+from topcut.sources.columns import lowercase_names
 from topcut.sources.outputs import OutputFolder
 from topcut.sources.scratch import scratch_path
 from topcut.sources.tables import Source

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from topcut.functions.categories import bubble_size, series_color, series_order, tooltip
 from topcut.functions.names import display_name
 from topcut.functions.rates import made_cut, percent, round_half_up
-from topcut.operators.columns import lowercase_names
 from topcut.operators.quadrants import classify, in_report_order, mean_of, with_mean
 from topcut.operators.totals import COUNTS, DATES, deck_totals, join_names, with_rate, with_support
 from topcut.plans.dashboard.report import build_report, deck_stats
+from topcut.sources.columns import lowercase_names
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 

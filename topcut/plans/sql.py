@@ -31,6 +31,11 @@ def period(unit: str, column: str = "date") -> str:
     return f"date_trunc('{unit}', {column})::DATE"
 
 
+def fold(name: str) -> str:
+    """A name in lower case, with its white space reduced to single inner spaces."""
+    return rf"trim(regexp_replace(lower({name}), '[\t-\r\x85\pZ]+', ' ', 'g'), ' ')"
+
+
 TOTALS = f"""{JOINED},
 totals AS (
     SELECT deck_name, lower(deck_name) AS deck, {COUNTS}, {rate()} AS top_rate,

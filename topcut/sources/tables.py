@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.operators.columns import lowercase_names, require_columns
 from topcut.sources import schemas
+from topcut.sources.columns import lowercase_names, require_columns
 from topcut.sources.files import FileSystem
 from topcut.sources.outputs import OutputFolder
 
