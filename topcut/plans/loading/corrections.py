@@ -22,23 +22,33 @@ def is_applicable() -> Column:
     return F.col("kind").isin(UPSERT, DELETE)
 
 
-def corrections_in_force(corrections: DataFrame) -> DataFrame:
+def last_issued(corrections: DataFrame, *also_by: Column) -> DataFrame:
     """The last issued correction of each finish; the greater id wins a tie.
 
     Neither the order of arrival nor redelivery matters, and ``corrections`` may be a stream.
     """
-    deleted = F.col("kind") == DELETE
-    values = (F.when(~deleted, F.col(name)).alias(name) for name in FINISH_VALUES)
-    change = F.struct("issued_at", "correction_id", deleted.alias("deleted"), *values)
+    change = F.struct("issued_at", "correction_id", "kind", *FINISH_VALUES)
     return (
-        corrections.where(is_applicable())
-        .groupBy(*FINISH_KEY)
+        corrections.groupBy(*FINISH_KEY, *also_by)
         .agg(F.max(change).alias("change"))
         .select(*FINISH_KEY, "change.*")
-        .select(*FINISH_KEY, "correction_id", "deleted", *FINISH_VALUES, "issued_at")
     )
 
 
+def as_changes(corrections: DataFrame) -> DataFrame:
+    """Show upserts and deletes as the state they leave a finish in; a deleted one has no values."""
+    deleted = F.col("kind") == DELETE
+    values = (F.when(~deleted, F.col(name)).alias(name) for name in FINISH_VALUES)
+    return corrections.select(
+        *FINISH_KEY, "correction_id", deleted.alias("deleted"), *values, "issued_at"
+    )
+
+
+def corrections_in_force(corrections: DataFrame) -> DataFrame:
+    """The one change that counts for each corrected finish."""
+    return as_changes(last_issued(corrections.where(is_applicable())))
+
+
 def _upserted_rows(in_force: DataFrame) -> DataFrame:
     loaded_at = F.col("issued_at").alias("loaded_at")
     return in_force.where(~F.col("deleted")).select(*FINISH_KEY, *FINISH_VALUES, loaded_at)

@@ -27,11 +27,12 @@ def add_load(output: OutputFolder, load: DataFrame, label: str) -> bool:
     Only the decks in the load are rewritten. The label is committed with them, so a load
     counts exactly once however often it is offered or the job stops. Returns whether it was new.
     """
-    if label in output.labels():
+    if label in output.marks():
         return False
     arrived = _tally_ids(load)
     touched = output.read_or_empty(TALLIES, like=arrived).join(arrived, "deck_id", "left_semi")
-    with output.commit(label) as commit:
+    with output.commit() as commit:
+        commit.mark(label)
         commit.upsert(TALLIES, add_tallies(touched.unionByName(arrived), "deck_id"), ["deck_id"])
     return True
 
@@ -40,7 +41,7 @@ def catch_up(spark: SparkSession, source_dir: str, output_dir: str) -> OutputFol
     """Add the results loaded since the last run to ``deck_tallies``, a calendar year at a time."""
     output = OutputFolder(spark, output_dir)
     pending = Source(spark, source_dir).results
-    finished = [label for label in output.labels() if label.startswith(LOADED_THROUGH)]
+    finished = [label for label in output.marks() if label.startswith(LOADED_THROUGH)]
     if finished:
         pending = pending.where(_loaded_after(finished[-1].removeprefix(LOADED_THROUGH)))
     year_ends = pending.groupBy(F.year("loaded_at")).agg(F.max("loaded_at").cast("string"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topcut.functions import sum_if
 from topcut.functions.rates import TOP_N, made_cut
 from topcut.operators.joins import match
-from topcut.operators.ordering import quantile_of, with_running_total
+from topcut.operators.ordering import POSITIONS_PER_BLOCK, quantile_of, with_running_total
 from topcut.operators.totals import COUNTS, deck_sums, deck_totals, with_support, with_values
 from topcut.sources.tables import Source
 
@@ -18,7 +18,6 @@ QUARTILES = {
     "median_position": Fraction(1, 2),
     "q3_position": Fraction(3, 4),
 }
-POSITIONS_PER_BLOCK = 65_536
 
 
 def position_profile(results: DataFrame, decks: DataFrame) -> DataFrame:

@@ -1,8 +1,16 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a path that must not exist yet. A small partition gets one task, a large one many."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class FileSystem:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topcut.sources.files import FileSystem
+from topcut.sources.files import FileSystem, write_parquet
 
 MANIFESTS = "_manifests"
 COMMIT = "commit"
@@ -35,7 +35,7 @@ class _Table:
 @dataclass
 class _Manifest:
     number: int = 0
-    labels: list[str] = field(default_factory=list)
+    marks: dict[str, int] = field(default_factory=dict)
     tables: dict[str, _Table] = field(default_factory=dict)
 
 
@@ -52,7 +52,7 @@ def _scan(spark: SparkSession, folder: str, table: _Table) -> DataFrame:
 
 
 class Commit:
-    """Changes to the tables of one folder. Each method returns the rows it wrote, read back."""
+    """Changes to the tables of one folder. Each write returns its rows, read back."""
 
     def __init__(self, spark: SparkSession, path: str, manifest: _Manifest) -> None:
         self._spark = spark
@@ -75,6 +75,10 @@ class Commit:
             self.replace(name, _scan(self._spark, f"{self._path}/{name}", table))
         return written
 
+    def mark(self, name: str, progress: int = 0) -> None:
+        """Note that an input is taken, so that a rerun can tell that it must not take it again."""
+        self._manifest.marks[name] = progress
+
     def _parts(self, name: str) -> list[str]:
         table = self._manifest.tables.get(name)
         return table.parts if table else []
@@ -90,10 +94,7 @@ class Commit:
     ) -> DataFrame:
         folder = f"{self._path}/{name}"
         part = f"{self._manifest.number:010d}-{uuid4().hex[:12]}"
-        if partition_by:
-            # Few files for a small partition, many tasks for a large one.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.parquet(f"{folder}/{COMMIT}={part}", partitionBy=list(partition_by) or None)
+        write_parquet(rows, f"{folder}/{COMMIT}={part}", partition_by)
         schema = rows.schema.jsonValue()
         self._manifest.tables[name] = _Table(schema, [*kept, part], key)
         return _scan(self._spark, folder, _Table(schema, [part], key))
@@ -111,9 +112,9 @@ class OutputFolder:
         """The names of the published tables."""
         return sorted(self._newest().tables)
 
-    def labels(self) -> list[str]:
-        """The labels of the finished commits, oldest first: the loads or batches already taken."""
-        return self._newest().labels
+    def marks(self) -> dict[str, int]:
+        """What the finished commits have noted about their input, oldest first."""
+        return self._newest().marks
 
     def read(self, name: str) -> DataFrame:
         """The table as the newest commit left it."""
@@ -127,13 +128,11 @@ class OutputFolder:
         return self.read(name) if name in self.tables() else like.limit(0)
 
     @contextmanager
-    def commit(self, label: str | None = None) -> Iterator[Commit]:
+    def commit(self) -> Iterator[Commit]:
         """Publish the changes made in the ``with`` block, unless it raises."""
         manifest = self._newest()
         manifest.number += 1
         yield Commit(self.spark, self.path, manifest)
-        if label is not None:
-            manifest.labels.append(label)
         self._files.create_text(
             f"{self.path}/{MANIFESTS}", f"{manifest.number:010d}.json", json.dumps(asdict(manifest))
         )
@@ -153,4 +152,4 @@ class OutputFolder:
             return _Manifest()
         stored = json.loads(self._files.read_text(f"{self.path}/{MANIFESTS}/{names[-1]}"))
         tables = {name: _Table(**table) for name, table in stored["tables"].items()}
-        return _Manifest(stored["number"], stored["labels"], tables)
+        return _Manifest(stored["number"], stored["marks"], tables)

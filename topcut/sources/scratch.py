@@ -1,12 +1,13 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topcut.sources.files import FileSystem
+from topcut.sources.files import FileSystem, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +33,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now, store them on shared storage and return the stored table.
 
     Later steps read the table instead of repeating the work, lose nothing when an
@@ -40,5 +41,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
