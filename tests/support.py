@@ -3,14 +3,16 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from topcut.plans.sql import JOINED
 from topcut.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {
@@ -29,12 +31,15 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def _arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
+    schema = to_arrow_schema(SCHEMAS[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write tuples as a Parquet file with the schema of the source table ``name``."""
-    schema = to_arrow_schema(SCHEMAS[name])
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(name, rows), path)
 
 
 def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -93,3 +98,35 @@ def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
     wanted = list(zip(expected.columns, types, strict=True))
     assert actual.dtypes == wanted, f"{actual.dtypes} != {wanted}"
     assert_same_rows(actual, expected.fetchall())
+
+
+def over_joined(source_dir: str, sql: str) -> list[tuple]:
+    """Run ``sql`` with ``joined`` standing for every result beside each name of its deck id."""
+    return run_sql(source_dir, f"WITH {JOINED} SELECT * FROM ({sql})")
+
+
+def by_key(rows: DataFrame | Iterable[Sequence], width: int = 1) -> dict:
+    """Map the first ``width`` cells of each row, which must not repeat, to the other cells."""
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else list(rows)
+    keyed = {row[0] if width == 1 else tuple(row[:width]): tuple(row[width:]) for row in rows}
+    assert len(keyed) == len(rows), "A key occurs twice"
+    return keyed
+
+
+def finish(
+    deck_id: int | None = 1,
+    position: int | None = 1,
+    day: str | None = "2024-01-06",
+    *,
+    tournament: int | None = 1,
+    player: int | None = 1,
+    loaded: str = "2024-01-07",
+) -> tuple:
+    """A row of results, with only the cells that matter to a test spelt out."""
+    played = date.fromisoformat(day) if day else None
+    return tournament, player, deck_id, position, played, datetime.fromisoformat(loaded)
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a DataFrame with the schema of the source table ``name``."""
+    return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])

@@ -60,23 +60,21 @@ def fit_prior(totals: DataFrame) -> tuple[float, float]:
     kinds = kinds.astype(int)
     weights = np.where(kinds == 2, -decks, decks)
 
-    def likelihood(alpha: float, total: float) -> float:
-        offsets = np.array([alpha, total - alpha, total])
+    def likelihood(alpha: float, beta: float) -> float:
+        offsets = np.array([alpha, beta, alpha + beta])
         return weights @ (_log_gamma(counts + offsets[kinds]) - _log_gamma(offsets)[kinds])
 
-    def best_alpha(total: float) -> float:
-        low, high = max(LOWEST, total - HIGHEST), min(HIGHEST, total - LOWEST)
-        return _best_between(lambda alpha: likelihood(alpha, total), low, high)
+    def best_alpha(beta: float) -> float:
+        return _best_between(lambda alpha: likelihood(alpha, beta), LOWEST, HIGHEST)
 
-    def profile(total: float) -> float:
-        return likelihood(best_alpha(total), total)
+    def profile(beta: float) -> float:
+        return likelihood(best_alpha(beta), beta)
 
-    # For a given alpha + beta there is one peak; over that sum there may be more, so scan first.
-    grid = np.geomspace(2 * LOWEST, 2 * HIGHEST, 25)
-    peak = int(np.argmax([profile(total) for total in grid]))
-    total = _best_between(profile, grid[max(peak - 1, 0)], grid[min(peak + 1, len(grid) - 1)])
-    alpha = best_alpha(total)
-    return min(max(alpha, LOWEST), HIGHEST), min(max(total - alpha, LOWEST), HIGHEST)
+    # The ridge of best pairs may have several peaks, so scan it before climbing one.
+    grid = np.geomspace(LOWEST, HIGHEST, 25)
+    peak = int(np.argmax([profile(beta) for beta in grid]))
+    beta = _best_between(profile, grid[max(peak - 1, 0)], grid[min(peak + 1, len(grid) - 1)])
+    return best_alpha(beta), beta
 
 
 def shrink_rates(results: DataFrame, decks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topcut.functions.dates import month_of
 from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.fixed_point import solve
+from topcut.operators.joins import match
 from topcut.operators.ordering import with_previous
 from topcut.operators.totals import one_name_per_id, with_values
 from topcut.sources.scratch import materialize
@@ -13,6 +14,9 @@ from topcut.sources.tables import Source
 
 DAMPING = 0.85
 
+# Scores travel this many switches between two writes of the table.
+STEPS_PER_PASS = 4
+
 
 def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
     """One row for each time that a player's next entry is with another deck."""
@@ -45,7 +49,7 @@ def switch_flows(results: DataFrame, decks: DataFrame) -> DataFrame:
 
 
 def switch_rank(
-    results: DataFrame, decks: DataFrame, damping: float = DAMPING, accuracy: float = 0.005
+    results: DataFrame, decks: DataFrame, damping: float = DAMPING, accuracy: float = 0.01
 ) -> DataFrame:
     """The PageRank of each deck in the graph of switches, within the relative ``accuracy``.
 
@@ -65,17 +69,25 @@ def switch_rank(
         .agg(*(F.sum(name).alias(name) for name in ("switches_in", "switches_out")))
     )
 
-    def pass_on(holdings: DataFrame) -> DataFrame:
-        shares = holdings.selectExpr("deck_key AS from_key", "try_divide(value, switches_out) AS share")
-        received = (
-            flows.join(shares, "from_key")
-            .groupBy(F.col("to_key").alias("deck_key"))
-            .agg(F.expr("sum(switches * share) AS received"))
+    links = materialize(
+        flows.join(nodes.withColumnRenamed("deck_key", "from_key"), "from_key").select(
+            F.col("from_key").alias("deck_key"),
+            "to_key",
+            (damping * F.col("switches") / F.col("switches_out")).alias("share"),
         )
-        target = 1 + damping * F.zeroifnull("received")
-        return holdings.join(received, "deck_key", "left").withColumn("target", target)
+    )
 
-    settled = F.max(F.abs("gap")) <= accuracy / 2
+    def pass_on(guess: DataFrame) -> DataFrame:
+        held = guess.selectExpr("deck_key", "value AS target")
+        for _ in range(STEPS_PER_PASS):
+            held = (
+                match(links, held, ["deck_key"], "left")
+                .groupBy(F.col("to_key").alias("deck_key"))
+                .agg(F.expr("1 + sum(share * coalesce(target, 1)) AS target"))
+            )
+        return guess.join(held, "deck_key", "left").fillna({"target": 1.0})
+
+    settled = F.max(F.abs("gap")) <= accuracy / (2 + accuracy)
     ranked = solve(nodes.withColumn("value", F.lit(1.0)), pass_on, settled)
     score = (F.col("value") / ranked.agg(F.sum("value")).scalar()).alias("score")
     return keys.named(ranked.select(*nodes.columns, score), deck_name="deck_key")
