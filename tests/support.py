@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -130,3 +131,16 @@ def finish(
 def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Tuples as a DataFrame with the schema of the source table ``name``."""
     return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -103,6 +103,7 @@ def merge_corrections(
     feed.require(CORRECTIONS)
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
+        commit.build_on(source_dir)
         commit.replace("rejected_corrections", feed.corrections.where(~is_applicable()).distinct())
         commit.replace(RESULTS, apply_corrections(source.results, feed.corrections))
     return output

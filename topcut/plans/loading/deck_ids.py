@@ -66,6 +66,7 @@ def upsert_decks(
     names = sheet_rows.select(cell_text("deck_text").alias("deck"))
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
+        commit.build_on(source_dir)
         extend_decks(commit, names, Source(spark, source_dir))
     return output
 

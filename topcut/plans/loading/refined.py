@@ -48,6 +48,7 @@ def load_sheets(
     lines = typed_lines(newest_sheets(feed.sheet_rows))
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
+        commit.build_on(source_dir)
         commit.replace("rejected_lines", rejected_lines(lines))
         accepted = commit.replace("accepted_lines", accepted_lines(lines))
         decks = extend_decks(commit, accepted, source)

@@ -36,6 +36,7 @@ class _Table:
 class _Manifest:
     number: int = 0
     marks: dict[str, int] = field(default_factory=dict)
+    bases: list[str] = field(default_factory=list)
     tables: dict[str, _Table] = field(default_factory=dict)
 
 
@@ -79,6 +80,12 @@ class Commit:
         """Note that an input is taken, so that a rerun can tell that it must not take it again."""
         self._manifest.marks[name] = progress
 
+    def build_on(self, source_dir: str) -> None:
+        """Let readers of this folder find in ``source_dir`` the tables that it does not hold."""
+        base = OutputFolder(self._spark, source_dir)
+        location = FileSystem(self._spark, base.path).absolute(base.path)
+        self._manifest.bases = list(dict.fromkeys([location, *base.bases()]))
+
     def _parts(self, name: str) -> list[str]:
         table = self._manifest.tables.get(name)
         return table.parts if table else []
@@ -116,6 +123,10 @@ class OutputFolder:
         """What the finished commits have noted about their input, oldest first."""
         return self._newest().marks
 
+    def bases(self) -> list[str]:
+        """The source folders that this one builds on, nearest first."""
+        return self._newest().bases
+
     def read(self, name: str) -> DataFrame:
         """The table as the newest commit left it."""
         table = self._newest().tables.get(name)
@@ -152,4 +163,4 @@ class OutputFolder:
             return _Manifest()
         stored = json.loads(self._files.read_text(f"{self.path}/{MANIFESTS}/{names[-1]}"))
         tables = {name: _Table(**table) for name, table in stored["tables"].items()}
-        return _Manifest(stored["number"], stored["marks"], tables)
+        return _Manifest(**{**stored, "tables": tables})

@@ -1,5 +1,7 @@
 """Reading the source tables of a folder."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from topcut.sources.outputs import OutputFolder
 
 
 class Source:
-    """A folder that holds each table as ``<name>.parquet``, or the output folder of a load."""
+    """A folder that holds each table as ``<name>.parquet``, or the output folder of a load.
+
+    An output folder offers the tables that the load wrote, and the others from its own source.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -74,10 +79,15 @@ class Source:
             require_columns(self.table(name), schemas.SCHEMAS[name].names, f"{self.path}/{name}")
 
     def _open(self, name: str) -> DataFrame:
-        plain = f"{self.path}/{name}.parquet"
-        if FileSystem(self.spark, plain).exists(plain):
-            return self.spark.read.parquet(plain)
-        published = OutputFolder(self.spark, self.path)
-        if name in published.tables():
-            return published.read(name)
-        raise FileNotFoundError(f"Source table not found: {plain}")
+        for folder in self._folders():
+            plain = f"{folder}/{name}.parquet"
+            if FileSystem(self.spark, plain).exists(plain):
+                return self.spark.read.parquet(plain)
+            published = OutputFolder(self.spark, folder)
+            if name in published.tables():
+                return published.read(name)
+        raise FileNotFoundError(f"Source table not found: {self.path}/{name}.parquet")
+
+    def _folders(self) -> Iterator[str]:
+        yield self.path
+        yield from OutputFolder(self.spark, self.path).bases()
