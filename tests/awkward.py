@@ -14,8 +14,8 @@ LONG_NAME = " | ".join(f"1x Card {number}" for number in range(250))
 
 NAMES = [
     *("Ember", "EMBER", "ember ", "Ember\t", "Embers", "Amber", "Emebr"),
-    *("Éclair", "Éclair", "Eclair", "Tide  Pool", "Tide Pool", "tide\npool"),
-    *(None, None, "", " ", " ", "a", "b", "ab", "ba", "aa", "aab"),
+    *("Éclair", "E\u0301clair", "Eclair", "Tide  Pool", "Tide\u00a0Pool", "tide\npool"),
+    *(None, None, "", " ", "\u2003", "a", "b", "ab", "ba", "aa", "aab"),
     *("🔥", "🔥🔥", "～", "霧の塔", "霧の森", "Болото", "болото"),
     *('100% "<b>%s</b>"', "it's \\ new", LONG_NAME, LONG_NAME.replace("Card 249", "Cart 249")),
     *("Gale", "Gale", "Moss", "Reed"),
@@ -24,7 +24,8 @@ DECKS = [
     *enumerate(NAMES),
     *((0, "Ember"), (1, "Reed"), (7, None), (36, "Gale"), (36, "Gale")),
     *((LEAST_ID, "Lowest"), (GREATEST_ID, "Highest"), (None, "Void"), (None, "MOSS"), (None, None)),
-    *((50, "Once"), (51, "Doubled"), (51, "Doubled"), (52, "Left"), (52, "Right"), (53, "Unplayed")),
+    *((50, "Once"), (51, "Doubled"), (51, "Doubled"), (52, "Left"), (52, "Right")),
+    (53, "Unplayed"),
 ]
 DECK_IDS = [*range(len(NAMES)), LEAST_ID, GREATEST_ID, 999, None, *[0] * 20]
 PLAYERS = [*range(5_000_000_000, 5_000_000_030), LEAST_ID, 0, None, None, *[7] * 15]
@@ -115,7 +116,8 @@ def write_awkward_source(folder: Path, seed: int = 1) -> str:
     ]
     chain = draw.sample(range(100, 140), 40)
     aliases = [*zip(chain, chain[1:], strict=False), (chain[0], 4), (2, 3), (3, 2), (2, 3), (5, 5)]
-    aliases += [(6, None), (None, 200), (None, None), (GREATEST_ID, LEAST_ID), (8, 9), (9, 7), (7, 8)]
+    aliases += [(6, None), (None, 200), (None, None), (GREATEST_ID, LEAST_ID)]
+    aliases += [(8, 9), (9, 7), (7, 8)]
     return write_source(
         folder,
         tournaments_fact=results,

@@ -55,6 +55,6 @@ def source_dir(request, source_folders):
 
 @pytest.fixture
 def larger_dir(request):
-    """Tables with enough rows to judge a model's accuracy: the last ``--source``, or a sample."""
+    """Tables with enough rows to show a model's accuracy: the last ``--source``, or a sample."""
     given = [name for name in request.config.getoption("source", None) or () if name not in SOURCES]
     return given[-1] if given else sample_dir("sf0.01")

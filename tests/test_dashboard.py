@@ -106,11 +106,13 @@ def test_the_report_is_delivered_in_order(spark):
 
 
 def test_the_report_needs_only_five_columns_in_any_case_and_width(spark, tmp_path):
-    results = {"Deck_ID": pa.array([1, 1], pa.int16()), "POSITION": [1, 9], "date": ["2024-01-06"] * 2}
+    ids = pa.array([1, 1], pa.int16())
+    results = {"Deck_ID": ids, "POSITION": [1, 9], "date": ["2024-01-06"] * 2}
     pq.write_table(pa.table(results), tmp_path / "tournaments_fact.parquet")
     pq.write_table(pa.table({"deck_id": [1], "Deck": ["Alpha"]}), tmp_path / "decks_dim.parquet")
     day = date(2024, 1, 6)
-    assert rows_of(deck_performance(spark, tmp_path)) == [("alpha", 2, 1, 50.0, day, day, "TOPPERS")]
+    report = deck_performance(spark, tmp_path)
+    assert rows_of(report) == [("alpha", 2, 1, 50.0, day, day, "TOPPERS")]
 
 
 def test_the_four_labels_partition_the_report(report):
@@ -134,7 +136,8 @@ def test_the_chart_names_the_first_missing_column(report, kept):
 def test_unknown_categories_have_no_points_and_empty_series_stay(report):
     relabelled = report.replace("CRINGES", "OTHER", "category")
     assert {row.deck for row in chart_points(relabelled).collect()} == {"alpha", "bravo", "charlie"}
-    assert rows_of(chart_series(relabelled))[-1] == (4, "CRINGES", "rgb(128, 128, 128)", 0, 0, 4, 50)
+    series = rows_of(chart_series(relabelled))
+    assert series[-1] == (4, "CRINGES", "rgb(128, 128, 128)", 0, 0, 4, 50)
 
 
 def test_a_refresh_replaces_all_tables_or_none(spark, tmp_path, monkeypatch):

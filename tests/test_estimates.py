@@ -7,9 +7,9 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from tests.support import by_key, finish, frame, over_joined
+from tests.support import by_key, finish, frame, over_joined, write_source
 from topcut.plans.estimates.bootstrap import resample_weights, top_rate_bootstrap
-from topcut.plans.estimates.preview import sampled_deck_preview, sampled_preview
+from topcut.plans.estimates.preview import sampled_deck_preview
 from topcut.plans.estimates.sketches import (
     approx_deck_reach,
     approx_finish_quantiles,
@@ -18,7 +18,7 @@ from topcut.plans.estimates.sketches import (
     estimate_reach,
 )
 from topcut.plans.sql import COUNTS
-from topcut.sources.schemas import DECKS, RESULTS
+from topcut.sources.schemas import DECKS
 
 
 def _holds_for(share, outcomes):
@@ -117,10 +117,14 @@ def test_preview_is_repeatable_and_close_for_well_played_decks(spark, source_dir
     )
 
 
-def test_preview_draws_each_copy_of_a_row_or_listing_on_its_own(spark):
-    results = frame(spark, RESULTS, [finish(1)] * 4000 + [finish(2)] * 2)
-    decks = frame(spark, DECKS, [(1, "copied rows")] + [(2, "copied listing")] * 2000)
-    sampled = {name: cells[0] for name, cells in by_key(sampled_preview(results, decks)).items()}
+def test_preview_draws_each_copy_of_a_row_or_listing_on_its_own(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        tournaments_fact=[finish(1)] * 4000 + [finish(2)] * 2,
+        decks_dim=[(1, "copied rows")] + [(2, "copied listing")] * 2000,
+    )
+    preview = sampled_deck_preview(spark, source)
+    sampled = {row.deck_name: row.sampled_rows for row in preview.collect()}
     assert sampled == pytest.approx({"copied rows": 400, "copied listing": 400}, abs=80)
 
 

@@ -22,7 +22,7 @@ def _apply(spark, function, texts):
 
 def test_rates_equal_exact_half_up_rounding(spark):
     every_half = spark.range(20_001).selectExpr("id AS top_count", "20000 AS appearances")
-    small = spark.range(500 * 500).selectExpr("id % 500 AS top_count", "id div 500 + 1 AS appearances")
+    small = spark.range(500 * 500).selectExpr("id % 500", "id div 500 + 1")
     exact = F.expr("(20000 * top_count + appearances) div (2 * appearances) / 100")
     assert every_half.union(small).where(top_rate() != exact).isEmpty()
     assert spark.range(1).select(top_rate("id", "id")).first()[0] is None
@@ -46,11 +46,11 @@ def test_dates_are_real_days_in_one_of_two_formats(spark):
 
 def test_plain_names_lose_case_accents_and_extra_space(spark):
     expected = {
-        " ÉCLAIR \t de Noël\n": "eclair de noel",
+        " ÉCLAIR\u00a0\t de\u2003Noe\u0308l\n": "eclair de noel",
         "İzmir": "izmir",
-        "한": "한",
-        "a​b": "a​b",
-        "́ \u0085": "",
+        "한": "\u1112\u1161\u11ab",
+        "a\u200bb": "a\u200bb",
+        "\u0301 \u0085": "",
         None: None,
     }
     assert _apply(spark, plain_name, expected) == expected
@@ -62,7 +62,8 @@ def _blanked(name):
 
 
 def _assert_patterns_meet_like_the_names(names):
-    hashed = dict(zip(names, edit_patterns.func(pa.array(names, pa.string())).to_pylist(), strict=True))
+    patterns = edit_patterns.func(pa.array(names, pa.string())).to_pylist()
+    hashed = dict(zip(names, patterns, strict=True))
     for one, other in combinations(names, 2):
         assert len(set(hashed[one]) & set(hashed[other])) == len(_blanked(one) & _blanked(other))
 

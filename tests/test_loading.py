@@ -52,7 +52,7 @@ def test_upserting_into_the_copy_adds_nothing(spark, source_folders, tmp_path):
     assert_same_rows(second.read(DECKS), rows_of(first.read(DECKS)))
 
 
-def test_a_stopped_load_is_completed_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_load_can_be_stopped_completed_and_repeated(spark, tmp_path, monkeypatch):
     source = write_source(
         tmp_path / "in",
         tournaments_fact=[finish(tournament=1), finish(tournament=2), finish(tournament=None)],
@@ -122,5 +122,6 @@ def test_catching_up_resumes_without_reading_finished_loads(spark, tmp_path, mon
     assert rows_of(output.read(TALLIES)) == [(1, 2, 1, date(2021, 1, 1), date(2022, 5, 1))]
 
     later.append(finish(1, 2, "2023-06-01", loaded="2023-06-02"))
-    catch_up(spark, write_source(tmp_path / "grown", tournaments_fact=[earlier, *later]), output.path)
+    grown = write_source(tmp_path / "grown", tournaments_fact=[earlier, *later])
+    catch_up(spark, grown, output.path)
     assert rows_of(output.read(TALLIES)) == [(1, 3, 2, date(2021, 1, 1), date(2023, 6, 1))]

@@ -1,7 +1,7 @@
 """The building blocks that split large groups give what the plain methods give."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from topcut.operators import pairs
 from topcut.operators.components import components
 from topcut.operators.fixed_point import ConvergenceError, solve
 from topcut.operators.matchups import against_field
+from topcut.operators.near_names import one_edit_apart, words_apart
 from topcut.operators.ordering import with_previous, with_row_number, with_running_total
 
 
@@ -37,7 +38,8 @@ def test_running_totals_over_blocks_equal_a_window(grouped, keys):
 
 @pytest.mark.parametrize("block_size", [1, 7, 40])
 def test_previous_rows_over_blocks_equal_a_window(grouped, block_size):
-    expected = grouped.select("*", F.lag(F.struct("id")).over(Window.partitionBy("key").orderBy("id")))
+    whole = Window.partitionBy("key").orderBy("id")
+    expected = grouped.select("*", F.lag(F.struct("id")).over(whole))
     actual = with_previous(grouped, ["key"], ["id"], F.floor(F.col("id") / block_size))
     assert_same_rows(actual, rows_of(expected))
 
@@ -56,6 +58,27 @@ def test_tiles_hold_each_pair_once(spark, monkeypatch):
     assert_same_rows(paired, expected)
 
 
+def test_names_one_edit_apart_are_all_found_whatever_their_letters_or_length(spark):
+    alphabet = "aé霧🔥"
+    names = {"".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)}
+    edits = {
+        (name, name[:cut] + letter + name[cut + 1 :])
+        for name in names
+        for cut in range(len(name))
+        for letter in ("", *alphabet)
+    }
+    long_pair = "ab" * 5000 + "b", "ab" * 5000
+    expected = {tuple(sorted(pair)) for pair in (*edits, long_pair) if pair[0] != pair[1]}
+    table = spark.createDataFrame(pa.table({"name": [*names, *long_pair]}))
+    assert_same_rows(one_edit_apart(table, "name").select("a.name", "b.name"), expected)
+
+
+def test_names_are_extended_by_whole_words_only(spark):
+    table = spark.createDataFrame(pa.table({"name": ["a", "a b", "a b c d", "ab", "b"]}))
+    extended = words_apart(table, "name", 2).select("a.name", "b.name")
+    assert_same_rows(extended, [("a", "a b"), ("a b", "a b c d")])
+
+
 def test_components_follow_chains_and_hubs_across_partitions(spark, monkeypatch):
     monkeypatch.setattr(components_module, "BATCHES_PER_SHORTCUT", 1)
     chain = random.Random(0).sample(range(-20, 60), 80)

@@ -6,7 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, by_key, finish, frame, over_joined, run_sql
+from tests.support import assert_same_rows, finish, frame, over_joined, run_sql
 from topcut.models.effects import deck_effect_net_of_players
 from topcut.models.elo import player_elo_ratings
 from topcut.models.strength import deck_strength_ratings, fit_strengths
@@ -65,7 +65,8 @@ def _bradley_terry(games):
 def test_strengths_solve_the_bradley_terry_equations(spark, source_dir):
     games = over_joined(
         source_dir,
-        """SELECT a.deck_name, b.deck_name, count(*) FROM joined a JOIN joined b USING (tournament_id)
+        """SELECT a.deck_name, b.deck_name, count(*)
+           FROM joined a JOIN joined b USING (tournament_id)
            WHERE a.position < b.position AND a.deck_name <> b.deck_name GROUP BY ALL""",
     )
     assert_same_rows(deck_strength_ratings(spark, source_dir), _bradley_terry(games), 0.01)

@@ -46,7 +46,7 @@ def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
         shared_folder(session("yarn"))
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path, monkeypatch):
+def test_upserts_replace_whole_keys_also_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_UPSERT_PARTS", 3)
     output, expected = OutputFolder(spark, tmp_path), []
     for rows in ([(1, "a"), (1, "b"), (None, "c")], [(None, "d")], [(2, "e")], [(1, "f")]):

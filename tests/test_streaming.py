@@ -67,7 +67,8 @@ def test_a_batch_relabels_decks_that_it_does_not_mention(deliver, output, decks)
     follow = partial(performance.follow_report, decks=decks)
 
     def report():
-        return by_key(output.read(performance.LIVE_REPORT).select("deck", "appearances", "category"))
+        published = output.read(performance.LIVE_REPORT)
+        return by_key(published.select("deck", "appearances", "category"))
 
     deliver(follow, [finish(1), finish(1), finish(2)])
     assert report() == {"alpha": (2, "TOPPERS")}
@@ -99,9 +100,9 @@ def test_an_older_upsert_does_not_revive_a_deleted_finish(deliver, output):
     def correction(number, kind, day):
         return number, 1, 1, kind, 5, 1, date(2024, 1, 6), datetime(2024, 2, day)
 
-    review = correction(3, "review", 9)
-    deliver(landing.follow_corrections, [correction(1, "delete", 2), review], CORRECTIONS)
-    deliver(landing.follow_corrections, [correction(2, "upsert", 1), review], CORRECTIONS, BOTH_STOPS)
+    follow, review = landing.follow_corrections, correction(3, "review", 9)
+    deliver(follow, [correction(1, "delete", 2), review], CORRECTIONS)
+    deliver(follow, [correction(2, "upsert", 1), review], CORRECTIONS, BOTH_STOPS)
     in_force = output.read(landing.CORRECTIONS_IN_FORCE)
     assert rows_of(in_force) == [(1, 1, 1, True, None, None, None, datetime(2024, 2, 2))]
     assert [row.kind for row in output.read(landing.REJECTED_CORRECTIONS).collect()] == ["review"]

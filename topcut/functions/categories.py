@@ -16,7 +16,9 @@ CATEGORIES = list(COLORS)
 TOPPERS, HIDDEN_GEMS, FAN_FAVOURITES, CRINGES = CATEGORIES
 
 # The hover text of a point: name, appearances, conversion rate and top-4 finishes.
-TOOLTIP = "<b>%s</b><br>Total de Aparições: %d<br>Taxa de Top 4: %.2f%%<br>Quantidade de Top 4: %d<br>"
+TOOLTIP = (
+    "<b>%s</b><br>Total de Aparições: %d<br>Taxa de Top 4: %.2f%%<br>Quantidade de Top 4: %d<br>"
+)
 
 MARKER_SCALE = 3
 

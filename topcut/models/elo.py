@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topcut.functions.dates import month_of
 from topcut.operators.joins import match
 from topcut.operators.matchups import against_field
-from topcut.operators.ordering import POSITIONS_PER_BLOCK, with_running_total
+from topcut.operators.standings import with_standing
 from topcut.operators.totals import with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -21,41 +21,35 @@ ACCURACY = 1e-12
 
 
 def _entries(results: DataFrame) -> DataFrame:
-    """Each player's ``rivals`` in a tournament, and their ``score``: wins plus half the draws."""
-    finishes = with_values(results, "tournament_id", "player_id", "position", "date")
-    entries = materialize(
-        finishes.groupBy("tournament_id", "player_id").agg(
-            F.min("position").alias("place"), F.min("date").alias("date")
-        )
+    """One row per rated tournament and player, with its ``month`` as a day number.
+
+    ``score`` is the wins plus half the draws against all ``players``, a draw with oneself included.
+    """
+    best = materialize(
+        with_values(results, "tournament_id", "player_id", "position", "date")
+        .groupBy("tournament_id", "player_id")
+        .agg(F.min("position").alias("position"), F.min("date").alias("date"))
+        .withColumn("weight", F.lit(1))
     )
-    months = entries.groupBy("tournament_id").agg(F.unix_date(month_of(F.min("date"))).alias("month"))
-    places = with_running_total(
-        entries.groupBy("tournament_id", "place").agg(F.count("*").alias("level")),
-        keys=["tournament_id"],
-        order="place",
-        weight="level",
-        block=F.floor(F.col("place") / POSITIONS_PER_BLOCK),
-    ).where("total > 1")
-    scored = match(match(entries, places, ["tournament_id", "place"]), months, ["tournament_id"])
-    return scored.selectExpr(
-        "tournament_id",
-        "player_id",
-        "total - 1 AS rivals",
-        "total - running_total + (level - 1) / 2 AS score",
-        "month",
+    months = best.groupBy("tournament_id").agg(F.unix_date(month_of(F.min("date"))).alias("month"))
+    return (
+        match(with_standing(best), months, ["tournament_id"])
+        .withColumn("players", F.expr("ahead + level + behind"))
+        .withColumn("score", F.expr("behind + level / 2"))
+        .where("players > 1")
+        .select("tournament_id", "player_id", "weight", "players", "score", "month")
     )
 
 
 def _after_month(ratings: DataFrame, entries: DataFrame, k_factor: float) -> DataFrame:
     """Add one month's changes, all worked out from the ratings at its start."""
-    rated = entries.join(ratings.select("player_id", "gain"), "player_id", "left").selectExpr(
-        *entries.columns, f"pow(10, zeroifnull(gain) / {POINTS_PER_DECADE}) AS strength", "1 AS weight"
-    )
-    # An entry comes back in parts, one per band of opponents; it draws the game against itself.
-    changes = against_field(rated, ["tournament_id"], ACCURACY).selectExpr(
-        "player_id",
-        f"{k_factor:e} * ((score + 5e-1) * opponents / (rivals + 1) - expected_wins) / rivals AS gain",
-        "0 AS peak",
+    strength = F.expr(f"pow(10, zeroifnull(gain) / {POINTS_PER_DECADE})")
+    rated = entries.join(ratings, "player_id", "left").withColumn("strength", strength)
+
+    # An entry comes back in parts, one per band of opponents, and its score is shared among them.
+    surprise = F.expr("(score * opponents / players - expected_wins) / (players - 1)")
+    changes = against_field(rated, ["tournament_id"], ACCURACY).select(
+        "player_id", (k_factor * surprise).alias("gain"), F.lit(0.0).alias("peak")
     )
     return (
         ratings.unionByName(changes)

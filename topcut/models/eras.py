@@ -67,16 +67,18 @@ def best_cuts(
     least[0, 0] = 0
     choices = []
 
-    # Entry i of these covers an era from week i to the current week.
+    # Entry i covers an era from week i to the current week: the sum of its weeks' squared lengths,
+    # each over its size, and the squared length of their sum.
     apart, pooled = np.zeros(len(sizes)), np.zeros(len(sizes))
     for last, row in enumerate(products):
-        open_eras = slice(last + 1)
-        apart[open_eras] += row[last] / sizes[last]
-        pooled[open_eras] += 2 * row[::-1].cumsum()[::-1] - row[last]
-        cost = apart[open_eras] - pooled[open_eras] / (rows_before[last + 1] - rows_before[open_eras])
-        totals = least[:-1, open_eras] + cost
+        begun = slice(last + 1)
+        apart[begun] += row[last] / sizes[last]
+        pooled[begun] += 2 * row[::-1].cumsum()[::-1] - row[last]
+        rows = rows_before[last + 1] - rows_before[begun]
+        cost = np.maximum(apart[begun] - pooled[begun] / rows, 0)
+        totals = least[:-1, begun] + cost
         least[1:, last + 1] = totals.min(axis=1)
-        choices.append([(int(first), max(float(cost[first]), 0.0)) for first in totals.argmin(axis=1)])
+        choices.append([(int(first), float(cost[first])) for first in totals.argmin(axis=1)])
 
     cuts, last = [], len(sizes) - 1
     for era in reversed(range(eras)):
@@ -89,7 +91,8 @@ def best_cuts(
 def find_eras(results: DataFrame, decks: DataFrame, eras: int = 8) -> DataFrame:
     """The cheapest division of the weeks that have results into ``eras`` unbroken stretches."""
     dated = with_values(results, "date").withColumn("week", F.unix_date(week_of()))
-    weekly = materialize(deck_totals(dated, decks, "week").select("deck_name", "week", "appearances"))
+    totals = deck_totals(dated, decks, "week")
+    weekly = materialize(totals.select("deck_name", "week", "appearances"))
     calendar = sorted(weekly.groupBy("week").agg(F.sum("appearances")).collect())
     weeks, sizes = np.array(calendar, dtype=np.int64).reshape(-1, 2).T
 

@@ -22,13 +22,19 @@ FIRST_MONTH = date(2024, 10, 1)
 MEMORY_MONTHS = 12
 BACKTESTS = 6
 
+# Each class of activity has about this many times the yearly appearances of the one below.
+CLASSES, CLASS_RATIO = 6, 4
+
 DECAYS = (0.5, 0.2, 0.8)
 SCALES = (1.0, 0.9, 1.05, 0.8, 1.15)
 OFFSETS = (0.0, 0.25, 0.5, 0.75)
 
 
 def _series(results: DataFrame, decks: DataFrame, first_month: date, horizon: int) -> DataFrame:
-    """Each deck's monthly counts: ``past``, latest first and closed by all older, and ``future``."""
+    """Each deck's monthly counts, as the arrays ``past`` and ``future``.
+
+    The past runs backwards, and its last entry holds all older months too.
+    """
     kept = MEMORY_MONTHS + horizon + BACKTESTS
     ahead = F.greatest(months_from(F.lit(first_month), "date"), F.lit(-kept))
     dated = with_values(results, "date").withColumn("ahead", ahead).where(F.col("ahead") < horizon)
@@ -51,11 +57,13 @@ def _with_levels(series: DataFrame) -> DataFrame:
         weights = [decay**age for age in range(MEMORY_MONTHS)]
         return " + ".join(f"{w / sum(weights):.12e} * past[{age}]" for age, w in enumerate(weights))
 
-    return series.where(f"aggregate(past, 0L, (sum, n) -> sum + n) >= {MIN_APPEARANCES}").selectExpr(
+    appearances = F.aggregate("past", F.lit(0).cast("long"), lambda total, count: total + count)
+    last_year = f"{MEMORY_MONTHS} * ({level(1)})"
+    return series.where(appearances >= MIN_APPEARANCES).selectExpr(
         "deck_name",
         "future",
         f"array({', '.join(level(decay) for decay in DECAYS)}) AS levels",
-        f"least(floor(log(4, 1.5 + {MEMORY_MONTHS} * ({level(1)}))), 5) AS activity",
+        f"least(floor(log({CLASS_RATIO}, 1.5 + {last_year})), {CLASSES - 1}) AS activity",
     )
 
 
@@ -106,8 +114,13 @@ def forecast_appearances(
     return (
         match(_with_levels(series), _best_rules(series, horizon), ["activity"], "left")
         .withColumn("rule", F.get(_rules(), F.zeroifnull("number")))
-        .select("deck_name", _forecast().alias("forecast"), F.posexplode("future").alias("ahead", "actual"))
-        .select("deck_name", F.add_months(F.lit(first_month), "ahead").alias("month"), "forecast", "actual")
+        .select("*", F.posexplode("future").alias("ahead", "actual"))
+        .select(
+            "deck_name",
+            F.add_months(F.lit(first_month), "ahead").alias("month"),
+            _forecast().alias("forecast"),
+            "actual",
+        )
     )
 
 

@@ -21,7 +21,9 @@ FEATURES = ("venue_odds", "deck_edge", "player_edge")
 VENUE_PRIOR = 10
 RECORD_PRIOR = 10
 
+# Larger fields are put in classes, two for each doubling of their size.
 EXACT_FIELD_SIZES = 16
+
 LEAST_CHANCE = 1e-4
 
 
@@ -46,16 +48,19 @@ def _entries(results: DataFrame, tournaments: DataFrame, cutoff: date) -> DataFr
 
 def _with_venue_rate(entries: DataFrame) -> DataFrame:
     """Add ``venue_rate``: how often the cut was made in tournaments of that tier and size."""
-    known = with_values(entries, "label")
     venues = materialize(
-        known.groupBy("field", "tier").agg(F.sum("label").alias("hits"), F.count("*").alias("tries"))
+        with_values(entries, "label")
+        .groupBy("field", "tier")
+        .agg(F.sum("label").alias("hits"), F.count("*").alias("tries"))
     )
+    sums = [F.sum(name).alias(name) for name in ("hits", "tries")]
+    hits, tries = F.zeroifnull("hits"), F.zeroifnull("tries")
 
     def smoothed(wider_rate: Column) -> Column:
-        return (F.zeroifnull("hits") + VENUE_PRIOR * wider_rate) / (F.zeroifnull("tries") + VENUE_PRIOR)
+        return (hits + VENUE_PRIOR * wider_rate) / (tries + VENUE_PRIOR)
 
-    sums = [F.sum(name).alias(name) for name in ("hits", "tries")]
-    rated = entries.withColumn("venue_rate", venues.agg(*sums).select(smoothed(F.lit(0.5))).scalar())
+    overall = venues.agg(*sums).select(smoothed(F.lit(0.5)))
+    rated = entries.withColumn("venue_rate", overall.scalar())
     for keys in (["field"], ["field", "tier"]):
         rated = match(rated, venues.groupBy(*keys).agg(*sums), keys, "left")
         rated = rated.withColumn("venue_rate", smoothed(F.col("venue_rate"))).drop("hits", "tries")
@@ -66,19 +71,24 @@ def _with_features(entries: DataFrame) -> DataFrame:
     """Add the venue's log odds, and how far deck and player have outdone their venues.
 
     An entry's own outcome is left out of its deck's and its player's record, so that the
-    records mean the same in training as they do for entries yet to be played.
+    records mean the same in training as they do for entries yet to be played. They are summed
+    as decimals, which add up alike in any order.
     """
     surprise = (F.col("label") - F.col("venue_rate")).cast("decimal(8, 6)")
     rated = materialize(_with_venue_rate(entries).withColumn("surprise", surprise))
-    described = rated.withColumn("venue_odds", F.expr("ln(venue_rate / (1 - venue_rate))"))
     others = F.zeroifnull("known") - F.isnotnull("label").cast("int")
-    edge = (F.zeroifnull("record") - F.zeroifnull("surprise")).cast("double") / (others + RECORD_PRIOR)
+    their_record = (F.zeroifnull("record") - F.zeroifnull("surprise")).cast("double")
+
+    described = rated.withColumn("venue_odds", F.expr("ln(venue_rate / (1 - venue_rate))"))
     for key, feature in (("deck_id", "deck_edge"), ("player_id", "player_edge")):
         records = rated.groupBy(key).agg(
             F.sum("surprise").alias("record"), F.count("label").alias("known")
         )
-        described = match(described, records, [key], "left").withColumn(feature, edge)
-        described = described.drop("record", "known")
+        described = (
+            match(described, records, [key], "left")
+            .withColumn(feature, their_record / (others + RECORD_PRIOR))
+            .drop("record", "known")
+        )
     return described.select(*ENTRY, "top_cut", "label", *FEATURES)
 
 
@@ -100,8 +110,8 @@ def predict_top_cut(results: DataFrame, tournaments: DataFrame, cutoff: date = C
     """Each entry from ``cutoff`` on, with its real outcome and the ``probability`` given to it."""
     described = materialize(_with_features(materialize(_entries(results, tournaments, cutoff))))
     chance = 1 / (1 + F.exp(-_fit_log_odds(described)))
-    probability = LEAST_CHANCE + (1 - 2 * LEAST_CHANCE) * chance
-    return described.where(F.isnull("label")).select(*ENTRY, "top_cut", probability.alias("probability"))
+    probability = (LEAST_CHANCE + (1 - 2 * LEAST_CHANCE) * chance).alias("probability")
+    return described.where(F.isnull("label")).select(*ENTRY, "top_cut", probability)
 
 
 def top_cut_prediction(spark: SparkSession, source_dir: str) -> DataFrame:

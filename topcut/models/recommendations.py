@@ -55,10 +55,10 @@ def _by_taste(history: DataFrame) -> DataFrame:
         .groupBy("favourite", "deck_key")
         .agg(F.sum("recency").alias("support"))
     )
-    neighbours = match(_best(also_played, "favourite", F.col("support"), NEIGHBOURS), fans, ["favourite"])
+    neighbours = _best(also_played, "favourite", F.col("support"), NEIGHBOURS)
     affinity = F.ceil(F.col("support") / (F.col("fans") + FAN_PRIOR))
     return (
-        favourites.join(materialize(neighbours), "favourite")
+        favourites.join(materialize(match(neighbours, fans, ["favourite"])), "favourite")
         .groupBy(*PLAYED)
         .agg(F.sum(affinity).alias("score"))
     )
@@ -69,9 +69,10 @@ def _by_popularity(history: DataFrame, wanting: DataFrame) -> DataFrame:
     popularity = history.groupBy("deck_key").agg(F.sum("recency").alias("support"))
     ranking = with_row_number(popularity, "rank", F.desc("support"), "deck_key")
     # Ranks are listed block by block, so that no row holds a long array.
+    block_starts = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK))
     block_end = F.least(F.col("first") + RANKS_PER_BLOCK - 1, "depth")
     return (
-        wanting.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK))))
+        wanting.withColumn("first", F.explode(block_starts))
         .withColumn("rank", F.explode(F.sequence("first", block_end)))
         .hint("merge")
         .join(ranking, "rank")

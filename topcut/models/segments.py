@@ -25,7 +25,8 @@ def _standardise(points: DataFrame) -> DataFrame:
     for axis, (mean, deviation, low, high) in zip(AXES, summary, strict=True):
         if low != high:
             scaled[axis] = (F.col(axis) - mean) / deviation
-            cell = cell * (GRID_CELLS + 1) + F.floor((F.col(axis) - low) / (high - low) * GRID_CELLS)
+            step = F.floor((F.col(axis) - low) / (high - low) * GRID_CELLS)
+            cell = cell * (GRID_CELLS + 1) + step
     return points.withColumn("cell", cell).withColumns(scaled)
 
 

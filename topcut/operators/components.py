@@ -22,8 +22,8 @@ BATCHES_PER_SHORTCUT = 100
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node straight to the least node that a bounded run of links lets it reach."""
     for run in batched(batches, BATCHES_PER_SHORTCUT):
-        links = pa.Table.from_batches(run)
-        nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+        links = [column.to_numpy() for column in pa.Table.from_batches(run).columns]
+        nodes, ends = np.unique(links, return_inverse=True)
         root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))

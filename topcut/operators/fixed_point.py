@@ -7,7 +7,6 @@ The history lives in the table. Only a handful of sums per pass leave the cluste
 
 import logging
 from collections.abc import Callable
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from topcut.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MEMORY = 6
+MEMORY = 10
 MAX_PASSES = 200
 
 # A guess whose squared error is this many times the best so far is abandoned.
@@ -36,15 +35,20 @@ def mixing_weights(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def _measure(trial: DataFrame, depth: int, converged: Column) -> tuple[bool, np.ndarray]:
-    """Whether a trial is good enough, and the dot products of its recent gaps."""
-    cells = list(combinations_with_replacement(range(depth), 2))
-    sums = F.expr(f"array({', '.join(f'sum(_gaps[{i}] * _gaps[{j}])' for i, j in cells)})")
-    done, values = trial.agg(F.coalesce(converged, F.lit(True)), sums).first()
-    products = np.zeros((depth, depth))
-    for (i, j), value in zip(cells, values, strict=True):
-        products[i, j] = products[j, i] = value or 0.0
-    return done, products
+def _measure(trial: DataFrame, products: np.ndarray, converged: Column) -> tuple[bool, np.ndarray]:
+    """Whether a trial is good enough, and the dot products of the recent gaps, its own first."""
+    sums = ", ".join(f"zeroifnull(sum(gap * get(_gaps, {age})))" for age in range(MEMORY))
+    done, newest = trial.agg(F.coalesce(converged, F.lit(True)), F.expr(f"array({sums})")).first()
+    grown = np.pad(products, (1, 0))[:MEMORY, :MEMORY]
+    grown[0, :] = grown[:, 0] = newest[: len(grown)]
+    return done, grown
+
+
+def _mix(weights: np.ndarray) -> Column:
+    """The weighted sum of the recent targets. Weights in an array need no code compiled anew."""
+    listed = ", ".join(f"{weight:.17e}" for weight in weights)
+    terms = f"zip_with(array({listed}), _targets, (weight, target) -> weight * target)"
+    return F.expr(f"aggregate({terms}, 0e0, (sum, term) -> sum + coalesce(term, 0e0))")
 
 
 def solve(
@@ -58,21 +62,17 @@ def solve(
     ``step`` returns the rows it is given, all columns kept, with an improved value as ``target``.
     ``converged`` is an aggregate over those rows and their ``gap``, ``target - value``.
     """
-    blank = dict.fromkeys(("_targets", "_gaps"), F.array().cast("array<double>"))
-    state, depth = start.withColumns(blank), 0
+    remembered = {
+        "gap": F.expr("target - value"),
+        "_gaps": F.expr(f"slice(array(target - value) || _gaps, 1, {MEMORY})"),
+        "_targets": F.expr(f"slice(array(target) || _targets, 1, {MEMORY})"),
+    }
+    state = start.withColumns(dict.fromkeys(("_gaps", "_targets"), F.array().cast("array<double>")))
+    products = np.zeros((0, 0))
     best, least_error = None, np.inf
     for passes in range(1, max_passes + 1):
-        depth = min(depth + 1, MEMORY)
-        stepped = step(state.select(*start.columns, *blank))
-        trial = materialize(
-            stepped.withColumn("gap", F.col("target") - F.col("value")).withColumns(
-                {
-                    "_targets": F.slice(F.concat(F.array("target"), "_targets"), 1, MEMORY),
-                    "_gaps": F.slice(F.concat(F.array("gap"), "_gaps"), 1, MEMORY),
-                }
-            )
-        )
-        done, products = _measure(trial, depth, converged)
+        trial = materialize(step(state).withColumns(remembered))
+        done, products = _measure(trial, products, converged)
         error = products[0, 0]
         log.debug("Pass %d leaves a squared error of %g", passes, error)
         if done:
@@ -81,9 +81,9 @@ def solve(
         if best is None or error < least_error:
             best, least_error = trial, error
         if error <= SETBACK * least_error:
-            terms = (f"{w:.17e} * _targets[{i}]" for i, w in enumerate(mixing_weights(products)))
-            state = trial.withColumn("value", F.expr(" + ".join(terms)))
+            state = trial.withColumn("value", _mix(mixing_weights(products)))
         else:
-            state = best.withColumn("value", F.col("value") + F.col("gap") / 2)
-            best, depth = None, 0
+            state = best.withColumn("value", F.expr("value + gap / 2"))
+            best, products = None, np.zeros((0, 0))
+        state = state.select(*start.columns, "_gaps", "_targets")
     raise ConvergenceError(f"No fixed point within {max_passes} passes")

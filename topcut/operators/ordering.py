@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from topcut.functions import ColumnOrName
 from topcut.sources.scratch import materialize
 
-POSITIONS_PER_BLOCK = 65_536
-ROWS_PER_BLOCK_BITS = 20
+BLOCK_BITS = 16
+
+
+def integer_block(order: ColumnOrName) -> Column:
+    """Blocks for an order of integers: 65,536 neighbouring values each."""
+    return F.shiftright(order, BLOCK_BITS)
 
 
 def with_running_total(
@@ -35,6 +39,7 @@ def with_running_total(
         }
     )
 
+    # The first row of each block carries its size to the group; the others stay with their block.
     heads = Window.partitionBy(*keys, F.when(F.isnull("_size"), F.col("_block")))
     exchanged = local.withColumns(
         {
@@ -71,6 +76,7 @@ def with_previous(
         {"previous": earlier.over(in_block), "_next": F.lead(F.lit(True)).over(in_block)}
     )
 
+    # The first and last row of each block meet in the group; the others stay with their block.
     inside = F.isnotnull("previous") & F.isnotnull("_next")
     edges = Window.partitionBy(*keys, F.when(inside, F.col("_block"))).orderBy(*order)
     linked = local.withColumn("previous", F.coalesce("previous", earlier.over(edges)))
@@ -85,5 +91,5 @@ def with_rising_key(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFra
 def with_row_number(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
     """Number all rows 1, 2, 3… in ``order``."""
     keyed = with_rising_key(rows, "_key", *order).withColumn("_one", F.lit(1))
-    counted = with_running_total(keyed, [], "_key", "_one", F.shiftright("_key", ROWS_PER_BLOCK_BITS))
+    counted = with_running_total(keyed, [], "_key", "_one", integer_block("_key"))
     return counted.select(*rows.columns, F.col("running_total").alias(name))

@@ -114,7 +114,9 @@ def faulty_ids(results: DataFrame, decks: DataFrame) -> DataFrame:
         .groupBy("deck_id")
         .agg(F.sum("copies").alias("dim_rows"), F.count("*").alias("names"))
     )
-    played = with_values(results, "deck_id").groupBy("deck_id").agg(F.count("*").alias("result_rows"))
+    played = (
+        with_values(results, "deck_id").groupBy("deck_id").agg(F.count("*").alias("result_rows"))
+    )
     problem = first_label(
         unlisted=F.col("dim_rows") == 0,
         conflicting=F.col("names") > 1,

@@ -1,13 +1,11 @@
 """Deck names that probably mean the same deck, and so split its record across report rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.functions.names import display_name, plain_name
-from topcut.functions.spelling import edit_patterns
 from topcut.operators.joins import match
-from topcut.operators.ordering import with_rising_key
-from topcut.operators.pairs import tiled_pairs
+from topcut.operators.near_names import one_edit_apart
 from topcut.operators.totals import with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -38,33 +36,13 @@ def name_variants(results: DataFrame, decks: DataFrame) -> DataFrame:
 
 
 def typo_pairs(results: DataFrame, decks: DataFrame) -> DataFrame:
-    """All pairs of lower-case names that one inserted, deleted or replaced letter tells apart.
-
-    Names meet only under a shared edit pattern, so every pair that is formed is a pair of the
-    result, bar hash collisions, which the final check removes. A pattern is shared by at most
-    one name per letter of the alphabet.
-    """
-    lowered = decks.withColumn("deck", display_name("deck"))
-    names = with_rising_key(_names_in_use(results, lowered), "name_key", "deck_name")
-    shared = materialize(
-        names.select("name_key", F.explode(edit_patterns("deck_name")).alias("pattern"))
-        .withColumn("sharers", F.count("*").over(Window.partitionBy("pattern")))
-        .where(F.col("sharers") > 1)
-    )
-    pairs = (
-        tiled_pairs(shared, "pattern", "name_key", "sharers")
-        .select(F.col("a.name_key").alias("key_a"), F.col("b.name_key").alias("key_b"))
-        .distinct()
-    )
-    for side in "ab":
-        described = names.select(
-            F.col("name_key").alias(f"key_{side}"),
-            F.col("deck_name").alias(f"name_{side}"),
-            F.col("appearances").alias(f"appearances_{side}"),
-        )
-        pairs = pairs.join(described, f"key_{side}")
-    return pairs.where(F.levenshtein("name_a", "name_b", threshold=1) == 1).select(
-        "name_a", "name_b", "appearances_a", "appearances_b"
+    """All pairs of lower-case names that one inserted, deleted or replaced letter tells apart."""
+    names = _names_in_use(results, decks.withColumn("deck", display_name("deck")))
+    return one_edit_apart(names, "deck_name").selectExpr(
+        "a.deck_name AS name_a",
+        "b.deck_name AS name_b",
+        "a.appearances AS appearances_a",
+        "b.appearances AS appearances_b",
     )
 
 

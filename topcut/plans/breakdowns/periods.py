@@ -58,10 +58,9 @@ def month_end_reports(results: DataFrame, decks: DataFrame) -> DataFrame:
     )
     lasts = months_from("month", F.coalesce("next_change", after_last))
     spans = materialize(with_rate(with_support(running)).withColumn("months", lasts))
-    snapshots = spans.withColumn(
-        "later", F.explode(F.sequence(F.lit(0), F.col("months") - 1))
-    ).withColumn("month", F.add_months("month", "later"))
-    return classify(snapshots, "month").select("month", "deck_name", *COUNTS, "top_rate", "category")
+    repeated = spans.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+    snapshots = classify(repeated.withColumn("month", F.add_months("month", "later")), "month")
+    return snapshots.select("month", "deck_name", *COUNTS, "top_rate", "category")
 
 
 def quarterly_moves(results: DataFrame, decks: DataFrame) -> DataFrame:

@@ -1,40 +1,44 @@
 """A quick look at the chart's two axes from a repeatable sample of the results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.functions.rates import percent
 from topcut.operators.joins import match
-from topcut.operators.totals import COUNTS, add_counts, listings, tally
+from topcut.operators.totals import COUNTS, add_counts, tally
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
 
+def _stored_place(table: DataFrame) -> Column:
+    """A number for where a row is stored, the same however the files are split into tasks."""
+    stored = table.metadataColumn("_metadata")
+    return F.xxhash64(stored["file_name"], stored["file_size"], stored["row_index"])
+
+
 def sampled_preview(
     results: DataFrame, decks: DataFrame, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
     """Estimate appearances and rates from a sample in which each joined row has its own draw.
 
-    Nearly every id is listed once, and results are sampled for that first listing before they
-    are joined. Only the further listings of an id have to meet all of its results. The same
-    seed gives the same sample as long as ``results`` is read in the same partitions.
+    Both tables must come from Parquet files: a draw depends on where its two rows are stored,
+    which tells exact copies apart. Nearly every id is listed once, and results are sampled for
+    that first listing before they are joined. Only further listings meet all of an id's results.
     """
-    listed = listings(decks)
-    first_names = listed.groupBy("deck_id").agg(F.min("deck_name").alias("first_name"))
-    slots = materialize(
-        match(listed, first_names, ["deck_id"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .selectExpr("deck_id", "deck_name", "copy", "copy = 1 AND deck_name <=> first_name AS first")
-    )
-    tickets = results.withColumn("ticket", F.rand(seed))
+    tickets = results.withColumn("ticket", _stored_place(results))
+    listed = decks.withColumn("listing", _stored_place(decks))
+    firsts = listed.groupBy("deck_id").agg(F.min("listing").alias("first"))
+    listed = materialize(match(listed, firsts, ["deck_id"]).withColumnRenamed("deck", "deck_name"))
 
-    for_first = tally(tickets.where(F.col("ticket") < 1 / one_in), "deck_id").join(
-        slots.where("first"), "deck_id"
-    )
-    drawn_again = F.pmod(F.xxhash64("ticket", "copy", "deck_name"), F.lit(one_in)) == 0
-    for_others = tally(tickets.join(slots.where("NOT first"), "deck_id").where(drawn_again), "deck_name")
+    def drawn(*places: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *places), F.lit(one_in)) == 0
+
+    by_id = tally(tickets.where(drawn("ticket")), "deck_id")
+    for_first = by_id.join(listed.where("listing = first"), "deck_id")
+    further = tickets.join(listed.where("listing != first"), "deck_id")
+    for_further = tally(further.where(drawn("ticket", "listing")), "deck_name")
 
-    sample = for_first.select("deck_name", *COUNTS).union(for_others.select("deck_name", *COUNTS))
+    sample = for_first.select("deck_name", *COUNTS).union(for_further.select("deck_name", *COUNTS))
     return add_counts(sample, "deck_name").select(
         "deck_name",
         F.col("appearances").alias("sampled_rows"),

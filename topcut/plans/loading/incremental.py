@@ -52,7 +52,7 @@ def catch_up(spark: SparkSession, source_dir: str, output_dir: str) -> OutputFol
 
 
 def saved_stats(output: OutputFolder, source: Source) -> DataFrame:
-    """The deck statistics as of the last load. Tallies are kept by id, so renames need no replay."""
+    """The deck statistics as of the last load. Tallies go by id, so renames need no replay."""
     tallies = output.read_or_empty(TALLIES, like=_tally_ids(source.results))
     return stats_from_totals(name_tallies(tallies, source.decks))
 

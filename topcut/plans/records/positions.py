@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topcut.functions import sum_if
 from topcut.functions.rates import TOP_N, made_cut
 from topcut.operators.joins import match
-from topcut.operators.ordering import POSITIONS_PER_BLOCK, quantile_of, with_running_total
+from topcut.operators.ordering import integer_block, quantile_of, with_running_total
 from topcut.operators.totals import COUNTS, deck_sums, deck_totals, with_support, with_values
 from topcut.sources.tables import Source
 
@@ -26,9 +26,7 @@ def position_profile(results: DataFrame, decks: DataFrame) -> DataFrame:
         "placed", F.when(F.isnull("position"), 0).otherwise(F.col("appearances"))
     )
     place = F.zeroifnull("position")
-    counted = with_running_total(
-        histogram, ["deck_name"], place, "placed", block=F.floor(place / POSITIONS_PER_BLOCK)
-    )
+    counted = with_running_total(histogram, ["deck_name"], place, "placed", integer_block(place))
     return with_support(
         counted.groupBy("deck_name").agg(
             F.sum("appearances").alias("appearances"),

@@ -13,7 +13,8 @@ from topcut.sources.tables import Source
 def deck_families(decks: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each known ``deck_id`` with the least id that aliases and shared names lead to from it."""
     named = with_values(decks, "deck_id", "deck")
-    namesakes = match(named, named.groupBy("deck").agg(F.min("deck_id").alias("same_as_id")), ["deck"])
+    least_ids = named.groupBy("deck").agg(F.min("deck_id").alias("same_as_id"))
+    namesakes = match(named, least_ids, ["deck"])
     links = aliases.select("deck_id", "same_as_id")
     roots = components(links.union(namesakes.select(*links.columns))).toDF("deck_id", "root")
 

@@ -48,7 +48,8 @@ families AS (
 DECK_ALIAS_FAMILIES_SQL = f"""
 WITH RECURSIVE {_FAMILIES},
 played AS (
-    SELECT family_id, {COUNTS} FROM families JOIN tournaments_fact USING (deck_id) GROUP BY family_id
+    SELECT family_id, {COUNTS}
+    FROM families JOIN tournaments_fact USING (deck_id) GROUP BY family_id
 )
 SELECT families.*, coalesce(appearances, 0) AS family_appearances,
        coalesce(top_count, 0) AS family_top_count

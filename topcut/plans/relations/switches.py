@@ -3,27 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.functions.dates import month_of
 from topcut.operators.deck_keys import DeckKeys
-from topcut.operators.fixed_point import solve
-from topcut.operators.joins import match
 from topcut.operators.ordering import with_previous
+from topcut.operators.page_rank import page_rank
 from topcut.operators.totals import one_name_per_id, with_values
-from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
-DAMPING = 0.85
-
-# Scores travel this many switches between two writes of the table.
-STEPS_PER_PASS = 4
-
 
 def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
     """One row for each time that a player's next entry is with another deck."""
     entry = ("player_id", "date", "tournament_id")
     entries = keys.totals(with_values(results, *entry), *entry)
     in_sequence = with_previous(
-        entries, ["player_id"], ["date", "tournament_id", "deck_key"], block=month_of()
+        entries, ["player_id"], ["date", "tournament_id", "deck_key"], block=F.col("date")
     )
     return in_sequence.where(F.col("deck_key") != F.col("previous.deck_key")).select(
         "player_id",
@@ -34,7 +26,7 @@ def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
 
 
 def switch_flows(results: DataFrame, decks: DataFrame) -> DataFrame:
-    """For each deck and successor: the switches, the players who made them, and the days between."""
+    """For each deck and successor: the switches, the players who made them and the mean gap."""
     keys = DeckKeys(one_name_per_id(decks))
     flows = (
         _switches(results, keys)
@@ -48,49 +40,12 @@ def switch_flows(results: DataFrame, decks: DataFrame) -> DataFrame:
     return keys.named(flows, from_deck="from_key", to_deck="to_key")
 
 
-def switch_rank(
-    results: DataFrame, decks: DataFrame, damping: float = DAMPING, accuracy: float = 0.01
-) -> DataFrame:
-    """The PageRank of each deck in the graph of switches, within the relative ``accuracy``.
-
-    Each deck is given one unit and passes on the damped part of what it holds. Scaling the
-    outcome to a sum of 1 is the same as spreading the score of dead ends over all decks. If
-    no deck's holding would change by more than e units, each is within a fraction e of its limit.
-    """
+def switch_rank(results: DataFrame, decks: DataFrame) -> DataFrame:
+    """Each deck's switches in and out, and its PageRank in the graph of switches as ``score``."""
     keys = DeckKeys(one_name_per_id(decks))
-    flows = materialize(
-        _switches(results, keys).groupBy("from_key", "to_key").agg(F.count("*").alias("switches"))
-    )
-    arriving = flows.selectExpr("to_key AS deck_key", "switches AS switches_in", "0 AS switches_out")
-    leaving = flows.selectExpr("from_key", "0", "switches")
-    nodes = materialize(
-        arriving.union(leaving)
-        .groupBy("deck_key")
-        .agg(*(F.sum(name).alias(name) for name in ("switches_in", "switches_out")))
-    )
-
-    links = materialize(
-        flows.join(nodes.withColumnRenamed("deck_key", "from_key"), "from_key").select(
-            F.col("from_key").alias("deck_key"),
-            "to_key",
-            (damping * F.col("switches") / F.col("switches_out")).alias("share"),
-        )
-    )
-
-    def pass_on(guess: DataFrame) -> DataFrame:
-        held = guess.selectExpr("deck_key", "value AS target")
-        for _ in range(STEPS_PER_PASS):
-            held = (
-                match(links, held, ["deck_key"], "left")
-                .groupBy(F.col("to_key").alias("deck_key"))
-                .agg(F.expr("1 + sum(share * coalesce(target, 1)) AS target"))
-            )
-        return guess.join(held, "deck_key", "left").fillna({"target": 1.0})
-
-    settled = F.max(F.abs("gap")) <= accuracy / (2 + accuracy)
-    ranked = solve(nodes.withColumn("value", F.lit(1.0)), pass_on, settled)
-    score = (F.col("value") / ranked.agg(F.sum("value")).scalar()).alias("score")
-    return keys.named(ranked.select(*nodes.columns, score), deck_name="deck_key")
+    flows = _switches(results, keys).groupBy("from_key", "to_key").count()
+    ranked = page_rank(flows).toDF("deck_key", "switches_in", "switches_out", "score")
+    return keys.named(ranked, deck_name="deck_key")
 
 
 def deck_switch_flows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def weekly_shares(results: DataFrame, decks: DataFrame) -> DataFrame:
 
 def rolling_form(results: DataFrame, decks: DataFrame, days: int = 28) -> DataFrame:
     """For each day a deck was played, its figures over the ``days`` that end on that day."""
-    trailing = Window.partitionBy("deck_name").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    career = Window.partitionBy("deck_name").orderBy(F.unix_date("date"))
+    trailing = career.rangeBetween(1 - days, Window.currentRow)
     daily = deck_totals(with_values(results, "date"), decks, "date")
     return with_rate(
         daily.select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a path that must not exist yet. A small partition gets one task, a large one many."""
+    """Write to a path that must be free. A small partition gets one task, a large one many."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

@@ -41,27 +41,32 @@ def first_two_loads(results: DataFrame, decks: DataFrame) -> DataFrame:
     )
 
 
+def _advance(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The first two loads, old and new together, of the arrived decks that had not qualified."""
+    earlier, first = F.col("earlier"), F.col("first_loaded_at")
+    later_of_firsts = F.when(earlier.isNotNull(), F.greatest(earlier, first))
+    return (
+        match(arrived, known.toDF("deck_name", "earlier", "announced"), ["deck_name"], "left")
+        .where(F.isnull("announced"))
+        .select(
+            "deck_name",
+            F.least(earlier, first).alias("first_loaded_at"),
+            F.least(later_of_firsts, "qualified_at").alias("qualified_at"),
+        )
+    )
+
+
 def follow_qualifiers(inbox: str, output: OutputFolder, decks: DataFrame) -> None:
     """Append a deck to ``announcements`` in the batch that brings its second appearance."""
 
     def publish(batch: DataFrame, commit: Commit) -> None:
         arrived = first_two_loads(batch, decks)
-        known = output.read_or_empty(FIRST_LOADS, like=arrived).toDF("deck_name", "seen", "announced")
-        first, seen = F.col("first_loaded_at"), F.col("seen")
-        progressed = (
-            match(arrived, known, ["deck_name"], "left")
-            .where(F.isnull("announced"))
-            .select(
-                "deck_name",
-                F.least(first, seen).alias("first_loaded_at"),
-                F.least(F.when(seen.isNotNull(), F.greatest(first, seen)), "qualified_at").alias(
-                    "qualified_at"
-                ),
-            )
+        advanced = _advance(output.read_or_empty(FIRST_LOADS, like=arrived), arrived)
+        stored = commit.upsert(FIRST_LOADS, advanced, ["deck_name"])
+        announcements = with_values(stored, "qualified_at").select(
+            "deck_name", display_name().alias("deck"), "first_loaded_at", "qualified_at"
         )
-        qualified = with_values(commit.upsert(FIRST_LOADS, progressed, ["deck_name"]), "qualified_at")
-        deck = display_name().alias("deck")
-        commit.append(ANNOUNCEMENTS, qualified.select("deck_name", deck, first, "qualified_at"))
+        commit.append(ANNOUNCEMENTS, announcements)
 
     drain(read_inbox(output.spark, inbox, RESULTS), output, ANNOUNCEMENTS, publish)
 

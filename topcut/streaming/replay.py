@@ -30,7 +30,7 @@ def replay(
 
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(order, shares, 100)).scalar()
-    delivery = sum((F.col(order) > F.col("_ends")[number]).cast("int") for number in range(deliveries))
+    delivery = F.size(F.filter("_ends", lambda end: end < F.col(order)))
     numbered = rows.withColumn("_ends", ends).select(*rows.columns, delivery.alias("delivery"))
     numbered.write.parquet(waiting, partitionBy="delivery")
     if not files.names(waiting):

@@ -40,7 +40,8 @@ breaks AS (
     FROM joined WHERE date IS NOT NULL
 ),
 runs AS (
-    SELECT *, count(CASE WHEN comeback THEN 1 END) OVER (PARTITION BY deck_name ORDER BY date) AS run
+    SELECT *,
+           count(CASE WHEN comeback THEN 1 END) OVER (PARTITION BY deck_name ORDER BY date) AS run
     FROM breaks
 )
 SELECT deck_name, min(date) AS run_start, max(date) AS run_end, {COUNTS}
