@@ -45,6 +45,8 @@ def test_the_output_of_a_load_feeds_the_dashboard(capsys, source, tmp_path):
     published = _run(capsys, "publish", "dashboard", "--source", refined, "--output", dashboard)
     assert "dividers, points, report, series" in published
     assert "rgb(255, 0, 0)" in _run(capsys, "read", "points", "--output", dashboard)
+    assert "sampled_rows" in _run(capsys, "show", "sampled_deck_preview", "--source", refined)
+    assert not _run(capsys, "superseded", "--output", dashboard)
 
 
 def test_inboxes_are_landed_and_followed(capsys, source, tmp_path):
@@ -57,3 +59,8 @@ def test_inboxes_are_landed_and_followed(capsys, source, tmp_path):
 def test_a_missing_source_is_one_line_and_a_failure(capsys, tmp_path):
     assert main(["show", "deck_stats", "--source", str(tmp_path)]) == 1
     assert f"{tmp_path}/tournaments_fact.parquet" in capsys.readouterr().err
+
+
+def test_a_missing_inbox_is_named(capsys, tmp_path):
+    assert main(["land", "results", "--inbox", f"{tmp_path}/in", "--output", str(tmp_path)]) == 1
+    assert f"Inbox not found: {tmp_path}/in" in capsys.readouterr().err

@@ -3,8 +3,7 @@
 import logging
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,11 +104,14 @@ def test_the_report_is_delivered_in_order(spark):
     assert keys == sorted(keys, reverse=True)
 
 
-def test_the_report_needs_only_five_columns_in_any_case_and_width(spark, tmp_path):
-    ids = pa.array([1, 1], pa.int16())
-    results = {"Deck_ID": ids, "POSITION": [1, 9], "date": ["2024-01-06"] * 2}
-    pq.write_table(pa.table(results), tmp_path / "tournaments_fact.parquet")
-    pq.write_table(pa.table({"deck_id": [1], "Deck": ["Alpha"]}), tmp_path / "decks_dim.parquet")
+def test_an_exported_database_with_five_columns_of_any_case_and_width_is_a_source(spark, tmp_path):
+    duckdb.connect().execute(
+        f"""CREATE TABLE tournaments_fact (Deck_ID SMALLINT, POSITION BIGINT, date TIMESTAMP);
+            CREATE TABLE decks_dim (deck_id INT, Deck VARCHAR);
+            INSERT INTO tournaments_fact VALUES (1, 1, '2024-01-06 19:30'), (1, 9, '2024-01-06');
+            INSERT INTO decks_dim VALUES (1, 'Alpha');
+            EXPORT DATABASE '{tmp_path}' (FORMAT parquet)"""
+    )
     day = date(2024, 1, 6)
     report = deck_performance(spark, tmp_path)
     assert rows_of(report) == [("alpha", 2, 1, 50.0, day, day, "TOPPERS")]

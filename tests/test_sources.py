@@ -14,6 +14,7 @@ from topcut.sources.columns import lowercase_names
 from topcut.sources.outputs import OutputFolder
 from topcut.sources.schemas import DECKS
 from topcut.sources.scratch import materialize, shared_folder
+from topcut.sources.tables import Source
 
 
 def test_column_names_are_lowered_unless_they_would_clash(spark):
@@ -58,6 +59,21 @@ def test_upserts_replace_whole_keys_also_after_compaction(spark, tmp_path, monke
     assert all(Path(folder).is_dir() for folder in output.superseded())
 
 
+def test_an_ordered_table_is_read_in_order_from_files_of_any_size(spark, tmp_path):
+    rows = spark.range(400, numPartitions=4).where("id % 100 < id div 4")
+    output = OutputFolder(spark, tmp_path)
+    with output.commit() as commit:
+        commit.replace("ranking", rows, ordered=True)
+    assert output.read("ranking").collect() == rows.collect()
+
+
+def test_a_published_table_takes_the_place_of_a_plain_one(spark, tmp_path):
+    source = write_source(tmp_path, decks_dim=[(1, "plain")])
+    with OutputFolder(spark, source).commit() as commit:
+        commit.replace(DECKS, frame(spark, DECKS, [(1, "published")]))
+    assert_same_rows(Source(spark, source).decks, [(1, "published")])
+
+
 def test_a_commit_that_fails_changes_neither_tables_nor_marks(spark, tmp_path):
     output = OutputFolder(spark, tmp_path)
     with pytest.raises(InterruptedError), output.commit() as commit:

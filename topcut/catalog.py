@@ -34,6 +34,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         report.deck_performance,
         report.category_filter,
         chart.scatter_points,
+        chart.scatter_density,
         chart.quadrant_lines,
         finishes.deck_finishes_table,
         refresh.dashboard_refresh,
@@ -102,6 +103,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     ),
     "relations": (
         families.deck_alias_families,
+        families.deck_family_performance,
         head_to_head.deck_head_to_head,
         similarity.similar_decks_by_players,
         switches.deck_switch_flows,

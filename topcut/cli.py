@@ -103,6 +103,12 @@ def _read(options: argparse.Namespace) -> None:
         _print_tables(output)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the subfolders of an output that no published table uses any more."""
+    for folder in OutputFolder(build_session(), options.output).superseded():
+        print(folder)
+
+
 def _print_tables(output: OutputFolder) -> None:
     print(f"Tables in {output.path}: {', '.join(output.tables()) or 'none'}")
 
@@ -137,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     read.add_argument("table", nargs="?")
     for printer in (show, read):
         printer.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    command("superseded", _superseded, "output")
     return parser
 
 

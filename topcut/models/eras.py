@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.functions.dates import week_of
+from topcut.operators.joins import match
 from topcut.operators.totals import deck_totals, with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
 DECKS_PER_PRODUCT = 2000
 
+# A cost is the difference of two sums, so its further digits are noise.
+COST_DIGITS = 10
+
 
 def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The dot products of every two weeks over a few thousand decks at a time."""
@@ -57,35 +61,50 @@ def _week_products(weekly: DataFrame, weeks: np.ndarray) -> Iterator[np.ndarray]
         yield products
 
 
-def best_cuts(
-    sizes: np.ndarray, products: Iterable[np.ndarray], eras: int
-) -> list[tuple[int, int, float]]:
-    """The (first week, last week, cost) of the eras that cost least together."""
+def best_starts(sizes: np.ndarray, products: Iterable[np.ndarray], eras: int) -> list[int]:
+    """The numbers of the weeks with which the eras begin that cost least together."""
     eras = min(eras, len(sizes))
     rows_before = np.cumulative_sum(sizes, include_initial=True)
     least = np.full((eras + 1, len(sizes) + 1), np.inf)
     least[0, 0] = 0
-    choices = []
+    last_start = np.zeros(least.shape, dtype=int)
 
     # Entry i covers an era from week i to the current week: the sum of its weeks' squared lengths,
     # each over its size, and the squared length of their sum.
     apart, pooled = np.zeros(len(sizes)), np.zeros(len(sizes))
-    for last, row in enumerate(products):
-        begun = slice(last + 1)
-        apart[begun] += row[last] / sizes[last]
-        pooled[begun] += 2 * row[::-1].cumsum()[::-1] - row[last]
-        rows = rows_before[last + 1] - rows_before[begun]
-        cost = np.maximum(apart[begun] - pooled[begun] / rows, 0)
-        totals = least[:-1, begun] + cost
-        least[1:, last + 1] = totals.min(axis=1)
-        choices.append([(int(first), float(cost[first])) for first in totals.argmin(axis=1)])
-
-    cuts, last = [], len(sizes) - 1
-    for era in reversed(range(eras)):
-        first, era_cost = choices[last][era]
-        cuts.insert(0, (first, last, era_cost))
-        last = first - 1
-    return cuts
+    for end, row in enumerate(products, start=1):
+        apart[:end] += row[-1] / sizes[end - 1]
+        pooled[:end] += 2 * row[::-1].cumsum()[::-1] - row[-1]
+        cost = apart[:end] - pooled[:end] / (rows_before[end] - rows_before[:end])
+        totals = least[:-1, :end] + cost
+        least[1:, end], last_start[1:, end] = totals.min(axis=1), totals.argmin(axis=1)
+
+    borders = [len(sizes)]
+    for era in range(eras, 0, -1):
+        borders.insert(0, int(last_start[era, borders[0]]))
+    return borders[:-1]
+
+
+def _describe(weekly: DataFrame, calendar: DataFrame, first_weeks: list[int]) -> DataFrame:
+    """The span, size and cost of the eras that begin with ``first_weeks``."""
+    begun = F.filter(F.lit(first_weeks).cast("array<int>"), lambda first: first <= F.col("week"))
+    rows = F.col("appearances")
+    by_deck = (
+        match(weekly, calendar.withColumn("era", F.size(begun)), ["week"])
+        .groupBy("era", "deck_name")
+        .agg(
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+            F.sum(rows).alias("appearances"),
+            F.sum(rows**2 / F.col("size")).alias("apart"),
+        )
+    )
+    return by_deck.groupBy("era").agg(
+        F.date_from_unix_date(F.min("first_week")).alias("first_week"),
+        F.date_from_unix_date(F.max("last_week")).alias("last_week"),
+        F.sum(rows).alias("appearances"),
+        F.round(F.abs(F.sum("apart") - F.sum(rows**2) / F.sum(rows)), COST_DIGITS).alias("cost"),
+    )
 
 
 def find_eras(results: DataFrame, decks: DataFrame, eras: int = 8) -> DataFrame:
@@ -93,17 +112,10 @@ def find_eras(results: DataFrame, decks: DataFrame, eras: int = 8) -> DataFrame:
     dated = with_values(results, "date").withColumn("week", F.unix_date(week_of()))
     totals = deck_totals(dated, decks, "week")
     weekly = materialize(totals.select("deck_name", "week", "appearances"))
-    calendar = sorted(weekly.groupBy("week").agg(F.sum("appearances")).collect())
-    weeks, sizes = np.array(calendar, dtype=np.int64).reshape(-1, 2).T
-
-    cuts = best_cuts(sizes, _week_products(weekly, weeks), eras)
-    rows = [
-        (era, int(weeks[first]), int(weeks[last]), int(sizes[first : last + 1].sum()), cost)
-        for era, (first, last, cost) in enumerate(cuts, start=1)
-    ]
-    schema = "era int, first_week int, last_week int, appearances long, cost double"
-    mondays = {name: F.date_from_unix_date(name) for name in ("first_week", "last_week")}
-    return results.sparkSession.createDataFrame(rows, schema).withColumns(mondays)
+    calendar = weekly.groupBy("week").agg(F.sum("appearances").alias("size"))
+    weeks, sizes = np.array(sorted(calendar.collect()), dtype=np.int64).reshape(-1, 2).T
+    starts = best_starts(sizes, _week_products(weekly, weeks), eras)
+    return _describe(weekly, calendar, weeks[starts].tolist())
 
 
 def field_shift_detection(spark: SparkSession, source_dir: str) -> DataFrame:

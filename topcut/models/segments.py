@@ -1,5 +1,7 @@
 """Groups of decks learned from popularity and success by k-means, in place of fixed lines."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
 AXES = ("popularity", "success")
+
+# Starting points are sought on a grid of this many cells a side, whatever the number of decks.
 GRID_CELLS = 128
 RESTARTS = 30
 MAX_PASSES = 50
@@ -30,16 +34,25 @@ def _standardise(points: DataFrame) -> DataFrame:
     return points.withColumn("cell", cell).withColumns(scaled)
 
 
-def _group_means(points: DataFrame, group: Column) -> np.ndarray:
-    """One row per group, in rising order: its mean on each axis, and then its size."""
-    means = [F.round(F.avg(axis), DIGITS) for axis in AXES]
-    rows = points.groupBy(group.alias("group")).agg(*means, F.count("*")).drop("group").collect()
-    return np.array(sorted(rows)).reshape(-1, len(AXES) + 1)
+class _Groups(NamedTuple):
+    """Groups of points in the order of their mean popularity."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    labels: list[int]
+
+
+def _summarise(points: DataFrame, label: Column) -> _Groups:
+    mean = F.array(*(F.round(F.avg(axis), DIGITS) for axis in AXES))
+    summary = points.groupBy(label.alias("label")).agg(mean.alias("mean"), F.count("*").alias("n"))
+    rows = sorted(summary.collect(), key=lambda row: row.mean)
+    means, sizes = np.array([row.mean for row in rows]), np.array([row.n for row in rows])
+    return _Groups(means, sizes, [row.label for row in rows])
 
 
-def _starting_centres(cells: np.ndarray, segments: int, seed: int) -> np.ndarray:
+def _starting_centres(cells: _Groups, segments: int, seed: int) -> np.ndarray:
     """The best of several k-means runs on the grid, as one run often ends in a poor optimum."""
-    spots, sizes = cells[:, :-1], cells[:, -1]
+    spots, sizes = cells.means, cells.sizes
     random = np.random.default_rng(seed)
     odds = np.sqrt(sizes) / np.sqrt(sizes).sum()
 
@@ -60,7 +73,7 @@ def _nearest(centres: np.ndarray) -> Column:
     distances = F.array(
         *(F.hypot(F.col(AXES[0]) - x, F.col(AXES[1]) - y) for x, y in centres.tolist())
     )
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    return F.array_position(distances, F.array_min(distances))
 
 
 def learn_segments(
@@ -71,16 +84,19 @@ def learn_segments(
         "deck_name", "ln(appearances) AS popularity", "top_count / appearances AS success"
     )
     points = _standardise(materialize(raw))
-    cells = _group_means(points, F.col("cell"))
-    if not len(cells):
+    cells = _summarise(points, F.col("cell"))
+    if not cells.labels:
         return points.select("deck_name", *AXES, F.lit(1).alias("segment"))
 
     centres = _starting_centres(cells, segments, seed)
     for _ in range(MAX_PASSES):
-        previous, centres = centres, _group_means(points, _nearest(centres))[:, :-1]
-        if centres.shape == previous.shape and np.allclose(centres, previous, atol=1e-3):
+        nearest = _nearest(centres)
+        groups = _summarise(points, nearest)
+        if groups.means.shape == centres.shape and np.allclose(groups.means, centres, atol=1e-3):
             break
-    return points.select("deck_name", *AXES, _nearest(centres).alias("segment"))
+        centres = groups.means
+    segment = F.array_position(F.lit(groups.labels), nearest).cast("int")
+    return points.select("deck_name", *AXES, segment.alias("segment"))
 
 
 def deck_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,11 +31,12 @@ def with_running_total(
     ``block`` must not be null, and must never fall as ``order`` rises.
     """
     in_block = Window.partitionBy(*keys, "_block")
-    ordered = in_block.orderBy(order)
+    # All columns take part in choosing the first row, so that a retried task chooses the same.
+    is_first = F.row_number().over(in_block.orderBy(order, *rows.columns)) == 1
     local = rows.withColumn("_block", block).withColumns(
         {
-            "running_total": F.sum(weight).over(ordered),
-            "_size": F.when(F.row_number().over(ordered) == 1, F.sum(weight).over(in_block)),
+            "running_total": F.sum(weight).over(in_block.orderBy(order)),
+            "_size": F.when(is_first, F.sum(weight).over(in_block)),
         }
     )
 

@@ -75,7 +75,7 @@ def filter_cube(results: DataFrame, decks: DataFrame, tournaments: DataFrame) ->
 
 
 def deck_performance_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quadrant report of each regional circuit, as published to a scratch folder."""
+    """The quadrant report of each regional circuit, as written to a table by circuit."""
     output = publish_circuit_reports(spark, source_dir, scratch_path(spark, "circuits"))
     return output.read(CIRCUIT_REPORTS).drop("circuit_key")
 

@@ -71,12 +71,40 @@ def chart_series(report: DataFrame, rate_threshold: float = RATE_THRESHOLD) -> D
     )
 
 
+def chart_cells(report: DataFrame, rate_step: int = 5) -> DataFrame:
+    """The bubbles pooled into a grid, whose size does not depend on the number of decks.
+
+    A cell spans a doubling of appearances from ``x_from``, and ``rate_step`` points of rate from
+    ``y_from``. Its ``leading_deck`` is the one that comes first in the report.
+    """
+    require_columns(report, CHART_COLUMNS, "the report")
+    x_from = F.expr("shiftleft(1L, length(bin(appearances)) - 1)")
+    y_from = F.floor(F.col("top_rate") / rate_step) * rate_step
+    report_order = F.struct(-F.col("appearances"), -F.col("top_rate"), F.isnull("deck"), "deck")
+    return (
+        report.where(F.col("category").isin(CATEGORIES))
+        .groupBy("category", x_from.alias("x_from"), y_from.alias("y_from"))
+        .agg(
+            series_color().alias("color"),
+            F.count("*").alias("decks"),
+            F.sum("appearances").alias("appearances"),
+            F.min_by("deck", report_order).alias("leading_deck"),
+        )
+    )
+
+
 def scatter_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chart's bubbles, each with its series, colour, size and tooltip."""
     source = Source(spark, source_dir)
     return chart_points(build_report(source.results, source.decks))
 
 
+def scatter_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chart pooled into a grid of cells, for when there are too many bubbles to draw."""
+    source = Source(spark, source_dir)
+    return chart_cells(build_report(source.results, source.decks))
+
+
 def quadrant_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two values that divide the chart into quadrants."""
     return chart_dividers(deck_stats(spark, source_dir))

@@ -37,5 +37,5 @@ def publish_finishes(spark: SparkSession, source_dir: str, output_dir: str) -> O
 
 
 def deck_finishes_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every finish with its deck name and top-4 flag to a scratch folder, and return it."""
+    """Every finish with its deck name and top-4 flag, as written to a table by month."""
     return publish_finishes(spark, source_dir, scratch_path(spark, "finishes")).read("finishes")

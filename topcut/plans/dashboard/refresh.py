@@ -4,13 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topcut.operators.quadrants import in_report_order
 from topcut.plans.dashboard.chart import chart_dividers, chart_points, chart_series
-from topcut.plans.dashboard.report import build_report
-from topcut.sources.columns import lowercase_names
+from topcut.plans.dashboard.report import deck_performance
 from topcut.sources.outputs import OutputFolder
 from topcut.sources.scratch import scratch_path
-from topcut.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +18,10 @@ def publish_dashboard(spark: SparkSession, source_dir: str, output_dir: str) ->
     The four replace their predecessors together, so the chart never disagrees with the
     report. A missing source stops the job before it writes anything.
     """
-    source = Source(spark, source_dir)
-    report = lowercase_names(build_report(source.results, source.decks))
+    report = deck_performance(spark, source_dir)
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
-        report = commit.replace("report", in_report_order(report))
+        report = commit.replace("report", report, ordered=True)
         commit.replace("points", chart_points(report))
         commit.replace("dividers", chart_dividers(report))
         commit.replace("series", chart_series(report))
@@ -35,5 +31,5 @@ def publish_dashboard(spark: SparkSession, source_dir: str, output_dir: str) ->
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the report and its chart to a scratch folder, and return the chart's series."""
+    """The chart's four series, after the report and all chart tables have been published."""
     return publish_dashboard(spark, source_dir, scratch_path(spark, "dashboard")).read("series")

@@ -7,6 +7,7 @@ from topcut.functions.names import display_name
 from topcut.functions.rates import TOP_N
 from topcut.operators.quadrants import RATE_THRESHOLD, classify, in_category, in_report_order
 from topcut.operators.totals import MIN_APPEARANCES, deck_totals, with_rate, with_support
+from topcut.sources.columns import lowercase_names
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
@@ -62,7 +63,7 @@ def deck_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def deck_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quadrant report, most played decks first."""
     source = Source(spark, source_dir)
-    return in_report_order(build_report(source.results, source.decks))
+    return in_report_order(lowercase_names(build_report(source.results, source.decks)))
 
 
 def category_filter(spark: SparkSession, source_dir: str, label: str = HIDDEN_GEMS) -> DataFrame:

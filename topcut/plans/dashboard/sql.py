@@ -28,6 +28,14 @@ CATEGORY_FILTER_SQL = f"{REPORT_PROJECTION_SQL} WHERE category = 'HIDDEN GEMS'"
 
 SCATTER_POINTS_SQL = f"WITH {_POINTS} SELECT * FROM points"
 
+SCATTER_DENSITY_SQL = f"""
+WITH {_POINTS}
+SELECT category, (2 ** floor(log2(x)))::BIGINT AS x_from, (5 * floor(y / 5))::BIGINT AS y_from,
+       color, count(*) AS decks, sum(x)::BIGINT AS appearances,
+       first(deck ORDER BY x DESC, y DESC, deck NULLS LAST) AS leading_deck
+FROM points GROUP BY ALL
+"""
+
 QUADRANT_LINES_SQL = f"""
 WITH {REPORT}
 SELECT DISTINCT mean_appearances, 50::DOUBLE AS rate_threshold FROM report

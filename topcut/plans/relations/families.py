@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions.names import display_name
 from topcut.operators.components import components
 from topcut.operators.joins import match
-from topcut.operators.totals import COUNTS, tally, with_values
+from topcut.operators.quadrants import classify_totals
+from topcut.operators.totals import COUNTS, one_name_per_id, tally, with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
@@ -41,7 +43,28 @@ def family_totals(results: DataFrame, decks: DataFrame, aliases: DataFrame) -> D
     return match(members, totals, ["family_id"])
 
 
+def family_report(results: DataFrame, decks: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Classify whole families. Each is shown under the name of its most played named id."""
+    played = (
+        deck_families(decks, aliases)
+        .join(tally(results, "deck_id"), "deck_id")
+        .join(one_name_per_id(decks), "deck_id", "left")
+    )
+    most_played = F.when(F.isnotnull("deck"), F.struct(-F.col("appearances"), "deck"))
+    totals = played.groupBy("family_id").agg(
+        display_name(F.min_by("deck", most_played)).alias("deck"),
+        *(F.sum(count).alias(count) for count in COUNTS),
+    )
+    return classify_totals(totals).drop("mean_appearances")
+
+
 def deck_alias_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deck ids united through shared names and chains of aliases, with each family's results."""
     source = Source(spark, source_dir)
     return family_totals(source.results, source.decks, source.aliases)
+
+
+def deck_family_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quadrant report with the ids of a respelt or renamed deck counted as one deck."""
+    source = Source(spark, source_dir)
+    return family_report(source.results, source.decks, source.aliases)

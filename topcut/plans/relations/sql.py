@@ -1,6 +1,6 @@
 """The relations between decks, stated in DuckDB SQL."""
 
-from topcut.plans.sql import COUNTS, JOINED
+from topcut.plans.sql import COUNTS, JOINED, category, rate
 
 DECK_HEAD_TO_HEAD_SQL = f"""
 WITH {JOINED},
@@ -56,6 +56,21 @@ SELECT families.*, coalesce(appearances, 0) AS family_appearances,
 FROM families LEFT JOIN played USING (family_id)
 """
 
+DECK_FAMILY_PERFORMANCE_SQL = f"""
+WITH RECURSIVE {_FAMILIES},
+played AS (
+    SELECT *, count(*) OVER (PARTITION BY deck_id) AS id_rows,
+           (SELECT min(deck) FROM decks_dim WHERE decks_dim.deck_id = families.deck_id) AS name
+    FROM families JOIN tournaments_fact USING (deck_id)
+),
+stats AS (
+    SELECT family_id, lower(first(name ORDER BY name IS NULL, id_rows DESC, name)) AS deck,
+           {COUNTS}, {rate()} AS top_rate
+    FROM played GROUP BY family_id HAVING appearances >= 2
+)
+SELECT *, {category()} AS category FROM stats
+"""
+
 SIMILAR_DECKS_BY_PLAYERS_SQL = f"""
 WITH {JOINED},
 members AS (

@@ -29,7 +29,8 @@ MAX_UPSERT_PARTS = 16
 class _Table:
     schema: dict
     parts: list[str]
-    key: list[str]
+    key: Sequence[str] = ()
+    ordered: bool = False
 
 
 @dataclass
@@ -49,6 +50,8 @@ def _scan(spark: SparkSession, folder: str, table: _Table) -> DataFrame:
     if table.key and len(table.parts) > 1:
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc(COMMIT))
         rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+    if table.ordered:
+        rows = rows.orderBy("_metadata.file_name", "_metadata.row_index")
     return rows.select(*columns)
 
 
@@ -60,21 +63,29 @@ class Commit:
         self._path = path
         self._manifest = manifest
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(name, rows, kept=[], key=[], partition_by=partition_by)
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), *, ordered: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table. If ``ordered``, readers get them in their order."""
+        part = self._write(name, rows, partition_by)
+        self._manifest.tables[name] = _Table(part.schema, part.parts, ordered=ordered)
+        return self._read(name, part)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(name, rows, kept=self._parts(name), key=[], partition_by=partition_by)
+        part = self._write(name, rows, partition_by)
+        self._manifest.tables[name] = _Table(part.schema, self._parts(name) + part.parts)
+        return self._read(name, part)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same ``key``, nulls included."""
-        written = self._write(name, rows, kept=self._parts(name), key=list(key), partition_by=())
-        table = self._manifest.tables[name]
-        if len(table.parts) >= MAX_UPSERT_PARTS:
-            self.replace(name, _scan(self._spark, f"{self._path}/{name}", table))
-        return written
+        part = self._write(name, rows)
+        table = _Table(part.schema, self._parts(name) + part.parts, key)
+        if len(table.parts) < MAX_UPSERT_PARTS:
+            self._manifest.tables[name] = table
+        else:
+            self.replace(name, self._read(name, table))
+        return self._read(name, part)
 
     def mark(self, name: str, progress: int = 0) -> None:
         """Note that an input is taken, so that a rerun can tell that it must not take it again."""
@@ -90,21 +101,13 @@ class Commit:
         table = self._manifest.tables.get(name)
         return table.parts if table else []
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        kept: list[str],
-        key: list[str],
-        partition_by: Sequence[str],
-    ) -> DataFrame:
-        folder = f"{self._path}/{name}"
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Table:
         part = f"{self._manifest.number:010d}-{uuid4().hex[:12]}"
-        write_parquet(rows, f"{folder}/{COMMIT}={part}", partition_by)
-        schema = rows.schema.jsonValue()
-        self._manifest.tables[name] = _Table(schema, [*kept, part], key)
-        return _scan(self._spark, folder, _Table(schema, [part], key))
+        write_parquet(rows, f"{self._path}/{name}/{COMMIT}={part}", partition_by)
+        return _Table(rows.schema.jsonValue(), [part])
+
+    def _read(self, name: str, table: _Table) -> DataFrame:
+        return _scan(self._spark, f"{self._path}/{name}", table)
 
 
 class OutputFolder:

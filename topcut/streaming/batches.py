@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topcut.sources.files import FileSystem
 from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.schemas import SCHEMAS
 
@@ -12,10 +13,13 @@ FILES_PER_BATCH = 10_000
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The files that arrive anywhere under ``inbox``, with the declared schema of ``table``."""
+    inbox = str(inbox)
+    if not FileSystem(spark, inbox).exists(inbox):
+        raise FileNotFoundError(f"Inbox not found: {inbox}")
     return (
         spark.readStream.schema(SCHEMAS[table])
         .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
-        .parquet(str(inbox))
+        .parquet(inbox)
     )
 
 
