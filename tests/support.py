@@ -134,7 +134,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
 
 
 @contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+def configured(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""
     before = {name: spark.conf.get(name) for name in changes}
     try:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import by_key, finish, frame, over_joined, write_source
+from topcut.plans.estimates import sketches
 from topcut.plans.estimates.bootstrap import resample_weights, top_rate_bootstrap
 from topcut.plans.estimates.preview import sampled_deck_preview
 from topcut.plans.estimates.sketches import (
@@ -44,7 +45,8 @@ def test_reach_is_close_to_the_distinct_counts(spark, source_dir):
         assert _holds_for(0.99, (abs(got - true) <= max(0.05 * true, 2) for got, true in pairs))
 
 
-def test_reach_of_a_large_deck_unites_its_ids(spark):
+def test_reach_of_a_large_deck_unites_its_ids(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
     results = spark.range(400_000).selectExpr(
         "id % 3 AS deck_id", "id % 100000 AS player_id", "cast(NULL AS long) AS tournament_id"
     )
@@ -90,7 +92,8 @@ def test_popular_decks_include_all_leaders_and_no_stragglers(spark, source_dir):
         assert abs(estimate - rows) <= 0.001 * total
 
 
-def test_leaders_are_found_among_more_decks_than_the_sketch_can_count(spark):
+def test_leaders_are_found_among_more_decks_than_the_sketch_can_count(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
     deck = "CASE WHEN id % 1000 < 5 THEN 0 WHEN id % 1000 < 8 THEN 1 ELSE id END AS deck_id"
     results = spark.range(200_000).selectExpr(deck, "DATE '2024-01-01' AS date")
     decks = spark.range(200_000).selectExpr("id AS deck_id", "string(id) AS deck")

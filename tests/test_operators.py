@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, rows_of, settings
+from tests.support import assert_same_rows, by_key, configured, rows_of
 from topcut.operators import components as components_module
 from topcut.operators import pairs
 from topcut.operators.components import components
@@ -45,7 +45,7 @@ def test_previous_rows_over_blocks_equal_a_window(grouped, block_size):
 
 
 def test_row_numbers_run_on_across_partitions(spark, grouped):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = with_row_number(grouped, "number", F.desc("id")).select("id", "number")
         assert_same_rows(numbered, [(row, 300 - row) for row in range(300)])
 
@@ -85,7 +85,7 @@ def test_components_follow_chains_and_hubs_across_partitions(spark, monkeypatch)
     edges = [*zip(chain, chain[1:], strict=False), *((150, spoke) for spoke in range(100, 200))]
     edges += [(300, 301), (301, 300), (302, 302), (None, 303), (None, None)]
     table = spark.createDataFrame(pa.table(list(zip(*edges, strict=True)), names=["one", "other"]))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         roots = components(table)
     expected = [(node, -20) for node in range(-19, 60)] + [(node, 100) for node in range(101, 200)]
     assert_same_rows(roots, [*expected, (301, 300)])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir, settings
+from tests.support import configured, sample_dir
 from topcut.catalog import QUERIES
 from topcut.operators.joins import match
 from topcut.plans.relations.head_to_head import head_to_head
@@ -61,7 +61,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_totals(spark):
     rows = spark.range(150_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, NULL, id % 1000) AS key", "xxhash64(id) AS payload"
     )
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         matched = match(rows, rows.groupBy("key").count(), ["key"])
         regrouped = matched.groupBy("key").agg(F.max("payload"), F.max("count"))
         assert len(regrouped.collect()) == 1001

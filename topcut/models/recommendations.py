@@ -68,7 +68,8 @@ def _by_popularity(history: DataFrame, wanting: DataFrame) -> DataFrame:
     """Score the ``depth`` most popular decks for each player; all scores are negative."""
     popularity = history.groupBy("deck_key").agg(F.sum("recency").alias("support"))
     ranking = with_row_number(popularity, "rank", F.desc("support"), "deck_key")
-    # Ranks are listed block by block, so that no row holds a long array.
+    # Ranks are listed block by block, so that no row holds a long array. Spark's size estimate
+    # overlooks that growth, so the hint rules out broadcasting the list.
     block_starts = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK))
     block_end = F.least(F.col("first") + RANKS_PER_BLOCK - 1, "depth")
     return (

@@ -72,15 +72,11 @@ def add_tallies(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def credit(tallies: DataFrame, listed: DataFrame) -> DataFrame:
-    """Give each tally of a deck id to the id's listings, once for each of their copies."""
-    scaled = {count: F.col(count) * F.col("copies") for count in COUNTS}
-    return tallies.join(listed, "deck_id").withColumns(scaled).drop("deck_id", "copies")
-
-
 def name_tallies(tallies: DataFrame, decks: DataFrame, *keys: str) -> DataFrame:
     """Turn tallies by ``deck_id`` and ``keys`` into tallies by ``deck_name`` and ``keys``."""
-    return add_tallies(credit(tallies, listings(decks)), "deck_name", *keys)
+    for_all_copies = {count: F.col(count) * F.col("copies") for count in COUNTS}
+    named = tallies.join(listings(decks), "deck_id").withColumns(for_all_copies)
+    return add_tallies(named, "deck_name", *keys)
 
 
 def deck_totals(results: DataFrame, decks: DataFrame, *keys: str, top_n: int = TOP_N) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.totals import MIN_APPEARANCES, join_names, listings, with_support, with_values
@@ -20,10 +20,17 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 COUNTERS = 10_000
 COUNT_ERROR = 3.5 / COUNTERS
 
+TASKS_PER_MERGE = 1000
+
+
+def _task_group() -> Column:
+    """A key that merges sketches in two steps, so that no task gets those of all the others."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
 
 def estimate_reach(results: DataFrame, decks: DataFrame) -> DataFrame:
     """Each deck's distinct players and tournaments, from HyperLogLog sketches built per id."""
-    by_id = results.groupBy("deck_id").agg(
+    by_id = results.groupBy("deck_id", _task_group()).agg(
         F.count("*").alias("rows"),
         *(F.hll_sketch_agg(column, HLL_BITS).alias(name) for name, column in REACH.items()),
     )
@@ -65,12 +72,15 @@ def estimate_leaders(results: DataFrame, decks: DataFrame, min_share: float = 0.
     if min_share <= 2 * COUNT_ERROR:
         raise ValueError(f"Shares up to {2 * COUNT_ERROR:.2%} are within the sketch's error")
     cutoff = min_share - COUNT_ERROR
-    most = math.ceil(1 / (cutoff - COUNT_ERROR))
-    leaders = F.expr(f"approx_top_k(deck_name, {min(most, COUNTERS)}, {COUNTERS})")
+    most = min(math.ceil(1 / (cutoff - COUNT_ERROR)), COUNTERS)
+    sketch = F.expr(f"approx_top_k_accumulate(deck_name, {COUNTERS})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})")
     return (
         join_names(with_values(results, "date"), with_values(decks, "deck"))
-        .groupBy(F.year("date").alias("year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_rows"))
+        .groupBy(F.year("date").alias("year"), _task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("year")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("year_rows"))
         .select("year", F.inline("leaders").alias("deck_name", "appearances"), "year_rows")
         .where(F.col("appearances") >= cutoff * F.col("year_rows"))
     )
