@@ -13,14 +13,19 @@ def pytest_addoption(parser):
     parser.addoption(
         "--source",
         action="append",
-        help=f"check the jobs on this folder of tables, or on one of {', '.join(SOURCES)}",
+        help=f"tables to check every query on: a folder, {', '.join(SOURCES)}, or all of those "
+        "three with 'all' (default: awkward)",
     )
 
 
+def _chosen_sources(config):
+    chosen = config.getoption("source", None) or ["awkward"]
+    return [source for name in chosen for source in (SOURCES if name == "all" else [name])]
+
+
 def pytest_generate_tests(metafunc):
     if "source_dir" in metafunc.fixturenames:
-        sources = metafunc.config.getoption("source", None) or SOURCES
-        metafunc.parametrize("source_dir", sources, indirect=True)
+        metafunc.parametrize("source_dir", _chosen_sources(metafunc.config), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -49,12 +54,12 @@ def source_folders(tmp_path_factory):
 
 @pytest.fixture
 def source_dir(request, source_folders):
-    """In turn the sample tables, tables full of odd rows, and tables without rows."""
+    """Tables full of odd rows, or in turn each source that ``--source`` asks for."""
     return source_folders.get(request.param, request.param)
 
 
 @pytest.fixture
 def larger_dir(request):
     """Tables with enough rows to show a model's accuracy: the last ``--source``, or a sample."""
-    given = [name for name in request.config.getoption("source", None) or () if name not in SOURCES]
+    given = [name for name in _chosen_sources(request.config) if name not in SOURCES]
     return given[-1] if given else sample_dir("sf0.01")

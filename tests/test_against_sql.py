@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sample_dir
 from topcut.catalog import QUERIES
 from topcut.plans.audits import sql as audits
 from topcut.plans.breakdowns import sql as breakdowns
@@ -24,3 +24,9 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, source_dir, name):
     assert_matches_sql(QUERIES[name](spark, source_dir), source_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["deck_performance", "scatter_points", "dashboard_refresh"])
+def test_the_dashboard_matches_its_sql_on_the_larger_sample(spark, name):
+    sample = sample_dir("sf0.01")
+    assert_matches_sql(QUERIES[name](spark, sample), sample, STATEMENTS[name])
