@@ -51,8 +51,10 @@ def test_upserts_replace_whole_keys_also_after_compaction(spark, tmp_path, monke
     monkeypatch.setattr(outputs, "MAX_UPSERT_PARTS", 3)
     output, expected = OutputFolder(spark, tmp_path), []
     for rows in ([(1, "a"), (1, "b"), (None, "c")], [(None, "d")], [(2, "e")], [(1, "f")]):
+        superseded_before = output.superseded()
         with output.commit() as commit:
             commit.upsert("decks", frame(spark, DECKS, rows), ["deck_id"])
+            assert output.superseded() == superseded_before
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_same_rows(output.read("decks"), expected)
     assert len(output.superseded()) == 3

@@ -152,13 +152,18 @@ class OutputFolder:
         )
 
     def superseded(self) -> list[str]:
-        """The subfolders that no current table uses, for a retention policy to act on."""
-        return [
-            f"{self.path}/{name}/{entry}"
-            for name, table in self._newest().tables.items()
-            for entry in self._files.names(f"{self.path}/{name}")
-            if entry.removeprefix(f"{COMMIT}=") not in table.parts
-        ]
+        """The subfolders that no current table uses, for a retention policy to act on.
+
+        Those of a commit that may still be under way are not among them.
+        """
+        manifest = self._newest()
+        unused = []
+        for name, table in manifest.tables.items():
+            for entry in self._files.names(f"{self.path}/{name}"):
+                part = entry.removeprefix(f"{COMMIT}=")
+                if part not in table.parts and part < f"{manifest.number + 1:010d}":
+                    unused.append(f"{self.path}/{name}/{entry}")
+        return unused
 
     def _newest(self) -> _Manifest:
         names = self._files.names(f"{self.path}/{MANIFESTS}")
