@@ -43,12 +43,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{folder}/_draft-{uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")

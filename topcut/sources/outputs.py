@@ -147,9 +147,8 @@ class OutputFolder:
         manifest = self._newest()
         manifest.number += 1
         yield Commit(self.spark, self.path, manifest)
-        self._files.create_text(
-            f"{self.path}/{MANIFESTS}", f"{manifest.number:010d}.json", json.dumps(asdict(manifest))
-        )
+        content = json.dumps(asdict(manifest)).encode()
+        self._files.create(f"{self.path}/{MANIFESTS}", f"{manifest.number:010d}.json", content)
 
     def superseded(self) -> list[str]:
         """The subfolders that no current table uses, for a retention policy to act on.
