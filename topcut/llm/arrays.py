@@ -45,8 +45,8 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
             yield batch[portion]
 
 
-def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def rows_in(batches: Iterable[pa.RecordBatch], at_once: int = 64) -> Iterator[dict]:
     """The rows of ``batches`` as dictionaries, converted a few at a time."""
     for batch in batches:
-        for start in range(0, len(batch), 64):
-            yield from batch.slice(start, 64).to_pylist()
+        for start in range(0, len(batch), at_once):
+            yield from batch.slice(start, at_once).to_pylist()

@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from topcut.llm.arrays import by_size, bytes_of, offsets_of, portions, ranges
-from topcut.llm.corpus import or_empty, read_table
+from topcut.llm.corpus import or_empty, read_table, valid_text, with_columns_of
 from topcut.llm.lexicon import Lexicon, compile_lexicon
 from topcut.llm.vocabulary import Vocabulary, tokenizer_file
 from topcut.sources.files import FileSystem
@@ -109,10 +108,6 @@ def decoder(vocabulary: Vocabulary, readable: bool = False) -> Callable[[pa.List
     return decode_ids
 
 
-def _with_id(rows: DataFrame, columns: str) -> StructType:
-    return StructType([*rows.select("doc_id").schema, *StructType.fromDDL(columns)])
-
-
 def _digests(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     bounds = pairwise(offsets_of(lengths).tolist())
     return pa.array([hashlib.sha256(data[start:end]).hexdigest() for start, end in bounds])
@@ -144,8 +139,8 @@ def encode(
             yield pa.record_batch(columns)
 
     added = "ids array<int>, n_tokens long" + ", ids_sha256 string, decoded_sha256 string" * digests
-    texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(encode_batches, _with_id(docs, added))
+    texts = docs.select("doc_id", valid_text("text"))
+    return texts.mapInArrow(encode_batches, with_columns_of(docs, ["doc_id"], added))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, readable: bool = False) -> DataFrame:
@@ -161,7 +156,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, readable: bool = False
                 rows = batch[part]
                 yield pa.record_batch({"doc_id": rows["doc_id"], "text": decode_ids(rows["ids"])})
 
-    decoded = encoded.select("doc_id", "ids").mapInArrow(decode_batches, _with_id(encoded, "text binary"))
+    schema = with_columns_of(encoded, ["doc_id"], "text binary")
+    decoded = encoded.select("doc_id", "ids").mapInArrow(decode_batches, schema)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 

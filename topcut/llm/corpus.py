@@ -1,9 +1,10 @@
 """What the operators share: the corpus tables, the meaning of a word, and notes on rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topcut.operators.joins import match
 
@@ -21,6 +22,16 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str) -> Column:
+    """A text column fit to be decoded in Python: null is empty, and broken UTF-8 is U+FFFD."""
+    return F.make_valid_utf8(or_empty(name)).alias(name)
+
+
+def with_columns_of(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    """The schema of some columns of ``rows``, followed by the columns that ``added`` declares."""
+    return StructType([*rows.select(*kept).schema, *StructType.fromDDL(added)])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even where ``body`` uses it in a loop."""
     return F.transform(F.array(value), body)[0]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.llm.arrays import by_size, portions, ranges
-from topcut.llm.corpus import annotate, or_empty, read_table, row_key, spare_name
+from topcut.llm.corpus import annotate, or_empty, read_table, row_key, spare_name, with_columns_of
 from topcut.llm.covering import Anchors
 from topcut.llm.tiles import Forest, crowded_cells, deal_to_tiles
 from topcut.operators.components import components
@@ -65,8 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.record_batch({"key": batch["key"], "fingerprint": pa.array(found, pa.int64())})
 
     texts = docs.select(row_key("text").alias("key"), or_empty("text").cast("binary").alias("text"))
-    schema = texts.select("key", F.lit(None).cast("long").alias("fingerprint")).schema
-    return texts.mapInArrow(hash_texts, schema)
+    return texts.mapInArrow(hash_texts, with_columns_of(texts, ["key"], "fingerprint long"))
 
 
 def _replicas(distinct: DataFrame, max_distance: int) -> DataFrame:
