@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, frame, write_source
 from topcut.plans.audits.quality import source_quality_report
@@ -48,7 +49,7 @@ def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
 
 
 def test_upserts_replace_whole_keys_also_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(outputs, "PARTS_PER_MERGE", 3)
     output, expected = OutputFolder(spark, tmp_path), []
     for rows in ([(1, "a"), (1, "b"), (None, "c")], [(None, "d")], [(2, "e")], [(1, "f")]):
         superseded_before = output.superseded()
@@ -68,6 +69,32 @@ def test_an_ordered_table_is_read_in_order_from_files_of_any_size(spark, tmp_pat
         commit.replace("ranking", rows, ordered=True)
     assert output.read("ranking").collect() == rows.collect()
 
+    for path in Path(*output.locate("ranking")).glob("part-*"):
+        path.rename(path.with_name(f"part-{99_998 + int(path.name[5:10])}{path.name[10:]}"))
+    assert output.read("ranking").collect() == rows.collect()
+
+
+def test_appended_parts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_MERGE", 2)
+    output, parts = OutputFolder(spark, tmp_path), []
+    for number in range(5):
+        with output.commit() as commit:
+            commit.append("decks", frame(spark, DECKS, [(number, "a")]), partition_by=["deck"])
+        parts.append(len(output.locate("decks")))
+    assert parts == [1, 1, 2, 1, 2]
+    assert_same_rows(output.read("decks"), [(number, "a") for number in range(5)])
+
+
+def test_a_plain_reader_never_sees_two_versions(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    for name in ("old", "new"):
+        with output.commit() as commit:
+            commit.replace("decks", frame(spark, DECKS, [(1, name)]))
+    assert_same_rows(spark.read.parquet(*output.locate("decks")), [(1, "new")])
+    for guess in (tmp_path, tmp_path / "decks"):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(str(guess))
+
 
 def test_a_published_table_takes_the_place_of_a_plain_one(spark, tmp_path):
     source = write_source(tmp_path, decks_dim=[(1, "plain")])

@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def files_behind(table: DataFrame) -> DataFrame:
+    """One row for each file that ``table`` reads. Only asking for ``content`` opens them."""
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in table.inputFiles()]
+    return table.sparkSession.read.format("binaryFile").load(paths)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 

@@ -1,9 +1,10 @@
 """Output folders whose Parquet tables change together or not at all.
 
-A commit writes its rows to new subfolders, ``<table>/commit=<id>``, and then adds one small
-manifest that lists the subfolders making up each table. Readers follow the newest manifest,
-so a job that stops halfway leaves the previous tables in force. Nothing is ever overwritten
-or deleted. A folder takes one writer at a time.
+A commit writes its rows to new subfolders, ``_versions/<table>/commit=<id>``, and then adds one
+small manifest that lists the subfolders making up each table. Readers follow the newest manifest,
+so a job that stops halfway leaves the previous tables in force. Parquet readers pass over names
+that begin with an underscore, so none of them merges the versions by accident. Nothing is ever
+overwritten or deleted. A folder takes one writer at a time.
 """
 
 import json
@@ -19,10 +20,12 @@ from pyspark.sql.types import StructType
 from topcut.sources.files import FileSystem, write_parquet
 
 MANIFESTS = "_manifests"
+VERSIONS = "_versions"
 COMMIT = "commit"
 
-# An upserted table is rewritten in one piece once it is spread over this many commits.
-MAX_UPSERT_PARTS = 16
+# So many parts of a table are merged into one, and so many of those again. Both the number of
+# parts and the times that a row is rewritten grow with the logarithm of the number of commits.
+PARTS_PER_MERGE = 8
 
 
 @dataclass
@@ -31,6 +34,7 @@ class _Table:
     parts: list[str]
     key: Sequence[str] = ()
     ordered: bool = False
+    commits: int = 1
 
 
 @dataclass
@@ -51,7 +55,11 @@ def _scan(spark: SparkSession, folder: str, table: _Table) -> DataFrame:
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc(COMMIT))
         rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
     if table.ordered:
-        rows = rows.orderBy("_metadata.file_name", "_metadata.row_index")
+        numbers = (
+            F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+            for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\.")
+        )
+        rows = rows.orderBy(*numbers, "_metadata.row_index")
     return rows.select(*columns)
 
 
@@ -73,19 +81,11 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table."""
-        part = self._write(name, rows, partition_by)
-        self._manifest.tables[name] = _Table(part.schema, self._parts(name) + part.parts)
-        return self._read(name, part)
+        return self._extend(name, rows, partition_by=partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same ``key``, nulls included."""
-        part = self._write(name, rows)
-        table = _Table(part.schema, self._parts(name) + part.parts, key)
-        if len(table.parts) < MAX_UPSERT_PARTS:
-            self._manifest.tables[name] = table
-        else:
-            self.replace(name, self._read(name, table))
-        return self._read(name, part)
+        return self._extend(name, rows, key=key)
 
     def mark(self, name: str, progress: int = 0) -> None:
         """Note that an input is taken, so that a rerun can tell that it must not take it again."""
@@ -97,9 +97,19 @@ class Commit:
         location = FileSystem(self._spark, base.path).absolute(base.path)
         self._manifest.bases = list(dict.fromkeys([location, *base.bases()]))
 
-    def _parts(self, name: str) -> list[str]:
-        table = self._manifest.tables.get(name)
-        return table.parts if table else []
+    def _extend(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> DataFrame:
+        part = self._write(name, rows, partition_by)
+        earlier = self._manifest.tables.get(name, _Table(part.schema, [], commits=0))
+        table = _Table(part.schema, earlier.parts + part.parts, key, commits=earlier.commits + 1)
+        carried = table.commits
+        while carried % PARTS_PER_MERGE == 0:
+            newest = self._read(name, _Table(table.schema, table.parts[-PARTS_PER_MERGE:], key))
+            table.parts[-PARTS_PER_MERGE:] = self._write(name, newest, partition_by).parts
+            carried //= PARTS_PER_MERGE
+        self._manifest.tables[name] = table
+        return self._read(name, part)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Table:
         part = f"{self._manifest.number:010d}-{uuid4().hex[:12]}"
@@ -117,6 +127,7 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = FileSystem(spark, self.path)
+        self._versions = f"{self.path}/{VERSIONS}"
 
     def tables(self) -> list[str]:
         """The names of the published tables."""
@@ -132,10 +143,14 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """The table as the newest commit left it."""
-        table = self._newest().tables.get(name)
-        if table is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}/{name}")
-        return _scan(self.spark, f"{self.path}/{name}", table)
+        return _scan(self.spark, f"{self._versions}/{name}", self._table(name))
+
+    def locate(self, name: str) -> list[str]:
+        """The Parquet folders that together hold the table now, for other tools to read."""
+        table = self._table(name)
+        if table.key and len(table.parts) > 1:
+            raise ValueError(f"The parts of {name} overlap, so it can only be read through topcut")
+        return [f"{self._versions}/{name}/{COMMIT}={part}" for part in table.parts]
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first commit."""
@@ -146,7 +161,7 @@ class OutputFolder:
         """Publish the changes made in the ``with`` block, unless it raises."""
         manifest = self._newest()
         manifest.number += 1
-        yield Commit(self.spark, self.path, manifest)
+        yield Commit(self.spark, self._versions, manifest)
         content = json.dumps(asdict(manifest)).encode()
         self._files.create(f"{self.path}/{MANIFESTS}", f"{manifest.number:010d}.json", content)
 
@@ -158,12 +173,18 @@ class OutputFolder:
         manifest = self._newest()
         unused = []
         for name, table in manifest.tables.items():
-            for entry in self._files.names(f"{self.path}/{name}"):
+            for entry in self._files.names(f"{self._versions}/{name}"):
                 part = entry.removeprefix(f"{COMMIT}=")
                 if part not in table.parts and part < f"{manifest.number + 1:010d}":
-                    unused.append(f"{self.path}/{name}/{entry}")
+                    unused.append(f"{self._versions}/{name}/{entry}")
         return unused
 
+    def _table(self, name: str) -> _Table:
+        table = self._newest().tables.get(name)
+        if table is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}/{name}")
+        return table
+
     def _newest(self) -> _Manifest:
         names = self._files.names(f"{self.path}/{MANIFESTS}")
         if not names:
