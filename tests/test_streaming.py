@@ -7,10 +7,20 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.support import assert_same_rows, by_key, finish, frame, rows_of, write_table
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    configured,
+    finish,
+    frame,
+    rows_of,
+    write_table,
+)
 from topcut.sources.outputs import OutputFolder
 from topcut.sources.schemas import CORRECTIONS, DECKS, RESULTS
+from topcut.sources.scratch import materialize
 from topcut.streaming import careers, landing, performance
 from topcut.streaming.replay import replay
 
@@ -96,6 +106,35 @@ def test_a_copy_is_dropped_however_late_it_comes(deliver, output):
     assert_same_rows(landed, [*finishes, reloaded[-1]])
 
 
+def test_one_late_row_shuffles_no_landed_rows_of_other_days(spark):
+    finishes = frame(spark, RESULTS, [finish(player=n, day=f"2024-01-0{n}") for n in range(1, 9)])
+    landed = materialize(finishes.withColumn("quarter", F.lit("2024-01-01")), ["quarter"])
+    copies = landing.landed_copies(landed, materialize(landed.where("player_id = 6")))
+    assert [row.player_id for row in copies.collect()] == [6]
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(date,2024-01-06)" in plan
+    assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("rows_per_delivery", [16, 1000])
+def test_files_in_any_order_give_the_batch_answer(spark, decks, rows_per_delivery):
+    rows = [finish(n % 4, player=n % 10, loaded=f"2024-01-01 00:{n:02d}") for n in range(60)]
+    results = frame(spark, RESULTS, reversed(rows))
+
+    def follow(inbox, output):
+        careers.follow_qualifiers(inbox, output, decks)
+        landing.follow_finishes(inbox, output)
+
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        output = replay(results, "loaded_at", follow, rows_per_delivery)
+    assert output.marks()[careers.ANNOUNCEMENTS] + 1 == (4 if rows_per_delivery == 16 else 3)
+    assert_same_rows(output.read(landing.DISTINCT_FINISHES).drop("quarter"), rows[:20])
+    assert_same_rows(
+        output.read(careers.ANNOUNCEMENTS).drop("deck"),
+        [(name, rows[deck][5], rows[deck + 4][5]) for deck, name in rows_of(decks)],
+    )
+
+
 def test_an_older_upsert_does_not_revive_a_deleted_finish(deliver, output):
     def correction(number, kind, day):
         return number, 1, 1, kind, 5, 1, date(2024, 1, 6), datetime(2024, 2, day)

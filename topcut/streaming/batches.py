@@ -8,19 +8,18 @@ from topcut.sources.files import FileSystem
 from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.schemas import SCHEMAS
 
-FILES_PER_BATCH = 10_000
-
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The files that arrive anywhere under ``inbox``, with the declared schema of ``table``."""
+    """The files that arrive anywhere under ``inbox``, with the declared schema of ``table``.
+
+    All files that wait when a job starts form one batch. A limit on files would cut a delivery
+    at an arbitrary place, and let later rows overtake earlier ones. To get smaller batches,
+    deliver less at a time.
+    """
     inbox = str(inbox)
     if not FileSystem(spark, inbox).exists(inbox):
         raise FileNotFoundError(f"Inbox not found: {inbox}")
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
-        .parquet(inbox)
-    )
+    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 def drain(

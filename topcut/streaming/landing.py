@@ -1,6 +1,6 @@
 """Landing the feeds of results and corrections in tables that hold each thing once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.functions.dates import quarter_of
@@ -14,6 +14,7 @@ from topcut.plans.loading.corrections import (
 )
 from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.schemas import CORRECTIONS, RESULTS
+from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 from topcut.streaming.batches import drain, read_inbox
 from topcut.streaming.replay import replay
@@ -25,21 +26,35 @@ REJECTED_CORRECTIONS = "rejected_corrections"
 FINISH = (*FINISH_KEY, *FINISH_VALUES)
 
 
+def _quarter() -> Column:
+    return F.coalesce(quarter_of().cast("string"), F.lit("undated")).alias("quarter")
+
+
+def landed_copies(landed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The landed finishes that have arrived again.
+
+    Only the days that ``arrived`` mentions are read. If it is small, Spark broadcasts it, and no
+    other landed row is shuffled.
+    """
+    days = arrived.select("quarter", "date").distinct().collect()
+    in_quarters = F.col("quarter").isin(list({day.quarter for day in days}))
+    on_days = F.col("date").isin([day.date for day in days if day.date]) | F.isnull("date")
+    rivals = landed.where(in_quarters & on_days).select(*FINISH)
+    return match(rivals, arrived.select(*FINISH), FINISH, "left_semi")
+
+
 def follow_finishes(inbox: str, output: OutputFolder) -> None:
     """Append each finish to ``distinct_finishes`` the first time that it arrives.
 
     A copy may come years after the first, so the table itself is the memory, not a state store
-    that would have to hold it a second time. It is partitioned by the quarter of play, and a
-    batch is compared only with the quarters it mentions.
+    that would have to hold it a second time. It is partitioned by the quarter of play.
     """
-    quarter = F.coalesce(quarter_of().cast("string"), F.lit("undated")).alias("quarter")
 
     def publish(batch: DataFrame, commit: Commit) -> None:
-        arrived = batch.groupBy(*FINISH).agg(F.min("loaded_at").alias("first_loaded_at"), quarter)
-        quarters = [row.quarter for row in batch.select(quarter).distinct().collect()]
+        first_loaded_at = F.min("loaded_at").alias("first_loaded_at")
+        arrived = materialize(batch.groupBy(*FINISH).agg(first_loaded_at, _quarter()))
         landed = output.read_or_empty(DISTINCT_FINISHES, like=arrived)
-        rivals = landed.where(F.col("quarter").isin(quarters)).select(*FINISH)
-        new = match(arrived, rivals, FINISH, "left_anti")
+        new = match(arrived, landed_copies(landed, arrived), FINISH, "left_anti")
         commit.append(DISTINCT_FINISHES, new, partition_by=["quarter"])
 
     drain(read_inbox(output.spark, inbox, RESULTS), output, DISTINCT_FINISHES, publish)

@@ -1,5 +1,6 @@
 """Playing a stored table through a streaming job, to backfill its output or to rehearse it."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,15 @@ from topcut.sources.files import FileSystem
 from topcut.sources.outputs import OutputFolder
 from topcut.sources.scratch import scratch_path
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 10**10
 
 
 def replay(
     rows: DataFrame,
     order: str,
     follow: Callable[[str, OutputFolder], None],
-    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
 ) -> OutputFolder:
     """Deliver ``rows`` unchanged in stretches of ``order``, running ``follow`` after each.
 
@@ -28,8 +30,9 @@ def replay(
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     files = FileSystem(spark, folder)
 
+    deliveries = max(MIN_DELIVERIES, math.ceil(rows.count() / rows_per_delivery))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).scalar()
+    ends = rows.agg(F.percentile_approx(order, shares, 100 * deliveries)).scalar()
     delivery = F.size(F.filter("_ends", lambda end: end < F.col(order)))
     numbered = rows.withColumn("_ends", ends).select(*rows.columns, delivery.alias("delivery"))
     numbered.write.parquet(waiting, partitionBy="delivery")
