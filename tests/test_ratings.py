@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, finish, frame, over_joined, run_sql
 from topcut.models.effects import deck_effect_net_of_players
-from topcut.models.elo import player_elo_ratings
+from topcut.models.elo import player_elo_ratings, rating_log
 from topcut.models.strength import deck_strength_ratings, fit_strengths
 from topcut.plans.relations.sql import DECK_SWITCH_FLOWS_SQL
 from topcut.plans.relations.switches import deck_switch_rank
@@ -72,17 +72,33 @@ def test_strengths_solve_the_bradley_terry_equations(spark, source_dir):
     assert_same_rows(deck_strength_ratings(spark, source_dir), _bradley_terry(games), 0.01)
 
 
-def test_strengths_settle_for_lopsided_groups_that_never_meet(spark):
-    games = [("a", "b", 400), ("c", "d", 300), ("d", "c", 20), ("d", "e", 200), ("e", "d", 190)]
-    results = [
-        finish(ord(deck), position, tournament=1000 * pairing + game)
-        for pairing, (winner, loser, count) in enumerate(games)
-        for game in range(count)
-        for position, deck in enumerate((winner, loser))
+def _duels(games, day="2024-01-06"):
+    """Results of two-entrant tournaments from (winner, loser, count); decks and players alike."""
+    pairs = [pair for *pair, count in games for _ in range(count)]
+    first = 100_000 * int(day.replace("-", ""))
+    return [
+        finish(entrant, position, day, tournament=number, player=entrant)
+        for number, pair in enumerate(pairs, first)
+        for position, entrant in enumerate(pair)
     ]
-    decks = frame(spark, DECKS, [(ord(name), name) for name in "abcde"])
-    fitted = fit_strengths(frame(spark, RESULTS, results), decks)
-    assert_same_rows(fitted, _bradley_terry(games), 0.01)
+
+
+HARD_GAMES = {
+    "lopsided groups": [(0, 1, 400), (2, 3, 300), (3, 2, 20), (3, 4, 200), (4, 3, 190)],
+    "one busy group among many idle": [
+        *[(0, 1, 900), (1, 0, 100), (1, 2, 500), (2, 1, 500), (2, 3, 300), (3, 2, 300)],
+        *((deck, deck + 1, 1) for deck in range(4, 4004, 2)),
+    ],
+    "one-sided chains": [(0, 1, 5000), (1, 2, 1000), (2, 3, 1000), (3, 4, 1), (4, 5, 900), (5, 4, 900)],
+}
+
+
+@pytest.mark.parametrize("case", HARD_GAMES)
+def test_strengths_settle_in_hard_cases(spark, case):
+    games = HARD_GAMES[case]
+    decks = frame(spark, DECKS, {(deck, str(deck)) for game in games for deck in game[:2]})
+    fitted = fit_strengths(frame(spark, RESULTS, _duels(games)), decks)
+    assert_same_rows(fitted, _bradley_terry([(str(a), str(b), n) for a, b, n in games]), 0.01)
 
 
 def _ridge(rows):
@@ -163,3 +179,12 @@ def test_elo_ratings_equal_those_from_playing_every_game(spark, source_dir):
 
     expected = [(player, played[player], ratings[player], peaks[player]) for player in played]
     assert_same_rows(player_elo_ratings(spark, source_dir), expected, 1e-11)
+
+
+def test_extreme_ratings_do_not_overflow_and_idle_players_are_not_rewritten(spark):
+    january = _duels([(1, 2, 8000), (5, 6, 1)])
+    february = _duels([(3, 1, 1), (2, 4, 1)], "2024-02-03")
+    log = rating_log(frame(spark, RESULTS, january + february)).select("player_id", "tournaments", "gain")
+    after_january = [(1, 8000, 128_000.0), (2, 8000, -128_000.0), (5, 1, 16.0), (6, 1, -16.0)]
+    after_february = [(1, 8001, 127_968.0), (2, 8001, -127_968.0), (3, 1, 32.0), (4, 1, -32.0)]
+    assert_same_rows(log, after_january + after_february)

@@ -1,6 +1,8 @@
 """Elo ratings of players, updated once a month from their standings against one another."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions.dates import month_of
@@ -8,7 +10,7 @@ from topcut.operators.joins import match
 from topcut.operators.matchups import against_field
 from topcut.operators.standings import with_standing
 from topcut.operators.totals import with_values
-from topcut.sources.scratch import materialize
+from topcut.sources.scratch import materialize, scratch_path
 from topcut.sources.tables import Source
 
 START_RATING = 1500.0
@@ -18,6 +20,7 @@ K_FACTOR = 32.0
 POINTS_PER_DECADE = 400
 
 ACCURACY = 1e-12
+NEVER = 2**31 - 1
 
 
 def _entries(results: DataFrame) -> DataFrame:
@@ -41,48 +44,63 @@ def _entries(results: DataFrame) -> DataFrame:
     )
 
 
+def _with_next_month(entries: DataFrame) -> DataFrame:
+    """Add the month in which an entry's player is rated next; ``NEVER`` after their last."""
+    career = Window.partitionBy("player_id").orderBy("month")
+    months = entries.select("player_id", "month").distinct()
+    months = months.withColumn("next_month", F.lead("month", default=NEVER).over(career))
+    return match(entries, months, ["player_id", "month"])
+
+
 def _after_month(ratings: DataFrame, entries: DataFrame, k_factor: float) -> DataFrame:
-    """Add one month's changes, all worked out from the ratings at its start."""
-    strength = F.expr(f"pow(10, zeroifnull(gain) / {POINTS_PER_DECADE})")
-    rated = entries.join(ratings, "player_id", "left").withColumn("strength", strength)
+    """The ratings of a month's players at its end, all worked out from those at its start."""
+    log_strength = F.zeroifnull("gain") * (math.log(10) / POINTS_PER_DECADE)
+    rated = entries.join(ratings, "player_id", "left").withColumn("log_strength", log_strength)
 
     # An entry comes back in parts, one per band of opponents, and its score is shared among them.
-    surprise = F.expr("(score * opponents / players - expected_wins) / (players - 1)")
-    changes = against_field(rated, ["tournament_id"], ACCURACY).select(
-        "player_id", (k_factor * surprise).alias("gain"), F.lit(0.0).alias("peak")
-    )
+    part = F.col("opponents") / F.col("players")
+    surprise = (F.col("score") * part - F.col("expected_wins")) / (F.col("players") - 1)
+    gain = F.zeroifnull(F.max("gain")) + k_factor * F.sum(surprise)
+    tournaments = F.zeroifnull(F.max("tournaments")) + F.round(F.sum(part)).cast("long")
     return (
-        ratings.unionByName(changes)
-        .groupBy("player_id")
-        .agg(F.expr("sum(gain) AS gain"), F.expr("greatest(max(peak), sum(gain)) AS peak"))
+        against_field(rated, ["tournament_id"], ACCURACY)
+        .groupBy("player_id", "next_month")
+        .agg(
+            tournaments.alias("tournaments"),
+            gain.alias("gain"),
+            F.greatest(F.zeroifnull(F.max("peak")), gain).alias("peak"),
+        )
     )
 
 
-def rate_players(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
-    """Each player's rated tournaments, final rating and highest rating.
+def rating_log(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
+    """One row per player and month of play, with the points gained since the start as ``gain``.
 
     A tournament moves a rating by ``k_factor`` times the mean, over the other players, of the
-    result less its expectation. Months follow one another, but each is spread over the cluster
-    and reads only its own entries.
+    result less its expectation. Months follow one another, but each is spread over the cluster.
+    It writes only its own players, addressed and sorted by the month that needs them next.
     """
-    entries = materialize(_entries(results), partition_by=["month"])
-    months = sorted(row.month for row in entries.select("month").distinct().collect())
+    entries = materialize(_with_next_month(materialize(_entries(results))), partition_by=["month"])
+    spark = results.sparkSession
+    path = scratch_path(spark, "ratings")
+    log = entries.selectExpr("player_id", "next_month", "0L tournaments", "0e0 gain", "0e0 peak")
+    log = log.limit(0)
+    for (month,) in sorted(entries.select("month").distinct().collect()):
+        due = log.where(F.col("next_month") == month).drop("next_month")
+        rated = _after_month(due, entries.where(F.col("month") == month), k_factor)
+        rated.sortWithinPartitions("next_month").write.parquet(path, mode="append")
+        log = spark.read.schema(log.schema).parquet(path)
+    return log
 
-    # Ratings are held as the points gained since the start.
-    ratings = entries.selectExpr("player_id", "0e0 AS gain", "0e0 AS peak").limit(0)
-    for month in months:
-        ratings = materialize(_after_month(ratings, entries.where(f"month = {month}"), k_factor))
 
-    return (
-        entries.groupBy("player_id")
-        .agg(F.count("*").alias("tournaments"))
-        .join(ratings, "player_id")
-        .select(
-            "player_id",
-            "tournaments",
-            (START_RATING + F.col("gain")).alias("rating"),
-            (START_RATING + F.col("peak")).alias("peak_rating"),
-        )
+def rate_players(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
+    """Each player's rated tournaments, final rating and highest rating."""
+    final = rating_log(results, k_factor).where(F.col("next_month") == NEVER)
+    return final.select(
+        "player_id",
+        "tournaments",
+        (START_RATING + F.col("gain")).alias("rating"),
+        (START_RATING + F.col("peak")).alias("peak_rating"),
     )
 
 
