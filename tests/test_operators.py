@@ -44,6 +44,15 @@ def test_previous_rows_over_blocks_equal_a_window(grouped, block_size):
     assert_same_rows(actual, rows_of(expected))
 
 
+def test_ranges_split_a_crowded_group_and_only_their_edges_meet(spark, grouped):
+    expected = grouped.select("*", F.lag(F.struct("id")).over(Window.partitionBy("key").orderBy("id")))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        actual = with_previous(grouped, ["key"], ["id"])
+    assert_same_rows(actual, rows_of(expected))
+    edges = spark.read.parquet(*actual.inputFiles()).where("previous IS NULL OR _next IS NULL")
+    assert 2 * 8 <= edges.count() <= 2 * (8 + 2)
+
+
 def test_row_numbers_run_on_across_partitions(spark, grouped):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = with_row_number(grouped, "number", F.desc("id")).select("id", "number")
@@ -97,6 +106,7 @@ def test_expected_wins_equal_the_sum_over_all_opponents(spark, accuracy):
     strengths, weights = np.exp(draw.normal(0, 4, 400)), draw.integers(1, 5, 400)
     entrants = pa.table({"field": [None] * 400, "strength": strengths, "weight": weights})
     entrants = spark.createDataFrame(entrants, "field long, strength double, weight long")
+    entrants = entrants.withColumn("log_strength", F.ln("strength"))
     sums = against_field(entrants, ["field"], accuracy).groupBy("strength").sum("expected_wins")
     for strength, (wins,) in by_key(sums).items():
         assert wins == pytest.approx(weights @ (strength / (strength + strengths)), rel=accuracy)

@@ -64,24 +64,28 @@ def quantile_of(value: str, share: Fraction) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None
 ) -> DataFrame:
     """Add ``previous``: the ``order`` columns of the row before in the group, as a struct.
 
-    Rows must differ in ``order`` within a group. ``block`` must not be null, and must never
-    fall as ``order`` rises.
+    Rows must differ in ``order`` within a group. Blocks are ranges of about equally many rows,
+    which split a group wherever it is crowded. A ``block`` given instead must not be null, and
+    must never fall as ``order`` rises.
     """
+    if block is None:
+        rows, block = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
     earlier = F.lag(F.struct(*order))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     local = rows.withColumn("_block", block).withColumns(
         {"previous": earlier.over(in_block), "_next": F.lead(F.lit(True)).over(in_block)}
     )
+    local = materialize(local.drop("_block"))
 
-    # The first and last row of each block meet in the group; the others stay with their block.
+    # Only the first and last row of each block meet in the group.
     inside = F.isnotnull("previous") & F.isnotnull("_next")
-    edges = Window.partitionBy(*keys, F.when(inside, F.col("_block"))).orderBy(*order)
-    linked = local.withColumn("previous", F.coalesce("previous", earlier.over(edges)))
-    return linked.drop("_block", "_next")
+    across = F.coalesce("previous", earlier.over(Window.partitionBy(*keys).orderBy(*order)))
+    edges = local.where(~inside).withColumn("previous", across)
+    return local.where(inside).unionByName(edges).drop("_next")
 
 
 def with_rising_key(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:

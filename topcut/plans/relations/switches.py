@@ -13,10 +13,8 @@ from topcut.sources.tables import Source
 def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
     """One row for each time that a player's next entry is with another deck."""
     entry = ("player_id", "date", "tournament_id")
-    entries = keys.totals(with_values(results, *entry), *entry)
-    in_sequence = with_previous(
-        entries, ["player_id"], ["date", "tournament_id", "deck_key"], block=F.col("date")
-    )
+    entries = keys.totals(with_values(results, *entry), *entry).select(*entry, "deck_key")
+    in_sequence = with_previous(entries, ["player_id"], ["date", "tournament_id", "deck_key"])
     return in_sequence.where(F.col("deck_key") != F.col("previous.deck_key")).select(
         "player_id",
         F.col("previous.deck_key").alias("from_key"),
