@@ -157,6 +157,27 @@ def test_bootstrap_agrees_with_the_clustered_standard_error(spark, source_dir):
     assert _holds_for(0.95, close)
 
 
+def test_bootstrap_agrees_with_plain_resampling_when_one_tournament_is_huge(spark, tmp_path):
+    draw, decks, tournaments = np.random.default_rng(0), 40, 60
+    rows = draw.integers(1, 4, (tournaments, decks))
+    tops = draw.binomial(rows, 0.6)
+    rows[0], tops[0] = 60, draw.integers(0, 30, decks)
+    results = [
+        finish(deck, 1 if row < tops[number, deck] else 9, tournament=number)
+        for (number, deck), count in np.ndenumerate(rows)
+        for row in range(count)
+    ]
+    names = [(deck, str(deck)) for deck in range(decks)]
+    source = write_source(tmp_path, tournaments_fact=results, decks_dim=names)
+    resampled = by_key(top_rate_bootstrap(spark, source).drop("tournaments", "rate"))
+
+    weights = draw.multinomial(tournaments, [1 / tournaments] * tournaments, 20_000)
+    rates = 100 * (weights @ tops) / (weights @ rows)
+    errors, shares = np.array([resampled[name] for _, name in names]).T
+    close = np.abs(errors / rates.std(axis=0) - 1) <= 0.25
+    assert _holds_for(0.95, close & (np.abs(shares - (rates >= 50).mean(axis=0)) <= 0.2))
+
+
 def test_resample_weights_are_poisson_and_depend_on_the_tournament_alone():
     tournaments = np.arange(-2000, 2000)
     weights = resample_weights(tournaments, 50, seed=0)

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.functions.rates import percent
+from topcut.functions.rates import made_cut, percent
 from topcut.operators.joins import match
-from topcut.operators.totals import COUNTS, add_counts, tally
-from topcut.sources.scratch import materialize
+from topcut.operators.totals import COUNTS, add_counts
 from topcut.sources.tables import Source
 
+DRAWS_PER_BLOCK = 4096
+
 
 def _stored_place(table: DataFrame) -> Column:
     """A number for where a row is stored, the same however the files are split into tasks."""
@@ -22,23 +23,31 @@ def sampled_preview(
     """Estimate appearances and rates from a sample in which each joined row has its own draw.
 
     Both tables must come from Parquet files: a draw depends on where its two rows are stored,
-    which tells exact copies apart. Nearly every id is listed once, and results are sampled for
-    that first listing before they are joined. Only further listings meet all of an id's results.
+    which tells exact copies apart. The results are scanned once, and sampled for the first listing
+    of their id as they are counted. The few further listings draw from the id's counts instead.
     """
-    tickets = results.withColumn("ticket", _stored_place(results))
-    listed = decks.withColumn("listing", _stored_place(decks))
-    firsts = listed.groupBy("deck_id").agg(F.min("listing").alias("first"))
-    listed = materialize(match(listed, firsts, ["deck_id"]).withColumnRenamed("deck", "deck_name"))
 
-    def drawn(*places: str) -> Column:
+    def drawn(*places: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *places), F.lit(one_in)) == 0
 
-    by_id = tally(tickets.where(drawn("ticket")), "deck_id")
-    for_first = by_id.join(listed.where("listing = first"), "deck_id")
-    further = tickets.join(listed.where("listing != first"), "deck_id")
-    for_further = tally(further.where(drawn("ticket", "listing")), "deck_name")
+    by_id = results.groupBy("deck_id", made_cut().eqNullSafe(True).alias("top")).agg(
+        F.count("*").alias("rows"), F.count_if(drawn(_stored_place(results))).alias("sampled")
+    )
+    listed = decks.select("deck_id", F.col("deck").alias("deck_name"), _stored_place(decks).alias("listing"))
+    firsts = listed.groupBy("deck_id").agg(F.min("listing").alias("first"))
 
-    sample = for_first.select("deck_name", *COUNTS).union(for_further.select("deck_name", *COUNTS))
+    is_first = F.col("listing") == F.col("first")
+    starts = F.sequence(F.lit(1), F.when(is_first, 1).otherwise(F.col("rows")), F.lit(DRAWS_PER_BLOCK))
+    block = F.sequence("start", F.least(F.col("start") + DRAWS_PER_BLOCK - 1, "rows"))
+    redrawn = F.size(F.filter(block, lambda row: drawn(F.col("listing"), F.col("top"), row)))
+    sample = (
+        by_id.join(match(listed, firsts, ["deck_id"]), "deck_id")
+        .withColumn("start", F.explode(starts))
+        .withColumn("appearances", F.when(is_first, F.col("sampled")).otherwise(redrawn))
+        .withColumn("top_count", F.when(F.col("top"), F.col("appearances")).otherwise(0))
+        .where("appearances > 0")
+        .select("deck_name", *COUNTS)
+    )
     return add_counts(sample, "deck_name").select(
         "deck_name",
         F.col("appearances").alias("sampled_rows"),

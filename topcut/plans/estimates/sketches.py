@@ -1,10 +1,12 @@
 """Distinct counts, quantiles and leaders from small summaries that tasks build and Spark merges."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.operators.ordering import quantile_of, with_running_total
 from topcut.operators.totals import MIN_APPEARANCES, join_names, listings, with_support, with_values
 from topcut.sources.tables import Source
 
@@ -12,9 +14,8 @@ from topcut.sources.tables import Source
 HLL_BITS = 14
 REACH = {"players": "player_id", "tournaments": "tournament_id"}
 
-# A quantile's place is off by at most one part in this many of a deck's finishes.
-QUANTILE_ACCURACY = 1000
-QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+QUANTILES = {"p10": Fraction(1, 10), "p50": Fraction(1, 2), "p90": Fraction(9, 10)}
+FINISH_BLOCKS = 64
 
 # With this many counters, a count is off by at most 0.035% of the year's rows.
 COUNTERS = 10_000
@@ -45,19 +46,27 @@ def estimate_reach(results: DataFrame, decks: DataFrame) -> DataFrame:
 
 
 def estimate_finishes(results: DataFrame, decks: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Quantiles of each deck's position as a fraction of the registered entrants."""
-    ranked = (
+    """Quantiles of each deck's position as a fraction of the registered entrants.
+
+    Few fractions are possible, so counting them by deck id shrinks the results as a sketch would,
+    before they meet the names. The quantiles of the counts are exact.
+    """
+    counts = (
         results.join(tournaments, "tournament_id")
         .where(F.col("position").between(1, F.col("entrants")))
-        .select("deck_id", F.try_divide("position", "entrants").alias("finish"))
+        .groupBy("deck_id", F.try_divide("position", "entrants").alias("finish"))
+        .count()
+        .join(listings(decks), "deck_id")
+        .groupBy("deck_name", "finish")
+        .agg(F.sum(F.col("count") * F.col("copies")).alias("rows"))
     )
-    quantiles = F.percentile_approx("finish", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    block = F.floor(F.col("finish") * FINISH_BLOCKS)
     return (
-        join_names(ranked, decks)
+        with_running_total(counts, ["deck_name"], "finish", "rows", block)
         .groupBy("deck_name")
         .agg(
-            F.count("*").alias("finishes"),
-            *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES)),
+            F.sum("rows").alias("finishes"),
+            *(quantile_of("finish", share).alias(name) for name, share in QUANTILES.items()),
         )
         .where(F.col("finishes") >= MIN_APPEARANCES)
     )
