@@ -1,6 +1,7 @@
 """The plans have the shapes that large and skewed inputs call for."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tests.support import configured, sample_dir
 from topcut.catalog import QUERIES
 from topcut.operators.joins import match
 from topcut.plans.relations.head_to_head import head_to_head
-from topcut.plans.relations.similarity import similar_decks
+from topcut.plans.relations.similarity import shared_early_players, similar_decks
 
 # With these, a few megabytes are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -87,7 +88,28 @@ def test_the_entrants_of_a_huge_tournament_are_not_paired(spark):
     assert head_to_head(results, _decks(spark, 100_000)).collect() == [("0", "1", 2, 1, 1, 0)]
 
 
-def test_a_player_of_every_deck_does_not_pair_them(spark):
-    player = "if(id % 5 = 0, -1, if(id < 10, id % 5, id))"
+def test_the_seats_of_two_decks_are_not_paired(spark):
+    half = 100_000
+    results = _results(spark, 4 * half, f"id div {2 * half}", "id", "id % 2")
+    record = ("0", "1", 2, half * (half + 1), half * (half - 1), 0)
+    assert head_to_head(results, _decks(spark, 2)).collect() == [record]
+
+
+@pytest.mark.parametrize("everywhere", [1, 2])
+def test_players_of_every_deck_do_not_pair_them(spark, everywhere):
+    player = f"if(id % 5 < {everywhere} OR id < 10, id % 5, id)"
     results = _results(spark, 250_000, "id", player, "id div 5")
     assert similar_decks(results, _decks(spark, 50_000)).collect() == [("0", "1", 5, 1.0)]
+    members = results.selectExpr("deck_id AS deck_key", "player_id").where("deck_key < 2000")
+    assert shared_early_players(members, 5, Fraction(3, 10)).count() == 3
+
+
+def test_the_preview_scans_the_results_once(spark):
+    plan = _plan(QUERIES["sampled_deck_preview"](spark, sample_dir("sf0.001")))
+    assert len(re.findall(r"ReadSchema: .*position", plan)) == 1
+
+
+def test_finishes_are_counted_before_they_meet_the_names(spark):
+    plan = _plan(QUERIES["approx_finish_quantiles"](spark, sample_dir("sf0.001")))
+    assert re.search(r"(?s)Join \[deck_id.*keys=\[deck_id[^\n]*partial_count", plan)
+    assert "percentile" not in plan

@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.joins import match
-from topcut.operators.pairs import tiled_pairs
+from topcut.operators.ordering import integer_block, with_rising_key, with_running_total
+from topcut.operators.pairs import TILE_ROWS
 from topcut.operators.totals import with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -18,55 +19,69 @@ def _overlap_needed(sizes: Column, threshold: Fraction) -> Column:
     return F.ceil(sizes * threshold.numerator / (threshold.numerator + threshold.denominator))
 
 
-def _rank_players(members: DataFrame, min_players: int) -> DataFrame:
-    """Line up each deck's players, those with the fewest ``decks`` first.
+def _line_ups(members: DataFrame, min_players: int) -> DataFrame:
+    """Order each deck's ``players`` strictly, those with the fewest ``decks`` first.
 
-    ``remaining`` counts a player, their equals and those after them. The window has one row
-    per distinct number of decks, of which n memberships allow at most √(2n).
+    ``remaining`` counts a player and those after them. Players of a single deck are left out.
     """
     variety = members.groupBy("player_id").agg(F.count("*").alias("decks"))
-    described = match(members, variety, ["player_id"])
-    deck = Window.partitionBy("deck_key")
-    lineup = (
-        described.groupBy("deck_key", "decks")
-        .agg(F.count("*").alias("peers"))
-        .select(
-            "deck_key",
-            "decks",
-            F.sum("peers").over(deck).alias("players"),
-            F.sum("peers").over(deck.orderBy(F.desc("decks"))).alias("remaining"),
+    order = with_rising_key(variety, "place", "decks", "player_id")
+    placed = match(members, order, ["player_id"]).withColumn("one", F.lit(1))
+    return (
+        with_running_total(placed, ["deck_key"], "place", "one", integer_block("place"))
+        .where((F.col("total") >= min_players) & (F.col("decks") > 1))
+        .selectExpr(
+            "player_id", "decks", "deck_key", "total AS players", "total - running_total + 1 AS remaining"
         )
-        .where(F.col("players") >= min_players)
     )
-    return match(described, lineup, ["deck_key", "decks"])
 
 
-def _candidates(members: DataFrame, min_players: int, threshold: Fraction) -> DataFrame:
-    """The pairs of decks that can be similar: a prefix filter, which misses none.
+def _tail(overlap: Column) -> Column:
+    """How many of a line-up's last players form no pairs, if it must share ``overlap`` players.
 
-    If two decks share k players, the first half of those stand where more than k/2 players
-    remain in both line-ups. Only players that early are used to form pairs, which leaves out
-    the people who play a great many decks.
+    One fewer than the overlap would be enough to find each pair once. Large decks are dear to
+    verify, so they spare a few less, and their pairs must be found several times.
     """
-    least_needed = _overlap_needed(F.col("players") + min_players, threshold)
-    early = materialize(
-        _rank_players(members, min_players).where(
-            (F.col("decks") > 1) & (2 * F.col("remaining") > least_needed)
-        )
-    )
-    pairs = tiled_pairs(early, "player_id", "deck_key", "decks").select(
-        F.col("a.deck_key").alias("key_a"),
-        F.col("b.deck_key").alias("key_b"),
-        (F.col("a.players") + F.col("b.players")).alias("sizes"),
-        (F.col("a.players") <= F.col("b.players")).alias("a_is_smaller"),
-        F.least("a.remaining", "b.remaining").alias("remaining"),
+    return overlap - 1 - F.floor(overlap / 6)
+
+
+def shared_early_players(members: DataFrame, min_players: int, threshold: Fraction) -> DataFrame:
+    """One row for each player who comes early in the line-ups of a ``small`` and a ``large`` deck.
+
+    This is a prefix filter, which misses no similar pair: neither deck's tail can hold all the
+    players that they must share. The people who play a great many decks are in the tails.
+    """
+    line_ups, players = materialize(_line_ups(members, min_players)), F.col("players")
+    hands = F.ceil(F.col("decks") / TILE_ROWS)
+
+    def early(side: str, overlap: Column, hand: Column) -> DataFrame:
+        deck = F.struct("players", "deck_key", "remaining", "tail")
+        prefixes = line_ups.withColumn("tail", _tail(overlap)).where("remaining > tail")
+        return prefixes.select("player_id", hand.alias("hand"), deck.alias(side))
+
+    any_hand, own_hand = F.explode(F.sequence(F.lit(0), hands - 1)), F.pmod(F.hash("deck_key"), hands)
+    small = early("small", _overlap_needed(2 * players, threshold), any_hand)
+    large = early("large", F.ceil(players * threshold.numerator / threshold.denominator), own_hand)
+    in_order = "(small.players, small.deck_key) < (large.players, large.deck_key)"
+    return small.join(large.hint("merge"), ["player_id", "hand"]).where(in_order)
+
+
+def _candidates(members: DataFrame, min_players: int, threshold: Fraction) -> DataFrame:
+    """The pairs of decks whose early players, with all that may follow them, are enough."""
+    sizes = F.col("small.players") + F.col("large.players")
+    to_follow = F.least(
+        F.greatest("small.tail", "large.tail"), F.least("small.remaining", "large.remaining") - 1
     )
-    needed = _overlap_needed(F.col("sizes"), threshold)
     return (
-        pairs.where(2 * F.col("remaining") > needed)
-        .groupBy("key_a", "key_b", "sizes", "a_is_smaller")
-        .agg(F.count("*").alias("found"))
-        .where(2 * F.col("found") >= needed)
+        shared_early_players(members, min_players, threshold)
+        .where(F.col("small.players") >= _overlap_needed(sizes, threshold))
+        .groupBy(
+            F.col("small.deck_key").alias("smaller"),
+            F.col("large.deck_key").alias("larger"),
+            sizes.alias("sizes"),
+        )
+        .agg((F.count("*") + F.min(to_follow)).alias("possible"))
+        .where(F.col("possible") >= _overlap_needed(F.col("sizes"), threshold))
     )
 
 
@@ -84,16 +99,19 @@ def similar_decks(
     # Count exactly, by looking the smaller deck's players up in the larger.
     overlaps = (
         _candidates(members, min_players, threshold)
-        .withColumn("deck_key", F.expr("if(a_is_smaller, key_a, key_b)"))
+        .withColumn("deck_key", F.col("smaller"))
         .join(members, "deck_key")
-        .withColumn("deck_key", F.expr("if(a_is_smaller, key_b, key_a)"))
+        .withColumn("deck_key", F.col("larger"))
         .join(members, ["deck_key", "player_id"], "left_semi")
-        .groupBy("key_a", "key_b", "sizes")
+        .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared_players"))
     )
     shared = F.col("shared_players")
     similar = overlaps.where(shared >= _overlap_needed(F.col("sizes"), threshold)).select(
-        "key_a", "key_b", shared, (shared / (F.col("sizes") - shared)).alias("jaccard")
+        F.least("smaller", "larger").alias("key_a"),
+        F.greatest("smaller", "larger").alias("key_b"),
+        shared,
+        (shared / (F.col("sizes") - shared)).alias("jaccard"),
     )
     return keys.named(similar, deck_a="key_a", deck_b="key_b")
 
