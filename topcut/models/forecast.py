@@ -1,7 +1,7 @@
 """How often each deck will be played in the coming months.
 
 A forecast is ``scale * level - offset``, or 0 if that is less, where the level is the deck's
-monthly count with older months decayed. The three constants are chosen by trying them on the
+mean count over all months, older ones decayed. The three constants are chosen by trying them on the
 deck histories themselves, separately for rare and for common decks: the typical month of a
 rare deck is emptier than its mean, while a common deck's last month says the most.
 """
@@ -12,6 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions import sum_if
 from topcut.functions.dates import months_from
 from topcut.operators.joins import match
 from topcut.operators.totals import MIN_APPEARANCES, deck_totals, with_values
@@ -19,51 +20,47 @@ from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
 FIRST_MONTH = date(2024, 10, 1)
-MEMORY_MONTHS = 12
 BACKTESTS = 6
 
 # Each class of activity has about this many times the yearly appearances of the one below.
 CLASSES, CLASS_RATIO = 6, 4
 
+# With this decay a level is as old, on average, as the mean of the last twelve months.
+YEARLY_DECAY = 11 / 13
+
 DECAYS = (0.5, 0.2, 0.8)
 SCALES = (1.0, 0.9, 1.05, 0.8, 1.15)
 OFFSETS = (0.0, 0.25, 0.5, 0.75)
 
 
 def _series(results: DataFrame, decks: DataFrame, first_month: date, horizon: int) -> DataFrame:
-    """Each deck's monthly counts, as the arrays ``past`` and ``future``.
+    """Each deck as seen from ``first_month``, and from each backtest that lies ``back`` months earlier.
 
-    The past runs backwards, and its last entry holds all older months too.
+    All months before that start give its ``levels``, one per decay, and its ``activity`` class.
+    ``future`` holds the counts of the months from the start on.
     """
-    kept = MEMORY_MONTHS + horizon + BACKTESTS
-    ahead = F.greatest(months_from(F.lit(first_month), "date"), F.lit(-kept))
+    ahead = months_from(F.lit(first_month), "date")
     dated = with_values(results, "date").withColumn("ahead", ahead).where(F.col("ahead") < horizon)
+    starts = F.explode(F.lit([0, *range(horizon, horizon + BACKTESTS)]))
+    month, count = F.col("ahead") + F.col("back"), F.col("appearances")
 
-    def counts(months: range) -> Column:
-        sums = (f"sum(if(ahead = {month}, appearances, 0))" for month in months)
-        return F.expr(f"array({', '.join(sums)})")
+    def level(decay: float) -> Column:
+        # Decimals add up alike in any order, which keeps forecasts repeatable.
+        decayed = (count * (1 - decay) * F.pow(decay, -1 - month)).cast("decimal(28, 12)")
+        return sum_if(month < 0, decayed).cast("double")
 
+    activity = F.floor(F.log(float(CLASS_RATIO), 1.5 + 12 * level(YEARLY_DECAY)))
     return (
         deck_totals(dated, decks, "ahead")
-        .groupBy("deck_name")
-        .agg(counts(range(-1, -kept - 1, -1)).alias("past"), counts(range(horizon)).alias("future"))
-    )
-
-
-def _with_levels(series: DataFrame) -> DataFrame:
-    """Keep the decks with a past; add their ``levels``, one per decay, and ``activity`` class."""
-
-    def level(decay: float) -> str:
-        weights = [decay**age for age in range(MEMORY_MONTHS)]
-        return " + ".join(f"{w / sum(weights):.12e} * past[{age}]" for age, w in enumerate(weights))
-
-    appearances = F.aggregate("past", F.lit(0).cast("long"), lambda total, count: total + count)
-    last_year = f"{MEMORY_MONTHS} * ({level(1)})"
-    return series.where(appearances >= MIN_APPEARANCES).selectExpr(
-        "deck_name",
-        "future",
-        f"array({', '.join(level(decay) for decay in DECAYS)}) AS levels",
-        f"least(floor(log({CLASS_RATIO}, 1.5 + {last_year})), {CLASSES - 1}) AS activity",
+        .withColumn("back", starts)
+        .groupBy("deck_name", "back")
+        .agg(
+            sum_if(month < 0, count).alias("known"),
+            F.array(*map(level, DECAYS)).alias("levels"),
+            F.least(activity, F.lit(CLASSES - 1)).alias("activity"),
+            F.array(*(sum_if(month == later, count) for later in range(horizon))).alias("future"),
+        )
+        .where(F.col("known") >= MIN_APPEARANCES)
     )
 
 
@@ -82,17 +79,10 @@ def _rules() -> Column:
 
 def _best_rules(series: DataFrame, horizon: int) -> DataFrame:
     """For each activity class, the rule that would have erred least at earlier starting points."""
-    earlier = series.withColumn(
-        "back", F.explode(F.sequence(F.lit(horizon), F.lit(horizon + BACKTESTS - 1)))
-    ).selectExpr(
-        "deck_name",
-        "slice(past, back + 1, size(past)) AS past",
-        f"slice(past, back - {horizon} + 1, {horizon}) AS future",
-    )
     # Whole thousandths add up alike in any order, which keeps the choice repeatable.
     error = sum(F.abs(F.col("future")[month] - F.col("forecast")) for month in range(horizon))
     return (
-        _with_levels(earlier)
+        series.where("back > 0")
         .select("*", F.posexplode(_rules()).alias("number", "rule"))
         .withColumn("forecast", _forecast())
         .groupBy("activity", "number")
@@ -112,7 +102,7 @@ def forecast_appearances(
     first_month = first_month.replace(day=1)
     series = materialize(_series(results, decks, first_month, horizon))
     return (
-        match(_with_levels(series), _best_rules(series, horizon), ["activity"], "left")
+        match(series.where("back = 0"), _best_rules(series, horizon), ["activity"], "left")
         .withColumn("rule", F.get(_rules(), F.zeroifnull("number")))
         .select("*", F.posexplode("future").alias("ahead", "actual"))
         .select(

@@ -1,13 +1,14 @@
-"""Decks for each player to try, learned from what players with the same favourites play.
+"""Decks for each player to try, learned from what players of the same taste play.
 
-The model is a nearest-neighbour table: for every deck, the decks most often played by those
-who count it among their favourites. Players whom it leaves short get the most popular decks
-that they have not tried, however far down the ranking those are.
+The model is a mixture: each taste is a distribution over all decks, and each player has the taste
+under which their whole history is likeliest. Tastes and players are fitted in turn (classification
+EM), at a cost proportional to the history. A player gets the leading decks of their taste that they
+have not tried, however far down its ranking those are.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.deck_keys import DeckKeys
@@ -20,92 +21,91 @@ from topcut.sources.tables import Source
 CUTOFF = date(2024, 7, 1)
 PLAYED = ["player_id", "deck_key"]
 
-FAVOURITES = 3
-NEIGHBOURS = 20
+TASTES = 16
+PASSES = 6
 HALF_LIFE_DAYS = 180
 
-# The neighbours of a deck with this many fans count half as much as those of a very popular one.
-FAN_PRIOR = 50
-
-RANKS_PER_BLOCK = 1024
+# The weight of a deck played just now. Weights are integers, so that sums and ties repeat.
+FRESH = 10_000
 
+# Each taste starts with this many fresh plays, spread over the decks by their overall popularity.
+PRIOR_PLAYS = 300
 
-def _best(rows: DataFrame, owner: str, merit: Column, count: int) -> DataFrame:
-    """Each owner's ``count`` best decks, numbered as ``pick``; tasks trim before they shuffle."""
-    order = Window.partitionBy(owner).orderBy(merit.desc(), "deck_key")
-    return rows.withColumn("pick", F.row_number().over(order)).where(F.col("pick") <= count)
+RANKS_PER_BLOCK = 1024
 
 
 def _history(results: DataFrame, keys: DeckKeys, cutoff: date) -> DataFrame:
-    """Who played what. ``recency`` is an integer, so that sums and ties repeat from run to run."""
+    """Who played what, weighted by the ``recency`` of the last time."""
     before = with_values(results, "player_id").where(F.col("date") < cutoff)
     half_lives = F.datediff(F.lit(cutoff), "last_seen") / HALF_LIFE_DAYS
-    recency = (F.floor(1e6 * F.pow(0.5, half_lives)) + 1).alias("recency")
-    return keys.totals(before, "player_id").select(*PLAYED, "appearances", recency)
-
-
-def _by_taste(history: DataFrame) -> DataFrame:
-    """Score the neighbours of each player's favourites; all scores are positive."""
-    favourites = _best(history, "player_id", F.col("appearances") * F.col("recency"), FAVOURITES)
-    favourites = materialize(favourites.select("player_id", F.col("deck_key").alias("favourite")))
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    also_played = (
-        favourites.join(history, "player_id")
-        .where("deck_key != favourite")
-        .groupBy("favourite", "deck_key")
-        .agg(F.sum("recency").alias("support"))
-    )
-    neighbours = _best(also_played, "favourite", F.col("support"), NEIGHBOURS)
-    affinity = F.ceil(F.col("support") / (F.col("fans") + FAN_PRIOR))
-    return (
-        favourites.join(materialize(match(neighbours, fans, ["favourite"])), "favourite")
-        .groupBy(*PLAYED)
-        .agg(F.sum(affinity).alias("score"))
-    )
+    recency = (F.floor(FRESH * F.pow(0.5, half_lives)) + 1).alias("recency")
+    return keys.totals(before, "player_id").select(*PLAYED, recency)
 
 
-def _by_popularity(history: DataFrame, wanting: DataFrame) -> DataFrame:
-    """Score the ``depth`` most popular decks for each player; all scores are negative."""
-    popularity = history.groupBy("deck_key").agg(F.sum("recency").alias("support"))
-    ranking = with_row_number(popularity, "rank", F.desc("support"), "deck_key")
-    # Ranks are listed block by block, so that no row holds a long array. Spark's size estimate
-    # overlooks that growth, so the hint rules out broadcasting the list.
-    block_starts = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK))
-    block_end = F.least(F.col("first") + RANKS_PER_BLOCK - 1, "depth")
+def _per_taste(term: str, tastes: int) -> str:
+    return f"array({', '.join(term.format(taste) for taste in range(tastes))})"
+
+
+def _deck_support(sorted_plays: DataFrame, tastes: int) -> tuple[DataFrame, list[int]]:
+    """Each deck's ``support`` in every taste and its ``prior``; and each taste's total of both."""
+    support = F.expr(_per_taste("sum(if(taste = {}, recency, 0))", tastes)).alias("support")
+    decks = materialize(sorted_plays.groupBy("deck_key").agg(support, F.sum("recency").alias("prior")))
+    totals = decks.selectExpr(_per_taste("zeroifnull(sum(support[{}]))", tastes)).first()[0]
+    prior = F.col("prior") * (PRIOR_PLAYS * FRESH / max(sum(totals), 1))
+    return decks.withColumn("prior", prior), [total + PRIOR_PLAYS * FRESH for total in totals]
+
+
+def _likeliest_tastes(sorted_plays: DataFrame, tastes: int) -> DataFrame:
+    """Each player's best ``taste``. Their own plays are left out, or nobody would ever change."""
+    decks, totals = _deck_support(sorted_plays, tastes)
+    share = "(support[{0}] - if(taste = {0}, recency, 0) + prior) / totals[{0}]"
+    likelihoods = F.expr(_per_taste(f"sum(floor(recency * ln({share})))", tastes))
     return (
-        wanting.withColumn("first", F.explode(block_starts))
-        .withColumn("rank", F.explode(F.sequence("first", block_end)))
-        .hint("merge")
-        .join(ranking, "rank")
-        .select(*PLAYED, (-F.col("rank")).alias("score"))
+        sorted_plays.join(decks.withColumn("totals", F.lit(totals)), "deck_key")
+        .groupBy("player_id")
+        .agg(likelihoods.alias("likelihoods"))
+        .selectExpr("player_id", "array_position(likelihoods, array_max(likelihoods)) - 1 AS taste")
     )
 
 
+def _rankings(decks: DataFrame) -> DataFrame:
+    """The ``rank`` of every deck in every taste."""
+    scored = decks.select("deck_key", "prior", F.posexplode("support").alias("taste", "support"))
+    ranked = with_row_number(scored, "rank", "taste", -F.col("support") - F.col("prior"), "deck_key")
+    return ranked.select("taste", "deck_key", (F.col("rank") - F.col("taste").cast("long") * decks.count()).alias("rank"))
+
+
 def recommend(
-    results: DataFrame, decks: DataFrame, cutoff: date = CUTOFF, picks: int = 5
+    results: DataFrame,
+    decks: DataFrame,
+    cutoff: date = CUTOFF,
+    picks: int = 5,
+    tastes: int = TASTES,
+    passes: int = PASSES,
 ) -> DataFrame:
     """For each player seen before ``cutoff``, ``picks`` decks they had not tried, best first."""
     keys = DeckKeys(one_name_per_id(decks))
     history = materialize(_history(results, keys, cutoff))
+    sorted_plays = history.withColumn("taste", F.pmod(F.xxhash64("player_id"), F.lit(tastes)))
+    for _ in range(passes):
+        players = materialize(_likeliest_tastes(sorted_plays, tastes))
+        sorted_plays = match(history, players, ["player_id"])
 
-    def best_untried(scores: DataFrame) -> DataFrame:
-        return _best(scores.join(history, PLAYED, "left_anti"), "player_id", F.col("score"), picks)
-
-    by_taste = materialize(best_untried(_by_taste(history)))
-    served = by_taste.where(F.col("pick") == picks).select("player_id")
-    wanting = (
-        history.groupBy("player_id")
+    # Ranks are listed block by block, so that no row holds a long array. Spark's size estimate
+    # overlooks that growth, so the hint rules out broadcasting the list.
+    block_starts = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK))
+    block_end = F.least(F.col("first") + RANKS_PER_BLOCK - 1, "depth")
+    chosen = (
+        sorted_plays.groupBy("player_id", "taste")
         .agg((F.count("*") + picks).alias("depth"))
-        .join(served, "player_id", "left_anti")
-    )
-    topped_up = best_untried(
-        by_taste.join(served, "player_id", "left_anti")
-        .drop("pick")
-        .unionByName(_by_popularity(history, wanting))
-        .groupBy(*PLAYED)
-        .agg(F.max("score").alias("score"))
+        .withColumn("first", F.explode(block_starts))
+        .withColumn("rank", F.explode(F.sequence("first", block_end)))
+        .hint("merge")
+        .join(_rankings(_deck_support(sorted_plays, tastes)[0]), ["taste", "rank"])
+        .join(history, PLAYED, "left_anti")
+        .withColumn("pick", F.row_number().over(Window.partitionBy("player_id").orderBy("rank")))
+        .where(F.col("pick") <= picks)
     )
-    chosen = by_taste.join(served, "player_id", "left_semi").unionByName(topped_up)
     return keys.named(chosen.select("player_id", "pick", "deck_key"), deck_name="deck_key")
 
 

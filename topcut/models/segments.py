@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.operators.fixed_point import MAX_PASSES, ConvergenceError
 from topcut.operators.totals import deck_totals, with_support
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -15,7 +16,7 @@ AXES = ("popularity", "success")
 # Starting points are sought on a grid of this many cells a side, whatever the number of decks.
 GRID_CELLS = 128
 RESTARTS = 30
-MAX_PASSES = 50
+GRID_PASSES = 50
 
 # Sums depend in their last digits on the order of addition. Dropping those keeps runs repeatable.
 DIGITS = 10
@@ -58,7 +59,7 @@ def _starting_centres(cells: _Groups, segments: int, seed: int) -> np.ndarray:
 
     def run() -> tuple[float, list]:
         centres = random.choice(spots, min(segments, len(spots)), replace=False, p=odds)
-        for _ in range(MAX_PASSES):
+        for _ in range(GRID_PASSES):
             distances = np.square(spots[:, None] - centres).sum(axis=2)
             nearest = distances.argmin(axis=1)
             members = (nearest == np.unique(nearest)[:, None]) * sizes
@@ -68,18 +69,28 @@ def _starting_centres(cells: _Groups, segments: int, seed: int) -> np.ndarray:
     return np.array(min(run() for _ in range(RESTARTS))[1])
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre that a point lies nearest to."""
-    distances = F.array(
-        *(F.hypot(F.col(AXES[0]) - x, F.col(AXES[1]) - y) for x, y in centres.tolist())
-    )
-    return F.array_position(distances, F.array_min(distances))
+def _distances(centres: np.ndarray) -> Column:
+    return F.array(*(F.hypot(F.col(AXES[0]) - x, F.col(AXES[1]) - y) for x, y in centres.tolist()))
+
+
+def _completed(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray:
+    """Make up missing centres from the points furthest from all others, while any are apart."""
+    while len(centres) < segments:
+        furthest = F.max(F.struct(F.round(F.array_min(_distances(centres)), DIGITS - 1), *AXES))
+        distance, *point = points.agg(furthest).first()[0]
+        if not distance:
+            break
+        centres = np.vstack([centres, point])
+    return centres
 
 
 def learn_segments(
     results: DataFrame, decks: DataFrame, segments: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Each deck's standardised position and its ``segment``, numbered by rising popularity."""
+    """Each deck's standardised position and its ``segment``, numbered by rising popularity.
+
+    There are fewer than ``segments`` only if there are fewer distinct positions.
+    """
     raw = with_support(deck_totals(results, decks)).selectExpr(
         "deck_name", "ln(appearances) AS popularity", "top_count / appearances AS success"
     )
@@ -90,13 +101,14 @@ def learn_segments(
 
     centres = _starting_centres(cells, segments, seed)
     for _ in range(MAX_PASSES):
-        nearest = _nearest(centres)
+        centres = _completed(points, centres, segments)
+        nearest = F.array_position(_distances(centres), F.array_min(_distances(centres)))
         groups = _summarise(points, nearest)
         if groups.means.shape == centres.shape and np.allclose(groups.means, centres, atol=1e-3):
-            break
+            segment = F.array_position(F.lit(groups.labels), nearest).cast("int")
+            return points.select("deck_name", *AXES, segment.alias("segment"))
         centres = groups.means
-    segment = F.array_position(F.lit(groups.labels), nearest).cast("int")
-    return points.select("deck_name", *AXES, segment.alias("segment"))
+    raise ConvergenceError(f"The segments did not settle within {MAX_PASSES} passes")
 
 
 def deck_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 Decks' true rates are taken to follow a beta distribution. The beta-binomial likelihood is a
 sum over the decks' hits, plus one over their misses, less one over their appearances, so
-three histograms that Spark counts are all that the fit needs.
+three histograms that Spark counts are all that the fit needs. The search runs on a binned copy
+of them, whose slopes Spark corrects from the exact counts until the best point no longer moves.
 """
 
 import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions import sum_if
 from topcut.functions.rates import percent
+from topcut.operators.fixed_point import MAX_PASSES, ConvergenceError
+from topcut.operators.joins import match
 from topcut.operators.totals import COUNTS, deck_totals, with_support
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -26,16 +30,34 @@ BINS_PER_LOG_UNIT = 1000
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def _count_histogram(totals: DataFrame) -> np.ndarray:
-    """Rows of (kind, count, decks); the kinds 0, 1 and 2 are hits, misses and appearances."""
+def _histogram(totals: DataFrame) -> DataFrame:
+    """The ``decks`` with each exact ``count``, beside the ``mean`` count of its bin.
+
+    The kinds 0, 1 and 2 are hits, misses and appearances.
+    """
     counts = F.array("top_count", F.col("appearances") - F.col("top_count"), "appearances")
-    bins = (
+    exact = (
         totals.select(F.posexplode(counts).alias("kind", "count"))
         .where(F.col("count") > 0)
-        .groupBy("kind", F.floor(F.ln("count") * BINS_PER_LOG_UNIT))
-        .agg(F.avg("count").alias("count"), F.count("*").alias("decks"))
+        .groupBy("kind", "count", F.floor(F.ln("count") * BINS_PER_LOG_UNIT).alias("bin"))
+        .agg(F.count("*").alias("decks"))
     )
-    return np.array(sorted(bins.select("kind", "count", "decks").collect())).reshape(-1, 3)
+    means = exact.groupBy("kind", "bin").agg(F.expr("sum(count * decks) / sum(decks) AS mean"))
+    return materialize(match(exact, means, ["kind", "bin"]))
+
+
+def _missed_slopes(histogram: DataFrame, alpha: float, beta: float) -> np.ndarray:
+    """By how much the exact likelihood rises faster in alpha and in beta than the binned one."""
+    offset = F.lit([alpha, beta, alpha + beta])[F.col("kind")]
+
+    def digamma(count: str) -> Column:
+        # The series is exact to rounding for the large counts that share a bin.
+        shifted = F.col(count) + offset - 0.5
+        return F.ln(shifted) + F.pow(shifted, -2) / 24
+
+    gap = F.col("decks") * (digamma("count") - digamma("mean"))
+    hits, misses, both = histogram.agg(*(sum_if(F.col("kind") == k, gap) for k in range(3))).first()
+    return np.array([hits - both, misses - both])
 
 
 def _best_between(score: Callable[[float], float], low: float, high: float) -> float:
@@ -54,15 +76,16 @@ def _best_between(score: Callable[[float], float], low: float, high: float) -> f
     return math.exp(best)
 
 
-def fit_prior(totals: DataFrame) -> tuple[float, float]:
-    """The beta distribution's two parameters that make the decks' counts most likely."""
-    kinds, counts, decks = _count_histogram(totals).T
+def _best_prior(bins: np.ndarray, slopes: np.ndarray) -> tuple[float, float]:
+    """The likeliest parameters for rows of (kind, count, decks), the likelihood tilted by ``slopes``."""
+    kinds, counts, decks = bins.T
     kinds = kinds.astype(int)
     weights = np.where(kinds == 2, -decks, decks)
 
     def likelihood(alpha: float, beta: float) -> float:
         offsets = np.array([alpha, beta, alpha + beta])
-        return weights @ (_log_gamma(counts + offsets[kinds]) - _log_gamma(offsets)[kinds])
+        binned = weights @ (_log_gamma(counts + offsets[kinds]) - _log_gamma(offsets)[kinds])
+        return binned + slopes @ offsets[:2]
 
     def best_alpha(beta: float) -> float:
         return _best_between(lambda alpha: likelihood(alpha, beta), LOWEST, HIGHEST)
@@ -77,6 +100,19 @@ def fit_prior(totals: DataFrame) -> tuple[float, float]:
     return best_alpha(beta), beta
 
 
+def fit_prior(totals: DataFrame) -> tuple[float, float]:
+    """The beta distribution's two parameters that make the decks' counts most likely."""
+    histogram = _histogram(totals)
+    bins = np.array(sorted(histogram.groupBy("kind", "mean").sum("decks").collect())).reshape(-1, 3)
+    prior = _best_prior(bins, np.zeros(2))
+    for _ in range(MAX_PASSES):
+        slopes = _missed_slopes(histogram, *prior)
+        earlier, prior = prior, _best_prior(bins, slopes) if slopes.any() else prior
+        if np.allclose(prior, earlier, rtol=1e-3):
+            return prior
+    raise ConvergenceError(f"The prior did not settle within {MAX_PASSES} passes")
+
+
 def shrink_rates(results: DataFrame, decks: DataFrame) -> DataFrame:
     """Each deck's rate as if it had ``alpha`` more top finishes and ``beta`` more misses."""
     totals = materialize(with_support(deck_totals(results, decks)).select("deck_name", *COUNTS))
