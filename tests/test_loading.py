@@ -1,11 +1,21 @@
 """Loads can be repeated, chained and resumed, and keep what they reject."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, finish, frame, rows_of, run_sql, write_source
-from topcut.plans.loading import incremental, refined
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    finish,
+    frame,
+    rows_of,
+    run_sql,
+    write_source,
+    write_table,
+)
+from topcut.plans.loading import incremental, nightly, refined
 from topcut.plans.loading.corrections import merge_corrections
 from topcut.plans.loading.deck_ids import decks_dim_upsert, new_decks, upsert_decks
 from topcut.plans.loading.incremental import TALLIES, add_load, catch_up
@@ -94,7 +104,8 @@ def test_merging_a_feed_again_changes_nothing(spark, source_folders, tmp_path):
     merged = rows_of(output.read(RESULTS))
     merge_corrections(spark, output.path, output.path, feed_dir=source)
     assert_same_rows(output.read(RESULTS), merged)
-    others = "SELECT DISTINCT * FROM result_corrections WHERE kind NOT IN ('upsert', 'delete')"
+    others = """SELECT DISTINCT *, 'unknown_kind' FROM result_corrections
+                WHERE kind NOT IN ('upsert', 'delete')"""
     assert_same_rows(output.read("rejected_corrections"), run_sql(source, others))
 
 
@@ -110,11 +121,11 @@ def test_catching_up_resumes_without_reading_finished_loads(spark, tmp_path, mon
     later = [finish(1, 9, "2021-01-01", loaded="2023-01-01")]
     source = write_source(tmp_path / "in", tournaments_fact=[earlier, *later])
 
-    def add_first_only(output, load, label):
-        return _stop() if output.marks() else add_load(output, load, label)
+    def take_first_only(output, *load, take=incremental._take_year):
+        return _stop() if output.tables() else take(output, *load)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "add_load", add_first_only)
+        patch.setattr(incremental, "_take_year", take_first_only)
         catch_up(spark, source, tmp_path / "out")
 
     archived = write_source(tmp_path / "archived", tournaments_fact=later)
@@ -125,3 +136,53 @@ def test_catching_up_resumes_without_reading_finished_loads(spark, tmp_path, mon
     grown = write_source(tmp_path / "grown", tournaments_fact=[earlier, *later])
     catch_up(spark, grown, output.path)
     assert rows_of(output.read(TALLIES)) == [(1, 3, 2, date(2021, 1, 1), date(2023, 6, 1))]
+
+
+def test_rows_with_an_old_load_time_count_once_and_taken_files_are_not_opened(spark, tmp_path):
+    source, output = tmp_path / "in put", tmp_path / "out"
+    first = source / f"{RESULTS}.parquet" / "taken [1].parquet"
+    write_table(first, RESULTS, [finish(loaded="2024-01-07")])
+    catch_up(spark, source, output)
+
+    # Made-up damage that any read of the file would trip over.
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_table(first.with_name("equal.parquet"), RESULTS, [finish(loaded="2024-01-07")])
+    write_table(first.with_name("older.parquet"), RESULTS, [finish(loaded="2024-01-06")])
+    for _ in range(2):
+        assert catch_up(spark, source, output).read(TALLIES).first().appearances == 3
+
+
+def test_a_year_that_comes_back_with_fewer_rows_is_refused(spark, tmp_path):
+    catch_up(spark, write_source(tmp_path / "all", tournaments_fact=[finish()] * 2), tmp_path / "out")
+    with pytest.raises(ValueError, match="2 results of 2024 have left"):
+        catch_up(spark, write_source(tmp_path / "less", tournaments_fact=[finish()]), tmp_path / "out")
+
+
+def test_the_nightly_run_changes_all_its_tables_or_none(spark, tmp_path, monkeypatch):
+    source = write_source(
+        tmp_path / "in",
+        tournaments_fact=[finish(tournament=1), finish(tournament=2)],
+        decks_dim=[(1, "Alpha")],
+        sheet_rows=[*(_line(10, line, 1, "Bravo") for line in (1, 2, 3)), _line(10, 4, 1, " ")],
+        result_corrections=[
+            (1, 1, 3, "upsert", 1, 9, None, datetime(2024, 1, 1)),
+            (2, 1, 2, "review", 1, 9, None, SUBMITTED),
+        ],
+    )
+    with pytest.raises(FileNotFoundError, match="missing/sheet_rows"):
+        nightly.refresh_all(spark, source, tmp_path / "out", tmp_path / "missing")
+    assert not (tmp_path / "out").exists()
+
+    output = nightly.refresh_all(spark, source, tmp_path / "out")
+    published = {name: output.locate(name) for name in output.tables()}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(nightly, "write_dashboard", _stop)
+        nightly.refresh_all(spark, source, output.path)
+    assert {name: output.locate(name) for name in output.tables()} == published
+
+    nightly.refresh_all(spark, source, output.path)
+    assert [row[:3] for row in rows_of(output.read("report"))] == [("bravo", 2, 2), ("alpha", 2, 1)]
+    reasons = [output.read(f"rejected_{name}").first().status for name in ("lines", "corrections")]
+    assert reasons == ["no_deck", "unknown_kind"]

@@ -20,7 +20,15 @@ from topcut.plans.audits import quality, spellings, standings
 from topcut.plans.breakdowns import circuits, cleaned, periods, players, sensitivity
 from topcut.plans.dashboard import chart, finishes, refresh, report, steps
 from topcut.plans.estimates import bootstrap, preview, sketches
-from topcut.plans.loading import corrections, deck_ids, incremental, refined, sheets
+from topcut.plans.loading import (
+    corrections,
+    deck_ids,
+    history,
+    incremental,
+    nightly,
+    refined,
+    sheets,
+)
 from topcut.plans.records import confidence, positions
 from topcut.plans.relations import families, head_to_head, similarity, switches
 from topcut.plans.trends import form, months
@@ -67,6 +75,8 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         incremental.deck_stats_incremental,
         refined.refined_tables_load,
         sheets.sheet_rows_validation,
+        history.finish_history_table,
+        nightly.nightly_refresh,
     ),
     "audits": (
         quality.source_quality_report,

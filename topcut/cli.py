@@ -12,7 +12,9 @@ from topcut.plans.dashboard.finishes import publish_finishes
 from topcut.plans.dashboard.refresh import publish_dashboard
 from topcut.plans.loading.corrections import merge_corrections
 from topcut.plans.loading.deck_ids import upsert_decks
+from topcut.plans.loading.history import publish_history
 from topcut.plans.loading.incremental import catch_up
+from topcut.plans.loading.nightly import refresh_all
 from topcut.plans.loading.refined import load_sheets
 from topcut.plans.loading.sheets import validate_sheets
 from topcut.session import build_session
@@ -28,8 +30,14 @@ PUBLISHERS = {
     "circuits": publish_circuit_reports,
     "validation": validate_sheets,
     "tallies": catch_up,
+    "history": publish_history,
+}
+LOADERS = {
+    "sheets": load_sheets,
+    "decks": upsert_decks,
+    "corrections": merge_corrections,
+    "nightly": refresh_all,
 }
-LOADERS = {"sheets": load_sheets, "decks": upsert_decks, "corrections": merge_corrections}
 LANDINGS = {"results": follow_finishes, "corrections": follow_corrections}
 FOLLOWERS = {
     "report": follow_report,
@@ -75,7 +83,7 @@ def _publish(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Publish a copy of the source with sheets, new decks or corrections loaded into it."""
+    """Publish a copy of the source with sheets, new decks, corrections or all of them loaded."""
     load = LOADERS[options.name]
     _print_tables(load(build_session(), options.source, options.output, options.feed))
 
@@ -103,6 +111,12 @@ def _read(options: argparse.Namespace) -> None:
         _print_tables(output)
 
 
+def _locate(options: argparse.Namespace) -> None:
+    """Print the Parquet folders that hold a published table now, for other tools to read."""
+    for folder in OutputFolder(build_session(), options.output).locate(options.table):
+        print(folder)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     """List the subfolders of an output that no published table uses any more."""
     for folder in OutputFolder(build_session(), options.output).superseded():
@@ -143,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     read.add_argument("table", nargs="?")
     for printer in (show, read):
         printer.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    command("locate", _locate, "output").add_argument("table")
     command("superseded", _superseded, "output")
     return parser
 

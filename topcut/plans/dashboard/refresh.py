@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topcut.plans.dashboard.chart import chart_dividers, chart_points, chart_series
 from topcut.plans.dashboard.report import deck_performance
-from topcut.sources.outputs import OutputFolder
+from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 
+def write_dashboard(commit: Commit, report: DataFrame, source_dir: str) -> None:
+    """Write ``report`` and the chart's tables, with a warning if there is nothing to show."""
+    report = commit.replace("report", report, ordered=True)
+    commit.replace("points", chart_points(report))
+    commit.replace("dividers", chart_dividers(report))
+    commit.replace("series", chart_series(report))
+    if report.isEmpty():
+        log.warning("No deck in %s has enough appearances; the dashboard is empty", source_dir)
+
+
 def publish_dashboard(spark: SparkSession, source_dir: str, output_dir: str) -> OutputFolder:
     """Rebuild the tables ``report``, ``points``, ``dividers`` and ``series``.
 
@@ -21,12 +31,7 @@ def publish_dashboard(spark: SparkSession, source_dir: str, output_dir: str) ->
     report = deck_performance(spark, source_dir)
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
-        report = commit.replace("report", report, ordered=True)
-        commit.replace("points", chart_points(report))
-        commit.replace("dividers", chart_dividers(report))
-        commit.replace("series", chart_series(report))
-    if report.isEmpty():
-        log.warning("No deck in %s has enough appearances; the dashboard is empty", source_dir)
+        write_dashboard(commit, report, source_dir)
     return output
 
 

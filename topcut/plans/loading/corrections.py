@@ -7,7 +7,7 @@ from topcut.functions import first_label
 from topcut.functions.rates import made_cut
 from topcut.operators.joins import match
 from topcut.operators.totals import MIN_APPEARANCES, deck_sums
-from topcut.sources.outputs import OutputFolder
+from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.schemas import CORRECTIONS, RESULTS
 from topcut.sources.scratch import materialize, scratch_path
 from topcut.sources.tables import Source
@@ -90,6 +90,13 @@ def impact_of(results: DataFrame, decks: DataFrame, corrections: DataFrame) -> D
     return changed.withColumn("effect", effect)
 
 
+def write_corrected(commit: Commit, results: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Write and return the corrected results, and set the other corrections aside with a reason."""
+    rejected = corrections.where(~is_applicable()).distinct()
+    commit.replace("rejected_corrections", rejected.withColumn("status", F.lit("unknown_kind")))
+    return commit.replace(RESULTS, apply_corrections(results, corrections))
+
+
 def merge_corrections(
     spark: SparkSession, source_dir: str, output_dir: str, feed_dir: str | None = None
 ) -> OutputFolder:
@@ -104,8 +111,7 @@ def merge_corrections(
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
         commit.build_on(source_dir)
-        commit.replace("rejected_corrections", feed.corrections.where(~is_applicable()).distinct())
-        commit.replace(RESULTS, apply_corrections(source.results, feed.corrections))
+        write_corrected(commit, source.results, feed.corrections)
     return output
 
 

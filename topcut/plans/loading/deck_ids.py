@@ -49,10 +49,10 @@ def new_decks(
     return reduce(DataFrame.union, grants)
 
 
-def extend_decks(commit: Commit, names: DataFrame, source: Source) -> DataFrame:
-    """Write the source's dimension with the new ``names`` added, and those alone; return it."""
-    added = commit.replace(NEW_DECKS, new_decks(names, source.decks, source.results))
-    return commit.replace(DECKS, source.decks.unionByName(added, allowMissingColumns=True))
+def extend_decks(commit: Commit, names: DataFrame, decks: DataFrame, used_ids: DataFrame) -> DataFrame:
+    """Write the dimension with the new ``names`` added, and those alone; return it."""
+    added = commit.replace(NEW_DECKS, new_decks(names, decks, used_ids))
+    return commit.replace(DECKS, decks.unionByName(added, allowMissingColumns=True))
 
 
 def upsert_decks(
@@ -64,10 +64,10 @@ def upsert_decks(
     """
     sheet_rows = Source(spark, feed_dir or source_dir).sheet_rows
     names = sheet_rows.select(cell_text("deck_text").alias("deck"))
-    output = OutputFolder(spark, output_dir)
+    source, output = Source(spark, source_dir), OutputFolder(spark, output_dir)
     with output.commit() as commit:
         commit.build_on(source_dir)
-        extend_decks(commit, names, Source(spark, source_dir))
+        extend_decks(commit, names, source.decks, source.results)
     return output
 
 

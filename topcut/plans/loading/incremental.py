@@ -1,24 +1,40 @@
-"""Keeping the deck statistics current load by load, without going over history again."""
+"""Keeping the deck statistics current load by load, without going over history again.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The output notes which files of the source it has taken, so a row counts once whatever its
+``loaded_at``. Files that have gone from the source are taken to be archived, and their results stay
+counted. If new files bring the same year again, they are taken to be a rewrite and replace those.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.totals import add_tallies, name_tallies, tally, with_values
 from topcut.plans.dashboard.report import stats_from_totals
-from topcut.sources.outputs import OutputFolder
-from topcut.sources.scratch import scratch_path
+from topcut.sources.files import files_behind
+from topcut.sources.outputs import Commit, OutputFolder
+from topcut.sources.scratch import materialize, scratch_path
 from topcut.sources.tables import Source
 
 TALLIES = "deck_tallies"
-LOADED_THROUGH = "loaded through "
+FILE_TALLIES = "file_tallies"
+TAKEN = "taken_files"
 
 
 def _tally_ids(results: DataFrame) -> DataFrame:
     return tally(with_values(results, "deck_id"), "deck_id")
 
 
-def _loaded_after(moment: str) -> Column:
-    return F.col("loaded_at") > F.lit(moment).cast("timestamp_ntz")
+def _file_of(table: DataFrame) -> Column:
+    """What identifies a row's file even after a move. A filter on it skips whole files."""
+    stored = table.metadataColumn("_metadata")
+    written = F.unix_millis(stored["file_modification_time"])
+    return F.concat_ws("/", stored["file_name"], stored["file_size"], written)
+
+
+def _add(output: OutputFolder, commit: Commit, arrived: DataFrame) -> None:
+    """Rewrite the tallies of the decks that have ``arrived``, which is read twice."""
+    touched = output.read_or_empty(TALLIES, like=arrived).join(arrived, "deck_id", "left_semi")
+    commit.upsert(TALLIES, add_tallies(touched.unionByName(arrived), "deck_id"), ["deck_id"])
 
 
 def add_load(output: OutputFolder, load: DataFrame, label: str) -> bool:
@@ -29,25 +45,60 @@ def add_load(output: OutputFolder, load: DataFrame, label: str) -> bool:
     """
     if label in output.marks():
         return False
-    arrived = _tally_ids(load)
-    touched = output.read_or_empty(TALLIES, like=arrived).join(arrived, "deck_id", "left_semi")
     with output.commit() as commit:
         commit.mark(label)
-        commit.upsert(TALLIES, add_tallies(touched.unionByName(arrived), "deck_id"), ["deck_id"])
+        _add(output, commit, materialize(_tally_ids(load)))
     return True
 
 
+def _take_year(output: OutputFolder, load: DataFrame, files: DataFrame, gone: DataFrame) -> None:
+    """Commit one year's tallies of new ``files``, in the place of that year's ``gone`` files."""
+    replaced, arrived = (table.agg(F.sum("rows")).first()[0] for table in (gone, files))
+    if replaced and arrived < replaced:
+        raise ValueError(
+            f"{replaced} results of {files.first().year} have left the source and only {arrived} "
+            f"have come, which is no rewrite. Restore them, or start an output other than {output.path}"
+        )
+    with output.commit() as commit:
+        if replaced:
+            kept = {
+                name: output.read(name).join(gone, ["year", "file"], "left_anti")
+                for name in (TAKEN, FILE_TALLIES)
+            }
+            commit.replace(TAKEN, files.unionByName(kept[TAKEN]))
+            tallies = commit.replace(FILE_TALLIES, load.unionByName(kept[FILE_TALLIES]))
+            commit.replace(TALLIES, add_tallies(tallies, "deck_id"))
+        else:
+            commit.append(TAKEN, files)
+            _add(output, commit, commit.append(FILE_TALLIES, load).drop("year", "file"))
+
+
 def catch_up(spark: SparkSession, source_dir: str, output_dir: str) -> OutputFolder:
-    """Add the results loaded since the last run to ``deck_tallies``, a calendar year at a time."""
-    output = OutputFolder(spark, output_dir)
-    pending = Source(spark, source_dir).results
-    finished = [label for label in output.marks() if label.startswith(LOADED_THROUGH)]
-    if finished:
-        pending = pending.where(_loaded_after(finished[-1].removeprefix(LOADED_THROUGH)))
-    year_ends = pending.groupBy(F.year("loaded_at")).agg(F.max("loaded_at").cast("string"))
-    for _, end in sorted(year_ends.collect()):
-        add_load(output, pending.where(~_loaded_after(end)), LOADED_THROUGH + end)
-        pending = pending.where(_loaded_after(end))
+    """Add the source's new files to ``deck_tallies``, one calendar year of loading at a time.
+
+    New files are scanned once for all their years, and finished files are not opened.
+    """
+    output, results = OutputFolder(spark, output_dir), Source(spark, source_dir).results
+    if not results.inputFiles():
+        return output
+    listed = files_behind(results)
+    present = listed.select(_file_of(listed).alias("file"))
+    no_files = present.selectExpr("0 AS year", "file", "0L AS rows", "true AS finished")
+    taken = output.read_or_empty(TAKEN, like=no_files)
+    pending = present.join(taken.where("finished"), "file", "left_anti")
+
+    file, year = _file_of(results).alias("file"), F.year("loaded_at").alias("year")
+    new_rows = results.where(_file_of(results).isin([row.file for row in pending.collect()]))
+    loads = tally(new_rows, year, file, "deck_id").join(taken, ["year", "file"], "left_anti")
+    loads = materialize(loads, partition_by=["year"])
+    files = materialize(
+        loads.groupBy("year", "file")
+        .agg(F.sum("appearances").alias("rows"))
+        .withColumn("finished", F.col("year") == F.max("year").over(Window.partitionBy("file")))
+    )
+    tables = with_values(loads, "deck_id"), files, taken.join(present, "file", "left_anti")
+    for (number,) in sorted(files.select("year").distinct().collect()):
+        _take_year(output, *(table.where(F.col("year") == number) for table in tables))
     return output
 
 

@@ -7,7 +7,7 @@ from topcut.operators.joins import match
 from topcut.operators.totals import with_values
 from topcut.plans.loading.deck_ids import NEW_DECKS, extend_decks
 from topcut.plans.loading.sheets import accepted_lines, newest_sheets, rejected_lines, typed_lines
-from topcut.sources.outputs import OutputFolder
+from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.schemas import DECKS, RESULTS, SHEET_ROWS
 from topcut.sources.scratch import scratch_path
 from topcut.sources.tables import Source
@@ -32,6 +32,21 @@ def replace_tournaments(results: DataFrame, accepted: DataFrame, decks: DataFram
     return untouched.unionByName(loaded, allowMissingColumns=True)
 
 
+def take_sheets(
+    commit: Commit, sheet_rows: DataFrame, source: Source, used_ids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Write the newest sheets' lines and the extended dimension; return the results and decks.
+
+    The results are not written, as the caller may have more to do with them. No new deck gets a
+    ``deck_id`` that occurs in ``used_ids``.
+    """
+    lines = typed_lines(newest_sheets(sheet_rows))
+    commit.replace("rejected_lines", rejected_lines(lines))
+    accepted = commit.replace("accepted_lines", accepted_lines(lines))
+    decks = extend_decks(commit, accepted, source.decks, used_ids)
+    return replace_tournaments(source.results, accepted, decks), decks
+
+
 def load_sheets(
     spark: SparkSession, source_dir: str, output_dir: str, feed_dir: str | None = None
 ) -> OutputFolder:
@@ -45,14 +60,11 @@ def load_sheets(
     source, feed = Source(spark, source_dir), Source(spark, feed_dir or source_dir)
     source.require(RESULTS, DECKS)
     feed.require(SHEET_ROWS)
-    lines = typed_lines(newest_sheets(feed.sheet_rows))
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
         commit.build_on(source_dir)
-        commit.replace("rejected_lines", rejected_lines(lines))
-        accepted = commit.replace("accepted_lines", accepted_lines(lines))
-        decks = extend_decks(commit, accepted, source)
-        commit.replace(RESULTS, replace_tournaments(source.results, accepted, decks))
+        results, _ = take_sheets(commit, feed.sheet_rows, source, source.results)
+        commit.replace(RESULTS, results)
     return output
 
 

@@ -1,6 +1,6 @@
 """What the loading jobs leave behind, stated in DuckDB SQL."""
 
-from topcut.plans.sql import TOTALS
+from topcut.plans.sql import COUNTS, TOTALS
 
 _LINES = """
 cells AS (
@@ -99,3 +99,51 @@ FROM counts WHERE appearances_before <> appearances_after OR top_before <> top_a
 """
 
 DECK_STATS_INCREMENTAL_SQL = f"WITH {TOTALS} SELECT * FROM totals WHERE appearances >= 2"
+
+# A new deck has no id here. Only its own lines can use it, so its name stands for it.
+NIGHTLY_REFRESH_SQL = f"""
+WITH {IN_FORCE},
+refreshed AS (
+    SELECT known_deck_id AS deck_id, new_deck, position, date
+    FROM ({REFINED_TABLES_LOAD_SQL}) ANTI JOIN in_force USING (tournament_id, player_id)
+    UNION ALL
+    SELECT deck_id, NULL, position, date FROM in_force WHERE kind = 'upsert'
+),
+named AS (
+    SELECT deck AS deck_name, position, date FROM refreshed JOIN decks_dim USING (deck_id)
+    UNION ALL
+    SELECT new_deck, position, date FROM refreshed WHERE new_deck IS NOT NULL
+)
+SELECT deck_name, {COUNTS}, max(date) AS last_seen
+FROM named GROUP BY deck_name HAVING appearances >= 2
+"""
+
+FINISH_HISTORY_TABLE_SQL = """
+WITH offered AS (
+    SELECT tournament_id, player_id, issued_at AS moment, correction_id, 'correction' AS source,
+           kind = 'upsert' AS present, deck_id, position, date
+    FROM result_corrections WHERE kind IN ('upsert', 'delete')
+    UNION ALL
+    SELECT tournament_id, player_id, loaded_at, NULL, 'load', true, deck_id, position, date
+    FROM tournaments_fact fact
+    WHERE tournament_id IS NOT NULL AND player_id IS NOT NULL AND NOT EXISTS (
+        FROM result_corrections
+        WHERE tournament_id = fact.tournament_id AND player_id = fact.player_id
+          AND kind IN ('upsert', 'delete') AND issued_at <= loaded_at)
+),
+events AS (
+    SELECT *, CASE WHEN present THEN (deck_id, position, date)::VARCHAR END AS state FROM offered
+    QUALIFY row_number() OVER (
+        PARTITION BY tournament_id, player_id, moment
+        ORDER BY correction_id DESC, position NULLS LAST, deck_id NULLS LAST, date NULLS LAST) = 1
+),
+changes AS (
+    FROM events
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY tournament_id, player_id ORDER BY moment)
+)
+SELECT tournament_id, player_id, count(state) OVER finish AS version, deck_id, position, date,
+       source, moment AS valid_from, lead(moment) OVER finish AS valid_to
+FROM changes WINDOW finish AS (PARTITION BY tournament_id, player_id ORDER BY moment)
+QUALIFY present
+"""
