@@ -29,8 +29,9 @@ CLASHING = (
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Tuples as the table ``name``; missing trailing cells are null."""
-    rows = [dict(zip(SCHEMAS[name], row, strict=False)) | dict.fromkeys(CLASHING, "x") for row in rows]
-    return pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name] | dict.fromkeys(CLASHING, pa.string())))
+    extras = dict.fromkeys(CLASHING, "x")
+    rows = [dict(zip(SCHEMAS[name], row, strict=False)) | extras for row in rows]
+    return pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name] | dict.fromkeys(extras, pa.string())))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -44,7 +44,8 @@ def _mapped(path, entries):
 def test_digests_equal_those_of_the_library_on_odd_rows(spark, tmp_path, library):
     def expected(doc_id, text):
         ids = _ids(library, text)
-        contents = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
+        decoded = library.decode(ids, skip_special_tokens=False)
+        contents = np.array(ids, "<u4").tobytes(), decoded.encode()
         return doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     tricky = "It's we'LL !'s 12½ é<|endoftext|>x <|ENDOFTEXT|> <|startoftext|> </w> aaaaa"
@@ -92,7 +93,8 @@ def test_the_lexicon_takes_the_most_frequent_words_up_to_its_bound(spark, vocabu
 def test_ids_decode_to_tokens_or_to_readable_words(spark, vocabulary, library):
     text = "Hello, Wörld<|endoftext|>"
     encoded = bpe.encode(table(spark, "documents", [(1, text)]), vocabulary, compile_lexicon({}))
-    ids = encoded.select("doc_id", "ids").union(spark.sql("VALUES (2, NULL), (3, array(-1, 0, NULL, 99999))"))
+    odd_ids = spark.sql("VALUES (2, NULL), (3, array(-1, 0, NULL, 99999))")
+    ids = encoded.select("doc_id", "ids").union(odd_ids)
     spelt = library.decode(_ids(library, text), skip_special_tokens=False)
     assert_same_rows(bpe.decode(ids, vocabulary), [(1, spelt), (2, ""), (3, "!")])
     readable = [(1, "hello , wörld <|endoftext|> "), (2, ""), (3, "!")]

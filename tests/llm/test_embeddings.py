@@ -25,7 +25,8 @@ def _linked(spark, points, **options):
 
 def test_odd_vectors_link_with_nothing_and_chains_form_one_group(spark, tmp_path):
     def at(degrees, length=1.0):
-        return [length * math.cos(math.radians(degrees)), length * math.sin(math.radians(degrees)), 0]
+        angle = math.radians(degrees)
+        return [length * math.cos(angle), length * math.sin(angle), 0]
 
     unusable = [None, [], [0, 0, 0], [0, 0, 0], [1, None, 0], [1, math.nan, 0], [math.inf, 0, 0]]
     rows = [(1, at(40)), (2, at(20, 1e30)), (3, at(0, 1e-30)), (4, at(40)), (None, at(0))]
@@ -39,8 +40,9 @@ def test_odd_vectors_link_with_nothing_and_chains_form_one_group(spark, tmp_path
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark):
     random = np.random.default_rng(0)
     points = _unit(random.normal(size=(1_000, 64)))
-    partners = neighbours_at(points[:800], 0.9001, random), neighbours_at(points[800:], 0.8999, random)
-    near, links, _ = _linked(spark, np.concatenate([points, *partners]), cell_size=16)
+    above = neighbours_at(points[:800], 0.9001, random)
+    below = neighbours_at(points[800:], 0.8999, random)
+    near, links, _ = _linked(spark, np.concatenate([points, above, below]), cell_size=16)
     assert (links <= near.sum(axis=1)).all()
     assert links.sum() >= 0.95 * near.sum()
 

@@ -7,6 +7,7 @@ from tests.support import assert_same_rows
 from topcut.llm.extraction import html_extraction, main_text
 
 ONE, TWO, OTHER = (prose(seed, 12) for seed in range(3))
+LONG = OTHER * 9
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
 ARTICLE = f"Title\n{ONE}\n{TWO}"
 LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
@@ -17,15 +18,15 @@ LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
     [
         f"""<!DOCTYPE html><html><head><title>x</title><style>p{{}}</style><script>"</p>"</script>
             <body class="has-sidebar"><header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>
-            <!-- <p>{OTHER} --><article>{BODY}</article><aside>{OTHER * 9}</aside><footer>{OTHER}""",
+            <!-- <p>{OTHER} --><article>{BODY}</article><aside>{LONG}</aside><footer>{OTHER}""",
         f"""<main><article><header><h1>Title</h1><p>by someone</header><div class="entry-content">
             <p>{ONE}<span class="ad">buy</span><div class="adSlot">{OTHER}</div><p>{TWO}</div>
-            <form><p>{OTHER}</form><section id="comments"><article>{OTHER * 9}</article></section>""",
-        f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div></div><div>(c)</div>",
-        f"<div><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}</section></div><div>(c)</div>",
+            <form><p>{OTHER}</form><section id="comments"><article>{LONG}</article></section>""",
+        f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div></div><div>(c)",
+        f"<div><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}</section></div><div>(c)",
         f"<TABLE><tr><td>{LINKS}<td title='a > b'>{BODY}<tr><td>(c) someone</table>",
-        f'<form><div class="sidebar-layout"><div>{BODY}<p hidden>x</div><div role=dialog>{OTHER}</div>',
-        f'<header><h2>Site</h2></header><div class="cookie-notice">{OTHER}</div>{BODY}<ul>{LINKS}</ul>',
+        f'<form><div class="sidebar-layout"><div>{BODY}<p hidden>x</div><div role=dialog>{OTHER}',
+        f'<header><h2>Site</h2></header><div class="cookie-notice">{OTHER}</div>{BODY}<ul>{LINKS}',
         f"<article><h1>Title</h1><p><b>{ONE}<br><p></i></div>{TWO}</article><script>never closed",
         "<div><b>" * 20_000 + BODY,
     ],
@@ -36,7 +37,7 @@ def test_a_page_gives_its_article_alone(html):
 
 
 def test_references_and_white_space_are_resolved_within_blocks():
-    html = "<article><p> a\n\t<i>b</i>c &amp;lt; &eacute;&#x1F525; 1 < 2 <ul><li>x<li><a>y</a></ul>z"
+    html = "<main><p> a\n\t<i>b</i>c &amp;lt; &eacute;&#x1F525; 1 < 2 <ul><li>x<li><a>y</a></ul>z"
     assert main_text(html)[0] == "a bc &lt; é🔥 1 < 2\nx\ny\nz"
 
 
@@ -44,10 +45,11 @@ def test_a_host_puts_its_odd_pages_right(spark, tmp_path):
     notice = prose(99, 12) * 3
 
     def page(number, article):
-        return f'<div class="box{number} odd"><p>{article}</div><div class="extra"><p>{notice}</div>'
+        return f'<div class="box{number} odd"><p>{article}</div><div class="extra"><p>{notice}'
 
-    articles = {n: prose(n, 12) * 9 for n in range(3)} | {n: f"short {n}" for n in range(3, 9)} | {9: ""}
-    cases = [((n, f"https://WWW.a.example:80/{n}", page(n, text)), text) for n, text in articles.items()]
+    articles = [*(prose(n, 12) * 9 for n in range(3)), *(f"short {n}" for n in range(6)), ""]
+    host = "https://WWW.a.example:80"
+    cases = [((n, f"{host}/{n}", page(n, text)), text) for n, text in enumerate(articles)]
     cases += [
         ((10, "http://b.example", page(10, "short")), notice),
         ((11, "http://a.example/other-template", f"<main>{BODY}</main>"), ARTICLE),

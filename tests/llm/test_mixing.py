@@ -23,7 +23,8 @@ def test_the_excess_of_small_sources_is_shared_again(spark):
 def test_every_source_comes_near_its_target_on_odd_rows(spark, tmp_path):
     draw = random.Random(0)
     sources = ["a", "b", "b", "c", "c", "c", "web", "web", None]
-    rows = [(n, "w " * int(draw.lognormvariate(4, 1)), None, draw.choice(sources)) for n in range(900)]
+    sizes = [int(draw.lognormvariate(4, 1)) for _ in range(900)]
+    rows = [(n, "w " * size, None, draw.choice(sources)) for n, size in enumerate(sizes)]
     rows += [(n, "one of many copies", None, "c") for n in range(1000, 1600)] + ODD_DOCUMENTS
     mixed = source_mix(spark, folder(tmp_path, "documents", rows)).collect()
     assert_same_rows([row[:2] for row in mixed], [(row[0], len(words_of(row[1]))) for row in rows])
@@ -47,7 +48,7 @@ def test_copies_follow_the_plan_however_the_rows_are_partitioned(spark):
     def weigh(sources):
         return sources.withColumn("weight", F.expr("decode(source, 'a', 5, 'b', 1, 0)"))
 
-    docs = table(spark, "documents", [(n, "four words of text", None, "abc"[n % 3]) for n in range(120)])
+    docs = table(spark, "documents", [(n, "a b c d", None, "abc"[n % 3]) for n in range(120)])
     mixes = [
         apply_mix(rows, plan_mix(rows, weigh, budget=1.0, max_repeats=3))
         for rows in (docs, docs.repartition(5))

@@ -16,7 +16,8 @@ def _measures(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:], strict=False))
     uses = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if uses[window] > 1 for k in range(3)})
+    starts = [at for at, window in enumerate(windows) if uses[window] > 1]
+    repeats = len({at + step for at in starts for step in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * repeats > len(words)
     duplicates = len(lines) - len(set(lines))

@@ -40,7 +40,7 @@ def test_fingerprints_and_groups_equal_brute_force_on_odd_rows(spark, tmp_path):
     group = _groups(values, _near(values))
 
     def least_id(value):
-        return min((n for n, other in prints if other in group[value] and n is not None), default=None)
+        return min({n for n, other in prints if other in group[value]} - {None}, default=None)
 
     assert any(len(members) > 2 for members in group.values())
     assert_same_rows(
@@ -79,7 +79,8 @@ def test_anchors_are_exactly_those_within_reach():
 
 def test_one_row_of_each_group_stays(spark):
     one, other = prose(1), prose(2)
-    rows = [(5, one), (3, one.upper()), (None, one), (7, other), (7, other), (7, one), (9, None), (8, "")]
+    rows = [(5, one), (3, one.upper()), (None, one), (7, other), (7, other), (7, one)]
+    rows += [(9, None), (8, "")]
     docs = table(spark, "documents", rows)
     kept = simhash.drop_near_duplicates(docs, simhash.near_duplicates(docs))
     assert kept.columns == docs.columns

@@ -45,9 +45,10 @@ def test_a_million_spaces_are_counted_exactly(count_tokens):
     assert RankFileTokenizer.load(tokenizer_file(TOKENIZER)).counter()(text) == count_tokens(text)
 
 
-def test_inserts_revisions_and_deletes_count_once_however_often_they_come(spark, tmp_path, monkeypatch):
+def test_inserts_revisions_and_deletes_count_exactly_once(spark, tmp_path, monkeypatch):
     rollup = TokenRollup(spark, tmp_path, [BYTES])
-    first = table(spark, "documents", [(1, "abc", "en", "a"), (2, "de", "en", "a"), (3, "f", None, "b")])
+    inserts = [(1, "abc", "en", "a"), (2, "de", "en", "a"), (3, "f", None, "b")]
+    first = table(spark, "documents", inserts)
     second = spark.sql(
         """VALUES (1L, 'stale but longer', 'en', 'a', 1, false), (1L, 'abcde', 'en', 'c', 2, false),
                   (3L, NULL, NULL, NULL, 1, true), (3L, 'tie', NULL, 'b', 1, NULL),
@@ -61,7 +62,9 @@ def test_inserts_revisions_and_deletes_count_once_however_often_they_come(spark,
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Commit, "mark")
         commit_second()
-    assert [commit_second(), commit_second(), rollup.commit("monday", first)] == [True, False, False]
+    assert commit_second()
+    assert not commit_second()
+    assert not rollup.commit("monday", first)
     expected = [("a", "en", BYTES.version, 2, 4, 4), ("c", "en", BYTES.version, 1, 5, 5)]
     assert_same_rows(rollup.totals(), expected)
     deltas = rollup.journal().where("batch = 'tuesday'").select("doc_id", "n_tokens")
@@ -69,7 +72,8 @@ def test_inserts_revisions_and_deletes_count_once_however_often_they_come(spark,
 
 
 def test_a_new_tokenizer_version_leaves_the_old_counts_of_unchanged_texts(spark, tmp_path):
-    TokenRollup(spark, tmp_path, [BYTES]).commit("old", table(spark, "documents", [(1, "abab"), (2, "x")]))
+    old = table(spark, "documents", [(1, "abab"), (2, "x")])
+    TokenRollup(spark, tmp_path, [BYTES]).commit("old", old)
     rollup = TokenRollup(spark, tmp_path, [PAIRS])
     rollup.commit("new", table(spark, "documents", [(1, "abab"), (2, "ab")]))
     totals = rollup.totals().select("tokenizer_version", "n_documents", "n_tokens")

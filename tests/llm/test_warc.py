@@ -41,7 +41,8 @@ def test_payloads_come_back_from_segments_in_many_files(spark, tmp_path, monkeyp
     monkeypatch.setattr(warc, "BUNDLE_BYTES", 1)
     monkeypatch.setattr(warc, "BUNDLES_PER_ARCHIVE", 7)
     pages = [(n, "http://a.example", prose(n, 10 * n, "aé")) for n in range(12)]
-    warc.write_archives(table(spark, "pages", pages), str(tmp_path / "out"), segment_bytes=101, chunk_bytes=33)
+    sizes = {"segment_bytes": 101, "chunk_bytes": 33}
+    warc.write_archives(table(spark, "pages", pages), str(tmp_path / "out"), **sizes)
     archives = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.warc.gz")]
     assert len(archives) > 10
     assert all(data.startswith(b"WARC/1.1\r\n") and data.endswith(b"\r\n\r\n") for data in archives)
@@ -93,7 +94,9 @@ def test_segments_are_ordered_and_verified_and_damage_is_reported(spark, tmp_pat
     )
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"3\r\nabcd\r\n0\r\n\r\n", b"f" * 40 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nabc\r\n", b"3\r\nabcd\r\n0\r\n\r\n", b"f" * 40 + b"\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(ValueError, match="framing"):
         unchunked(body)

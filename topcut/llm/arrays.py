@@ -33,8 +33,8 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint8), np.zeros(0, np.int64)
     wide = values.type in (pa.large_string(), pa.large_binary())
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64 if wide else np.int32, values.offset + len(values) + 1)
-    offsets = offsets[values.offset :].astype(np.int64)
+    places = values.offset + len(values) + 1
+    offsets = np.frombuffer(offsets, "i8" if wide else "i4", places)[values.offset :].astype("i8")
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 

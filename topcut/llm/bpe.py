@@ -71,12 +71,13 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, words: int = LEXICON_
 
     chosen = frequent_words(docs, vocabulary, words)
     merged = chosen.mapInArrow(merge_words, "word string, ids array<int>").toArrow()
-    return compile_lexicon(dict(zip(merged["word"].cast("binary").to_pylist(), merged["ids"].to_pylist())))
+    spelt = merged["word"].cast("binary").to_pylist()
+    return compile_lexicon(dict(zip(spelt, merged["ids"].to_pylist(), strict=True)))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.ListArray:
     """The ids of a batch of texts. Each distinct word of the batch is resolved once."""
-    words = pa.array(map(vocabulary.words, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+    words = pa.array([vocabulary.words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
     coded = words.flatten().dictionary_encode()
     ids, counts = lexicon.look_up(*bytes_of(coded.dictionary))
     starts = offsets_of(counts)[:-1]

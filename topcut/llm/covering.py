@@ -2,7 +2,7 @@
 
 The binary Golay code is perfect: each 23-bit string lies within 3 bits of exactly one of its 4,096
 words. Two of them side by side cover 46 bits with radius 6 and 16.7 million anchors. Distances are
-taken on the low 46 bits of a fingerprint, where two fingerprints differ no more than they do in all.
+taken on the low 46 bits, where two fingerprints can differ no more than they do in all 64.
 """
 
 import numpy as np

@@ -6,8 +6,8 @@ so that even pairs right at the threshold reach the target recall. The recall is
 against brute force, and the search goes further until it holds. Of two vectors only the one from
 the lower cell travels, so no pair is counted twice, and pairs never leave their task.
 
-Rows need ``vec_id`` and ``embedding``. A vector that is null, empty or zero, or that holds a null or
-non-finite component, links with nothing, and so does a row without an id. Vectors of different
+Rows need ``vec_id`` and ``embedding``. A vector that is null, empty or zero, or that holds a null
+or non-finite component, links with nothing, and so does a row without an id. Vectors of different
 lengths never link. A cosine equal to the threshold links. Each input row gives one output row;
 repeated rows link with each other, and rows that share an id share a component. No rows give no
 rows, and other columns are never read.
@@ -146,7 +146,9 @@ def _true_neighbours(distinct: DataFrame, queries: np.ndarray, threshold: float)
     return near - len(queries)
 
 
-def _links(distinct: DataFrame, threshold: float, recall: float, cell_size: int, tile_size: int) -> DataFrame:
+def _links(
+    distinct: DataFrame, threshold: float, recall: float, cell_size: int, tile_size: int
+) -> DataFrame:
     """What the tiles find, at a depth of search whose measured recall meets the target."""
     count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
@@ -159,7 +161,8 @@ def _links(distinct: DataFrame, threshold: float, recall: float, cell_size: int,
     probes = index.probes_needed(trial, neighbours_at(trial, threshold, random), recall)
 
     expected = _true_neighbours(distinct, sample[:AUDITED_VECTORS], threshold)
-    audited = distinct.sparkSession.createDataFrame(pa.table({"content": contents[:AUDITED_VECTORS]}))
+    audited = pa.table({"content": contents[:AUDITED_VECTORS]})
+    audited = distinct.sparkSession.createDataFrame(audited)
     while True:
         links = _search(_members(distinct, index, probes), threshold, tile_size)
         found = links.join(audited, "content").agg(F.sum("neighbours")).first()[0] or 0
@@ -186,13 +189,14 @@ def link_vectors(
     distinct = materialize(
         rows.where("content IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(F.min("vec_id"), F.count("*"), F.first("vector"))
+        .toDF("content", "id", "copies", "vector")
     )
     links = _links(distinct, threshold, recall, cell_size, tile_size)
 
     totals = links.groupBy("content").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.zeroifnull("links")
-    classes = distinct.join(totals, "content", "left").select("content", "id", n_links.alias("n_links"))
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    classes = distinct.join(totals, "content", "left").select("content", "id", n_links)
     labelled = materialize(match(rows.drop("vector"), classes, ["content"], "left").drop("content"))
     roots = components(links.select("id", "root").union(labelled.select("vec_id", "id")))
     component = F.coalesce("root", "vec_id")

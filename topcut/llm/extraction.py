@@ -5,10 +5,10 @@ pages are read again along their host's winning paths. A page whose short articl
 something else is thus put right by its neighbours. Votes count distinct texts, so a long notice
 that many pages share has one vote, and copies of a page have one between them.
 
-Pages need ``page_id``, ``url`` and ``html``. Null or empty html gives an empty text. A page without a
-host, or without any of its host's paths, uses its own best container. Tied paths rank in code point
-order. Pages of any length or depth are read whole. Each input row gives one output row, whatever its
-id. No pages give no rows, and other columns are never read.
+Pages need ``page_id``, ``url`` and ``html``. Null or empty html gives an empty text. A page without
+a host, or without any of its host's paths, uses its own best container. Tied paths rank in code
+point order. Pages of any length or depth are read whole. Each input row gives one output row,
+whatever its id. No pages give no rows, and other columns are never read.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,7 +53,7 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def winning_paths(pages: DataFrame) -> DataFrame:
     """Per ``host``, the ``paths`` to its articles, the most voted for first."""
-    hosted = pages.select(host_of("url").alias("host"), valid_text("html")).where("host IS NOT NULL")
+    hosted = pages.select(host_of("url").alias("host"), valid_text("html")).dropna(subset="host")
     ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
         hosted.mapInArrow(_nominate, "host string, path string, content long")

@@ -79,7 +79,8 @@ def train(labelled: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null."""
     ranges = ScriptRanges.of_unicode()
     labelled = labelled.select("lang", valid_text("text")).where(F.isnotnull("lang"))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    named = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.lang for row in named)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart")
 
@@ -194,5 +195,9 @@ def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the held-out third."""
     docs = read_table(spark, source_dir, "documents")
     return identify(docs, train(docs.where(~is_held_out()))).select(
-        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", F.to_json("spans").alias("spans")
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.to_json("spans").alias("spans"),
     )

@@ -33,7 +33,8 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
             arcs += label, target, outputs.setdefault(shared[emitted:], len(outputs))
         return states.setdefault(tuple(arcs), len(states))
 
-    root = state_for(sorted((word + bytes([END]), tuple(ids)) for word, ids in entries.items()), 0, 0)
+    closed = sorted((word + bytes([END]), tuple(ids)) for word, ids in entries.items())
+    root = state_for(closed, 0, 0)
     labels, targets, emits = np.fromiter(chain.from_iterable(states), np.int64).reshape(-1, 3).T
     origins = np.repeat(np.arange(len(states)), [len(arcs) // 3 for arcs in states])
     bounds = offsets_of([len(ids) for ids in outputs])

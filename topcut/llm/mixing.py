@@ -144,8 +144,8 @@ def _copies(units: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame
     dealt = materialize(dealt)
     rounded = _round_lots(match(dealt.groupBy(*lot).count(), tilts, ["source"]), max_repeats)
     turn = F.row_number().over(Window.partitionBy(*lot).orderBy(F.hash("key"), "key"))
-    copies = F.col("whole") + (turn <= F.col("raised")).cast("long")
-    return match(dealt, materialize(rounded), lot).select(*units.columns, "rate", copies.alias("copies"))
+    copies = (F.col("whole") + (turn <= F.col("raised")).cast("long")).alias("copies")
+    return match(dealt, materialize(rounded), lot).select(*units.columns, "rate", copies)
 
 
 def plan_mix(

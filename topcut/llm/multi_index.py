@@ -38,7 +38,8 @@ class MultiIndex:
     @classmethod
     def fit(cls, sample: np.ndarray, codes: int, random: np.random.Generator) -> "MultiIndex":
         """Cluster the halves of the ``sample`` independently, by k-means."""
-        return cls(*(_fit_codebook(half, codes, random) for half in np.array_split(sample, 2, axis=1)))
+        halves = np.array_split(sample, 2, axis=1)
+        return cls(*(_fit_codebook(half, codes, random) for half in halves))
 
     @property
     def cells(self) -> int:
@@ -92,7 +93,7 @@ class MultiIndex:
 
 
 def neighbours_at(points: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """For each unit vector another at exactly ``cosine``, in a direction in which the points vary."""
+    """For each unit vector another at exactly ``cosine``, in a direction in which points vary."""
     away = random.permutation(points) - random.permutation(points)
     away += 1e-6 * random.standard_normal(points.shape)
     away -= (away * points).sum(axis=1, keepdims=True) * points

@@ -1,6 +1,6 @@
-"""One page as blocks of text in nested containers, and how much each container looks like an article.
+"""One page as blocks of text in nested containers, each scored for how like an article it is.
 
-Tags are only scanned for nesting, forgivingly and in one pass, so broken markup costs nothing extra.
+Tags are only scanned for nesting, forgivingly and in one pass, so broken markup costs no more.
 """
 
 import re
@@ -16,7 +16,9 @@ CONTAINERS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS.union(
-    HEADINGS, "address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary th tr ul".split()
+    HEADINGS,
+    "address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary".split(),
+    "th tr ul".split(),
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset("body head html tbody tfoot thead".split())
@@ -30,10 +32,10 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
-    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
+    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -80,7 +82,8 @@ def _describe(element: Element, markup: str) -> None:
     attributes = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(markup)}
     element.classes = attributes.get("class", "")
     classes = [name for name in element.classes.split() if not INCIDENTAL_CLASS.match(name)]
-    general = {re.sub(r"\d.*|[^\w-]", "", name.lower()) for name in classes or [attributes.get("id", "")]}
+    labels = classes or [attributes.get("id", "")]
+    general = {re.sub(r"\d.*|[^\w-]", "", label.lower()) for label in labels}
     element.step = ".".join([element.tag, *sorted(general - {""})])
 
     names = " ".join([*classes, *(attributes.get(name, "") for name in ("id", "role", "itemprop"))])
@@ -138,7 +141,8 @@ class Page:
         elif tag == "a":
             self._end("a")
             self._owners[-1].links += 1
-        if tag in VOID or tag in IMPLIED or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
+        self_closed = attributes.endswith("/") and tag not in BLOCKS and tag != "a"
+        if tag in VOID or tag in IMPLIED or self_closed:
             return
         element = Element(tag, self._open, tag)
         element.furniture, element.suspect = tag in FURNITURE_TAGS and tag != "form", tag == "form"
@@ -167,7 +171,7 @@ class Page:
                 self._muted -= element.furniture or element.suspect
 
     def _score(self) -> None:
-        """Settle what is furniture, and score each container by the unlinked text close inside it."""
+        """Settle what is furniture, and score containers by the unlinked text close inside them."""
         inside_out = self.elements[:0:-1]
         for element in self.elements:
             element.score = max(element.characters - element.linked, 0)
@@ -233,8 +237,10 @@ class Page:
                 elif steps[done : done + 1] == [element.step]:
                     followed[element] = done + 1
         found = [element for element in self._candidates if followed.get(element) == len(steps)]
-        best = max(found, key=lambda element: element.score, default=None)
-        return [twin for twin in found if twin is best or (best.classes and twin.classes == best.classes)]
+        if not found:
+            return []
+        best = max(found, key=lambda element: element.score)
+        return [twin for twin in found if twin.classes == best.classes] if best.classes else [best]
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The blocks in ``containers`` without furniture. Of an article's header, headings stay."""

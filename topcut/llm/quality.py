@@ -136,7 +136,8 @@ def group_quartiles(sketches: DataFrame, min_documents: int = MIN_GROUP_DOCUMENT
 
     def level(name: str, keys: list[str], needed: int) -> DataFrame:
         found = quantiles(sketches, keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.when(F.col("count") >= needed, F.struct("q1", "q3")).alias(name))
+        trusted = F.when(F.col("count") >= needed, F.struct("q1", "q3"))
+        return found.select(*keys, trusted.alias(name))
 
     levels = level("own", [*GROUP, "signal"], min_documents)
     levels = match(levels, level("language", ["lang", "signal"], min_documents), ["lang", "signal"])
@@ -165,7 +166,8 @@ def judge(
     outliers = [F.when(_beyond_fences(s, fence_width), s.name) for s in signals]
     return (
         match(measures, usual, GROUP, "left")
-        .withColumns({"doc_id": F.col("key.doc_id"), "outliers": F.array_compact(F.array(outliers))})
+        .withColumn("doc_id", F.col("key.doc_id"))
+        .withColumn("outliers", F.array_compact(F.array(outliers)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
         .drop("quartiles")
     )

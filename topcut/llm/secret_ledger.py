@@ -112,7 +112,7 @@ class SecretLedger:
         self._versions = F.lit([rule.version for rule in self._rules])
 
     def scan(self, versions: DataFrame, path_columns: Sequence[str]) -> DataFrame:
-        """The ``path_columns`` of each version, such as a path and a commit, and its ``findings``."""
+        """Each version's ``path_columns``, such as a path and a commit, and its ``findings``."""
         blob = spare_name(versions, "blob")
         addressed = materialize(versions.select(*path_columns, blob_address().alias(blob)))
         self._catch_up(versions, addressed.select(F.col(blob).alias("blob")))
@@ -121,7 +121,7 @@ class SecretLedger:
         return found.select(*path_columns, findings.alias("findings"))
 
     def redact(self, docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
-        """``docs`` with one placeholder in ``text`` for each run of overlapping or touching secrets.
+        """``docs`` with one placeholder for each run of overlapping or touching secrets.
 
         Clean and null texts, and all other columns, stay as they are.
         """
@@ -179,7 +179,8 @@ def _masked(text: Column, findings: Column, placeholder: str) -> Column:
         F.array_prepend(F.sort_array(findings["end"]), 0).alias("start"),
         F.array_append(findings["start"], F.length(text).cast("long")).alias("end"),
     )
-    clear = F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | at.isin(0, F.size(findings)))
+    last = F.size(findings)
+    clear = F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | at.isin(0, last))
 
     def pieces(characters: Column) -> Column:
         return F.transform(

@@ -107,7 +107,9 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=1)
 
 
-def _link_in_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_in_tiles(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for seats, values in _whole_tiles(batches):
         residents = np.flatnonzero(seats & 1)
         first_visitor = np.searchsorted(seats, seats[residents] - 1)

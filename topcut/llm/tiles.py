@@ -27,7 +27,9 @@ def crowded_cells(
     return materialize(grids.where(F.col("rows") * F.col("columns") > 1))
 
 
-def deal_to_tiles(members: DataFrame, crowded: DataFrame, cell: Sequence[str], by: str) -> DataFrame:
+def deal_to_tiles(
+    members: DataFrame, crowded: DataFrame, cell: Sequence[str], by: str
+) -> DataFrame:
     """Add ``tile``: a resident goes to a row of its cell's grid and a visitor to a column."""
     rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
     row, column = (F.pmod(F.xxhash64(by), count) for count in (rows, columns))

@@ -70,8 +70,9 @@ class RankFileTokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
 
         def encoder(pattern: str) -> Callable[[str], list[int]]:
-            built = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            return built.encode_ordinary
+            return tiktoken.Encoding(
+                self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            ).encode_ordinary
 
         encode = encoder(PIECE_PATTERN)
 
@@ -94,7 +95,8 @@ def _with_counts(texts: DataFrame, tokenizers: Sequence[RankFileTokenizer]) -> D
         for batch in by_size(batches, "text", TEXT_BYTES_AT_ONCE):
             counters = counters or [tokenizer.counter() for tokenizer in tokenizers]
             tokens = [[counter(text) for counter in counters] for text in batch["text"].to_pylist()]
-            yield batch.drop_columns("text").append_column("tokens", pa.array(tokens, pa.list_(pa.int64())))
+            tokens = pa.array(tokens, pa.list_(pa.int64()))
+            yield batch.drop_columns("text").append_column("tokens", tokens)
 
     kept = texts.drop("text").columns
     return texts.mapInArrow(count, with_columns_of(texts, kept, "tokens array<bigint>"))
@@ -109,7 +111,9 @@ def _net(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
 class TokenRollup:
     """The journal and the totals kept in the folder ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[RankFileTokenizer]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, tokenizers: Sequence[RankFileTokenizer]
+    ) -> None:
         self._folder = OutputFolder(spark, path)
         self._tokenizers = list(dict.fromkeys(tokenizers))
         self._versions = F.lit([tokenizer.version for tokenizer in self._tokenizers])
@@ -145,7 +149,9 @@ class TokenRollup:
             commit.mark(batch)
         return True
 
-    def _latest(self, changes: DataFrame, deleted: Column | bool, revision: Column | int) -> DataFrame:
+    def _latest(
+        self, changes: DataFrame, deleted: Column | bool, revision: Column | int
+    ) -> DataFrame:
         """The change in force for each document, with counts in place of its text."""
         texts = changes.select(
             "doc_id",
@@ -179,7 +185,7 @@ class TokenRollup:
             | F.array_contains(self._versions, F.col("tokenizer_version"))
         )
         retracted = (
-            match(self._folder.read_or_empty(JOURNAL, added), now.where("doc_id IS NOT NULL"), ["doc_id"])
+            match(self._folder.read_or_empty(JOURNAL, added), now.dropna(), ["doc_id"])
             .where(outdated)
             .select(*keys, *((-F.col(name)).alias(name) for name in MEASURES))
         )

@@ -64,8 +64,8 @@ class Vocabulary:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.tokens = {number: token for token, number in (ids | self.special).items()}
 
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        longest_first = map(regex.escape, sorted(self.special, key=len, reverse=True))
+        self._special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._inner = [ids[character] for character in byte_alphabet()]
         self._final = [ids[character + self.word_end] for character in byte_alphabet()]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -82,7 +82,8 @@ class Vocabulary:
             elif UNSETTLED.search(piece):
                 # Only the tokenizers library's own Unicode tables give its result here.
                 cleaned = self._splitter.normalizer.normalize_str(piece)
-                found += (word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(cleaned))
+                located = self._splitter.pre_tokenizer.pre_tokenize_str(cleaned)
+                found += (word for word, _ in located)
             else:
                 found += self.word_pattern.findall(piece.lower(), concurrent=False)
         return found

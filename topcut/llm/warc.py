@@ -4,8 +4,8 @@ Archives hold one gzip member per record. Long records are written as segments,
 chunked framing. On reading, the segments of a record are brought together from whichever files they
 lie in, put in order and checked against the declared total. Only segments are ever shuffled.
 
-Pages need ``page_id``, ``url`` and ``html``. Null html is an empty payload, a null url is written as
-``about:blank``, and a null id ranks below all others. Pages of any length are written whole.
+Pages need ``page_id``, ``url`` and ``html``. Null html is an empty payload, a null url is written
+as ``about:blank``, and a null id ranks below all others. Pages of any length are written whole.
 Repeated rows are written, and read back, as often as they occur. No pages give no records, and
 other columns are never read. Damage never raises: it gives a row with a ``problem`` and no payload.
 """
@@ -46,8 +46,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 FIELDS = pa.map_(pa.string(), pa.string())
-SEGMENTS = pa.schema({"origin": pa.string(), "number": pa.int64(), "fields": FIELDS, "block": pa.binary()})
-RECORDS = pa.schema({"fields": FIELDS, "payload": pa.binary(), "digest": pa.string(), "problem": pa.string()})
+SEGMENTS = pa.schema(
+    {"origin": pa.string(), "number": pa.int64(), "fields": FIELDS, "block": pa.binary()}
+)
+RECORDS = pa.schema(
+    {"fields": FIELDS, "payload": pa.binary(), "digest": pa.string(), "problem": pa.string()}
+)
 
 
 @dataclass(frozen=True)
@@ -105,9 +109,8 @@ def write_archives(
     stored as a response and the others as revisits of it.
     """
     url, payload = (or_empty(name).cast("binary") for name in ("url", "html"))
-    digested = pages.select(
-        "page_id", url.alias("url"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest")
-    )
+    digest = F.unhex(F.sha1(payload)).alias("digest")
+    digested = pages.select("page_id", url.alias("url"), payload.alias("payload"), digest)
     page = F.struct("page_id", "url")
     shared = materialize(
         digested.where(F.length("payload") >= min_revisit_bytes)
@@ -163,8 +166,9 @@ def _segments(archives: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         try:
             for fields, block in warc_format.read_records(archive["content"]):
                 if (number := fields.get("warc-segment-number")) is not None:
+                    own_id = fields.get("warc-record-id")
                     yield {
-                        "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+                        "origin": fields.get("warc-segment-origin-id", own_id),
                         "number": int(number) if number.isdecimal() and len(number) < 19 else 0,
                         "fields": fields,
                         "block": block,
@@ -217,7 +221,7 @@ def _mapped(
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record: ``fields`` by lower-case name, ``payload``, ``digest``, ``problem``.
+    """Each logical record's ``fields`` by lower-case name, ``payload``, ``digest`` and ``problem``.
 
     Archives may be plain or gzipped. A task holds an archive as it is stored, so each must be under
     2 GB. They are read once for whole records and once for segments, which is cheaper than storing
@@ -252,7 +256,8 @@ def capture_index(records: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("original"))
         .agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
     )
-    revisits = match(captures.where(is_revisit).drop("payload_bytes"), originals, ["original"], "left")
+    revisits = captures.where(is_revisit).drop("payload_bytes")
+    revisits = match(revisits, originals, ["original"], "left")
     resolved = captures.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
     return resolved.select(*captures.columns[:4], "refers_to", "url", "segmented", "problem")
 
