@@ -155,9 +155,10 @@ def test_rows_with_an_old_load_time_count_once_and_taken_files_are_not_opened(sp
 
 
 def test_a_year_that_comes_back_with_fewer_rows_is_refused(spark, tmp_path):
-    catch_up(spark, write_source(tmp_path / "all", tournaments_fact=[finish()] * 2), tmp_path / "out")
+    output = tmp_path / "out"
+    catch_up(spark, write_source(tmp_path / "all", tournaments_fact=[finish()] * 2), output)
     with pytest.raises(ValueError, match="2 results of 2024 have left"):
-        catch_up(spark, write_source(tmp_path / "less", tournaments_fact=[finish()]), tmp_path / "out")
+        catch_up(spark, write_source(tmp_path / "less", tournaments_fact=[finish()]), output)
 
 
 def test_the_nightly_run_changes_all_its_tables_or_none(spark, tmp_path, monkeypatch):

@@ -89,7 +89,7 @@ HARD_GAMES = {
         *[(0, 1, 900), (1, 0, 100), (1, 2, 500), (2, 1, 500), (2, 3, 300), (3, 2, 300)],
         *((deck, deck + 1, 1) for deck in range(4, 4004, 2)),
     ],
-    "one-sided chains": [(0, 1, 5000), (1, 2, 1000), (2, 3, 1000), (3, 4, 1), (4, 5, 900), (5, 4, 900)],
+    "one-sided": [(0, 1, 5000), (1, 2, 1000), (2, 3, 1000), (3, 4, 1), (4, 5, 900), (5, 4, 900)],
 }
 
 
@@ -184,7 +184,7 @@ def test_elo_ratings_equal_those_from_playing_every_game(spark, source_dir):
 def test_extreme_ratings_do_not_overflow_and_idle_players_are_not_rewritten(spark):
     january = _duels([(1, 2, 8000), (5, 6, 1)])
     february = _duels([(3, 1, 1), (2, 4, 1)], "2024-02-03")
-    log = rating_log(frame(spark, RESULTS, january + february)).select("player_id", "tournaments", "gain")
+    log = rating_log(frame(spark, RESULTS, january + february)).drop("next_month", "peak")
     after_january = [(1, 8000, 128_000.0), (2, 8000, -128_000.0), (5, 1, 16.0), (6, 1, -16.0)]
     after_february = [(1, 8001, 127_968.0), (2, 8001, -127_968.0), (3, 1, 32.0), (4, 1, -32.0)]
     assert_same_rows(log, after_january + after_february)

@@ -34,7 +34,7 @@ OFFSETS = (0.0, 0.25, 0.5, 0.75)
 
 
 def _series(results: DataFrame, decks: DataFrame, first_month: date, horizon: int) -> DataFrame:
-    """Each deck as seen from ``first_month``, and from each backtest that lies ``back`` months earlier.
+    """Each deck as seen from ``first_month``, and from each backtest ``back`` months earlier.
 
     All months before that start give its ``levels``, one per decay, and its ``activity`` class.
     ``future`` holds the counts of the months from the start on.

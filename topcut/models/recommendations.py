@@ -49,7 +49,8 @@ def _per_taste(term: str, tastes: int) -> str:
 def _deck_support(sorted_plays: DataFrame, tastes: int) -> tuple[DataFrame, list[int]]:
     """Each deck's ``support`` in every taste and its ``prior``; and each taste's total of both."""
     support = F.expr(_per_taste("sum(if(taste = {}, recency, 0))", tastes)).alias("support")
-    decks = materialize(sorted_plays.groupBy("deck_key").agg(support, F.sum("recency").alias("prior")))
+    plays = F.sum("recency").alias("prior")
+    decks = materialize(sorted_plays.groupBy("deck_key").agg(support, plays))
     totals = decks.selectExpr(_per_taste("zeroifnull(sum(support[{}]))", tastes)).first()[0]
     prior = F.col("prior") * (PRIOR_PLAYS * FRESH / max(sum(totals), 1))
     return decks.withColumn("prior", prior), [total + PRIOR_PLAYS * FRESH for total in totals]
@@ -71,8 +72,10 @@ def _likeliest_tastes(sorted_plays: DataFrame, tastes: int) -> DataFrame:
 def _rankings(decks: DataFrame) -> DataFrame:
     """The ``rank`` of every deck in every taste."""
     scored = decks.select("deck_key", "prior", F.posexplode("support").alias("taste", "support"))
-    ranked = with_row_number(scored, "rank", "taste", -F.col("support") - F.col("prior"), "deck_key")
-    return ranked.select("taste", "deck_key", (F.col("rank") - F.col("taste").cast("long") * decks.count()).alias("rank"))
+    merit = F.col("support") + F.col("prior")
+    numbered = with_row_number(scored, "number", "taste", merit.desc(), "deck_key")
+    rank = F.col("number") - F.col("taste").cast("long") * decks.count()
+    return numbered.select("taste", "deck_key", rank.alias("rank"))
 
 
 def recommend(

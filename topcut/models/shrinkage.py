@@ -77,7 +77,7 @@ def _best_between(score: Callable[[float], float], low: float, high: float) -> f
 
 
 def _best_prior(bins: np.ndarray, slopes: np.ndarray) -> tuple[float, float]:
-    """The likeliest parameters for rows of (kind, count, decks), the likelihood tilted by ``slopes``."""
+    """The likeliest parameters for rows of (kind, count, decks), with ``slopes`` added."""
     kinds, counts, decks = bins.T
     kinds = kinds.astype(int)
     weights = np.where(kinds == 2, -decks, decks)

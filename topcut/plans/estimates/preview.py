@@ -33,11 +33,13 @@ def sampled_preview(
     by_id = results.groupBy("deck_id", made_cut().eqNullSafe(True).alias("top")).agg(
         F.count("*").alias("rows"), F.count_if(drawn(_stored_place(results))).alias("sampled")
     )
-    listed = decks.select("deck_id", F.col("deck").alias("deck_name"), _stored_place(decks).alias("listing"))
+    listed = decks.select("deck_id", "deck", _stored_place(decks))
+    listed = listed.toDF("deck_id", "deck_name", "listing")
     firsts = listed.groupBy("deck_id").agg(F.min("listing").alias("first"))
 
     is_first = F.col("listing") == F.col("first")
-    starts = F.sequence(F.lit(1), F.when(is_first, 1).otherwise(F.col("rows")), F.lit(DRAWS_PER_BLOCK))
+    draws = F.when(is_first, 1).otherwise(F.col("rows"))
+    starts = F.sequence(F.lit(1), draws, F.lit(DRAWS_PER_BLOCK))
     block = F.sequence("start", F.least(F.col("start") + DRAWS_PER_BLOCK - 1, "rows"))
     redrawn = F.size(F.filter(block, lambda row: drawn(F.col("listing"), F.col("top"), row)))
     sample = (

@@ -49,7 +49,9 @@ def new_decks(
     return reduce(DataFrame.union, grants)
 
 
-def extend_decks(commit: Commit, names: DataFrame, decks: DataFrame, used_ids: DataFrame) -> DataFrame:
+def extend_decks(
+    commit: Commit, names: DataFrame, decks: DataFrame, used_ids: DataFrame
+) -> DataFrame:
     """Write the dimension with the new ``names`` added, and those alone; return it."""
     added = commit.replace(NEW_DECKS, new_decks(names, decks, used_ids))
     return commit.replace(DECKS, decks.unionByName(added, allowMissingColumns=True))

@@ -23,7 +23,8 @@ def _events(results: DataFrame, corrections: DataFrame) -> DataFrame:
     corrections = corrections.where(is_applicable())
     first = corrections.groupBy(*FINISH_KEY).agg(F.min("issued_at").alias("corrected_at"))
     state = F.struct(*FINISH_VALUES)
-    best_first = (part for name in ("position", "deck_id", "date") for part in (F.isnull(name), name))
+    preference = "position", "deck_id", "date"
+    best_first = (part for name in preference for part in (F.isnull(name), name))
     loads = (
         match(with_values(results, *FINISH_KEY), first, FINISH_KEY, "left")
         .where("corrected_at IS NULL OR loaded_at < corrected_at")
@@ -55,11 +56,12 @@ def finish_history(results: DataFrame, corrections: DataFrame) -> DataFrame:
     # A change closes the version before it, opens the next, or both.
     versions = F.expr("array(if(closes, running_total - opens, 0), running_total * opens)")
     opening = F.expr("opens = 1 AND version = running_total")
+    described = *FINISH_VALUES, "source"
     return (
         numbered.withColumn("version", F.explode(F.array_remove(versions, 0)))
         .groupBy(*FINISH_KEY, "version")
         .agg(
-            *(F.max(F.when(opening, F.col(name))).alias(name) for name in (*FINISH_VALUES, "source")),
+            *(F.max(F.when(opening, F.col(name))).alias(name) for name in described),
             F.min("moment").alias("valid_from"),
             F.max(F.when(~opening, F.col("moment"))).alias("valid_to"),
         )

@@ -57,7 +57,7 @@ def _take_year(output: OutputFolder, load: DataFrame, files: DataFrame, gone: Da
     if replaced and arrived < replaced:
         raise ValueError(
             f"{replaced} results of {files.first().year} have left the source and only {arrived} "
-            f"have come, which is no rewrite. Restore them, or start an output other than {output.path}"
+            f"have come, which is no rewrite. Restore them, or start afresh outside {output.path}"
         )
     with output.commit() as commit:
         if replaced:

@@ -30,9 +30,8 @@ def _line_ups(members: DataFrame, min_players: int) -> DataFrame:
     return (
         with_running_total(placed, ["deck_key"], "place", "one", integer_block("place"))
         .where((F.col("total") >= min_players) & (F.col("decks") > 1))
-        .selectExpr(
-            "player_id", "decks", "deck_key", "total AS players", "total - running_total + 1 AS remaining"
-        )
+        .withColumn("remaining", F.expr("total - running_total + 1"))
+        .selectExpr("player_id", "decks", "deck_key", "total AS players", "remaining")
     )
 
 
@@ -59,7 +58,8 @@ def shared_early_players(members: DataFrame, min_players: int, threshold: Fracti
         prefixes = line_ups.withColumn("tail", _tail(overlap)).where("remaining > tail")
         return prefixes.select("player_id", hand.alias("hand"), deck.alias(side))
 
-    any_hand, own_hand = F.explode(F.sequence(F.lit(0), hands - 1)), F.pmod(F.hash("deck_key"), hands)
+    any_hand = F.explode(F.sequence(F.lit(0), hands - 1))
+    own_hand = F.pmod(F.xxhash64("deck_key"), hands)
     small = early("small", _overlap_needed(2 * players, threshold), any_hand)
     large = early("large", F.ceil(players * threshold.numerator / threshold.denominator), own_hand)
     in_order = "(small.players, small.deck_key) < (large.players, large.deck_key)"
