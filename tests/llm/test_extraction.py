@@ -28,6 +28,9 @@ LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
         f'<form><div class="sidebar-layout"><div>{BODY}<p hidden>x</div><div role=dialog>{OTHER}',
         f'<header><h2>Site</h2></header><div class="cookie-notice">{OTHER}</div>{BODY}<ul>{LINKS}',
         f"<article><h1>Title</h1><p><b>{ONE}<br><p></i></div>{TWO}</article><script>never closed",
+        f'<div class="c1">{BODY}</div><div class="c2">{f"<div><p>{OTHER}</div>" * 3}</div>',
+        f'<div class="post comments-open">{BODY}</div><div class="comments"><p>{LONG}</div>',
+        f"<div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div></div><div>(c) someone</div>",
         "<div><b>" * 20_000 + BODY,
     ],
     ids=lambda html: html[:20],

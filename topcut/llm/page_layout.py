@@ -51,8 +51,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
-# A container passes this share of its score to the one around it, so two halves beat either.
-DECAY = 0.65
+# A container passes this share of its score to the one around it, which therefore wins only if
+# the rest outweighs its best part. Sections and bare paragraphs, as parts of a text, pass more.
+DECAY, PART_DECAY = 0.5, 0.75
 ARTICLE_BONUS = 1.3
 SEPARATOR = ">"
 
@@ -70,12 +71,19 @@ class Element:
     header: bool = False
     named_article: bool = False
     holds_title: bool = False
+    holds_blocks: bool = False
     characters: int = 0
     prose: int = 0
     linked: int = 0
     links: int = 0
+    direct: int = 0
     score: float = 0.0
 
+    def merit(self) -> float:
+        """The score, with text right beside the title counted twice and a fitting name rewarded."""
+        titled = self.score + self.direct * self.holds_title
+        return titled * ARTICLE_BONUS if self.named_article else titled
+
 
 def _describe(element: Element, markup: str) -> None:
     """Read from an element's attributes its generalised step and its role."""
@@ -119,7 +127,9 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
+        self._find_furniture()
         self._score()
+        self._candidates = self._clear_containers()
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
@@ -153,6 +163,7 @@ class Page:
         self._open = element
         self._depth[tag] += 1
         if tag in BLOCKS:
+            self._owners[-1].holds_blocks = True
             self._owners.append(element)
         else:
             self._muted += element.furniture or element.suspect
@@ -170,14 +181,16 @@ class Page:
             else:
                 self._muted -= element.furniture or element.suspect
 
-    def _score(self) -> None:
-        """Settle what is furniture, and score containers by the unlinked text close inside them."""
-        inside_out = self.elements[:0:-1]
+    def _find_furniture(self) -> None:
+        """Total each element's text from the inside out, and settle whether it is furniture."""
         for element in self.elements:
-            element.score = max(element.characters - element.linked, 0)
-            element.prose = 0 if element.tag in HEADINGS else element.score
+            element.score = element.direct = max(element.characters - element.linked, 0)
+            element.prose = 0 if element.tag in HEADINGS else element.direct
             element.holds_title = element.tag in ("h1", "main")
-        for element in inside_out:
+        for element in self.elements[:0:-1]:
+            mostly_links = element.links > 2 and element.linked > 0.6 * element.characters
+            is_menu = mostly_links and element.prose < 5 * element.links
+            element.furniture |= (element.suspect or is_menu) and not element.holds_title
             if not element.furniture:
                 parent = element.parent
                 parent.characters += element.characters
@@ -185,29 +198,33 @@ class Page:
                 parent.linked += element.linked
                 parent.links += element.links
                 parent.holds_title |= element.holds_title
-        for element in inside_out:
-            # A form or a "sidebar" layout around the title and most of the prose is only a wrapper.
-            wraps_article = element.holds_title and 2 * element.prose > self.root.prose
-            is_menu = element.links > 2 and element.linked > 0.7 * element.characters
-            element.furniture |= (element.suspect and not wraps_article) or (
-                is_menu and element.prose < 4 * element.links and not element.holds_title
-            )
-            if not element.furniture and not element.header:
-                element.parent.score += element.score * (DECAY if element.tag in CONTAINERS else 1)
+        # A form or a "sidebar" layout around the title and most of the prose is only a wrapper.
+        for element in self.elements:
+            element.furniture |= element.suspect and 2 * element.prose <= self.root.prose
 
-        self._candidates, in_the_clear = [self.root], {self.root}
+    def _score(self) -> None:
+        """Score each element by the unlinked text in it, the more the closer inside."""
+        for element in self.elements[:0:-1]:
+            if element.furniture or element.header:
+                continue
+            if element.tag in CONTAINERS:
+                is_part = element.tag == "section" or not element.holds_blocks
+                element.parent.score += element.score * (PART_DECAY if is_part else DECAY)
+            else:
+                element.parent.score += element.score
+                element.parent.direct += element.direct
+
+    def _clear_containers(self) -> list[Element]:
+        """The containers that lie in no furniture or header."""
+        clear = dict.fromkeys([self.root])
         for element in self.elements[1:]:
-            if element.parent in in_the_clear and not element.furniture and not element.header:
-                in_the_clear.add(element)
-                if element.tag in CONTAINERS:
-                    self._candidates.append(element)
+            if element.parent in clear and not element.furniture and not element.header:
+                clear[element] = None
+        return [element for element in clear if element is self.root or element.tag in CONTAINERS]
 
     def best_container(self) -> Element:
         """The container that looks most like the article, with the title that belongs to it."""
-        best = max(
-            reversed(self._candidates),
-            key=lambda element: element.score * (ARTICLE_BONUS if element.named_article else 1),
-        )
+        best = max(reversed(self._candidates), key=Element.merit)
         around = best
         while around is not self.root:
             if around.tag == "article":
@@ -239,7 +256,7 @@ class Page:
         found = [element for element in self._candidates if followed.get(element) == len(steps)]
         if not found:
             return []
-        best = max(found, key=lambda element: element.score)
+        best = max(found, key=Element.merit)
         return [twin for twin in found if twin.classes == best.classes] if best.classes else [best]
 
     def text_of(self, containers: Sequence[Element]) -> str:
