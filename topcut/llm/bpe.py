@@ -51,6 +51,7 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> DataFr
         .agg(F.sum("count").alias("uses"))
         .where("uses > 1")
     )
+    # The window has one row per distinct count, of which n words allow at most √(2n).
     least_uses = (
         counts.groupBy("uses")
         .count()

@@ -123,14 +123,18 @@ class SecretLedger:
     def redact(self, docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
         """``docs`` with one placeholder for each run of overlapping or touching secrets.
 
-        Clean and null texts, and all other columns, stay as they are.
+        ``n_chars``, if there is one, follows a changed text. Clean rows stay as they are.
         """
         self._catch_up(docs, docs.select(blob_address().alias("blob")))
         findings = spare_name(docs, "findings")
         found = annotate(docs, blob_address(), self._findings_by_blob(), findings)
         masked = _masked(F.col("text"), F.col(findings), placeholder)
         text = F.when(F.isnull(findings), F.col("text")).otherwise(masked)
-        return found.withColumn("text", text).drop(findings)
+        found = found.withColumn("text", text)
+        if "n_chars" in docs.columns:
+            n_chars = F.when(F.isnull(findings), F.col("n_chars")).otherwise(F.length("text"))
+            found = found.withColumn("n_chars", n_chars)
+        return found.drop(findings)
 
     def _catch_up(self, versions: DataFrame, addresses: DataFrame) -> None:
         """Scan and record the pairs of blob and rule version that the ledger lacks."""

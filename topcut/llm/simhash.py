@@ -41,6 +41,7 @@ VISITORS_PER_RESIDENT = 64
 CENSUS_STEP = 64
 
 TEXT_BYTES_AT_ONCE = 4 << 20
+HASHES_AT_ONCE = 65_535
 FINGERPRINTS_AT_ONCE = 1_000
 ROWS_AT_ONCE = 200_000
 PAIRS_AT_ONCE = 1_000_000
@@ -52,7 +53,10 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
