@@ -10,7 +10,6 @@ documents. Extra columns travel along until encoding, and no documents give no r
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topcut.llm import bpe, mixing, quality, simhash
 from topcut.llm.corpus import read_table
@@ -30,9 +29,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and bring ``n_chars`` up to date."""
-    ledger = SecretLedger(spark, scratch_path(spark, "secret-ledger"))
-    return ledger.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret with a placeholder. No document is dropped."""
+    return SecretLedger(spark, scratch_path(spark, "secret-ledger")).redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
