@@ -55,8 +55,10 @@ def annotate(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataF
     """Add to ``rows`` the column ``name``: the note on each row's ``key``, or null.
 
     ``notes`` has two columns, a unique key and the note. Decisions are made on narrow tables and
-    brought to the texts by this one join, which Spark broadcasts if the notes prove small.
+    brought to the texts by this one join. Notes grow with the corpus, so they are never broadcast.
+    Each task hashes its share of them instead, and the texts stream past without being sorted.
     """
     key_name = spare_name(rows, "note_key")
     keyed = rows.withColumn(key_name, key)
-    return match(keyed, notes.toDF(key_name, name), [key_name], "left").drop(key_name)
+    hashed = notes.toDF(key_name, name).hint("shuffle_hash")
+    return match(keyed, hashed, [key_name], "left").drop(key_name)
