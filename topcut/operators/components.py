@@ -19,18 +19,30 @@ from topcut.sources.scratch import materialize
 BATCHES_PER_SHORTCUT = 100
 
 
+class Forest:
+    """Disjoint sets of the numbers below ``size``. ``root`` holds the least of each one's set."""
+
+    def __init__(self, size: int) -> None:
+        self.root = np.arange(size)
+
+    def unite(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Join the sets of each pair."""
+        while (apart := self.root[left] != self.root[right]).any():
+            left, right = self.root[left[apart]], self.root[right[apart]]
+            np.minimum.at(self.root, np.maximum(left, right), np.minimum(left, right))
+            while ((higher := self.root[self.root]) != self.root).any():
+                self.root = higher
+
+
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node straight to the least node that a bounded run of links lets it reach."""
     for run in batched(batches, BATCHES_PER_SHORTCUT):
         links = [column.to_numpy() for column in pa.Table.from_batches(run).columns]
         nodes, ends = np.unique(links, return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        moved = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+        forest = Forest(len(nodes))
+        forest.unite(*ends)
+        moved = nodes != nodes[forest.root]
+        yield pa.record_batch({"node": nodes[moved], "parent": nodes[forest.root][moved]})
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
