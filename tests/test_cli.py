@@ -46,6 +46,8 @@ def test_the_output_of_a_load_feeds_the_dashboard(capsys, source, tmp_path):
     assert "dividers, points, report, series" in published
     assert "rgb(255, 0, 0)" in _run(capsys, "read", "points", "--output", dashboard)
     assert "sampled_rows" in _run(capsys, "show", "sampled_deck_preview", "--source", refined)
+    tallies = _run(capsys, "publish", "tallies", "--source", refined, "--output", tmp_path / "sums")
+    assert "deck_tallies" in tallies
     assert "/points/commit=" in _run(capsys, "locate", "points", "--output", dashboard)
     assert not _run(capsys, "superseded", "--output", dashboard)
 

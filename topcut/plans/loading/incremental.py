@@ -31,8 +31,9 @@ def _file_of(table: DataFrame) -> Column:
     return F.concat_ws("/", stored["file_name"], stored["file_size"], written)
 
 
-def _add(output: OutputFolder, commit: Commit, arrived: DataFrame) -> None:
-    """Rewrite the tallies of the decks that have ``arrived``, which is read twice."""
+def _add(output: OutputFolder, commit: Commit, load: DataFrame) -> None:
+    """Store a load's tallies by ``year`` and ``file``, and add them to those of its decks."""
+    arrived = commit.append(FILE_TALLIES, load).drop("year", "file")
     touched = output.read_or_empty(TALLIES, like=arrived).join(arrived, "deck_id", "left_semi")
     commit.upsert(TALLIES, add_tallies(touched.unionByName(arrived), "deck_id"), ["deck_id"])
 
@@ -45,9 +46,10 @@ def add_load(output: OutputFolder, load: DataFrame, label: str) -> bool:
     """
     if label in output.marks():
         return False
+    origin = {"year": F.lit(None).cast("int"), "file": F.lit(label)}
     with output.commit() as commit:
         commit.mark(label)
-        _add(output, commit, materialize(_tally_ids(load)))
+        _add(output, commit, _tally_ids(load).withColumns(origin))
     return True
 
 
@@ -70,7 +72,7 @@ def _take_year(output: OutputFolder, load: DataFrame, files: DataFrame, gone: Da
             commit.replace(TALLIES, add_tallies(tallies, "deck_id"))
         else:
             commit.append(TAKEN, files)
-            _add(output, commit, commit.append(FILE_TALLIES, load).drop("year", "file"))
+            _add(output, commit, load)
 
 
 def catch_up(spark: SparkSession, source_dir: str, output_dir: str) -> OutputFolder:
