@@ -63,7 +63,7 @@ ODD_DOCUMENTS = [
     (-3, " \t\r\n\x0b\x0c", "aa", None),
     (-4, "One", None, "web"),
     (-5, "two  WORDS", "aa", "web"),
-    (-6, "Ünï cödé 霧 🔥 a\x00b   ΟΔΟΣ İ x\x1cy", "bb", "Web"),
+    (-6, "Ünï\u00a0cödé 霧 🔥 a\x00b \u2028 ΟΔΟΣ İ x\x1cy", "bb", "Web"),
     (-7, prose(-7, 30_000), "aa", "web"),
     (-8, "z" * 20_000, "aa", "web"),
     *[(-9, prose(1009), "aa", "web")] * 2,

@@ -48,7 +48,7 @@ def test_digests_equal_those_of_the_library_on_odd_rows(spark, tmp_path, library
         contents = np.array(ids, "<u4").tobytes(), decoded.encode()
         return doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    tricky = "It's we'LL !'s 12½ é<|endoftext|>x <|ENDOFTEXT|> <|startoftext|> </w> aaaaa"
+    tricky = "It's we'LL !'s 12½ e\u0301<|endoftext|>x <|ENDOFTEXT|> <|startoftext|> </w> aaaaa"
     rows = [*ODD_DOCUMENTS, (1, tricky), (2, tricky)]
     encoded = bpe.bpe_round_trip(spark, folder(tmp_path, "documents", rows))
     assert_same_rows(encoded, [expected(*row[:2]) for row in rows])

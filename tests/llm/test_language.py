@@ -27,7 +27,7 @@ def test_held_out_rows_teach_nothing_and_odd_rows_get_a_verdict(spark, tmp_path)
 
     rows = [(n, prose(n, letters="xyz"), "leak") for n in range(30) if held_out(n)]
     rows += [(n, prose(n), "aa") for n in range(30) if not held_out(n)]
-    rows += [*ODD_DOCUMENTS, (40, "12 + ½ 🔥 ́"), (41, "ᚠᚢᚦ")]
+    rows += [*ODD_DOCUMENTS, (40, "12 + ½ 🔥 \u0301"), (41, "ᚠᚢᚦ")]
     found = language_id(spark, folder(tmp_path, "documents", rows)).collect()
     assert {row.lang_pred for row in found} <= {"aa", "bb", "und"}
     assert all(0 <= row.score <= 1 for row in found)
@@ -41,7 +41,8 @@ def test_spans_follow_real_switches_but_not_a_stray_word(spark):
     labelled = [(0, prose(0, 3_000, letters), lang) for lang, letters in ALPHABETS.items()]
     model = train(table(spark, "documents", [*labelled, (1, "42", "no letters")]))
     first, second = prose(1, 40, ALPHABETS["aa"]), prose(2, 20, ALPHABETS["bb"])
-    texts = [(1, f"🔥 {first}. {second.upper()}!"), (2, f"{first} hik {first}"), (3, "abc да́ abc")]
+    texts = [(1, f"🔥 {first}. {second.upper()}!"), (2, f"{first} hik {first}")]
+    texts += [(3, "abc да\u0301 abc")]
     found = by_key(identify(table(spark, "documents", texts), model))
 
     end = 2 + len(first)

@@ -40,7 +40,7 @@ def test_spans_equal_those_of_a_plain_search_on_odd_rows(spark, tmp_path):
         f'🔥霧 token = "{HEX}" é {ACCESS} and {HEX[1:]} {ACCESS[:-1]}',
         f"{HEX}{ACCESS}{HEX}",
         "token:token:abcdef secret=short PassWD':  'x/y+z=1 API_KEY=abcdef apikey\t=abcdef",
-        "paſſword=abcdef toKen=abcdef",
+        "paſſword=abcdef to\u212aen=abcdef",
         f"é {HEX}\n" * 3_000,
         HEX,
         HEX,

@@ -18,8 +18,8 @@ NORMALIZERS = [
 # Anything but Latin, Cyrillic, dashes and quotes, kana, basic Han and Hangul syllables. Those
 # never compose, and are classed and lower-cased alike by every Unicode version.
 UNSETTLED = regex.compile(
-    "[^\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ー"
-    "一-龥가-힣]"
+    r"[^\u0000-\u024f\u0400-\u045f\u2010-\u2027\u3001-\u3002\u3041-\u3096\u30a1-\u30fc"
+    r"\u4e00-\u9fa5\uac00-\ud7a3]"
 )
 
 
