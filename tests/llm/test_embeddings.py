@@ -56,6 +56,21 @@ def test_a_crowd_of_near_copies_is_counted_exactly_in_tiles(spark):
     assert components.tolist() == [0] * 350 + list(range(350, 366))
 
 
+def test_the_fringe_of_a_crowd_is_still_compared(spark):
+    random = np.random.default_rng(2)
+    spread = random.choice([0.02, 0.2, 0.4], (400, 1))
+    points = random.normal(size=16) + spread * random.normal(size=(400, 16))
+    near, links, _ = _linked(spark, points, recall=1.0, tile_size=16)
+    assert links.tolist() == near.sum(axis=1).tolist()
+
+
+def test_a_huge_crowd_needs_no_comparisons(spark):
+    size = 60_000
+    crowd = spark.range(size).selectExpr("id vec_id", "array(900e0, sin(id), cos(id)) embedding")
+    groups = link_vectors(crowd, cell_size=size, tile_size=64).groupBy("n_links", "component_id")
+    assert rows_of(groups.count()) == [(size - 1, 0, size)]
+
+
 def test_the_traversal_visits_cells_in_order_of_distance():
     random = np.random.default_rng(2)
     points = random.normal(size=(200, 7))

@@ -4,7 +4,8 @@ Equal vectors are merged first. Each distinct vector then resides in its cell of
 its nearest cells, where every candidate is verified by its exact cosine. The number of cells is set
 so that even pairs right at the threshold reach the target recall. The recall is then measured
 against brute force, and the search goes further until it holds. Of two vectors only the one from
-the lower cell travels, so no pair is counted twice, and pairs never leave their task.
+the lower cell travels, so no pair is counted twice, and pairs never leave their task. A crowd of
+near copies is not compared at all where the triangle inequality already proves its links.
 
 Rows need ``vec_id`` and ``embedding``. A vector that is null, empty or zero, or that holds a null
 or non-finite component, links with nothing, and so does a row without an id. Vectors of different
@@ -16,18 +17,19 @@ rows, and other columns are never read.
 import logging
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions import sum_if
 from topcut.llm.corpus import read_table, with_columns_of
 from topcut.llm.multi_index import MultiIndex, neighbours_at
-from topcut.llm.tiles import Forest, crowded_cells, deal_to_tiles
-from topcut.operators.components import components
+from topcut.llm.tiles import crowded_cells, deal_to_tiles
+from topcut.operators.components import Forest, components
 from topcut.operators.joins import match
 from topcut.sources.scratch import materialize
 
@@ -37,6 +39,10 @@ THRESHOLD = 0.9
 TARGET_RECALL = 0.97
 SEED = 7
 
+# More than a cosine can be off in double precision.
+ROUNDING = 1e-9
+
+CELL = ("width", "cell")
 VECTORS_PER_CELL = 512
 MAX_CODES = 2_048
 RESIDENTS_PER_TILE = 1_024
@@ -126,12 +132,61 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table(columns, ["content", "id", "root", "neighbours", "links"]).filter(links > 0)
 
 
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _with_core(members: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Mark the ``core`` of each crowded cell: all within half the linking angle of one resident."""
+    residents = match(members.where("resident"), crowded, CELL, "left_semi")
+    pivots = materialize(residents.groupBy(*CELL).agg(F.min_by("vector", "content").alias("pivot")))
+    lengths = F.sqrt(_dot("pivot", "pivot")) * F.sqrt(_dot("vector", "vector"))
+    cosine = F.try_divide(_dot("pivot", "vector"), lengths)
+    core = cosine.between(math.sqrt((1 + threshold) / 2) + ROUNDING, 1 + ROUNDING)
+    marks = {"has_core": F.isnotnull("pivot"), "core": core.eqNullSafe(True)}
+    return match(members, pivots, CELL, "left").withColumns(marks).drop("pivot")
+
+
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    """What ``_verify`` would find among members that are all known to link, from their counts."""
+    members = materialize(members.where("core AND (resident OR NOT at_home)").drop("vector"))
+    totals = members.groupBy(*CELL).agg(
+        F.min("id").alias("root"),
+        F.array(F.count("*"), F.sum("copies")).alias("everyone"),
+        F.array(F.count_if("resident"), sum_if(F.col("resident"), "copies")).alias("residents"),
+    )
+    return match(members, totals, CELL).selectExpr(
+        "content",
+        "id",
+        "root",
+        "if(resident, everyone[0] - 1, residents[0]) AS neighbours",
+        "if(resident, everyone[1] - copies, residents[1]) AS links",
+    )
+
+
 def _search(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    cell = ["width", "cell"]
-    crowded = crowded_cells(members, cell, tile_size, tile_size * VISITORS_PER_RESIDENT)
-    tiles = deal_to_tiles(members, crowded, cell, "content").groupBy(*cell, "tile")
-    schema = "content binary, id long, root long, neighbours long, links long"
-    return materialize(tiles.applyInArrow(lambda tile: _verify(threshold, tile), schema))
+    """The links of each member, in one row for every tile or core in which it has any."""
+
+    def crowded(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+        return crowded_cells(rows, cell, tile_size, tile_size * VISITORS_PER_RESIDENT)
+
+    def verified(rows: DataFrame, grids: DataFrame, cell: Sequence[str]) -> DataFrame:
+        tiles = deal_to_tiles(rows, grids, cell, "content").groupBy(*cell, "tile")
+        schema = "content binary, id long, root long, neighbours long, links long"
+        return tiles.applyInArrow(lambda tile: _verify(threshold, tile), schema)
+
+    grids = crowded(members, CELL)
+    if grids.where("rows > 1").isEmpty():
+        return materialize(verified(members, grids, CELL))
+
+    # The core's visitors meet the residents outside it; the other visitors meet all residents.
+    members = _with_core(members, grids.where("rows > 1"), threshold)
+    sides = """CASE WHEN NOT resident THEN array(core)
+                    WHEN has_core AND NOT core THEN array(true, false) ELSE array(false) END"""
+    unproven, half_cell = members.withColumn("side", F.explode(F.expr(sides))), [*CELL, "side"]
+    compared = verified(unproven, crowded(unproven, half_cell), half_cell)
+    return materialize(compared.unionByName(_links_in_cores(members)))
 
 
 def _true_neighbours(distinct: DataFrame, queries: np.ndarray, threshold: float) -> int:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from topcut.llm.arrays import by_size, portions, ranges
 from topcut.llm.corpus import annotate, or_empty, read_table, row_key, spare_name, with_columns_of
 from topcut.llm.covering import Anchors
-from topcut.llm.tiles import Forest, crowded_cells, deal_to_tiles
-from topcut.operators.components import components
+from topcut.llm.tiles import crowded_cells, deal_to_tiles
+from topcut.operators.components import Forest, components
 from topcut.operators.joins import match
 from topcut.sources.scratch import materialize
 

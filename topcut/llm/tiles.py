@@ -2,12 +2,11 @@
 
 A similarity join files each item in one cell and sends it to visit others. A group of near copies
 crowds a few cells, so those are cut into a grid of tiles in which every resident still meets every
-visitor exactly once. The links found in a tile leave it as a forest, never as pairs.
+visitor exactly once.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +36,3 @@ def deal_to_tiles(
     down_column = F.sequence(column, rows * columns - 1, columns)
     tile = F.explode(F.when(F.col("resident"), along_row).otherwise(down_column))
     return match(members, crowded, cell, "left").select(*members.columns, tile.alias("tile"))
-
-
-class Forest:
-    """Disjoint sets of the numbers below ``size``. ``root`` holds the least of each one's set."""
-
-    def __init__(self, size: int) -> None:
-        self.root = np.arange(size)
-
-    def unite(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Join the sets of each pair."""
-        while (apart := self.root[left] != self.root[right]).any():
-            left, right = self.root[left[apart]], self.root[right[apart]]
-            np.minimum.at(self.root, np.maximum(left, right), np.minimum(left, right))
-            while ((higher := self.root[self.root]) != self.root).any():
-                self.root = higher
