@@ -5,6 +5,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,7 +34,10 @@ def _ids(library, text):
 
 
 def _merged(vocabulary, text):
-    return [number for word in vocabulary.words(text) for number in vocabulary.merge(word)]
+    words = vocabulary.words(pa.array([text])).flatten()
+    one_by_one = [number for word in words.to_pylist() for number in vocabulary.merge(word)]
+    assert vocabulary.merge_all(words)[0].tolist() == one_by_one
+    return one_by_one
 
 
 def _mapped(path, entries):
@@ -60,9 +64,16 @@ def test_any_text_is_merged_as_the_library_does(library, vocabulary, text):
     assert _merged(vocabulary, text) == _ids(library, text)
 
 
+@settings(deadline=None, max_examples=300, derandomize=True)
+@given(st.text("aAeérstl' \n\v\xa01!"))
+def test_plain_text_is_cut_as_the_library_does(library, vocabulary, text):
+    assert _merged(vocabulary, text) == _ids(library, text)
+
+
 def test_every_character_that_skips_the_normaliser_may_do_so(library, vocabulary):
-    settled = UNSETTLED.sub("", "".join(map(chr, range(sys.maxunicode + 1))))
-    text = settled + "".join(f"a{character}!{character}{character} " for character in settled)
+    every_character = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    settled = pc.replace_substring_regex(every_character, UNSETTLED, "").as_py()
+    text = settled + "".join(f"a{c}!{c}{c}'s " for c in settled)
     assert _merged(vocabulary, text) == _ids(library, text)
 
 

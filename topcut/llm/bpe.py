@@ -12,7 +12,7 @@ columns are never read.
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.llm.arrays import by_size, bytes_of, offsets_of, portions, ranges
-from topcut.llm.corpus import or_empty, read_table, valid_text, with_columns_of
+from topcut.llm.corpus import read_table, valid_text, with_columns_of
 from topcut.llm.lexicon import Lexicon, compile_lexicon
 from topcut.llm.vocabulary import Vocabulary, tokenizer_file
 from topcut.sources.files import FileSystem
@@ -35,20 +35,24 @@ LEXICON_WORDS = 150_000
 LEXICON_WORD_BYTES = 48
 
 TEXT_BYTES_AT_ONCE = 2 << 20
+COUNTED_BYTES_AT_ONCE = 8 << 20
 IDS_AT_ONCE = 1 << 20
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> DataFrame:
     """The repeated words that are more frequent than all the others, at ``most`` so many."""
-    # Lower-casing distinct words costs far less than lower-casing the texts.
-    words = F.regexp_extract_all(or_empty("text"), F.lit(vocabulary.word_pattern.pattern), 0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text", COUNTED_BYTES_AT_ONCE):
+            counted = vocabulary.words(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(counted.flatten(), ["word", "uses"])
+
     counts = materialize(
-        docs.select(F.explode(words).alias("word"))
-        .where(F.octet_length("word") <= LEXICON_WORD_BYTES)
+        docs.select(valid_text("text"))
+        .mapInArrow(count, "word string, uses long")
+        .where(F.octet_length("word").between(1, LEXICON_WORD_BYTES))
         .groupBy("word")
-        .count()
-        .groupBy(F.lower("word").alias("word"))
-        .agg(F.sum("count").alias("uses"))
+        .agg(F.sum("uses").alias("uses"))
         .where("uses > 1")
     )
     # The window has one row per distinct count, of which n words allow at most √(2n).
@@ -64,30 +68,23 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> DataFr
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, words: int = LEXICON_WORDS) -> bytes:
     """The compiled lexicon of a corpus. It can be stored and reused for any other corpus."""
-
-    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [vocabulary.merge(word) for word in batch["word"].to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-    chosen = frequent_words(docs, vocabulary, words)
-    merged = chosen.mapInArrow(merge_words, "word string, ids array<int>").toArrow()
-    spelt = merged["word"].cast("binary").to_pylist()
-    return compile_lexicon(dict(zip(spelt, merged["ids"].to_pylist(), strict=True)))
+    chosen = frequent_words(docs, vocabulary, words).toArrow()["word"].combine_chunks()
+    ids, counts = vocabulary.merge_all(chosen)
+    merged = pa.LargeListArray.from_arrays(offsets_of(counts), ids).to_pylist()
+    return compile_lexicon(dict(zip(chosen.cast("binary").to_pylist(), merged, strict=True)))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.ListArray:
     """The ids of a batch of texts. Each distinct word of the batch is resolved once."""
-    words = pa.array([vocabulary.words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    words = vocabulary.words(texts)
     coded = words.flatten().dictionary_encode()
     ids, counts = lexicon.look_up(*bytes_of(coded.dictionary))
     starts = offsets_of(counts)[:-1]
 
     unseen = np.flatnonzero(counts == 0)
-    merged = [vocabulary.merge(word) for word in coded.dictionary.take(unseen).to_pylist()]
-    counts[unseen] = [len(word_ids) for word_ids in merged]
+    merged, counts[unseen] = vocabulary.merge_all(coded.dictionary.take(unseen))
     starts[unseen] = len(ids) + offsets_of(counts[unseen])[:-1]
-    ids = np.concatenate([ids, np.fromiter(chain.from_iterable(merged), np.int64)], dtype=np.int32)
+    ids = np.concatenate([ids, merged], dtype=np.int32)
 
     word = coded.indices.to_numpy()
     bounds = offsets_of(counts[word])[words.offsets.to_numpy()].astype(np.int32)

@@ -3,11 +3,16 @@
 import heapq
 import json
 import os
+import re
 from pathlib import Path
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from topcut.llm.arrays import bytes_of, offsets_of
+
 # The clean-up that a supported file asks for: compose, fold white space, lower-case.
 NORMALIZERS = [
     {"type": "NFC"},
@@ -15,13 +20,20 @@ NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
+# How a supported file then cuts words: English clitics, letters, single digits, other signs.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NO_LETTERS = WORD_PATTERN.replace(r"[\p{L}]+|", "")
+
 # Anything but Latin, Cyrillic, dashes and quotes, kana, basic Han and Hangul syllables. Those
 # never compose, and are classed and lower-cased alike by every Unicode version.
-UNSETTLED = regex.compile(
-    r"[^\u0000-\u024f\u0400-\u045f\u2010-\u2027\u3001-\u3002\u3041-\u3096\u30a1-\u30fc"
-    r"\u4e00-\u9fa5\uac00-\ud7a3]"
+UNSETTLED = (
+    r"[^\x00-\x{12f}\x{131}-\x{24f}\x{400}-\x{45f}\x{2010}-\x{2027}\x{3001}\x{3002}"
+    r"\x{3041}-\x{3096}\x{30a1}-\x{30fc}\x{4e00}-\x{9fa5}\x{ac00}-\x{d7a3}]"
 )
 
+# Words of up to so many bytes are merged all at once, longer ones one by one.
+SHORT_WORD = 48
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one named by TOKENIZER_DIR."""
@@ -44,6 +56,7 @@ def _is_supported(spec: dict) -> bool:
         and not any(model.get(option) for option in options)
         and (spec.get("normalizer") or {}).get("normalizers") == NORMALIZERS
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": WORD_PATTERN}
         and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
         and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"] or spec.get("decoder"))
         and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
@@ -60,38 +73,80 @@ class Vocabulary:
         model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         ids = model["vocab"]
         self.word_end = model["end_of_word_suffix"] or ""
-        self.word_pattern = regex.compile(split["pattern"]["Regex"])
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.tokens = {number: token for token, number in (ids | self.special).items()}
 
-        longest_first = map(regex.escape, sorted(self.special, key=len, reverse=True))
-        self._special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._inner = [ids[character] for character in byte_alphabet()]
         self._final = [ids[character + self.word_end] for character in byte_alphabet()]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._pairs, self._outcomes = np.array(
+            sorted((a << 32 | b, rank << 32 | new) for (a, b), (rank, new) in self._merges.items())
+        ).T.copy()
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._splitter = Tokenizer.from_str(json.dumps(spec | no_model | {"pre_tokenizer": split}))
 
-    def words(self, text: str) -> list[str]:
-        """The cleaned words of a text, with each special token as a word of its own."""
-        found = []
-        for piece in self._special_pattern.split(text):
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """The cleaned words of each text. A special token is a word, and a word may be empty."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\v\x85\xa0]", " ")
+        spaced = pc.replace_substring_regex(spaced, NO_LETTERS, r" \0 ")
+        needs_care = "|".join([UNSETTLED, *map(re.escape, self.special)])
+        unusual = pc.match_substring_regex(texts, needs_care)
+        if careful := list(map(self._spaced, texts.filter(unusual).to_pylist())):
+            spaced = pc.replace_with_mask(spaced, unusual, pa.array(careful, spaced.type))
+        return pc.ascii_split_whitespace(spaced)
+
+    def _spaced(self, text: str) -> str:
+        """A text's words by the tokenizers library, as only its Unicode tables give its result."""
+        longest_first = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        words = []
+        for piece in re.split(f"({longest_first})", text) if self.special else [text]:
             if piece in self.special:
-                found.append(piece)
-            elif UNSETTLED.search(piece):
-                # Only the tokenizers library's own Unicode tables give its result here.
+                words.append(piece)
+            else:
                 cleaned = self._splitter.normalizer.normalize_str(piece)
                 located = self._splitter.pre_tokenizer.pre_tokenize_str(cleaned)
-                found += (word for word, _ in located)
-            else:
-                found += self.word_pattern.findall(piece.lower(), concurrent=False)
-        return found
+                words += (word for word, _ in located)
+        return " ".join(words)
+
+    def merge_all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What ``merge`` gives for each word: the ids end to end, and how many each word has.
+
+        Short words advance together, each by one merge at a time, and drop out as they finish.
+        """
+        alone = bytes_of(words)[1] > SHORT_WORD
+        alone |= np.asarray(pc.is_in(words, pa.array(["", *self.special], words.type)))
+        done = [np.zeros((2, 0), np.int64)]
+        for number in np.flatnonzero(alone):
+            ids = self.merge(words[number].as_py())
+            done.append(np.array([[number] * len(ids), ids], np.int64))
+
+        data, lengths = bytes_of(words.filter(~alone))
+        owner, last = np.repeat(np.flatnonzero(~alone), lengths), offsets_of(lengths)[1:] - 1
+        ids = np.take(self._inner, data)
+        ids[last] = np.take(self._final, data[last])
+        never = np.iinfo(np.int64).max
+        while len(ids):
+            pairs = ids << 32 | np.roll(ids, -1)
+            entry = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
+            offers = np.where(self._pairs[entry] == pairs, self._outcomes[entry], never)
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            offers[first - 1] = never
+            best = np.repeat(np.minimum.reduceat(offers, first), np.diff(first, append=len(ids)))
+            goes_on = best != never
+            done.append(np.array([owner[~goes_on], ids[~goes_on]]))
+
+            at = np.flatnonzero(goes_on & (offers == best))
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            ids[at], goes_on[at + 1] = offers[at] & 0xFFFFFFFF, False
+            owner, ids = owner[goes_on], ids[goes_on]
+        owner, ids = np.concatenate(done, axis=1)
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
     def merge(self, word: str) -> list[int]:
         """A word's ids: its best-ranked pair merges first, leftmost on ties. O(n log n)."""
-        if word in self.special:
-            return [self.special[word]]
+        if not word or word in self.special:
+            return [self.special[word]] if word else []
         data, merges = word.encode(), self._merges
         # A linked list in which None closes the word and marks the places merged away.
         ids = [*map(self._inner.__getitem__, data[:-1]), self._final[data[-1]], None]
