@@ -106,29 +106,30 @@ def solve_tilts(lengths: DataFrame, targets: DataFrame, max_repeats: int) -> Dat
 def _round_lots(lots: DataFrame, max_repeats: int) -> DataFrame:
     """Give each lot its ``whole`` copies, and the number of documents ``raised`` to one more.
 
-    Systematic rounding in order of length misses a target by half the longest document at most.
-    What it misses is then made up with the shortest documents that may still be rounded either way.
+    Systematic rounding from the longest document down misses a target by half of that one at most.
+    The shortest documents that may be rounded the other way then make up for it: first until the
+    target is passed, and then twice as nearly as they can.
     """
     words, count, raised = F.col("words"), F.col("count"), F.col("raised")
     source = Window.partitionBy("source")
-    so_far = source.orderBy("words", "lot")
     rate = _rate(max_repeats)
     owed = count * (rate - F.floor(rate))
+    owed_so_far = F.sum(owed).over(source.orderBy(F.desc("words"), "lot"))
 
-    def nearest(amount: Column, most: Column) -> Column:
-        return F.least(F.greatest(F.round(amount), F.lit(0)), most).cast("long")
+    def up_to(most: Column, wanted: Column) -> Column:
+        return F.least(F.greatest(wanted, F.lit(0)), most).cast("long")
 
-    paid = F.round(F.sum(owed).over(so_far)) - F.round(F.sum(owed).over(so_far) - owed)
+    paid = F.round(owed_so_far) - F.round(owed_so_far - owed)
     lots = lots.withColumns({"whole": F.floor(rate), "free": F.when(owed > 0, count).otherwise(0)})
-    lots = lots.withColumn("raised", nearest(paid, F.col("free")))
-    for _ in ("make up", "take back the overshoot"):
+    lots = lots.withColumn("raised", up_to(F.col("free"), paid))
+    for rounded in (F.ceil, F.round, F.round):
         taken = F.sum(words * (count * F.col("whole") + raised)).over(source)
         lots = lots.withColumn("missing", F.col("target") - taken)
         short = F.col("missing") > 0
         room = F.when(short, F.col("free") - raised).otherwise(raised)
-        left = F.abs("missing") - F.sum(room * words).over(so_far) + room * words
-        direction = F.when(short, 1).otherwise(-1)
-        lots = lots.withColumn("raised", raised + direction * nearest(left / words, room))
+        left = F.abs("missing") - F.sum(room * words).over(source.orderBy("words", "lot"))
+        moved = up_to(room, rounded(left / words + room))
+        lots = lots.withColumn("raised", raised + F.when(short, 1).otherwise(-1) * moved)
     return lots.select("source", "words", "lot", "whole", "raised", rate.alias("rate"))
 
 
