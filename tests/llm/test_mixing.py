@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_DOCUMENTS, folder, table, words_of
 from tests.support import assert_same_rows, by_key, rows_of
+from topcut.llm import mixing
 from topcut.llm.mixing import apply_mix, cyclic_weights, plan_mix, source_mix, with_targets
 
 
@@ -38,7 +39,7 @@ def test_every_source_comes_near_its_target_on_odd_rows(spark, tmp_path):
         assert sum(row.size for row in docs) == docs[0].source_size
         assert sum(row.rate * row.size for row in docs) == pytest.approx(docs[0].target, abs=0.5)
         assert sum(row.taken for row in docs) == pytest.approx(docs[0].target, rel=0.005)
-        tilts = [math.log(r.rate) / r.size for r in docs if 0 < r.rate < 2 and r.doc_id != -9]
+        tilts = [math.log(r.rate) / r.size for r in docs if 0 < r.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
     targets = [docs[0].target for docs in by_source.values()]
     assert sum(targets) == pytest.approx(1.5 * sum(row.size for row in mixed))
@@ -59,6 +60,20 @@ def test_copies_follow_the_plan_however_the_rows_are_partitioned(spark):
     assert_same_rows(mixes[1], rows_of(mixes[0]))
 
 
+def test_sources_of_one_repeated_row_meet_their_targets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "EQUAL_ROWS_AT_ONCE", 16)
+    rows = [(1, "a b c", None, "a"), (2, "d e f", None, "b"), (None, "g h i", None, "c")] * 60
+    taken = {"a": 120, "b": 100, "c": 50}
+    mixed = source_mix(spark, folder(tmp_path, "documents", rows))
+    totals = mixed.groupBy("source").agg(F.count("*"), F.max("target"), F.sum("taken"))
+    assert_same_rows(totals, [(source, 60, 3.0 * n, 3 * n) for source, n in taken.items()])
+
+    docs = table(spark, "documents", rows)
+    copies = apply_mix(docs, plan_mix(docs))
+    assert copies.columns == docs.columns
+    assert Counter(row.source for row in copies.collect()) == taken
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_nothing_to_take(spark, tmp_path, rows):
     mixed = source_mix(spark, folder(tmp_path, "documents", rows))

@@ -8,9 +8,10 @@ from a rate of 1, which is how the targets are met with the least change to the
 are then rounded into whole copies.
 
 Documents need ``doc_id``, ``text`` and ``source``. A null or blank text has size 0 and no copies.
-A null source is a source, ordered last. Ids may be null. Repeated rows all count and get the same
-number of copies. Among documents of equal size a hash decides, so reruns agree whatever the
-partitioning. No documents give no rows, and other columns are never read.
+A null source is a source, ordered last. Ids may be null. Repeated rows are documents of their own:
+they have one rate, and their copies differ by one at most. Among documents of equal size a hash
+decides, so reruns agree whatever the partitioning. No documents give no rows, and other columns
+are never read.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from topcut.llm.corpus import WORD, annotate, or_empty, read_table, row_key, spare_name
 from topcut.operators.fixed_point import ConvergenceError
 from topcut.operators.joins import match
-from topcut.operators.ordering import with_row_number
+from topcut.operators.ordering import integer_block, with_row_number, with_running_total
 from topcut.sources.scratch import materialize
 
 WEIGHT_CYCLE = (5, 2, 1)
@@ -35,6 +36,8 @@ MAX_STEPS = 100
 # At this tilt even a document of one word has a rate of exactly 0.0.
 LEAST_TILT = -750.0
 
+EQUAL_ROWS_AT_ONCE = 4_096
+
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """Add a ``weight`` from ``cycle`` to each source, in code point order with null last."""
@@ -103,6 +106,10 @@ def solve_tilts(lengths: DataFrame, targets: DataFrame, max_repeats: int) -> Dat
     raise ConvergenceError(f"The tilts did not settle within {MAX_STEPS} steps")
 
 
+def _up_to(most: Column, wanted: Column) -> Column:
+    return F.least(F.greatest(wanted, F.lit(0)), most).cast("long")
+
+
 def _round_lots(lots: DataFrame, max_repeats: int) -> DataFrame:
     """Give each lot its ``whole`` copies, and the number of documents ``raised`` to one more.
 
@@ -115,27 +122,24 @@ def _round_lots(lots: DataFrame, max_repeats: int) -> DataFrame:
     rate = _rate(max_repeats)
     owed = count * (rate - F.floor(rate))
     owed_so_far = F.sum(owed).over(source.orderBy(F.desc("words"), "lot"))
-
-    def up_to(most: Column, wanted: Column) -> Column:
-        return F.least(F.greatest(wanted, F.lit(0)), most).cast("long")
-
     paid = F.round(owed_so_far) - F.round(owed_so_far - owed)
     lots = lots.withColumns({"whole": F.floor(rate), "free": F.when(owed > 0, count).otherwise(0)})
-    lots = lots.withColumn("raised", up_to(F.col("free"), paid))
+    lots = lots.withColumn("raised", _up_to(F.col("free"), paid))
     for rounded in (F.ceil, F.round, F.round):
         taken = F.sum(words * (count * F.col("whole") + raised)).over(source)
         lots = lots.withColumn("missing", F.col("target") - taken)
         short = F.col("missing") > 0
         room = F.when(short, F.col("free") - raised).otherwise(raised)
         left = F.abs("missing") - F.sum(room * words).over(source.orderBy("words", "lot"))
-        moved = up_to(room, rounded(left / words + room))
+        moved = _up_to(room, rounded(left / words + room))
         lots = lots.withColumn("raised", raised + F.when(short, 1).otherwise(-1) * moved)
     return lots.select("source", "words", "lot", "whole", "raised", rate.alias("rate"))
 
 
 def _copies(units: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
-    """Add ``rate`` and ``copies`` to documents that have words."""
-    lengths = materialize(units.groupBy("source", "words").count())
+    """Add ``rate``, ``copies`` and ``extra`` to documents that have words."""
+    count = F.sum("occurrences").alias("count")
+    lengths = materialize(units.groupBy("source", "words").agg(count))
     tilts = solve_tilts(lengths, targets, max_repeats)
     # Equally long documents of a source are split into lots, so that neither the documents
     # of a lot nor the lots of a source outgrow the square root of a huge group of copies.
@@ -143,10 +147,15 @@ def _copies(units: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame
     lot = ["source", "words", "lot"]
     dealt = match(units, lengths, ["source", "words"]).withColumn("lot", lot_number).drop("count")
     dealt = materialize(dealt)
-    rounded = _round_lots(match(dealt.groupBy(*lot).count(), tilts, ["source"]), max_repeats)
-    turn = F.row_number().over(Window.partitionBy(*lot).orderBy(F.hash("key"), "key"))
-    copies = (F.col("whole") + (turn <= F.col("raised")).cast("long")).alias("copies")
-    return match(dealt, materialize(rounded), lot).select(*units.columns, "rate", copies)
+    rounded = _round_lots(match(dealt.groupBy(*lot).agg(count), tilts, ["source"]), max_repeats)
+    in_turn = Window.partitionBy(*lot).orderBy(F.hash("key"), "key")
+    rows_before = F.sum("occurrences").over(in_turn) - F.col("occurrences")
+    return (
+        match(dealt, materialize(rounded), lot)
+        .withColumn("raised", _up_to(F.col("occurrences"), F.col("raised") - rows_before))
+        .withColumn("copies", F.expr("whole + raised DIV occurrences"))
+        .select(*units.columns, "rate", "copies", F.expr("raised % occurrences AS extra"))
+    )
 
 
 def plan_mix(
@@ -159,35 +168,63 @@ def plan_mix(
 
     ``weigh`` adds a non-negative ``weight`` to a table of ``source`` and ``source_size``. The mix
     holds ``budget`` times the words of ``docs``. ``occurrences`` counts a document's equal rows.
+    Each is taken ``copies`` times, and ``extra`` of them once more.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
     units = materialize(
-        docs.groupBy(row_key("text", "source").alias("key"), "source", size.alias("size"))
+        docs.groupBy(row_key("text", "source").alias("key"), "source", size.alias("words"))
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("words", F.col("size") * F.col("occurrences"))
     )
-    sources = materialize(units.groupBy("source").agg(F.sum("words").alias("source_size")))
+    source_size = F.sum(F.col("words") * F.col("occurrences")).alias("source_size")
+    sources = materialize(units.groupBy("source").agg(source_size))
     targets = with_targets(weigh(sources), budget, max_repeats)
     targets = targets.select("source", "source_size", "target")
-    blank = units.where("words = 0").withColumns({"rate": F.lit(0.0), "copies": F.lit(0)})
+    nothing = dict.fromkeys(("rate", "copies", "extra"), F.lit(0))
+    blank = units.where("words = 0").withColumns(nothing)
     planned = _copies(units.where("words > 0"), targets, max_repeats).unionByName(blank)
-    return match(planned, targets, ["source"]).drop("words")
+    return match(planned, targets, ["source"]).withColumnRenamed("words", "size")
+
+
+def _extra_rows(docs: DataFrame, extras: DataFrame) -> DataFrame:
+    """Of the equal rows of each ``key``, ``extra`` many. They are counted off in blocks."""
+    extra, number = spare_name(docs, "extra"), spare_name(docs, "number")
+    key = row_key("text", "source")
+    equal = annotate(docs, key, extras, extra).where(F.isnotnull(extra))
+    equal = materialize(equal.withColumn(number, F.monotonically_increasing_id()))
+    places = equal.select(key.alias("key"), number, extra, F.lit(1).alias("one"))
+    counted = with_running_total(places, ["key"], number, "one", integer_block(number))
+    chosen = counted.where(F.col("running_total") <= F.col(extra)).select(number)
+    return equal.join(chosen, number, "left_semi").drop(extra, number)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as ``plan`` takes it."""
-    changed = materialize(plan.where("copies != 1").select("key", F.col("copies").cast("int")))
+    changed = plan.where("copies != 1 OR extra > 0")
+    changed = materialize(changed.select("key", F.col("copies").cast("int"), "extra"))
     copies = spare_name(docs, "copies")
-    planned = annotate(docs, row_key("text", "source"), changed, copies)
+    planned = annotate(docs, row_key("text", "source"), changed.drop("extra"), copies)
     repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1))))
-    return planned.withColumn(copies, repeated).drop(copies)
+    mixed = planned.withColumn(copies, repeated).drop(copies)
+    extras = changed.where("extra > 0").drop("copies")
+    return mixed if extras.isEmpty() else mixed.union(_extra_rows(docs, extras))
+
+
+def _per_row(plan: DataFrame) -> DataFrame:
+    """The plan with one row for each occurrence. Many equal rows are spread over many tasks."""
+    starts = F.sequence(F.lit(1), "occurrences", F.lit(EQUAL_ROWS_AT_ONCE))
+    run = F.sequence("start", F.least(F.col("start") + EQUAL_ROWS_AT_ONCE - 1, "occurrences"))
+    return (
+        plan.withColumn("start", F.explode(starts))
+        .repartition("key", "start")
+        .withColumn("occurrence", F.explode(run))
+        .withColumn("copies", F.expr("copies + int(occurrence <= extra)"))
+    )
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document."""
     return (
-        plan_mix(read_table(spark, source_dir, "documents"))
-        .withColumn("occurrence", F.explode(F.sequence(F.lit(1), "occurrences")))
+        _per_row(plan_mix(read_table(spark, source_dir, "documents")))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select("key.doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
     )
