@@ -31,12 +31,27 @@ def test_odd_vectors_link_with_nothing_and_chains_form_one_group(spark, tmp_path
     unusable = [None, [], [0, 0, 0], [0, 0, 0], [1, None, 0], [1, math.nan, 0], [math.inf, 0, 0]]
     rows = [(1, at(40)), (2, at(20, 1e30)), (3, at(0, 1e-30)), (4, at(40)), (None, at(0))]
     rows += [(5, at(180)), (5, at(180)), (6, [1, 0]), (7, [2, 0.1]), *enumerate(unusable, 10)]
-    expected = [(1, 2, 1, True), (2, 3, 1, False), (3, 1, 1, False), (4, 2, 1, False)]
-    expected += [(None, 0, None, True), (5, 1, 5, True), (5, 1, 5, True), (6, 1, 6, True)]
+    expected = [(1, 2, 1, True), (2, 4, 1, False), (3, 2, 1, False), (4, 2, 1, False)]
+    expected += [(None, 2, 1, False), (5, 1, 5, True), (5, 1, 5, True), (6, 1, 6, True)]
     expected += [(7, 1, 6, False), *((n, 0, n, True) for n in range(10, 17))]
     assert_same_rows(embedding_dedup(spark, folder(tmp_path, "embeddings", rows)), expected)
 
 
+def test_vectors_decide_links_whatever_their_ids(spark):
+    bridged = [(1, [10, 4, 0]), (None, [10, 0, 0]), (2, [10, -4, 0])]
+    apart = [(2, [0, 0, 1]), (None, [-1, 0, 0])]
+    expected = [(1, 1, 1, True), (None, 2, 1, False), (2, 1, 1, False)]
+    expected += [(2, 0, 2, True), (None, 0, None, True)]
+    assert_same_rows(link_vectors(table(spark, "embeddings", bridged + apart)), expected)
+
+
+def test_a_cosine_of_exactly_nine_tenths_links(spark):
+    rows = [(1, [3, 1, 0]), (2, [3, 0, 1]), (3, [-15, -5, 0]), (4, [-21, 0, -7])]
+    rows += [(5, [1] * 10 + [0]), (6, [0] + [1] * 10)]
+    linked = link_vectors(table(spark, "embeddings", rows), recall=1.0)
+    assert_same_rows(linked.select("vec_id", "n_links"), [(n, 1) for n in range(1, 7)])
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark):
     random = np.random.default_rng(0)
     points = _unit(random.normal(size=(1_000, 64)))

@@ -8,10 +8,10 @@ the lower cell travels, so no pair is counted twice, and pairs never leave their
 near copies is not compared at all where the triangle inequality already proves its links.
 
 Rows need ``vec_id`` and ``embedding``. A vector that is null, empty or zero, or that holds a null
-or non-finite component, links with nothing, and so does a row without an id. Vectors of different
-lengths never link. A cosine equal to the threshold links. Each input row gives one output row;
-repeated rows link with each other, and rows that share an id share a component. No rows give no
-rows, and other columns are never read.
+or non-finite component, links with nothing. Vectors of different lengths never link. A cosine equal
+to the threshold links. Each input row gives one output row, and repeated rows link with each other.
+Only vectors decide links: a row with a null id links too but never names a component, and rows do
+not link for sharing an id. No rows give no rows, and other columns are never read.
 """
 
 import logging
@@ -58,33 +58,42 @@ AUDITED_VECTORS = 1_024
 TRIAL_PAIRS = 4_096
 
 
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """Equally long vectors as rows of length 1 in double precision, safe from overflow."""
+def _scaled_rows(vectors: pa.Array, width: int) -> np.ndarray:
+    """Equally long vectors in double precision, safe from overflow by an exact power of two."""
     rows = np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, width)
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each row with each. Dividing last keeps exact a cosine such as that of (3,1,0), (3,0,1)."""
+    lengths = np.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1))
+    return np.divide(left @ right.T, np.sqrt(lengths, out=lengths), out=lengths)
+
+
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Small batches of equally long vectors, each with its unit rows."""
+    """Small batches of equally long vectors, each with its scaled rows."""
     for batch in batches:
         lengths = batch["vector"].value_lengths()
         for width in lengths.unique():
             alike = batch.filter(pc.equal(lengths, width))
             for start in range(0, len(alike), ROWS_AT_ONCE):
                 part = alike.slice(start, ROWS_AT_ONCE)
-                yield part, _unit_rows(part["vector"], width.as_py())
+                yield part, _scaled_rows(part["vector"], width.as_py())
 
 
 def _sample(distinct: DataFrame, count: int, longest: int) -> tuple[list[bytes], np.ndarray]:
-    """The hashes and unit rows of a repeatable sample of the vectors of the usual length."""
+    """The hashes and scaled rows of a repeatable sample of the vectors of the usual length."""
     size = max(1, min(SAMPLE_VECTORS, SAMPLE_NUMBERS // longest))
     likely = distinct.where(F.pmod(F.xxhash64("content"), F.lit(count)) < 2 * size + 64)
     drawn = likely.orderBy("content").limit(size).select("content", "vector").toArrow()
     lengths = pc.list_value_length(drawn["vector"])
     [(width, _)] = Counter(lengths.to_pylist()).most_common(1)
     drawn = drawn.filter(pc.equal(lengths, width))
-    return drawn["content"].to_pylist(), _unit_rows(drawn["vector"], width)
+    return drawn["content"].to_pylist(), _scaled_rows(drawn["vector"], width)
 
 
 def _members(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
@@ -92,7 +101,7 @@ def _members(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, rows in _by_length(batches):
-            fitted = np.pad(rows, [(0, 0), (0, index.width)])[:, : index.width]
+            fitted = np.pad(_unit(rows), [(0, 0), (0, index.width)])[:, : index.width]
             cells = index.nearest_cells(fitted, probes)
             visits = [row[row >= row[0]] for row in cells]
             yield batch.append_column("cells", pa.array(visits, pa.list_(pa.int32())))
@@ -110,7 +119,7 @@ def _members(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     """Per member of a tile with links: to how many vectors and rows, and to which ``root``."""
     tile = tile.sort_by("content")
-    rows = _unit_rows(tile["vector"], tile["width"][0].as_py())
+    rows = _scaled_rows(tile["vector"], tile["width"][0].as_py())
     ids, copies, resident, at_home = (
         tile[name].to_numpy() for name in ("id", "copies", "resident", "at_home")
     )
@@ -122,7 +131,7 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
         guests = visitors[start : start + ROWS_AT_ONCE]
         # Two vectors of one cell meet twice, as each other's visitor. One meeting counts.
         counted = ~at_home[guests, None] | (content[guests, None] < content[residents])
-        near = counted & (rows[guests] @ rows[residents].T >= threshold)
+        near = counted & (_cosines(rows[guests], rows[residents]) >= threshold)
         found[guests] += near @ weights[residents]
         found[residents] += near.T @ weights[guests]
         left, right = np.nonzero(near)
@@ -194,7 +203,7 @@ def _true_neighbours(distinct: DataFrame, queries: np.ndarray, threshold: float)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alike = (rows for _, rows in _by_length(batches) if rows.shape[1] == queries.shape[1])
-        near = sum(np.count_nonzero(rows @ queries.T >= threshold) for rows in alike)
+        near = sum(np.count_nonzero(_cosines(rows, queries) >= threshold) for rows in alike)
         yield pa.record_batch({"near": [near]})
 
     near = distinct.select("vector").mapInArrow(count, "near long").agg(F.sum("near")).first()[0]
@@ -211,8 +220,8 @@ def _links(
     random = np.random.default_rng(SEED)
     contents, sample = _sample(distinct, count, longest)
     codes = min(max(math.ceil(math.sqrt(count / cell_size)), 2), MAX_CODES, len(sample))
-    index = MultiIndex.fit(sample, codes, random)
-    trial = random.choice(sample, TRIAL_PAIRS)
+    index = MultiIndex.fit(_unit(sample), codes, random)
+    trial = _unit(random.choice(sample, TRIAL_PAIRS))
     probes = index.probes_needed(trial, neighbours_at(trial, threshold, random), recall)
 
     expected = _true_neighbours(distinct, sample[:AUDITED_VECTORS], threshold)
@@ -227,6 +236,20 @@ def _links(
         probes = min(2 * probes, index.cells)
 
 
+def _classes(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Per distinct vector, the ``n_links`` of each of its rows and their ``component_id``."""
+    totals = links.groupBy("id").agg(F.sum("links").alias("links"))
+    roots = components(links.select("id", "root")).withColumnRenamed("node", "id")
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    rooted = materialize(
+        distinct.join(totals, "id", "left")
+        .join(roots, "id", "left")
+        .select("content", "least", n_links, F.coalesce("root", "id").alias("root"))
+    )
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return match(rooted, names, ["root"]).select("content", "n_links", "component_id")
+
+
 def link_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
@@ -238,24 +261,19 @@ def link_vectors(
     """Each row's ``n_links``, the least id it reaches, and whether it is that one: ``kept``."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0)
+    usable = finite & F.exists(vector, lambda value: value != 0)
     content = F.when(usable, F.unhex(F.md5(F.to_json(vector)))).alias("content")
     rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"), content)
     distinct = materialize(
         rows.where("content IS NOT NULL")
         .groupBy("content")
         .agg(F.min("vec_id"), F.count("*"), F.first("vector"))
-        .toDF("content", "id", "copies", "vector")
+        .toDF("content", "least", "copies", "vector")
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    links = _links(distinct, threshold, recall, cell_size, tile_size)
-
-    totals = links.groupBy("content").agg(F.sum("links").alias("links"))
-    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    classes = distinct.join(totals, "content", "left").select("content", "id", n_links)
-    labelled = materialize(match(rows.drop("vector"), classes, ["content"], "left").drop("content"))
-    roots = components(links.select("id", "root").union(labelled.select("vec_id", "id")))
-    component = F.coalesce("root", "vec_id")
-    return match(labelled, roots.withColumnRenamed("node", "vec_id"), ["vec_id"], "left").select(
+    links = _links(distinct.drop("least"), threshold, recall, cell_size, tile_size)
+    component = F.coalesce("component_id", "vec_id")
+    return match(rows.drop("vector"), _classes(distinct, links), ["content"], "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
