@@ -9,6 +9,7 @@ from topcut.llm.extraction import html_extraction, main_text
 ONE, TWO, OTHER = (prose(seed, 12) for seed in range(3))
 LONG = OTHER * 9
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
+LESSER_TITLE = BODY.replace("h1", "h2")
 ARTICLE = f"Title\n{ONE}\n{TWO}"
 LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
 
@@ -32,6 +33,17 @@ LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
         f'<div class="post comments-open">{BODY}</div><div class="comments"><p>{LONG}</div>',
         f"<div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div></div><div>(c) someone</div>",
         "<div><b>" * 20_000 + BODY,
+        f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
+            <div class="post">{LESSER_TITLE}</div><div class="sidebar"><p>{LONG}</div></div>""",
+        f'<form id="page"><article>{LESSER_TITLE}</article><aside>{LONG}</aside></form>',
+        f'<article class="ad-free share-enabled">{LESSER_TITLE}</article>',
+        f'<article>{LESSER_TITLE}</article><div class="related-posts"><article>{LONG}</article>',
+        f'<div>{LESSER_TITLE}</div><div class="related"><article>{LONG}</article></div>',
+        f'<div class="post">{LESSER_TITLE}</div><div id="comments"><h1>Comments</h1><p>{LONG}',
+        f'<main><article>{BODY}</article><ol class="commentlist"><li><article><p>{LONG}</ol>',
+        f"<!--><script>x</script y><!-- x --!><article>{BODY}</article>",
+        f'<a name="top"><font><div><h1 id="side-effects">Ti</font>t</a>le</h1><p>{ONE}<p>{TWO}',
+        f'<nav><a href="/">never closed</nav><div>{BODY}</div><div>(c) someone</div>',
     ],
     ids=lambda html: html[:20],
 )
@@ -44,6 +56,20 @@ def test_references_and_white_space_are_resolved_within_blocks():
     assert main_text(html)[0] == "a bc &lt; é🔥 1 < 2\nx\ny\nz"
 
 
+@pytest.mark.parametrize(
+    ("block", "text"),
+    [
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<p><a>this one</a>, <a>another</a> and <a>a third</a>", "this one, another and a third"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#0; &#", "\ufffd A \ufffd &#"),
+    ],
+    ids=["listing", "linked sentence", "overlong references"],
+)
+def test_unusual_blocks_of_an_article_stay(block, text):
+    menu = "<p><a>Previous</a> | <a>Contents</a> | <a>Following</a>"
+    assert main_text(f"<article>{BODY}{block}{menu}</article>")[0] == f"{ARTICLE}\n{text}"
+
+
 def test_a_host_puts_its_odd_pages_right(spark, tmp_path):
     notice = prose(99, 12) * 3
 

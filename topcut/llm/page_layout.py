@@ -22,6 +22,7 @@ BLOCKS = CONTAINERS.union(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset("body head html tbody tfoot thead".split())
+FORMATTING = frozenset("a b big em font i s small strike strong tt u".split())
 
 # The open elements that a start tag closes, besides a paragraph.
 CLOSES = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -31,25 +32,34 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
-    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+)
+STORY_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = STORY_WORDS | {"content", "main"}
+
+# A class or id that leaves no doubt that readers wrote what is inside.
+DISCUSSION = re.compile(
+    r"(reader|user)?[-_]?(comments?|disqus|replies)[-_]?(area|list|section|thread)?"
 )
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 # Classes that tell a page's state or subject rather than an element's role.
-INCIDENTAL_CLASS = re.compile(r"(has|is|js|no|with|author|category|tag)[-_]|(active|even|odd)$")
+INCIDENTAL_CLASS = re.compile(
+    r"(has|is|js|no|with|author|category|tag)[-_]|(active|even|odd|.*-(disabled|enabled|free))$"
+)
 
 MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-         | (script|style|title|textarea|noscript|iframe)(?=[\s>]) .*? (?:</\1\s*>|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+         | (script|style|title|textarea|noscript|iframe)(?=[\s>]) .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
          | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
          | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9])0*+([0-9]{0,8})[0-9]*+")
 
 # A container passes this share of its score to the one around it, which therefore wins only if
 # the rest outweighs its best part. Sections and bare paragraphs, as parts of a text, pass more.
@@ -68,8 +78,11 @@ class Element:
     classes: str = ""
     furniture: bool = False
     suspect: bool = False
+    plainly_named: bool = False
     header: bool = False
     named_article: bool = False
+    named_story: bool = False
+    links_in_sentence: bool = False
     holds_title: bool = False
     holds_blocks: bool = False
     characters: int = 0
@@ -85,6 +98,11 @@ class Element:
         return titled * ARTICLE_BONUS if self.named_article else titled
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. Overlong numbers are cut first, as ``int`` refuses them."""
+    return unescape(DECIMAL_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
+
+
 def _describe(element: Element, markup: str) -> None:
     """Read from an element's attributes its generalised step and its role."""
     attributes = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(markup)}
@@ -94,8 +112,17 @@ def _describe(element: Element, markup: str) -> None:
     general = {re.sub(r"\d.*|[^\w-]", "", label.lower()) for label in labels}
     element.step = ".".join([element.tag, *sorted(general - {""})])
 
+    # The id of a heading usually spells its text, as in "side-effects".
+    if element.tag in HEADINGS and attributes.get("id") not in FURNITURE_WORDS:
+        attributes.pop("id", None)
     names = " ".join([*classes, *(attributes.get(name, "") for name in ("id", "role", "itemprop"))])
+    whole_names = names.lower().split()
     words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*", names)}
+    if STORY_WORDS.isdisjoint(whole_names):
+        element.plainly_named = not FURNITURE_WORDS.isdisjoint(whole_names)
+        element.furniture |= element.tag != "main" and any(map(DISCUSSION.fullmatch, whole_names))
+    else:
+        element.named_story = True
     element.suspect |= element.tag != "main" and not words.isdisjoint(FURNITURE_WORDS)
     element.header |= "header" in words
     element.named_article |= not words.isdisjoint(ARTICLE_WORDS)
@@ -115,6 +142,7 @@ class Page:
         self.blocks: list[tuple[Element, str]] = []
         self._open, self._depth = self.root, Counter()
         self._owners, self._pending, self._muted = [self.root], [], 0
+        self._link_owner: Element | None = None
 
         pieces = MARKUP.split(html)
         self._add_text(pieces[0])
@@ -133,9 +161,12 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pending.append(unescape(text))
-            if self._depth["a"]:
-                self._owners[-1].linked += len(self._pending[-1].strip())
+            owner, text = self._owners[-1], _decoded(text)
+            self._pending.append(text)
+            if self._link_owner:
+                owner.linked += len(text.strip())
+            elif owner.links and owner.tag == "p":
+                owner.links_in_sentence |= any(map(str.isalpha, text))
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
@@ -150,15 +181,22 @@ class Page:
                 self._end(self._owners[-1].tag)
         elif tag == "a":
             self._end("a")
-            self._owners[-1].links += 1
+            is_target = "name" in attributes.lower() and "href" not in attributes.lower()
+            self._link_owner = None if is_target else self._owners[-1]
+            self._owners[-1].links += not is_target
         self_closed = attributes.endswith("/") and tag not in BLOCKS and tag != "a"
         if tag in VOID or tag in IMPLIED or self_closed:
             return
         element = Element(tag, self._open, tag)
         element.furniture, element.suspect = tag in FURNITURE_TAGS and tag != "form", tag == "form"
         element.header, element.named_article = tag == "header", tag in ("article", "main")
-        if attributes:
+        element.named_story = tag == "article"
+        # Inside a listing, a class such as "comment" only colours the code.
+        if attributes and (tag in BLOCKS or not (self._depth["pre"] or self._depth["code"])):
             _describe(element, attributes)
+        # Plain formatting is not tracked, so that a misplaced end tag cannot close a block.
+        if tag in FORMATTING and not (element.furniture or element.suspect):
+            return
         self.elements.append(element)
         self._open = element
         self._depth[tag] += 1
@@ -171,25 +209,44 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
+        elif tag == "a":
+            self._link_owner = None
         remaining = self._depth[tag] - 1
         while self._depth[tag] > max(remaining, 0):
             element, self._open = self._open, self._open.parent
             self._depth[element.tag] -= 1
             if element is self._owners[-1]:
                 self._end_block()
-                self._owners.pop()
+                if self._owners.pop() is self._link_owner:
+                    self._link_owner = None
             else:
                 self._muted -= element.furniture or element.suspect
 
+    def _wrapped_story(self) -> Element | None:
+        """The first story of a page without a title, if suspect layouts wrap all its stories."""
+        wrapped, first = {self.root: False}, None
+        for element in self.elements[1:]:
+            excluded = element.furniture or element.header or element.plainly_named
+            if element.parent in wrapped and not excluded:
+                wrapped[element] = wrapped[element.parent] or element.suspect
+                if element.holds_title or (element.named_story and not wrapped[element]):
+                    return None
+                if element.named_story:
+                    first = first or element
+        return first
+
     def _find_furniture(self) -> None:
         """Total each element's text from the inside out, and settle whether it is furniture."""
         for element in self.elements:
             element.score = element.direct = max(element.characters - element.linked, 0)
             element.prose = 0 if element.tag in HEADINGS else element.direct
             element.holds_title = element.tag in ("h1", "main")
+        if story := self._wrapped_story():
+            story.holds_title = True
         for element in self.elements[:0:-1]:
             mostly_links = element.links > 2 and element.linked > 0.6 * element.characters
-            is_menu = mostly_links and element.prose < 5 * element.links
+            bare_links = element.prose < 5 * element.links and not element.links_in_sentence
+            is_menu = mostly_links and bare_links
             element.furniture |= (element.suspect or is_menu) and not element.holds_title
             if not element.furniture:
                 parent = element.parent
