@@ -65,6 +65,28 @@ def test_no_link_is_lost_when_crowded_anchors_are_cut_into_tiles(spark, monkeypa
     assert _groups(values, rows_of(links)) == _groups(values, _near(values))
 
 
+def test_a_full_anchor_compares_few_pairs_and_misses_no_near_one():
+    draw = random.Random(0)
+
+    def around_the_anchor(distance):
+        covered = sum(1 << bit for bit in draw.sample(range(46), distance))
+        return draw.getrandbits(18) << 46 | covered
+
+    residents = [around_the_anchor(6) for _ in range(1_000)]
+    visitors = [around_the_anchor(9) for _ in range(4_000)]
+    visitors += [value ^ sum(1 << bit for bit in draw.sample(range(64), 3)) for value in residents]
+    values = np.array([*visitors, *residents], np.uint64)
+    seats = np.repeat([0, 1], [len(visitors), len(residents)])
+    compared = [
+        pair
+        for left, right in simhash.candidate_pairs(seats, values.view(np.int64), 3)
+        for pair in zip(left, right - len(visitors), strict=True)
+    ]
+    distances = np.bitwise_count(values[seats == 0, None] ^ values[seats == 1])
+    assert set(compared) >= set(map(tuple, np.argwhere(distances <= 3)))
+    assert len(compared) < distances.size / 100
+
+
 def test_anchors_are_exactly_those_within_reach():
     words, anchors = golay_words(), Anchors(3)
     assert np.bitwise_count(words[1:]).min() == 7

@@ -5,6 +5,7 @@ radius plus the threshold. By the triangle inequality it thereby meets every fin
 should link with (Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using
 MapReduce", 2014). Two such fingerprints would meet at both their homes, so the visit to the lower
 of the two is left out. The join is exact and moves about 170 small rows per distinct fingerprint.
+At an anchor, a visitor is compared only with the residents that the pigeonhole principle allows.
 
 Documents need ``doc_id`` and ``text``. Null and blank texts have fingerprint zero and link like any
 other. Long texts are hashed whole. Each input row gives one output row, repeats included. A row
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions.hashing import scramble
 from topcut.llm.arrays import by_size, portions, ranges
 from topcut.llm.corpus import annotate, or_empty, read_table, row_key, spare_name, with_columns_of
 from topcut.llm.covering import Anchors
@@ -111,18 +113,37 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=1)
 
 
+def candidate_pairs(
+    seats: np.ndarray, values: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of a tile's visitors and residents that agree in a whole share of their bits.
+
+    The bits are dealt into one share more than may differ, so every near pair agrees in one. Of
+    the unrelated fingerprints that meet at an anchor, fewer than one pair in a hundred does.
+    """
+    residents, visitors = np.flatnonzero(seats & 1), np.flatnonzero(~seats & 1)
+    tiles, shares = scramble((seats >> 1).astype(np.uint64)), max_distance + 1
+    for share in range(shares):
+        mask = np.uint64(sum(1 << bit for bit in range(share, 64, shares)))
+        keys = tiles ^ (values.astype(np.uint64) & mask)
+        ordered = residents[np.argsort(keys[residents])]
+        first = np.searchsorted(keys[ordered], keys[visitors])
+        counts = np.searchsorted(keys[ordered], keys[visitors], "right") - first
+        for part in portions(counts, PAIRS_AT_ONCE):
+            hosts = ordered[ranges(first[part], counts[part])]
+            yield np.repeat(visitors[part], counts[part]), hosts
+
+
 def _link_in_tiles(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for seats, values in _whole_tiles(batches):
-        residents = np.flatnonzero(seats & 1)
-        first_visitor = np.searchsorted(seats, seats[residents] - 1)
-        visitors = np.searchsorted(seats, seats[residents]) - first_visitor
+        last_of_tile = np.searchsorted(seats, seats | 1, "right") - 1
+        inhabited = (seats[last_of_tile] & 1).astype(bool)
+        seats, values = seats[inhabited], values[inhabited]
         nodes, node_of = np.unique(values, return_inverse=True)
         forest = Forest(len(nodes))
-        for part in portions(visitors, PAIRS_AT_ONCE):
-            left = np.repeat(residents[part], visitors[part])
-            right = ranges(first_visitor[part], visitors[part])
+        for left, right in candidate_pairs(seats, values, max_distance):
             near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
             forest.unite(node_of[left[near]], node_of[right[near]])
         linked = nodes != nodes[forest.root]
