@@ -5,7 +5,7 @@ import re
 
 from tests.llm.samples import ODD_DOCUMENTS, folder, table
 from tests.support import assert_same_rows, by_key, rows_of
-from topcut.llm.secret_ledger import FINDINGS, SCANS, Rule, SecretLedger, secret_scan
+from topcut.llm.secret_ledger import FINDINGS, SCANS, Rule, SecretLedger, blob_address, secret_scan
 from topcut.sources.outputs import OutputFolder
 
 HEX = "0123456789abcdef01234567"
@@ -70,6 +70,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan([stricter, vowels], reverted) == ({("a.txt", 3): ([0, 5],)}, 5, 4)
 
 
+def test_a_small_delivery_shuffles_none_of_the_history(spark, tmp_path):
+    ledger = SecretLedger(spark, tmp_path, [Rule("digits", "[0-9]+")])
+    history = spark.range(1_000).selectExpr("id AS doc_id", "concat('no. ', id) AS text")
+    ledger.scan(history, ["doc_id"])
+    scans, findings = ledger.recorded(history.where("id = 42").select(blob_address().alias("blob")))
+    assert (scans.count(), rows_of(findings.select("start", "end"))) == (1, [(4, 6)])
+    for narrowed in (scans, findings):
+        assert "hashpartitioning" not in narrowed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_redaction_covers_overlapping_secrets_and_leaves_the_rest(spark, tmp_path):
     key = "-----BEGIN TEST PRIVATE KEY-----\n{}-----END TEST PRIVATE KEY-----"
     cases = [

@@ -3,7 +3,8 @@
 Every version of every file is addressed by the SHA-256 of its text, its blob. A ledger records
 which versions of which rules have scanned each blob and where they found something; it never
 holds a secret itself. A run scans only the missing pairs of blob and rule version, commits them
-in one step, and joins the findings back to every path that has the blob.
+in one step, and joins the findings back to every path that has the blob. A small delivery reads
+the ledger's history, but shuffles only what concerns its own blobs.
 
 A null text is the empty text. Path columns may be null or repeated, and each input row gives one
 output row. Texts are scanned whole, in time proportional to their length. No rows give no rows.
@@ -115,8 +116,8 @@ class SecretLedger:
         """Each version's ``path_columns``, such as a path and a commit, and its ``findings``."""
         blob = spare_name(versions, "blob")
         addressed = materialize(versions.select(*path_columns, blob_address().alias(blob)))
-        self._catch_up(versions, addressed.select(F.col(blob).alias("blob")))
-        found = annotate(addressed, F.col(blob), self._findings_by_blob(), "findings")
+        by_blob = self._findings_by_blob(versions, addressed.select(F.col(blob).alias("blob")))
+        found = annotate(addressed, F.col(blob), by_blob, "findings")
         findings = F.coalesce("findings", F.array().cast(FINDINGS_TYPE))
         return found.select(*path_columns, findings.alias("findings"))
 
@@ -125,9 +126,9 @@ class SecretLedger:
 
         ``n_chars``, if there is one, follows a changed text. Clean rows stay as they are.
         """
-        self._catch_up(docs, docs.select(blob_address().alias("blob")))
+        by_blob = self._findings_by_blob(docs, docs.select(blob_address().alias("blob")))
         findings = spare_name(docs, "findings")
-        found = annotate(docs, blob_address(), self._findings_by_blob(), findings)
+        found = annotate(docs, blob_address(), by_blob, findings)
         masked = _masked(F.col("text"), F.col(findings), placeholder)
         text = F.when(F.isnull(findings), F.col("text")).otherwise(masked)
         found = found.withColumn("text", text)
@@ -136,20 +137,26 @@ class SecretLedger:
             found = found.withColumn("n_chars", n_chars)
         return found.drop(findings)
 
-    def _catch_up(self, versions: DataFrame, addresses: DataFrame) -> None:
-        """Scan and record the pairs of blob and rule version that the ledger lacks."""
-        wanted = addresses.withColumn("rule_versions", F.array().cast("array<string>"))
-        recorded = self._folder.read_or_empty(SCANS, wanted)
-        done = F.flatten(F.collect_set("rule_versions"))
-        due = materialize(
-            wanted.withColumn("wanted", F.lit(True))
-            .unionByName(recorded, allowMissingColumns=True)
-            .groupBy("blob")
-            .agg(F.when(F.bool_or("wanted"), F.array_except(self._versions, done)).alias("due"))
-            .where(F.size("due") > 0)
+    def recorded(self, blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The scans and the findings that the ledger holds for these distinct ``blobs``."""
+        columns = {
+            SCANS: blobs.withColumn("rule_versions", self._versions),
+            FINDINGS: blobs.selectExpr("blob", "'' AS rule_version", "0L AS start", "0L AS end"),
+        }
+        scans, findings = (
+            self._folder.read_or_empty(name, like).join(blobs, "blob", "left_semi")
+            for name, like in columns.items()
         )
-        if due.isEmpty():
-            return
+        return scans, findings
+
+    def _due(self, blobs: DataFrame, scans: DataFrame) -> DataFrame:
+        """The ``blobs`` that some rule versions have not scanned, with those as ``due``."""
+        done = scans.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("done"))
+        due = F.coalesce(F.array_except(self._versions, "done"), self._versions).alias("due")
+        return blobs.join(done, "blob", "left").select("blob", due).where(F.size("due") > 0)
+
+    def _catch_up(self, versions: DataFrame, due: DataFrame) -> DataFrame:
+        """Scan and record the pairs of blob and rule version that are ``due``; return the finds."""
         # When few blobs are due, Spark moves the semi join below the aggregation
         # and shuffles only their texts.
         texts = (
@@ -158,19 +165,21 @@ class SecretLedger:
             .join(due, "blob", "left_semi")
         )
         with self._folder.commit() as commit:
-            commit.append(FINDINGS, _find(texts.join(due, "blob"), self._rules))
+            found = commit.append(FINDINGS, _find(texts.join(due, "blob"), self._rules))
             commit.append(SCANS, due.withColumnRenamed("due", "rule_versions"))
-
-    def _findings_by_blob(self) -> DataFrame:
-        if FINDINGS not in self._folder.tables():
-            return self._folder.spark.sql(
-                f"SELECT X'' AS blob, CAST(NULL AS {FINDINGS_TYPE}) AS findings WHERE false"
-            )
+        return found
+
+    def _findings_by_blob(self, versions: DataFrame, addresses: DataFrame) -> DataFrame:
+        """What the current rules find at the ``addresses`` of ``versions``, on record or anew."""
+        blobs = materialize(addresses.distinct())
+        scans, found = self.recorded(blobs)
+        due = materialize(self._due(blobs, scans))
+        if not due.isEmpty():
+            found = found.unionByName(self._catch_up(versions, due))
         kind = F.regexp_replace("rule_version", "@[0-9a-f]+$", "")
         finding = F.struct("start", "rule", "end", kind.alias("kind"))
         return materialize(
-            self._folder.read(FINDINGS)
-            .withColumn("rule", F.array_position(self._versions, F.col("rule_version")))
+            found.withColumn("rule", F.array_position(self._versions, F.col("rule_version")))
             .where("rule > 0")
             .groupBy("blob")
             .agg(F.sort_array(F.collect_list(finding)).alias("findings"))
