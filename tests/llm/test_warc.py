@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -37,6 +38,19 @@ def test_the_greatest_id_of_equal_payloads_is_the_response_on_odd_rows(spark, tm
     assert_same_rows(index.drop("url", "segmented"), [expected(*case) for case in cases])
 
 
+def test_the_repeats_of_a_long_row_are_not_reassembled_in_one_place(spark, tmp_path):
+    html, tasks = prose(0, 100), 3
+    pages = table(spark, "pages", [*[(2, "http://a.example", html)] * 300, (1, None, html)])
+    warc.write_archives(pages.repartition(tasks), str(tmp_path / "out"), segment_bytes=200)
+    records = warc.read_archives(spark, str(tmp_path / "out"))
+    assert_same_rows(
+        warc.capture_index(records).groupBy("page_id", "payload_bytes", "refers_to").count(),
+        [(2, len(html), None, 300), (1, len(html), 2, 1)],
+    )
+    sharing = Counter(record.fields["warc-record-id"] for record in records.collect())
+    assert max(sharing.values()) == tasks
+
+
 def test_payloads_come_back_from_segments_in_many_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BUNDLE_BYTES", 1)
     monkeypatch.setattr(warc, "BUNDLES_PER_ARCHIVE", 7)

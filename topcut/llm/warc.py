@@ -12,6 +12,7 @@ other columns are never read. Damage never raises: it gives a row with a ``probl
 
 import base64
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -21,6 +22,7 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -60,7 +62,8 @@ class _Writer:
     segment_bytes: int
     chunk_bytes: int
 
-    def records(self, page: dict) -> Iterator[bytes]:
+    def record(self, page: dict) -> tuple[dict[str, object], bytes]:
+        """The fields and the block of a page's response or revisit."""
         digest = base64.b32encode(page["digest"]).decode()
         fields = {
             "WARC-Type": "revisit" if page["revisits"] else "response",
@@ -79,17 +82,31 @@ class _Writer:
         else:
             body = warc_format.chunked(page["payload"], self.chunk_bytes)
             block = HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + body
-        return warc_format.segmented(fields, block, self.segment_bytes)
+        return fields, block
+
+    def records(self, pages: Iterator[dict]) -> Iterator[bytes]:
+        """The records of a task's pages, long ones in segments.
+
+        Readers bring segments together by their record's id. So the repeats of a long row get ids
+        of their own, and only its first copy in the task keeps the one that revisits refer to.
+        """
+        task, written = TaskContext.get().partitionId(), Counter()
+        for fields, block in map(self.record, pages):
+            if len(block) > self.segment_bytes:
+                first = fields["WARC-Record-ID"]
+                if written[first]:
+                    fields["WARC-Record-ID"] = warc_format.record_id(first, task, written[first])
+                written[first] += 1
+            yield from warc_format.segmented(fields, block, self.segment_bytes)
 
     def bundles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of gzip members that end in a zero byte, as all under 16 MB do, less that byte."""
         bundle = bytearray()
-        for page in rows_in(batches):
-            for record in self.records(page):
-                if len(bundle) >= BUNDLE_BYTES and bundle[-1] == 0:
-                    yield pa.record_batch({"bundle": [bytes(bundle[:-1])]})
-                    bundle.clear()
-                bundle += zlib.compress(record, 1, wbits=31)
+        for record in self.records(rows_in(batches)):
+            if len(bundle) >= BUNDLE_BYTES and bundle[-1] == 0:
+                yield pa.record_batch({"bundle": [bytes(bundle[:-1])]})
+                bundle.clear()
+            bundle += zlib.compress(record, 1, wbits=31)
         if bundle:
             bundle += zlib.compress(b"", wbits=31) if bundle[-1] else b""
             yield pa.record_batch({"bundle": [bytes(bundle[:-1])]})
