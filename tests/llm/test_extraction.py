@@ -36,6 +36,7 @@ LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
         f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
             <div class="post">{LESSER_TITLE}</div><div class="sidebar"><p>{LONG}</div></div>""",
         f'<form id="page"><article>{LESSER_TITLE}</article><aside>{LONG}</aside></form>',
+        f"<form><nav>{LINKS}</nav><div>{LESSER_TITLE}</div><footer>{OTHER}</footer></form>",
         f'<article class="ad-free share-enabled">{LESSER_TITLE}</article>',
         f'<article>{LESSER_TITLE}</article><div class="related-posts"><article>{LONG}</article>',
         f'<div>{LESSER_TITLE}</div><div class="related"><article>{LONG}</article></div>',
@@ -70,6 +71,23 @@ def test_unusual_blocks_of_an_article_stay(block, text):
     assert main_text(f"<article>{BODY}{block}{menu}</article>")[0] == f"{ARTICLE}\n{text}"
 
 
+def test_a_chapter_is_not_taken_for_furniture_by_its_id():
+    def page(*headings):
+        sections = (
+            f'<section id="{heading.lower().replace(" ", "-")}"><h2>{heading}</h2><p>{OTHER}'
+            for heading in headings
+        )
+        return f"<article>{BODY}{'</section>'.join(sections)}</article>"
+
+    chapters = f"Dosage\n{OTHER}\nSide effects\n{OTHER}"
+    assert main_text(page("Dosage", "Side effects", "Comments"))[0] == f"{ARTICLE}\n{chapters}"
+    assert main_text(page("Related posts", "Share this"))[0] == ARTICLE
+
+
+def test_a_page_that_is_only_a_form_has_no_article():
+    assert main_text(f"<form><p>{OTHER}<input name=user><button>Log in</button></form>")[0] == ""
+
+
 def test_a_host_puts_its_odd_pages_right(spark, tmp_path):
     notice = prose(99, 12) * 3
 

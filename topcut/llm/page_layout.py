@@ -31,6 +31,7 @@ CLOSES = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th"
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
+LANDMARKS = frozenset("aside footer nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
@@ -76,6 +77,7 @@ class Element:
     parent: "Element | None"
     step: str = ""
     classes: str = ""
+    anchor: str = ""
     furniture: bool = False
     suspect: bool = False
     plainly_named: bool = False
@@ -97,18 +99,30 @@ class Element:
         titled = self.score + self.direct * self.holds_title
         return titled * ARTICLE_BONUS if self.named_article else titled
 
+    def closest(self, tag: str) -> "Element | None":
+        """This element or the nearest one around it that has the ``tag``."""
+        element = self
+        while element and element.tag != tag:
+            element = element.parent
+        return element
+
 
 def _decoded(text: str) -> str:
     """Resolve character references. Overlong numbers are cut first, as ``int`` refuses them."""
     return unescape(DECIMAL_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
 
 
+def _words(names: str) -> set[str]:
+    """The lower-case words of names such as "side-bar" or "adSlot"."""
+    return {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*", names)}
+
+
 def _describe(element: Element, markup: str) -> None:
     """Read from an element's attributes its generalised step and its role."""
     attributes = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(markup)}
-    element.classes = attributes.get("class", "")
+    element.classes, element.anchor = attributes.get("class", ""), attributes.get("id", "")
     classes = [name for name in element.classes.split() if not INCIDENTAL_CLASS.match(name)]
-    labels = classes or [attributes.get("id", "")]
+    labels = classes or [element.anchor]
     general = {re.sub(r"\d.*|[^\w-]", "", label.lower()) for label in labels}
     element.step = ".".join([element.tag, *sorted(general - {""})])
 
@@ -116,8 +130,7 @@ def _describe(element: Element, markup: str) -> None:
     if element.tag in HEADINGS and attributes.get("id") not in FURNITURE_WORDS:
         attributes.pop("id", None)
     names = " ".join([*classes, *(attributes.get(name, "") for name in ("id", "role", "itemprop"))])
-    whole_names = names.lower().split()
-    words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*", names)}
+    whole_names, words = names.lower().split(), _words(names)
     if STORY_WORDS.isdisjoint(whole_names):
         element.plainly_named = not FURNITURE_WORDS.isdisjoint(whole_names)
         element.furniture |= element.tag != "main" and any(map(DISCUSSION.fullmatch, whole_names))
@@ -155,6 +168,7 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
+        self._clear_chapters()
         self._find_furniture()
         self._score()
         self._candidates = self._clear_containers()
@@ -222,6 +236,28 @@ class Page:
             else:
                 self._muted -= element.furniture or element.suspect
 
+    def _clear_chapters(self) -> None:
+        """Ids that spell their headings, as "side-effects" beside "dosage", tell of no role."""
+        chapters = [
+            owner.parent
+            for owner, text in self.blocks
+            if owner.tag in HEADINGS
+            and owner.parent.anchor
+            and _words(owner.parent.anchor) == _words(text)
+        ]
+        trusted = {(chapter.parent, chapter.classes) for chapter in chapters if not chapter.suspect}
+        for chapter in chapters:
+            if (chapter.parent, chapter.classes) in trusted:
+                chapter.suspect = chapter.plainly_named = False
+
+    def _page_wide_form(self) -> Element | None:
+        """A form around all of a page's text, its furniture included, as some frameworks write."""
+        if not self.blocks:
+            return None
+        first, last = (self.blocks[at][0].closest("form") for at in (0, -1))
+        is_layout = first and first is last and any(e.tag in LANDMARKS for e in self.elements)
+        return first if is_layout else None
+
     def _wrapped_story(self) -> Element | None:
         """The first story of a page without a title, if suspect layouts wrap all its stories."""
         wrapped, first = {self.root: False}, None
@@ -241,7 +277,7 @@ class Page:
             element.score = element.direct = max(element.characters - element.linked, 0)
             element.prose = 0 if element.tag in HEADINGS else element.direct
             element.holds_title = element.tag in ("h1", "main")
-        if story := self._wrapped_story():
+        if story := self._wrapped_story() or self._page_wide_form():
             story.holds_title = True
         for element in self.elements[:0:-1]:
             mostly_links = element.links > 2 and element.linked > 0.6 * element.characters
