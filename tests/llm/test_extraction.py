@@ -77,7 +77,8 @@ def test_a_chapter_is_not_taken_for_furniture_by_its_id():
             f'<section id="{heading.lower().replace(" ", "-")}"><h2>{heading}</h2><p>{OTHER}'
             for heading in headings
         )
-        return f"<article>{BODY}{'</section>'.join(sections)}</article>"
+        form = f'<form id="subscribe"><h2>Subscribe</h2><p>{OTHER}</form>'
+        return f"<article>{BODY}{form}{'</section>'.join(sections)}</article>"
 
     chapters = f"Dosage\n{OTHER}\nSide effects\n{OTHER}"
     assert main_text(page("Dosage", "Side effects", "Comments"))[0] == f"{ARTICLE}\n{chapters}"

@@ -242,6 +242,7 @@ class Page:
             owner.parent
             for owner, text in self.blocks
             if owner.tag in HEADINGS
+            and owner.parent.tag == "section"
             and owner.parent.anchor
             and _words(owner.parent.anchor) == _words(text)
         ]
