@@ -14,6 +14,7 @@ import base64
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
@@ -42,6 +43,7 @@ BUNDLE_BYTES = 1 << 20
 BUNDLES_PER_ARCHIVE = 32
 BYTES_AT_ONCE = 4 << 20
 ROWS_AT_ONCE = 2_000
+RENAMES_AT_ONCE = 32
 
 PAGE_ID = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -112,6 +114,15 @@ class _Writer:
             yield pa.record_batch({"bundle": [bytes(bundle[:-1])]})
 
 
+def _name_as_archives(spark: SparkSession, path: str) -> None:
+    """Replace the suffix that Spark's text writer gives, on many files at a time."""
+    files = FileSystem(spark, path)
+    written = [f"{path}/{name}" for name in files.names(path)]
+    renamed = [f"{name.removesuffix('.txt')}.warc.gz" for name in written]
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(files.move, written, renamed))
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -145,9 +156,7 @@ def write_archives(
     # each bundle lacks. Archives thus get Spark's commit protocol, on any file system.
     lines = bundles.select(F.col("bundle").cast("string"))
     lines.write.option("maxRecordsPerFile", BUNDLES_PER_ARCHIVE).text(path, "none", lineSep="\0")
-    files = FileSystem(pages.sparkSession, path)
-    for name in files.names(path):
-        files.move(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(pages.sparkSession, path)
 
 
 def _decoded(fields: dict[str, str], block: bytes) -> dict:
