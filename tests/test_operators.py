@@ -15,7 +15,7 @@ from topcut.operators import pairs
 from topcut.operators.components import components
 from topcut.operators.fixed_point import ConvergenceError, solve
 from topcut.operators.matchups import against_field
-from topcut.operators.near_names import one_edit_apart, words_apart
+from topcut.operators.near_names import one_edit_apart, sharing_all_words, within_edits, words_apart
 from topcut.operators.ordering import with_previous, with_row_number, with_running_total
 
 
@@ -83,6 +83,43 @@ def test_names_one_edit_apart_are_all_found_whatever_their_letters_or_length(spa
     assert_same_rows(one_edit_apart(table, "name").select("a.name", "b.name"), expected)
 
 
+def _partly_owned(spark, names):
+    """The names, two in three with an owner, and all their pairs in which there is an owner."""
+    owners = [number % 3 or None for number in range(len(names))]
+    table = spark.createDataFrame(pa.table({"name": sorted(names), "owner": owners})).coalesce(1)
+    a, b = (table.select(F.struct("*").alias(side)) for side in "ab")
+    return table, a.crossJoin(b).where("a.name < b.name AND coalesce(a.owner, b.owner) > 0")
+
+
+@pytest.mark.parametrize("edits", [2, 4])
+def test_all_names_within_a_few_edits_are_paired(spark, edits):
+    draw, names = random.Random(0), {f"one crowded stem {number}" for number in range(100, 400)}
+    for length in (0, 3, 6, 9, 14, 30, 200):
+        original = "".join(draw.choices("abcdé🔥", k=length))
+        for _ in range(60):
+            name = original
+            for _ in range(draw.randrange(5)):
+                at = draw.randint(0, len(name))
+                name = name[:at] + draw.choice(["", *"abz"]) + name[at + draw.randrange(2) :]
+            names.add(name)
+    table, every = _partly_owned(spark, names)
+    assert_same_rows(
+        within_edits(table, "name", "owner", edits).select("a.name", "b.name"),
+        rows_of(every.where(F.levenshtein("a.name", "b.name") <= edits).select("a.name", "b.name")),
+    )
+
+
+def test_all_names_with_the_words_of_another_are_paired(spark):
+    names = [" ".join(words) for size in (1, 2, 4) for words in product("abcd", repeat=size)]
+    table, every = _partly_owned(spark, [*names, "e", "e f", "f a"])
+    expected = [
+        (a, b)
+        for a, b in rows_of(every.select("a.name", "b.name"))
+        if set(a.split()) <= set(b.split()) or set(b.split()) <= set(a.split())
+    ]
+    assert_same_rows(sharing_all_words(table, "name", "owner").select("a.name", "b.name"), expected)
+
+
 def test_names_are_extended_by_whole_words_only(spark):
     table = spark.createDataFrame(pa.table({"name": ["a", "a b", "a b c d", "ab", "b"]}))
     extended = words_apart(table, "name", 2).select("a.name", "b.name")
