@@ -6,6 +6,7 @@ import numpy as np
 
 from tests.llm.samples import folder, table
 from tests.support import assert_same_rows, rows_of
+from topcut.llm import embeddings
 from topcut.llm.embeddings import embedding_dedup, link_vectors
 from topcut.llm.multi_index import MultiIndex, neighbours_at
 
@@ -62,6 +63,31 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(sp
     assert links.sum() >= 0.95 * near.sum()
 
 
+def test_a_crowd_does_not_hide_the_loss_of_isolated_pairs(spark, monkeypatch):
+    monkeypatch.setattr(MultiIndex, "probes_needed", lambda *_: 4)
+    random = np.random.default_rng(3)
+    points = _unit(random.normal(size=(500, 64)))
+    crowd = random.normal(size=64) + 1e-4 * random.normal(size=(500, 64))
+    points = np.concatenate([points, neighbours_at(points, 0.9001, random), crowd])
+    near, links, _ = _linked(spark, points, cell_size=16)
+    assert links[:1_000].sum() >= 0.95 * near[:1_000].sum()
+
+
+def test_the_audit_grows_until_it_meets_rare_pairs(spark, monkeypatch):
+    monkeypatch.setattr(MultiIndex, "probes_needed", lambda *_: 1)
+    monkeypatch.setattr(embeddings, "AUDITED_VECTORS", 16)
+    random = np.random.default_rng(4)
+    points = _unit(random.normal(size=(2_000, 64)))
+    near, links, _ = _linked(spark, np.vstack([points, neighbours_at(points[:10], 0.9001, random)]))
+    assert links.sum() == near.sum() == 20
+
+
+def test_a_recall_that_could_not_be_measured_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(embeddings, "SAMPLE_VECTORS", 8)
+    _linked(spark, np.eye(16))
+    assert "Recall is uncertain" in caplog.text
+
+
 def test_a_crowd_of_near_copies_is_counted_exactly_in_tiles(spark):
     random = np.random.default_rng(1)
     crowd = random.normal(size=16) + 0.01 * random.normal(size=(300, 16))

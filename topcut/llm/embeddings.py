@@ -53,8 +53,10 @@ ROWS_AT_ONCE = 512
 SAMPLE_VECTORS = 32_768
 SAMPLE_NUMBERS = 1 << 23
 
-# So many of the sample are compared with every vector, to measure the recall.
+# So many of the sample are compared with every vector, to measure the recall. Their number doubles
+# until those with neighbours weigh as much as so many with a single one, or the sample is used up.
 AUDITED_VECTORS = 1_024
+AUDITED_WEIGHT = 128
 TRIAL_PAIRS = 4_096
 
 
@@ -198,16 +200,51 @@ def _search(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     return materialize(compared.unionByName(_links_in_cores(members)))
 
 
-def _true_neighbours(distinct: DataFrame, queries: np.ndarray, threshold: float) -> int:
-    """By brute force, how many other vectors the ``queries`` link with in all."""
+def _true_neighbours(distinct: DataFrame, queries: np.ndarray, threshold: float) -> np.ndarray:
+    """By brute force, how many other vectors each of the ``queries`` links with."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alike = (rows for _, rows in _by_length(batches) if rows.shape[1] == queries.shape[1])
-        near = sum(np.count_nonzero(_cosines(rows, queries) >= threshold) for rows in alike)
-        yield pa.record_batch({"near": [near]})
+        near = np.zeros(len(queries), np.int64)
+        for rows in (rows for _, rows in _by_length(batches) if rows.shape[1] == queries.shape[1]):
+            for start in range(0, len(queries), ROWS_AT_ONCE):
+                some = slice(start, start + ROWS_AT_ONCE)
+                near[some] += (_cosines(rows, queries[some]) >= threshold).sum(axis=0)
+        yield pa.record_batch({"query": np.flatnonzero(near), "near": near[near > 0]})
 
-    near = distinct.select("vector").mapInArrow(count, "near long").agg(F.sum("near")).first()[0]
-    return near - len(queries)
+    counts = distinct.select("vector").mapInArrow(count, "query long, near long")
+    neighbours = np.zeros(len(queries), np.int64)
+    for query, near in counts.groupBy("query").sum("near").collect():
+        neighbours[query] = near - 1
+    return neighbours
+
+
+def _is_telling(audit: dict[bytes, int]) -> bool:
+    return sum(1 / near for near in audit.values()) >= AUDITED_WEIGHT
+
+
+def _audit(
+    distinct: DataFrame, contents: list[bytes], sample: np.ndarray, threshold: float
+) -> dict[bytes, int]:
+    """The true neighbours of sampled vectors that have any, drawn until they can show a recall."""
+    audit, start = {}, 0
+    while start < len(sample) and not _is_telling(audit):
+        block = slice(start, max(2 * start, AUDITED_VECTORS))
+        counts = _true_neighbours(distinct, sample[block], threshold).tolist()
+        audit |= {key: near for key, near in zip(contents[block], counts, strict=True) if near}
+        start = block.stop
+    return audit
+
+
+def _measured_recall(links: DataFrame, audit: dict[bytes, int]) -> float:
+    """The least of the recalls per link, per vector and per group, so that no crowd hides a loss.
+
+    For the last, a vector with n neighbours weighs 1 / n: a whole crowd counts less than one pair.
+    """
+    audited = links.sparkSession.createDataFrame(pa.table({"content": list(audit)}))
+    found = dict(links.join(audited, "content").groupBy("content").sum("neighbours").collect())
+    expected = np.array(list(audit.values()))
+    shares = np.array([found.get(content, 0) for content in audit]) / expected
+    return min(np.average(shares, weights=weights) for weights in (expected, None, 1 / expected))
 
 
 def _links(
@@ -224,14 +261,17 @@ def _links(
     trial = _unit(random.choice(sample, TRIAL_PAIRS))
     probes = index.probes_needed(trial, neighbours_at(trial, threshold, random), recall)
 
-    expected = _true_neighbours(distinct, sample[:AUDITED_VECTORS], threshold)
-    audited = pa.table({"content": contents[:AUDITED_VECTORS]})
-    audited = distinct.sparkSession.createDataFrame(audited)
+    audit = _audit(distinct, contents, sample, threshold)
+    if len(sample) < count and not _is_telling(audit):
+        message = "Recall is uncertain: of %d audited vectors, %d have neighbours, in few groups"
+        log.warning(message, len(sample), len(audit))
     while True:
         links = _search(_members(distinct, index, probes), threshold, tile_size)
-        found = links.join(audited, "content").agg(F.sum("neighbours")).first()[0] or 0
-        log.info("%d of %d cells find %d of %d audited links", probes, index.cells, found, expected)
-        if found >= recall * expected or probes == index.cells:
+        if not audit:
+            return links
+        measured = _measured_recall(links, audit)
+        log.info("%d of %d cells give an audited recall of %.4f", probes, index.cells, measured)
+        if measured >= recall or probes == index.cells:
             return links
         probes = min(2 * probes, index.cells)
 
