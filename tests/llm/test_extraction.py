@@ -111,5 +111,27 @@ def test_a_host_puts_its_odd_pages_right(spark, tmp_path):
     assert_same_rows(extracted.select("page_id", "url", "text", "n_chars"), expected)
 
 
+def test_every_template_of_a_host_puts_its_odd_pages_right(spark, tmp_path):
+    def page(layout, article):
+        story = f'<div class="story-{layout}"><p>{article}</div>'
+        return f'<div><span>{story}</span></div><div class="extra"><p>{prose(99, 12) * 3}'
+
+    cases = [
+        (page(layout, text), text, True)
+        for layout in "abcdefghijkl"
+        for text in (f"{layout} {LONG}", f"{LONG} {layout}", f"short {layout}")
+    ]
+    # Of two templates on one page, the one with the better place in the vote decides.
+    for better, worse in ("bk", "jk"):
+        both = f'<div><div class="story-{worse}"><p>worse</div></div>{page(better, "better")}'
+        cases += [(both, "better", True)] * 2
+    cases += [(f"<main>{BODY}</main>", ARTICLE, False), (None, "", False)]
+    rows = [(None, "http://a.example", html) for html, *_ in cases] + [(None, None, BODY)]
+    extracted = html_extraction(spark, folder(tmp_path, "pages", rows))
+    expected = [*(case[1:] for case in cases), (ARTICLE, False)]
+    assert extracted.where("text LIKE 'short %'").count() == 12
+    assert_same_rows(extracted.select("text", "by_consensus"), expected)
+
+
 def test_no_pages_give_no_articles(spark, tmp_path):
     assert html_extraction(spark, folder(tmp_path, "pages", [])).collect() == []

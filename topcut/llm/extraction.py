@@ -17,10 +17,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from topcut.llm.arrays import by_size
-from topcut.llm.corpus import read_table, valid_text, with_columns_of
-from topcut.llm.page_layout import Page
+from topcut.llm.corpus import annotate, read_table, valid_text, with_columns_of
+from topcut.llm.page_layout import Page, path_hash
 from topcut.operators.joins import match
 from topcut.sources.scratch import materialize
 
@@ -28,7 +29,9 @@ MIN_VOTES = 2
 
 # A host may have several templates. A path wins with this share of the leading path's votes.
 MIN_SHARE_OF_LEADER = 0.25
-MAX_TEMPLATES = 8
+
+# So many of a host's paths travel with each of its pages. All further ones are found by a join.
+PATHS_CARRIED = 8
 
 HTML_BYTES_AT_ONCE = 4 << 20
 
@@ -52,7 +55,7 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the ``paths`` to its articles, the most voted for first."""
+    """Every ``path`` to the articles of a ``host``, with its ``place`` in the vote."""
     hosted = pages.select(host_of("url").alias("host"), valid_text("html")).dropna(subset="host")
     ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
@@ -62,12 +65,44 @@ def winning_paths(pages: DataFrame) -> DataFrame:
         .agg(F.count_distinct("content").alias("votes"))
         .where(F.col("votes") >= MIN_VOTES)
         .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= MAX_TEMPLATES)
         .withColumn("leading_votes", F.first("votes").over(ranking))
         .where(F.col("votes") >= MIN_SHARE_OF_LEADER * F.col("leading_votes"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .select("host", "path", "place")
+    )
+
+
+def _offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches, "html", HTML_BYTES_AT_ONCE):
+        hashes = [list(Page(html).path_hashes()) for html in batch["html"].to_pylist()]
+        columns = [batch["page"], pa.array(hashes, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, ["page", "hashes"])
+
+
+@F.arrow_udf(LongType())
+def _path_hashes(paths: pa.Array) -> pa.Array:
+    return pa.array(map(path_hash, paths.to_pylist()), pa.int64())
+
+
+def _with_paths(hosted: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add the ``paths`` to try: the host's leading ones, then the best other that the page has."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))["path"]
+    leading = paths.where(F.col("place") <= PATHS_CARRIED).groupBy("host")
+    hosted = match(hosted, leading.agg(in_order.alias("paths")), ["host"], "left")
+    further = paths.where(F.col("place") > PATHS_CARRIED)
+    if further.isEmpty():
+        return hosted
+
+    page = F.struct("host", F.unhex(F.sha2("html", 256)).alias("digest"))
+    offers = (
+        match(hosted, further.select("host").distinct(), ["host"], "left_semi")
+        .select(page.alias("page"), "html")
+        .mapInArrow(_offer, "page struct<host: string, digest: binary>, hashes array<long>")
+        .select("page", "page.host", F.explode("hashes").alias("hash"))
     )
+    found = match(offers, further.withColumn("hash", _path_hashes("path")), ["host", "hash"])
+    best = materialize(found.groupBy("page").agg(F.min_by("path", "place").alias("path")))
+    extended = F.array_compact(F.array_append("paths", F.col("further")))
+    return annotate(hosted, page, best, "further").withColumn("paths", extended).drop("further")
 
 
 def main_text(html: str, paths: Sequence[str] = ()) -> tuple[str, str, bool]:
@@ -93,7 +128,7 @@ def extract(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     paths = materialize(winning_paths(pages)) if paths is None else paths
     hosted = pages.select("page_id", "url", valid_text("html"), host_of("url").alias("host"))
     added = "text string, path string, by_consensus boolean"
-    return match(hosted, paths, ["host"], "left").mapInArrow(
+    return _with_paths(hosted, paths).mapInArrow(
         _extract, with_columns_of(pages, ["page_id", "url"], added)
     )
 

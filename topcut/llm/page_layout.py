@@ -7,8 +7,11 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from html import unescape
 
+import xxhash
+
 # Kinds of HTML elements.
 CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section "
@@ -146,6 +149,15 @@ def _describe(element: Element, markup: str) -> None:
     )
 
 
+def _hash_step(above: int, step: str) -> int:
+    return xxhash.xxh64_intdigest(step.encode(), above) >> 1
+
+
+def path_hash(path: str) -> int:
+    """The number that stands for a path in ``Page.path_hashes``."""
+    return reduce(_hash_step, path.split(SEPARATOR)[1:], 0)
+
+
 class Page:
     """The elements and text blocks of a page, in page order."""
 
@@ -337,6 +349,15 @@ class Page:
             container = container.parent
         return SEPARATOR.join([self.root.step, *reversed(steps)])
 
+    def path_hashes(self) -> set[int]:
+        """Every path that leads to a container, hashed step by step so that depth costs nothing."""
+        hashes = {self.root: 0}
+        for element in self.elements[1:]:
+            hashes[element] = hashes[element.parent]
+            if element.tag in CONTAINERS:
+                hashes[element] = _hash_step(hashes[element], element.step)
+        return {hashes[element] for element in self._candidates}
+
     def containers_at(self, path: str) -> list[Element]:
         """The best container on a path, and its twins if the article is split over several."""
         steps = path.split(SEPARATOR)
