@@ -34,7 +34,7 @@ def test_a_document_is_scanned_redacted_encoded_and_decoded(run, tmp_path):
     ledger = "--ledger", str(tmp_path / "ledger")
     tokenizer = "--tokenizer", tokenizer_file(bpe.TOKENIZER)
     [finding] = run("scan", "documents.parquet", *ledger).first().findings
-    assert (finding.kind, finding.start, finding.end) == ("assign", 9, 16)
+    assert (finding.kind, finding.start, finding.end) == ("assign", 3, 16)
     run("redact", "documents.parquet", *ledger)
     run("encode", "redact", *tokenizer)
     assert run("decode", "encode", *tokenizer).first().text == "my token =[ redacted ] "

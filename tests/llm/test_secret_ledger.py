@@ -25,7 +25,7 @@ BASE = (
 
 def _scanned(doc_id, text):
     found = sorted(
-        (hit.start(group), number, f"{kind}:{hit.start(group)}:{hit.end(group)}")
+        (hit.start(), number, f"{kind}:{hit.start()}:{hit.end()}")
         for number, (kind, pattern, group, least) in enumerate(BASE)
         for hit in re.finditer(pattern, text or "")
         if len(hit[group]) >= least
@@ -50,6 +50,12 @@ def test_spans_equal_those_of_a_plain_search_on_odd_rows(spark, tmp_path):
     assert_same_rows(scanned, [_scanned(*row[:2]) for row in rows])
 
 
+def test_the_span_of_an_assignment_begins_at_its_keyword(spark, tmp_path):
+    scanned = secret_scan(spark, folder(tmp_path, "documents", [(1, f'🔥 token = "{HEX}"')]))
+    spans = "assign:2:35,hex:11:35"
+    assert rows_of(scanned) == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     digits, vowels = Rule("digits", "[0-9]+"), Rule("vowels", "[aeiou]{2,}")
     stored = OutputFolder(spark, tmp_path)
