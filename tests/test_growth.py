@@ -4,13 +4,16 @@ All names and results are made up for the tests.
 """
 
 import random
+import re
+import string
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, finish, frame, rows_of, write_source
+from tests.support import assert_same_rows, configured, finish, frame, rows_of, write_source
 from topcut.models import strength
-from topcut.operators import spreading
+from topcut.operators import near_names, spreading
 from topcut.sources.schemas import DECKS, RESULTS
 
 
@@ -74,3 +77,26 @@ def test_strengths_move_no_results_and_agree_however_fields_are_summed(spark, mo
     monkeypatch.setattr(spreading, "CROWDED_ROWS", 30)
     monkeypatch.setattr(strength, "SMALL_FIELD", 3)
     assert_same_rows(strength.fit_strengths(results, decks), in_shards, 1e-6)
+
+
+def test_names_that_only_share_an_ending_are_screened_where_they_meet(spark, monkeypatch):
+    draw = random.Random(0)
+    stems = ["".join(draw.choices(string.ascii_lowercase, k=14)) for _ in range(150)]
+    families = [[f"{stem}{typo}, quiet keeper" for typo in ("", "a", "bcd")] for stem in stems]
+    names = [(name, 1) for family in families for name in family]
+    names = spark.createDataFrame(names, "name string, owner long")
+    monkeypatch.setattr(near_names, "NAMES_PER_SCREEN", 100)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        near = near_names.within_edits(names, "name", "owner", 4).select("a.name", "b.name")
+        assert re.search(r"Filter .*levenshtein.*\n.*MapInArrow", _plan(near))
+        assert_same_rows(near, [pair for family in families for pair in combinations(family, 2)])
+
+
+@pytest.mark.parametrize("tile_rows", [2, 128])
+def test_rare_fragments_pair_all_their_names(spark, monkeypatch, tile_rows):
+    rare = [("aheron", 1), ("bheron", 1), ("cheron", 2), ("dheron", None), ("eheron", None)]
+    common = [("aviper", 1), ("bviper", 2), ("cviper", 3), ("dviper", 4), ("eviper", None)]
+    names = spark.createDataFrame(rare + common, "name string, owner long")
+    monkeypatch.setattr(near_names, "TILE_ROWS", tile_rows)
+    pairs = near_names.sharing_a_rare_fragment(names, "name", "owner", 2).select("a.name", "b.name")
+    assert_same_rows(pairs, [(a, b) for (a, owner), (b, _) in combinations(rare, 2) if owner])
