@@ -11,9 +11,19 @@ from itertools import combinations
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, configured, finish, frame, rows_of, write_source
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    finish,
+    frame,
+    rows_of,
+    write_source,
+)
 from topcut.models import strength
 from topcut.operators import near_names, spreading
+from topcut.plans.relations import head_to_head
+from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL
 from topcut.sources.schemas import DECKS, RESULTS
 
 
@@ -100,3 +110,14 @@ def test_rare_fragments_pair_all_their_names(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(near_names, "TILE_ROWS", tile_rows)
     pairs = near_names.sharing_a_rare_fragment(names, "name", "owner", 2).select("a.name", "b.name")
     assert_same_rows(pairs, [(a, b) for (a, owner), (b, _) in combinations(rare, 2) if owner])
+
+
+def test_meetings_are_shuffled_once_and_add_up_with_large_tournaments(spark, monkeypatch, lopsided):
+    records = head_to_head.deck_head_to_head(spark, lopsided)
+    assert len(re.findall(r"hashpartitioning\(key_a#\w+, (key_b|block)", _plan(records))) == 1
+    assert "Window" not in _plan(records)
+    assert_matches_sql(records, lopsided, DECK_HEAD_TO_HEAD_SQL)
+
+    monkeypatch.setattr(head_to_head, "ROSTER_SEATS", 4)
+    records = head_to_head.deck_head_to_head(spark, lopsided)
+    assert_matches_sql(records, lopsided, DECK_HEAD_TO_HEAD_SQL)
