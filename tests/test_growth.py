@@ -20,11 +20,13 @@ from tests.support import (
     rows_of,
     write_source,
 )
+from topcut.catalog import QUERIES
 from topcut.models import strength
 from topcut.operators import near_names, spreading
 from topcut.plans.relations import head_to_head
 from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL
 from topcut.sources.schemas import DECKS, RESULTS
+from topcut.sources.tables import Source
 
 
 def _plan(table):
@@ -121,3 +123,30 @@ def test_meetings_are_shuffled_once_and_add_up_with_large_tournaments(spark, mon
     monkeypatch.setattr(head_to_head, "ROSTER_SEATS", 4)
     records = head_to_head.deck_head_to_head(spark, lopsided)
     assert_matches_sql(records, lopsided, DECK_HEAD_TO_HEAD_SQL)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch, written, awkward):
+    """All plans of a query whose results would fill 20 tasks."""
+    size = spreading.stored_bytes(Source(spark, awkward).results)
+    monkeypatch.setattr(spreading, "BYTES_PER_TASK", size / 20)
+
+    def plans(name):
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            last = _plan(QUERIES[name](spark, awkward))
+        return "\n".join([*written, last])
+
+    return plans
+
+
+def _tasks(plans, *keys):
+    """The most tasks to which rows are dealt by exactly these keys."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    counts = re.findall(rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM", plans)
+    return max(map(int, counts), default=0)
+
+
+def test_the_cells_of_the_cube_are_never_shuffled(as_if_large):
+    plans = as_if_large("conversion_cube")
+    assert _tasks(plans, "deck_name") >= 20
+    assert plans.index("Generate") < plans.index("Exchange")

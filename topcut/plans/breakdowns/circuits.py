@@ -1,12 +1,13 @@
 """Deck figures by where they were played: regional circuit and tier of tournament."""
 
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.quadrants import classify_totals
-from topcut.operators.totals import COUNTS, DATES, deck_totals, with_rate, with_support
+from topcut.operators.spreading import spread
+from topcut.operators.totals import COUNTS, DATES, add_counts, deck_totals, with_rate, with_support
 from topcut.sources.outputs import OutputFolder
 from topcut.sources.scratch import scratch_path
 from topcut.sources.tables import Source
@@ -16,10 +17,13 @@ CIRCUIT_REPORTS = "circuit_reports"
 # The filters of the cube, and the flags that say that a row ignores them.
 FILTERS = {"circuit": "all_circuits", "tier": "all_tiers", "year": "all_years"}
 
+# The cells of the cube take about this many times the room of the results.
+CUBE_GROWTH = 3
+
 
 def _with_venue(results: DataFrame, tournaments: DataFrame) -> DataFrame:
     venues = tournaments.select("tournament_id", "circuit", "tier")
-    return results.join(venues, "tournament_id", "left")
+    return results.join(venues.hint("shuffle_hash"), "tournament_id", "left")
 
 
 def _folder_key(circuit: Column) -> Column:
@@ -55,22 +59,17 @@ def read_circuit(output: OutputFolder, circuit: str | None) -> DataFrame:
 def filter_cube(results: DataFrame, decks: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Each deck's figures under every choice of circuit, tier and year, or of ignoring them.
 
-    The eight groupings are formed from the finest totals rather than from the results.
+    The eight groupings are formed from the finest totals rather than from the results. A deck's
+    totals are brought together first, so the eightfold rows are never shuffled.
     """
     located = _with_venue(results, tournaments).withColumn("year", F.year("date"))
     groupings = [
-        ["deck_name", *chosen]
-        for size in range(len(FILTERS) + 1)
-        for chosen in combinations(FILTERS, size)
+        F.struct(*map(F.lit, ignored)) for ignored in product((False, True), repeat=len(FILTERS))
     ]
-    cube = (
-        deck_totals(located, decks, *FILTERS)
-        .groupingSets(groupings, "deck_name", *FILTERS)
-        .agg(
-            *((F.grouping(column) == 1).alias(flag) for column, flag in FILTERS.items()),
-            *(F.sum(count).alias(count) for count in COUNTS),
-        )
-    )
+    finest = spread(deck_totals(located, decks, *FILTERS), "deck_name", growth=CUBE_GROWTH)
+    flagged = finest.select("*", F.inline(F.array(*groupings)).alias(*FILTERS.values()))
+    chosen = {column: F.when(~F.col(flag), F.col(column)) for column, flag in FILTERS.items()}
+    cube = add_counts(flagged.withColumns(chosen), "deck_name", *FILTERS, *FILTERS.values())
     return with_rate(with_support(cube))
 
 
