@@ -150,3 +150,10 @@ def test_the_cells_of_the_cube_are_never_shuffled(as_if_large):
     plans = as_if_large("conversion_cube")
     assert _tasks(plans, "deck_name") >= 20
     assert plans.index("Generate") < plans.index("Exchange")
+
+
+def test_effects_move_no_results_and_split_a_busy_player(spark, monkeypatch, written, lopsided):
+    effects = rows_of(QUERIES["deck_effect_net_of_players"](spark, lopsided))
+    _assert_shards_stay(written)
+    monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
+    assert_same_rows(QUERIES["deck_effect_net_of_players"](spark, lopsided), effects)

@@ -1,5 +1,9 @@
 """Telling a deck's part in its record from its players' part, by two-way ridge regression."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +11,35 @@ from topcut.functions.rates import percent
 from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.fixed_point import solve
 from topcut.operators.joins import match
+from topcut.operators.shards import Shards, places
+from topcut.operators.spreading import crowding
 from topcut.operators.totals import COUNTS, add_counts, with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
 
 
+def _players_in_shard(cells: pa.Table, decks: pa.Table, mean: float, penalty: float) -> pa.Table:
+    """Fit a shard's players to the decks, and sum their ``skill`` and ``pull`` over each deck."""
+    deck = places(cells["deck_key"], decks["deck_key"])
+    player = cells["player_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    rows, hits = (cells[count].to_numpy() for count in COUNTS)
+    mass = np.bincount(player, rows) + penalty
+    skill = np.bincount(player, hits - rows * (mean + decks["value"].to_numpy()[deck])) / mass
+    sums = [np.bincount(deck, rows * each[player], len(decks)) for each in (skill, penalty / mass)]
+    return pa.table([decks["deck_key"], *sums], names=["deck_key", "skill", "pull"])
+
+
+def _crowded_players(cells: DataFrame, decks: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """The terms of the same sums for players who have too many decks for one task."""
+    rows = F.col("appearances")
+    mass = F.sum(rows) + penalty
+    skill = F.sum(F.col("top_count") - rows * (mean + F.col("value"))) / mass
+    players = cells.join(decks, "deck_key").groupBy("player_id")
+    players = players.agg(skill.alias("skill"), (penalty / mass).alias("pull"))
+    terms = ((rows * F.col(name)).alias(name) for name in ("skill", "pull"))
+    return match(cells, players, ["player_id"]).select("deck_key", *terms)
+
+
 def fit_effects(
     results: DataFrame, decks: DataFrame, penalty: float = 10.0, accuracy: float = 0.001
 ) -> DataFrame:
@@ -19,7 +47,8 @@ def fit_effects(
 
     A result's chance of making the cut is modelled as the overall mean plus an effect of the
     deck and an effect of the player; ``penalty`` pulls the effects towards zero. A pass fits the
-    players to the decks and then the decks to the players.
+    players to the decks and then the decks to the players. Their results stay in shards, and
+    only figures of decks travel.
     """
     keys = DeckKeys(decks)
     cells = keys.totals(with_values(results, "player_id"), "player_id")
@@ -28,31 +57,29 @@ def fit_effects(
     mean = totals.agg(F.zeroifnull(F.sum("top_count") / F.sum("appearances"))).first()[0]
 
     rows, surplus = F.col("appearances"), F.col("top_count") - mean * F.col("appearances")
-    mass = F.sum(rows) + penalty
+    mass = rows + penalty
+    crowded = crowding(cells, "player_id")
+    shards = Shards(cells if crowded is None else cells.where(~crowded), ["player_id"], "deck_key")
+
+    def with_players(guess: DataFrame, figure: str) -> DataFrame:
+        values = guess.select("deck_key", "value")
+        fit = partial(_players_in_shard, mean=mean, penalty=penalty)
+        parts = shards.ask(shards.to_nodes(values), fit, "deck_key long, skill double, pull double")
+        if crowded is not None:
+            parts = parts.union(_crowded_players(cells.where(crowded), values, mean, penalty))
+        return guess.join(parts.groupBy("deck_key").agg(F.sum(figure).alias(figure)), "deck_key")
 
     def improve(guess: DataFrame) -> DataFrame:
-        players = (
-            cells.join(guess.select("deck_key", "value"), "deck_key")
-            .groupBy("player_id")
-            .agg(
-                (F.sum(surplus - rows * F.col("value")) / mass).alias("skill"),
-                (penalty / mass).alias("pull"),
-            )
-        )
-        refitted = (
-            match(cells, players, ["player_id"])
-            .groupBy("deck_key")
-            .agg(
-                (F.sum(surplus - rows * F.col("skill")) / mass).alias("target"),
-                ((F.sum(rows * F.col("pull")) + penalty) / mass).alias("grip"),
-            )
-        )
-        return guess.join(refitted, "deck_key")
+        target = (surplus - F.col("skill")) / mass
+        return with_players(guess, "skill").withColumn("target", target).drop("skill")
 
     # A pass removes at least the share ``grip`` of the worst error, which bounds that error.
     smallest_rate = F.greatest(F.min(F.abs(mean + F.col("target"))), F.lit(1e-6))
     settled = F.max(F.abs("gap") / F.col("grip")) <= accuracy * smallest_rate
-    fitted = solve(totals.withColumn("value", surplus / (rows + penalty)), improve, settled)
+    with shards:
+        start = with_players(totals.withColumn("value", surplus / mass), "pull")
+        start = start.withColumn("grip", (F.col("pull") + penalty) / mass).drop("pull")
+        fitted = solve(materialize(start), improve, settled)
     rates = fitted.select(
         "deck_key",
         "appearances",
