@@ -157,3 +157,11 @@ def test_effects_move_no_results_and_split_a_busy_player(spark, monkeypatch, wri
     _assert_shards_stay(written)
     monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
     assert_same_rows(QUERIES["deck_effect_net_of_players"](spark, lopsided), effects)
+
+
+def test_a_month_of_elo_shuffles_no_bands_and_splits_crowds(spark, monkeypatch, written, lopsided):
+    ratings = rows_of(QUERIES["player_elo_ratings"](spark, lopsided))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*tournament_id", written[-1])) == 1
+    assert not re.search(r"Exchange .*_centre", written[-1])
+    monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
+    assert_same_rows(QUERIES["player_elo_ratings"](spark, lopsided), ratings, 1e-11)

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions.dates import month_of
 from topcut.operators.joins import match
 from topcut.operators.matchups import against_field
+from topcut.operators.spreading import by_group_size, crowding, spread, with_figures
 from topcut.operators.standings import with_standing
 from topcut.operators.totals import with_values
 from topcut.sources.scratch import materialize, scratch_path
@@ -23,53 +24,56 @@ ACCURACY = 1e-12
 NEVER = 2**31 - 1
 
 
-def _entries(results: DataFrame) -> DataFrame:
-    """One row per rated tournament and player, with its ``month`` as a day number.
-
-    ``score`` is the wins plus half the draws against all ``players``, a draw with oneself included.
-    """
-    best = materialize(
-        with_values(results, "tournament_id", "player_id", "position", "date")
-        .groupBy("tournament_id", "player_id")
-        .agg(F.min("position").alias("position"), F.min("date").alias("date"))
-        .withColumn("weight", F.lit(1))
+def _entries(results: DataFrame, fits: bool) -> DataFrame:
+    """One row per rated tournament and player, with its ``month`` as a day number."""
+    dealt = spread(results, "tournament_id") if fits else results
+    best = dealt.groupBy("tournament_id", "player_id").agg(
+        F.min("position").alias("position"), F.min("date").alias("date")
     )
-    months = best.groupBy("tournament_id").agg(F.unix_date(month_of(F.min("date"))).alias("month"))
+    month = F.unix_date(month_of("first_day")).alias("month")
     return (
-        match(with_standing(best), months, ["tournament_id"])
-        .withColumn("players", F.expr("ahead + level + behind"))
-        .withColumn("score", F.expr("behind + level / 2"))
+        with_figures(best, ["tournament_id"], fits, first_day=F.min("date"), players=F.count("*"))
         .where("players > 1")
-        .select("tournament_id", "player_id", "weight", "players", "score", "month")
+        .select("tournament_id", "player_id", "position", month)
     )
 
 
-def _with_next_month(entries: DataFrame) -> DataFrame:
+def _with_next_month(entries: DataFrame, fits: bool) -> DataFrame:
     """Add the month in which an entry's player is rated next; ``NEVER`` after their last."""
-    career = Window.partitionBy("player_id").orderBy("month")
-    months = entries.select("player_id", "month").distinct()
-    months = months.withColumn("next_month", F.lead("month", default=NEVER).over(career))
+    later = Window.partitionBy("player_id").orderBy(F.desc("month"))
+    later = later.rangeBetween(Window.unboundedPreceding, -1)
+    next_month = F.coalesce(F.min("month").over(later), F.lit(NEVER))
+    if fits:
+        return spread(entries, "player_id").withColumn("next_month", next_month)
+    months = entries.select("player_id", "month").distinct().withColumn("next_month", next_month)
     return match(entries, months, ["player_id", "month"])
 
 
-def _after_month(ratings: DataFrame, entries: DataFrame, k_factor: float) -> DataFrame:
-    """The ratings of a month's players at its end, all worked out from those at its start."""
+def _surprises(rated: DataFrame, fits: bool) -> DataFrame:
+    """Each entry's mean result less its expectation, with one ``part`` per band of opponents."""
+    dealt = rated.repartition("tournament_id") if fits else rated
     log_strength = F.zeroifnull("gain") * (math.log(10) / POINTS_PER_DECADE)
-    rated = entries.join(ratings, "player_id", "left").withColumn("log_strength", log_strength)
+    seats = dealt.withColumns({"weight": F.lit(1), "log_strength": log_strength})
+
+    # The score is the wins plus half the draws against all players, a draw with oneself included.
+    players, score = F.expr("ahead + level + behind"), F.expr("behind + level / 2")
+    part = F.col("opponents") / players
+    surprise = (score * part - F.col("expected_wins")) / (players - 1)
+    return against_field(with_standing(seats, fits), ["tournament_id"], ACCURACY, fits).select(
+        "player_id", "next_month", "gain", part.alias("part"), surprise.alias("surprise")
+    )
 
-    # An entry comes back in parts, one per band of opponents, and its score is shared among them.
-    part = F.col("opponents") / F.col("players")
-    surprise = (F.col("score") * part - F.col("expected_wins")) / (F.col("players") - 1)
-    gain = F.zeroifnull(F.max("gain")) + k_factor * F.sum(surprise)
-    tournaments = F.zeroifnull(F.max("tournaments")) + F.round(F.sum(part)).cast("long")
+
+def _after_month(
+    ratings: DataFrame, entries: DataFrame, k_factor: float, crowded: Column | None
+) -> DataFrame:
+    """The ratings of a month's players at its end, all worked out from those at its start."""
+    rated = entries.join(ratings.hint("shuffle_hash"), "player_id", "left")
+    gain = F.zeroifnull(F.max("gain")) + k_factor * F.sum("surprise")
     return (
-        against_field(rated, ["tournament_id"], ACCURACY)
+        by_group_size(rated, crowded, _surprises)
         .groupBy("player_id", "next_month")
-        .agg(
-            tournaments.alias("tournaments"),
-            gain.alias("gain"),
-            F.greatest(F.zeroifnull(F.max("peak")), gain).alias("peak"),
-        )
+        .agg(F.round(F.sum("part")).cast("long").alias("tournaments"), gain.alias("gain"))
     )
 
 
@@ -80,17 +84,28 @@ def rating_log(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     result less its expectation. Months follow one another, but each is spread over the cluster.
     It writes only its own players, addressed and sorted by the month that needs them next.
     """
-    entries = materialize(_with_next_month(materialize(_entries(results))), partition_by=["month"])
+    results = with_values(results, "tournament_id", "player_id", "position", "date")
+    crowded = crowding(results, "tournament_id")
+    entries = by_group_size(results, crowded, _entries)
+    entries = by_group_size(entries, crowding(results, "player_id"), _with_next_month)
+    entries = materialize(entries, partition_by=["month"])
+    months = entries.groupBy("month").agg(F.bool_or(F.lit(False) if crowded is None else crowded))
+
     spark = results.sparkSession
     path = scratch_path(spark, "ratings")
-    log = entries.selectExpr("player_id", "next_month", "0L tournaments", "0e0 gain", "0e0 peak")
-    log = log.limit(0)
-    for (month,) in sorted(entries.select("month").distinct().collect()):
-        due = log.where(F.col("next_month") == month).drop("next_month")
-        rated = _after_month(due, entries.where(F.col("month") == month), k_factor)
+    log = entries.selectExpr("player_id", "next_month", "0L tournaments", "0e0 gain").limit(0)
+    for month, has_crowd in sorted(months.collect()):
+        due = log.where(F.col("next_month") == month).select("player_id", "gain")
+        played = entries.where(F.col("month") == month)
+        rated = _after_month(due, played, k_factor, crowded if has_crowd else None)
         rated.sortWithinPartitions("next_month").write.parquet(path, mode="append")
         log = spark.read.schema(log.schema).parquet(path)
-    return log
+
+    # A career has one row per month, however much was played.
+    career = Window.partitionBy("player_id").orderBy("next_month")
+    peak = F.greatest(F.max("gain").over(career), F.lit(0.0))
+    so_far = {"tournaments": F.sum("tournaments").over(career), "peak": peak}
+    return spread(log, "player_id").withColumns(so_far)
 
 
 def rate_players(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
