@@ -22,6 +22,7 @@ from tests.support import (
 )
 from topcut.catalog import QUERIES
 from topcut.models import strength
+from topcut.models.recommendations import recommend
 from topcut.operators import near_names, spreading
 from topcut.plans.relations import head_to_head
 from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL
@@ -165,3 +166,11 @@ def test_a_month_of_elo_shuffles_no_bands_and_splits_crowds(spark, monkeypatch,
     assert not re.search(r"Exchange .*_centre", written[-1])
     monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
     assert_same_rows(QUERIES["player_elo_ratings"](spark, lopsided), ratings, 1e-11)
+
+
+def test_tastes_move_no_history_and_split_a_busy_player(spark, monkeypatch, written, lopsided):
+    source = Source(spark, lopsided)
+    picks = rows_of(recommend(source.results, source.decks, tastes=3, passes=2))
+    _assert_shards_stay(written)
+    monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
+    assert_same_rows(recommend(source.results, source.decks, tastes=3, passes=2), picks)

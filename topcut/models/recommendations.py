@@ -7,13 +7,18 @@ have not tried, however far down its ranking those are.
 """
 
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.joins import match
 from topcut.operators.ordering import with_row_number
+from topcut.operators.shards import Shards, places
+from topcut.operators.spreading import crowding
 from topcut.operators.totals import one_name_per_id, with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -32,6 +37,7 @@ FRESH = 10_000
 PRIOR_PLAYS = 300
 
 RANKS_PER_BLOCK = 1024
+GRADES_PER_DOUBLING = 8
 
 
 def _history(results: DataFrame, keys: DeckKeys, cutoff: date) -> DataFrame:
@@ -39,7 +45,8 @@ def _history(results: DataFrame, keys: DeckKeys, cutoff: date) -> DataFrame:
     before = with_values(results, "player_id").where(F.col("date") < cutoff)
     half_lives = F.datediff(F.lit(cutoff), "last_seen") / HALF_LIFE_DAYS
     recency = (F.floor(FRESH * F.pow(0.5, half_lives)) + 1).alias("recency")
-    return keys.totals(before, "player_id").select(*PLAYED, recency)
+    fits = crowding(before, "player_id") is None
+    return keys.totals(before, "player_id", fits=fits).select(*PLAYED, recency)
 
 
 def _per_taste(term: str, tastes: int) -> str:
@@ -56,11 +63,10 @@ def _deck_support(sorted_plays: DataFrame, tastes: int) -> tuple[DataFrame, list
     return decks.withColumn("prior", prior), [total + PRIOR_PLAYS * FRESH for total in totals]
 
 
-def _likeliest_tastes(sorted_plays: DataFrame, tastes: int) -> DataFrame:
+def _likeliest_tastes(sorted_plays: DataFrame, decks: DataFrame, totals: list[int]) -> DataFrame:
     """Each player's best ``taste``. Their own plays are left out, or nobody would ever change."""
-    decks, totals = _deck_support(sorted_plays, tastes)
     share = "(support[{0}] - if(taste = {0}, recency, 0) + prior) / totals[{0}]"
-    likelihoods = F.expr(_per_taste(f"sum(floor(recency * ln({share})))", tastes))
+    likelihoods = F.expr(_per_taste(f"sum(floor(recency * ln({share})))", len(totals)))
     return (
         sorted_plays.join(decks.withColumn("totals", F.lit(totals)), "deck_key")
         .groupBy("player_id")
@@ -69,13 +75,76 @@ def _likeliest_tastes(sorted_plays: DataFrame, tastes: int) -> DataFrame:
     )
 
 
-def _rankings(decks: DataFrame) -> DataFrame:
-    """The ``rank`` of every deck in every taste."""
+def _sorted_in_shard(plays: pa.Table, players: pa.Table) -> pa.Table:
+    """A shard's plays, each with the ``taste`` of its player."""
+    taste = players["taste"].take(places(plays["player_id"], players["player_id"]))
+    return plays.select([*PLAYED, "recency"]).append_column("taste", taste)
+
+
+def _likeliest_in_shard(plays: pa.Table, sent: pa.Table, totals: list[int]) -> pa.Table:
+    """``_likeliest_tastes`` for a shard, which is ``sent`` its players and its decks."""
+    players, decks = (sent.filter(sent[key].is_valid()) for key in PLAYED)
+    player = places(plays["player_id"], players["player_id"])
+    deck = places(plays["deck_key"], decks["deck_key"])
+    support = decks["support"].combine_chunks().flatten().to_numpy().reshape(-1, len(totals))
+    recency, own = plays["recency"].to_numpy(), players["taste"].to_numpy()[player]
+    prior = decks["prior"].to_numpy()[deck]
+    likelihoods = []
+    for taste, total in enumerate(totals):
+        share = (support[deck, taste] - recency * (own == taste) + prior) / total
+        likelihoods.append(np.bincount(player, np.floor(recency * np.log(share)), len(players)))
+    return pa.table({"player_id": players["player_id"], "taste": np.argmax(likelihoods, axis=0)})
+
+
+def _fit_tastes(
+    history: DataFrame, players: DataFrame, tastes: int, passes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Refit the ``taste`` of the ``players``; return them and the decks' support.
+
+    The history stays in shards, but for players who have too many decks for one task.
+    """
+    crowded = crowding(history, "player_id")
+    fits = F.lit(True) if crowded is None else ~crowded
+    with Shards(history.where(fits), ["player_id"], "deck_key") as shards:
+        for done in range(passes + 1):
+            at_home = shards.to_groups(players.where(fits))
+            schema = "player_id long, deck_key long, recency long, taste long"
+            sorted_plays = shards.ask(at_home, _sorted_in_shard, schema)
+            if crowded is not None:
+                crowds = match(history.where(crowded), players.where(crowded), ["player_id"])
+                sorted_plays = sorted_plays.unionByName(crowds)
+            decks, totals = _deck_support(sorted_plays, tastes)
+            if done == passes:
+                break
+            sent = at_home.unionByName(shards.to_nodes(decks), allowMissingColumns=True)
+            choose = partial(_likeliest_in_shard, totals=totals)
+            players = shards.ask(sent, choose, "player_id long, taste long")
+            if crowded is not None:
+                players = players.union(_likeliest_tastes(crowds, decks, totals))
+            players = materialize(players)
+    return players, decks
+
+
+def _rankings(decks: DataFrame, deepest: int) -> DataFrame:
+    """The ``rank`` of the decks in every taste, down to the ``deepest`` that any player can need.
+
+    Decks are counted in a few hundred grades of merit, which tell how far down that is.
+    """
     scored = decks.select("deck_key", "prior", F.posexplode("support").alias("taste", "support"))
     merit = F.col("support") + F.col("prior")
-    numbered = with_row_number(scored, "number", "taste", merit.desc(), "deck_key")
-    rank = F.col("number") - F.col("taste").cast("long") * decks.count()
-    return numbered.select("taste", "deck_key", rank.alias("rank"))
+    scored = scored.withColumn("grade", F.floor(GRADES_PER_DOUBLING * F.log2(merit)))
+    from_best = Window.partitionBy("taste").orderBy(F.desc("grade"))
+    grades = materialize(
+        scored.groupBy("taste", "grade")
+        .count()
+        .withColumn("above", F.sum("count").over(from_best) - F.col("count"))
+        .where(F.col("above") < deepest)
+    )
+    leading = scored.join(F.broadcast(grades), ["taste", "grade"], "left_semi")
+    numbered = materialize(with_row_number(leading, "number", "taste", merit.desc(), "deck_key"))
+    firsts = numbered.groupBy("taste").agg(F.min("number").alias("best"))
+    ranked = match(numbered, firsts, ["taste"])
+    return ranked.selectExpr("taste", "deck_key", "number - best + 1 AS rank")
 
 
 def recommend(
@@ -89,22 +158,22 @@ def recommend(
     """For each player seen before ``cutoff``, ``picks`` decks they had not tried, best first."""
     keys = DeckKeys(one_name_per_id(decks))
     history = materialize(_history(results, keys, cutoff))
-    sorted_plays = history.withColumn("taste", F.pmod(F.xxhash64("player_id"), F.lit(tastes)))
-    for _ in range(passes):
-        players = materialize(_likeliest_tastes(sorted_plays, tastes))
-        sorted_plays = match(history, players, ["player_id"])
+    depths = materialize(history.groupBy("player_id").agg((F.count("*") + picks).alias("depth")))
+    deepest = depths.agg(F.zeroifnull(F.max("depth"))).first()[0]
+    first_taste = F.pmod(F.xxhash64("player_id"), F.lit(tastes)).alias("taste")
+    players = depths.select("player_id", first_taste)
+    players, supported = _fit_tastes(history, players, tastes, passes)
 
     # Ranks are listed block by block, so that no row holds a long array. Spark's size estimate
     # overlooks that growth, so the hint rules out broadcasting the list.
     block_starts = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK))
     block_end = F.least(F.col("first") + RANKS_PER_BLOCK - 1, "depth")
     chosen = (
-        sorted_plays.groupBy("player_id", "taste")
-        .agg((F.count("*") + picks).alias("depth"))
+        players.join(depths, "player_id")
         .withColumn("first", F.explode(block_starts))
         .withColumn("rank", F.explode(F.sequence("first", block_end)))
         .hint("merge")
-        .join(_rankings(_deck_support(sorted_plays, tastes)[0]), ["taste", "rank"])
+        .join(_rankings(supported, deepest), ["taste", "rank"])
         .join(history, PLAYED, "left_anti")
         .withColumn("pick", F.row_number().over(Window.partitionBy("player_id").orderBy("rank")))
         .where(F.col("pick") <= picks)
