@@ -8,6 +8,7 @@ import re
 import string
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -23,7 +24,7 @@ from tests.support import (
 from topcut.catalog import QUERIES
 from topcut.models import strength
 from topcut.models.recommendations import recommend
-from topcut.operators import near_names, spreading
+from topcut.operators import near_names, page_rank, spreading
 from topcut.plans.relations import head_to_head
 from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL
 from topcut.sources.schemas import DECKS, RESULTS
@@ -174,3 +175,13 @@ def test_tastes_move_no_history_and_split_a_busy_player(spark, monkeypatch, writ
     _assert_shards_stay(written)
     monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
     assert_same_rows(recommend(source.results, source.decks, tastes=3, passes=2), picks)
+
+
+def test_page_rank_moves_no_links_and_splits_a_hub(spark, monkeypatch, written):
+    spokes = spark.range(1, 21)
+    edges = spokes.selectExpr("0L", "id", "1L").union(spokes.selectExpr("id", "0L", "1L"))
+    monkeypatch.setattr(page_rank, "LINKS_PER_HAND", 3)
+    scores = dict(page_rank.page_rank(edges).select("node", "score").collect())
+    _assert_shards_stay(written)
+    hub = (0.15 / 21 + 0.85) / 1.85
+    assert np.allclose([scores[node] for node in range(21)], [hub, *[(1 - hub) / 20] * 20], 0.01)

@@ -2,25 +2,36 @@
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topcut.operators.fixed_point import solve
-from topcut.operators.joins import match
+from topcut.operators.shards import Shards
 from topcut.sources.scratch import materialize
 
 # Scores travel this many edges between two writes of the table.
 STEPS_PER_PASS = 4
 
+# The links of a node share a shard, but a hub's are dealt into hands of about this many.
+LINKS_PER_HAND = 10_000
 
-def _pass_on(guess: DataFrame, links: DataFrame) -> DataFrame:
+
+def _passed_in_shard(links: pa.Table, held: pa.Table) -> pa.Table:
+    """What each node receives along a shard's links. A node that is not ``held`` has one unit."""
+    origin = pc.index_in(links["node"], value_set=held["node"].combine_chunks())
+    passed = pc.multiply(links["share"], held["target"].take(origin).fill_null(1.0))
+    arrivals = pa.table({"node": links["successor"], "passed": passed})
+    return arrivals.group_by("node", use_threads=False).aggregate([("passed", "sum")])
+
+
+def _pass_on(guess: DataFrame, links: Shards) -> DataFrame:
     held = guess.selectExpr("node", "value AS target")
+    schema = f"node {guess.schema['node'].dataType.simpleString()}, passed_sum double"
     for _ in range(STEPS_PER_PASS):
-        held = (
-            match(links, held, ["node"], "left")
-            .groupBy(F.col("successor").alias("node"))
-            .agg(F.expr("1 + sum(share * coalesce(target, 1)) AS target"))
-        )
+        arrivals = links.ask(links.to_nodes(held), _passed_in_shard, schema)
+        held = arrivals.groupBy("node").agg(F.expr("1 + sum(passed_sum) AS target"))
     return guess.join(held, "node", "left").fillna({"target": 1.0})
 
 
@@ -32,19 +43,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 0.01) -
     no node's holding would change by more than e units, each is within a fraction e of its limit.
     """
     edges = materialize(edges.toDF("node", "successor", "weight"))
-    leaving = edges.selectExpr("node", "0 AS weight_in", "weight AS weight_out")
+    leaving = edges.selectExpr("node", "0 AS weight_in", "weight AS weight_out", "1 AS links")
     nodes = materialize(
-        leaving.union(edges.selectExpr("successor", "weight", "0"))
+        leaving.union(edges.selectExpr("successor", "weight", "0", "0"))
         .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+        .agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out", "links")))
     )
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    links = materialize(edges.join(nodes, "node").select("node", "successor", share))
-
-    held = solve(
-        nodes.withColumn("value", F.lit(1.0)),
-        partial(_pass_on, links=links),
-        converged=F.max(F.abs("gap")) <= accuracy / (2 + accuracy),
-    )
+    hand = F.pmod(F.xxhash64("successor"), F.ceil(F.col("links") / LINKS_PER_HAND)).alias("hand")
+    links = edges.join(nodes.hint("shuffle_hash"), "node").select("node", "successor", share, hand)
+
+    with Shards(materialize(links), ["node", "hand"], "node") as shards:
+        held = solve(
+            nodes.drop("links").withColumn("value", F.lit(1.0)),
+            partial(_pass_on, links=shards),
+            converged=F.max(F.abs("gap")) <= accuracy / (2 + accuracy),
+        )
     score = F.col("value") / held.agg(F.sum("value")).scalar()
-    return held.select(*nodes.columns, score.alias("score"))
+    return held.select("node", "weight_in", "weight_out", score.alias("score"))
