@@ -25,6 +25,7 @@ from topcut.catalog import QUERIES
 from topcut.models import strength
 from topcut.models.recommendations import recommend
 from topcut.operators import near_names, page_rank, spreading
+from topcut.plans.loading.sql import FINISH_HISTORY_TABLE_SQL
 from topcut.plans.relations import head_to_head
 from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL
 from topcut.sources.schemas import DECKS, RESULTS
@@ -185,3 +186,11 @@ def test_page_rank_moves_no_links_and_splits_a_hub(spark, monkeypatch, written):
     _assert_shards_stay(written)
     hub = (0.15 / 21 + 0.85) / 1.85
     assert np.allclose([scores[node] for node in range(21)], [hub, *[(1 - hub) / 20] * 20], 0.01)
+
+
+def test_the_history_takes_one_shuffle_and_splits_crowds(spark, monkeypatch, written, awkward):
+    QUERIES["finish_history_table"](spark, awkward)
+    assert "".join(written).count("Exchange") == 1
+    monkeypatch.setattr(spreading, "CROWDED_ROWS", 3)
+    history = QUERIES["finish_history_table"](spark, awkward)
+    assert_matches_sql(history, awkward, FINISH_HISTORY_TABLE_SQL)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.operators.joins import match
 from topcut.operators.ordering import with_previous, with_running_total
+from topcut.operators.spreading import by_group_size, crowding, spread, with_figures
 from topcut.operators.totals import with_values
 from topcut.plans.loading.corrections import FINISH_KEY, FINISH_VALUES, UPSERT, is_applicable
 from topcut.sources.outputs import OutputFolder
@@ -15,33 +15,46 @@ from topcut.sources.tables import Source
 FINISH_HISTORY = "finish_history"
 
 
-def _events(results: DataFrame, corrections: DataFrame) -> DataFrame:
+def _reports(results: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every load and correction of a finish, with the ``state`` it reports; null for a delete."""
+    state = F.struct(*FINISH_VALUES)
+    loads = with_values(results, *FINISH_KEY).select(
+        *FINISH_KEY, F.col("loaded_at").alias("moment"), state.alias("state")
+    )
+    changes = corrections.where(is_applicable()).select(
+        *FINISH_KEY,
+        F.col("issued_at").alias("moment"),
+        F.when(F.col("kind") == UPSERT, state).alias("state"),
+        "correction_id",
+        F.lit(True).alias("corrects"),
+    )
+    return loads.withColumn("corrects", F.lit(False)).unionByName(changes, allowMissingColumns=True)
+
+
+def _events(reports: DataFrame, fits: bool) -> DataFrame:
     """The ``state`` that a finish is left in at each ``moment``; null once it is deleted.
 
     A corrected finish ignores later loads, which would bring back what was corrected.
     """
-    corrections = corrections.where(is_applicable())
-    first = corrections.groupBy(*FINISH_KEY).agg(F.min("issued_at").alias("corrected_at"))
-    state = F.struct(*FINISH_VALUES)
-    preference = "position", "deck_id", "date"
-    best_first = (part for name in preference for part in (F.isnull(name), name))
-    loads = (
-        match(with_values(results, *FINISH_KEY), first, FINISH_KEY, "left")
-        .where("corrected_at IS NULL OR loaded_at < corrected_at")
-        .groupBy(*FINISH_KEY, F.col("loaded_at").alias("moment"))
-        .agg(F.min_by(state, F.struct(*best_first)).alias("state"), F.lit("load").alias("source"))
-    )
-    corrected = F.max_by(F.when(F.col("kind") == UPSERT, state), "correction_id")
-    return loads.unionByName(
-        corrections.groupBy(*FINISH_KEY, F.col("issued_at").alias("moment")).agg(
-            corrected.alias("state"), F.lit("correction").alias("source")
-        )
+    corrects = F.col("corrects")
+    first_correction = F.min(F.when(corrects, F.col("moment")))
+    preference = "state.position", "state.deck_id", "state.date"
+    best_first = F.struct(*(part for name in preference for part in (F.isnull(name), name)))
+    corrected, loaded = F.max_by("state", "correction_id"), F.min_by("state", best_first)
+    return (
+        with_figures(reports, FINISH_KEY, fits, corrected_at=first_correction)
+        .where("corrects OR corrected_at IS NULL OR moment < corrected_at")
+        .groupBy(*FINISH_KEY, "moment", "corrects")
+        .agg(F.when(corrects, corrected).otherwise(loaded).alias("state"))
+        .withColumn("source", F.when(corrects, "correction").otherwise("load"))
+        .drop("corrects")
     )
 
 
-def finish_history(results: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per unbroken period in which a finish had the same deck, position and date."""
-    events = with_previous(_events(results, corrections), FINISH_KEY, ["moment", "state"])
+def _versions(reports: DataFrame, fits: bool) -> DataFrame:
+    """The history of some finishes. If each ``fits`` in a task, it takes a single shuffle."""
+    events = _events(spread(reports, *FINISH_KEY) if fits else reports, fits)
+    events = with_previous(events, FINISH_KEY, ["moment", "state"], fits=fits)
     changes = events.where("NOT state <=> previous.state").selectExpr(
         *FINISH_KEY,
         "moment",
@@ -51,7 +64,7 @@ def finish_history(results: DataFrame, corrections: DataFrame) -> DataFrame:
         "previous.state IS NOT NULL AS closes",
     )
     hour = F.unix_date(F.to_date("moment")) * 24 + F.hour("moment")
-    numbered = with_running_total(changes, FINISH_KEY, "moment", "opens", hour)
+    numbered = with_running_total(changes, FINISH_KEY, "moment", "opens", hour, fits)
 
     # A change closes the version before it, opens the next, or both.
     versions = F.expr("array(if(closes, running_total - opens, 0), running_total * opens)")
@@ -68,6 +81,12 @@ def finish_history(results: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def finish_history(results: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per unbroken period in which a finish had the same deck, position and date."""
+    reports = _reports(results, corrections)
+    return by_group_size(reports, crowding(reports, *FINISH_KEY), _versions)
+
+
 def publish_history(spark: SparkSession, source_dir: str, output_dir: str) -> OutputFolder:
     """Rebuild the table ``finish_history``."""
     source = Source(spark, source_dir)
