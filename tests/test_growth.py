@@ -27,7 +27,7 @@ from topcut.models.recommendations import recommend
 from topcut.operators import near_names, page_rank, spreading
 from topcut.plans.loading.sql import FINISH_HISTORY_TABLE_SQL
 from topcut.plans.relations import head_to_head
-from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL
+from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL, DECK_SWITCH_FLOWS_SQL
 from topcut.sources.schemas import DECKS, RESULTS
 from topcut.sources.tables import Source
 
@@ -194,3 +194,15 @@ def test_the_history_takes_one_shuffle_and_splits_crowds(spark, monkeypatch, wri
     monkeypatch.setattr(spreading, "CROWDED_ROWS", 3)
     history = QUERIES["finish_history_table"](spark, awkward)
     assert_matches_sql(history, awkward, FINISH_HISTORY_TABLE_SQL)
+
+
+def test_careers_are_dealt_to_enough_tasks(as_if_large):
+    plans = as_if_large("deck_switch_flows")
+    assert _tasks(plans, "player_id") >= 20
+    assert len(re.findall("Exchange .*player_id", plans)) == 1
+
+
+def test_a_crowded_career_gives_the_same_switches(spark, monkeypatch, lopsided):
+    monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
+    flows = QUERIES["deck_switch_flows"](spark, lopsided)
+    assert_matches_sql(flows, lopsided, DECK_SWITCH_FLOWS_SQL)

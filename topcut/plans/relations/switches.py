@@ -1,20 +1,25 @@
 """Which decks players leave for which, and where that drift leads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.ordering import with_previous
 from topcut.operators.page_rank import page_rank
+from topcut.operators.spreading import by_group_size, crowding
 from topcut.operators.totals import one_name_per_id, with_values
 from topcut.sources.tables import Source
 
+ENTRY = ("player_id", "date", "tournament_id")
 
-def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
-    """One row for each time that a player's next entry is with another deck."""
-    entry = ("player_id", "date", "tournament_id")
-    entries = keys.totals(with_values(results, *entry), *entry).select(*entry, "deck_key")
-    in_sequence = with_previous(entries, ["player_id"], ["date", "tournament_id", "deck_key"])
+
+def _in_careers(results: DataFrame, fits: bool, keys: DeckKeys) -> DataFrame:
+    """The switches of some players. A career that ``fits`` in a task is brought together once."""
+    entries = keys.totals(results, *ENTRY, fits=fits).select(*ENTRY, "deck_key")
+    order = ["date", "tournament_id", "deck_key"]
+    in_sequence = with_previous(entries, ["player_id"], order, fits=fits)
     return in_sequence.where(F.col("deck_key") != F.col("previous.deck_key")).select(
         "player_id",
         F.col("previous.deck_key").alias("from_key"),
@@ -23,16 +28,24 @@ def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
     )
 
 
+def _switches(results: DataFrame, keys: DeckKeys) -> DataFrame:
+    """One row for each time that a player's next entry is with another deck."""
+    entered = with_values(results, *ENTRY)
+    return by_group_size(entered, crowding(entered, "player_id"), partial(_in_careers, keys=keys))
+
+
 def switch_flows(results: DataFrame, decks: DataFrame) -> DataFrame:
     """For each deck and successor: the switches, the players who made them and the mean gap."""
     keys = DeckKeys(one_name_per_id(decks))
     flows = (
         _switches(results, keys)
+        .groupBy("player_id", "from_key", "to_key")
+        .agg(F.count("*").alias("made"), F.sum("gap_days").alias("gap_days"))
         .groupBy("from_key", "to_key")
         .agg(
-            F.count("*").alias("switches"),
-            F.count_distinct("player_id").alias("players"),
-            F.avg("gap_days").alias("mean_gap_days"),
+            F.sum("made").alias("switches"),
+            F.count("*").alias("players"),
+            (F.sum("gap_days") / F.sum("made")).alias("mean_gap_days"),
         )
     )
     return keys.named(flows, from_deck="from_key", to_deck="to_key")
