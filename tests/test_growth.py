@@ -206,3 +206,9 @@ def test_a_crowded_career_gives_the_same_switches(spark, monkeypatch, lopsided):
     monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
     flows = QUERIES["deck_switch_flows"](spark, lopsided)
     assert_matches_sql(flows, lopsided, DECK_SWITCH_FLOWS_SQL)
+
+
+def test_resamples_are_dealt_to_enough_tasks(as_if_large):
+    plans = as_if_large("top_rate_bootstrap")
+    assert _tasks(plans, "deck_key", "tournament_id") >= 20
+    assert _tasks(plans, "deck_key") > 1

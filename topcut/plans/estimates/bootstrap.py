@@ -19,6 +19,7 @@ from topcut.functions.rates import percent
 from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.joins import match
 from topcut.operators.quadrants import RATE_THRESHOLD
+from topcut.operators.spreading import tasks_for
 from topcut.operators.totals import COUNTS, add_counts, with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -79,9 +80,10 @@ def bootstrap_rates(
 
     # A deck's tournaments are brought together, but a popular deck's in many slices.
     slices = F.ceil(F.col("tournaments") / TOURNAMENTS_PER_SLICE)
+    tasks = tasks_for(outings, growth=2)
     partial_counts = (
-        match(outings, observed, ["deck_key"])
-        .repartition("deck_key", F.pmod(F.xxhash64("tournament_id"), slices))
+        match(outings, observed.hint("shuffle_hash"), ["deck_key"])
+        .repartition(tasks, "deck_key", F.pmod(F.xxhash64("tournament_id"), slices))
         .select(*outings.columns)
         .sortWithinPartitions("deck_key")
         .mapInArrow(
@@ -91,7 +93,7 @@ def bootstrap_rates(
     )
     rate = percent("top_count", "appearances")
     spread = (
-        add_counts(partial_counts, "deck_key", "resample")
+        add_counts(partial_counts.repartition(tasks, "deck_key"), "deck_key", "resample")
         .groupBy("deck_key")
         .agg(
             F.round(F.stddev(rate), 9).alias("std_error"),
