@@ -24,7 +24,8 @@ from tests.support import (
 from topcut.catalog import QUERIES
 from topcut.models import strength
 from topcut.models.recommendations import recommend
-from topcut.operators import near_names, page_rank, spreading
+from topcut.operators import joins, near_names, page_rank, spreading
+from topcut.plans.loading.corrections import apply_corrections
 from topcut.plans.loading.sql import FINISH_HISTORY_TABLE_SQL
 from topcut.plans.relations import head_to_head
 from topcut.plans.relations.sql import DECK_HEAD_TO_HEAD_SQL, DECK_SWITCH_FLOWS_SQL
@@ -212,3 +213,19 @@ def test_resamples_are_dealt_to_enough_tasks(as_if_large):
     plans = as_if_large("top_rate_bootstrap")
     assert _tasks(plans, "deck_key", "tournament_id") >= 20
     assert _tasks(plans, "deck_key") > 1
+
+
+def test_only_results_that_may_be_corrected_are_shuffled(spark, awkward):
+    source = Source(spark, awkward)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = _plan(apply_corrections(source.results, source.corrections))
+    assert plan.index("FileScan") < plan.index("Exchange")
+    assert re.search(r"LeftAnti\n.*Sort .*\n.*Exchange .*\n.*Project .*\n.*Filter .*_set", plan)
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_rows_are_removed_exactly_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(600).selectExpr("nullif(id % 300, 0) AS key", "id")
+    unwanted = spark.range(0, 300, 2).selectExpr("int(nullif(id, 0)) AS key")
+    assert_same_rows(joins.without(rows, unwanted), [(row % 300, row) for row in range(1, 600, 2)])

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The sieve of ``without`` has at most this many 64-bit words, whatever the number of keys.
+SIEVE_WORDS = 2**20
+
 
 def match(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, with null a value like any other, keeping the key columns of ``rows``.
@@ -18,3 +21,26 @@ def match(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_{key}_of_group" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` that equal no row of ``unwanted`` in its columns, null being a value too.
+
+    Each unwanted key sets three bits in one word of a sieve (a Bloom filter). A row that finds one
+    of its bits unset is surely wanted and stays where it is. Only the others are shuffled, for the
+    exact comparison. Both tables are read twice.
+    """
+    keys = unwanted.columns
+    types = rows.select(*keys).union(unwanted).schema
+    hashed = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in keys))
+    marks = {
+        "_word": F.pmod("_hash", F.lit(SIEVE_WORDS)),
+        "_bits": F.expr(" | ".join(f"(1L << int((_hash >> {at}) & 63))" for at in (40, 46, 52))),
+    }
+    sieve = unwanted.withColumn("_hash", hashed).withColumns(marks)
+    sieve = sieve.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    sifted = rows.withColumn("_hash", hashed).withColumns(marks)
+    sifted = sifted.join(F.broadcast(sieve), "_word", "left")
+    suspect = F.expr("(coalesce(_set, 0) & _bits) = _bits")
+    cleared = match(sifted.where(suspect), unwanted, keys, "left_anti")
+    return sifted.where(~suspect).unionByName(cleared).drop("_hash", "_set", *marks)

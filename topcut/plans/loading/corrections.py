@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topcut.functions import first_label
 from topcut.functions.rates import made_cut
-from topcut.operators.joins import match
+from topcut.operators.joins import match, without
 from topcut.operators.totals import MIN_APPEARANCES, deck_sums
 from topcut.sources.outputs import Commit, OutputFolder
 from topcut.sources.schemas import CORRECTIONS, RESULTS
@@ -59,7 +59,7 @@ def apply_corrections(results: DataFrame, corrections: DataFrame) -> DataFrame:
     if "corrected" not in results.columns:
         results = results.withColumn("corrected", F.lit(False))
     in_force = materialize(corrections_in_force(corrections))
-    untouched = match(results, in_force.select(*FINISH_KEY), FINISH_KEY, "left_anti")
+    untouched = without(results, in_force.select(*FINISH_KEY))
     upserted = _upserted_rows(in_force).withColumn("corrected", F.lit(True))
     return untouched.fillna({"corrected": False}).unionByName(upserted, allowMissingColumns=True)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.operators.joins import match
+from topcut.operators.joins import match, without
 from topcut.operators.totals import with_values
 from topcut.plans.loading.deck_ids import NEW_DECKS, extend_decks
 from topcut.plans.loading.sheets import accepted_lines, newest_sheets, rejected_lines, typed_lines
@@ -28,7 +28,7 @@ def replace_tournaments(results: DataFrame, accepted: DataFrame, decks: DataFram
         F.col("submitted_at").alias("loaded_at"),
     )
     reloaded = accepted.select("tournament_id").distinct()
-    untouched = match(results, reloaded, ["tournament_id"], "left_anti")
+    untouched = without(results, reloaded)
     return untouched.unionByName(loaded, allowMissingColumns=True)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints: Spark broadcasts a side once it has
-    # measured it, and splits the partition of a hot key when it cannot.
+    # Only tables of bounded size carry broadcast hints: Spark broadcasts another side once
+    # it has measured it, and splits the partition of a hot key when it cannot.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
