@@ -229,3 +229,9 @@ def test_rows_are_removed_exactly_however_full_the_sieve_is(spark, monkeypatch,
     rows = spark.range(600).selectExpr("nullif(id % 300, 0) AS key", "id")
     unwanted = spark.range(0, 300, 2).selectExpr("int(nullif(id, 0)) AS key")
     assert_same_rows(joins.without(rows, unwanted), [(row % 300, row) for row in range(1, 600, 2)])
+
+
+def test_months_are_not_shuffled_once_per_backtest(as_if_large):
+    plans = as_if_large("deck_appearances_forecast")
+    assert _tasks(plans, "deck_name") >= 20
+    assert not re.search("Exchange .*back#", plans)

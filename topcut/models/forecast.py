@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topcut.functions import sum_if
 from topcut.functions.dates import months_from
 from topcut.operators.joins import match
+from topcut.operators.spreading import spread
 from topcut.operators.totals import MIN_APPEARANCES, deck_totals, with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -50,8 +51,9 @@ def _series(results: DataFrame, decks: DataFrame, first_month: date, horizon: in
         return sum_if(month < 0, decayed).cast("double")
 
     activity = F.floor(F.log(float(CLASS_RATIO), 1.5 + 12 * level(YEARLY_DECAY)))
+    # A deck's months are brought together before they are repeated for each start.
     return (
-        deck_totals(dated, decks, "ahead")
+        spread(deck_totals(dated, decks, "ahead"), "deck_name", growth=2)
         .withColumn("back", starts)
         .groupBy("deck_name", "back")
         .agg(
