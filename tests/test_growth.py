@@ -235,3 +235,9 @@ def test_months_are_not_shuffled_once_per_backtest(as_if_large):
     plans = as_if_large("deck_appearances_forecast")
     assert _tasks(plans, "deck_name") >= 20
     assert not re.search("Exchange .*back#", plans)
+
+
+def test_tallies_by_circuit_are_dealt_to_enough_tasks(as_if_large):
+    plans = as_if_large("deck_performance_by_circuit")
+    assert _tasks(plans, "deck_id", "circuit", "_part") >= 20
+    assert _tasks(plans, "deck_name", "circuit") >= 20

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from topcut.functions import ColumnOrName
 from topcut.functions.rates import TOP_N, made_cut, top_rate
+from topcut.operators.spreading import grouped_in_parts, spread
 
 MIN_APPEARANCES = 2
 COUNTS = ("appearances", "top_count")
@@ -75,13 +76,23 @@ def add_tallies(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
 def name_tallies(tallies: DataFrame, decks: DataFrame, *keys: str) -> DataFrame:
     """Turn tallies by ``deck_id`` and ``keys`` into tallies by ``deck_name`` and ``keys``."""
     for_all_copies = {count: F.col(count) * F.col("copies") for count in COUNTS}
-    named = tallies.join(listings(decks), "deck_id").withColumns(for_all_copies)
-    return add_tallies(named, "deck_name", *keys)
+    if keys:
+        named = tallies.join(listings(decks).hint("shuffle_hash"), "deck_id")
+        named = spread(named, "deck_name", *keys)
+    else:
+        named = tallies.join(listings(decks), "deck_id")
+    return add_tallies(named.withColumns(for_all_copies), "deck_name", *keys)
 
 
 def deck_totals(results: DataFrame, decks: DataFrame, *keys: str, top_n: int = TOP_N) -> DataFrame:
-    """One tally per deck, or per deck and value of the result columns ``keys``."""
-    return name_tallies(tally(results, "deck_id", *keys, top_n=top_n), decks, *keys)
+    """One tally per deck, or per deck and value of the result columns ``keys``.
+
+    With ``keys`` the tallies may be nearly as many as the results, so they are dealt to more tasks.
+    """
+    if not keys:
+        return name_tallies(tally(results, "deck_id", top_n=top_n), decks)
+    parts = grouped_in_parts(with_values(results, "deck_id"), "deck_id", *keys)
+    return name_tallies(parts.agg(*tally_columns(top_n)), decks, *keys)
 
 
 def deck_sums(results: DataFrame, decks: DataFrame, **measures: Column) -> DataFrame:
