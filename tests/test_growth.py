@@ -241,3 +241,9 @@ def test_tallies_by_circuit_are_dealt_to_enough_tasks(as_if_large):
     plans = as_if_large("deck_performance_by_circuit")
     assert _tasks(plans, "deck_id", "circuit", "_part") >= 20
     assert _tasks(plans, "deck_name", "circuit") >= 20
+
+
+def test_finishes_are_counted_in_enough_tasks_without_their_names(as_if_large):
+    plans = as_if_large("approx_finish_quantiles")
+    assert _tasks(plans, "deck_id", "finish", "_part") >= 20
+    assert not re.search("Window .*deck_name", plans)

@@ -6,7 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.operators.deck_keys import DeckKeys
 from topcut.operators.ordering import quantile_of, with_running_total
+from topcut.operators.spreading import grouped_in_parts, spread
 from topcut.operators.totals import MIN_APPEARANCES, join_names, listings, with_support, with_values
 from topcut.sources.tables import Source
 
@@ -49,27 +51,31 @@ def estimate_finishes(results: DataFrame, decks: DataFrame, tournaments: DataFra
     """Quantiles of each deck's position as a fraction of the registered entrants.
 
     Few fractions are possible, so counting them by deck id shrinks the results as a sketch would,
-    before they meet the names. The quantiles of the counts are exact.
+    before they meet the decks. The quantiles of the counts are exact.
     """
-    counts = (
-        results.join(tournaments, "tournament_id")
+    keys = DeckKeys(decks)
+    finishes = (
+        results.join(tournaments.hint("shuffle_hash"), "tournament_id")
         .where(F.col("position").between(1, F.col("entrants")))
-        .groupBy("deck_id", F.try_divide("position", "entrants").alias("finish"))
-        .count()
-        .join(listings(decks), "deck_id")
-        .groupBy("deck_name", "finish")
+        .select("deck_id", F.try_divide("position", "entrants").alias("finish"))
+    )
+    by_id = grouped_in_parts(finishes, "deck_id", "finish").count()
+    counts = (
+        spread(keys.keyed(by_id), "deck_key", "finish")
+        .groupBy("deck_key", "finish")
         .agg(F.sum(F.col("count") * F.col("copies")).alias("rows"))
     )
     block = F.floor(F.col("finish") * FINISH_BLOCKS)
-    return (
-        with_running_total(counts, ["deck_name"], "finish", "rows", block)
-        .groupBy("deck_name")
+    quantiles = (
+        with_running_total(counts, ["deck_key"], "finish", "rows", block)
+        .groupBy("deck_key")
         .agg(
             F.sum("rows").alias("finishes"),
             *(quantile_of("finish", share).alias(name) for name, share in QUANTILES.items()),
         )
         .where(F.col("finishes") >= MIN_APPEARANCES)
     )
+    return keys.named(quantiles, deck_name="deck_key")
 
 
 def estimate_leaders(results: DataFrame, decks: DataFrame, min_share: float = 0.005) -> DataFrame:
