@@ -247,3 +247,9 @@ def test_finishes_are_counted_in_enough_tasks_without_their_names(as_if_large):
     plans = as_if_large("approx_finish_quantiles")
     assert _tasks(plans, "deck_id", "finish", "_part") >= 20
     assert not re.search("Window .*deck_name", plans)
+
+
+def test_entries_are_dealt_to_enough_tasks_and_meet_their_records_unsorted(as_if_large):
+    plans = as_if_large("top_cut_prediction")
+    assert _tasks(plans, "tournament_id", "player_id") >= 20
+    assert not re.search("SortMergeJoin .*(tournament|deck|player)_id", plans)

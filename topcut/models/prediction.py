@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topcut.functions.rates import made_cut
 from topcut.operators.joins import match
+from topcut.operators.spreading import spread
 from topcut.operators.totals import with_values
 from topcut.sources.scratch import materialize
 from topcut.sources.tables import Source
@@ -32,10 +33,10 @@ def _entries(results: DataFrame, tournaments: DataFrame, cutoff: date) -> DataFr
     entrants = F.col("entrants")
     field = F.when(entrants > EXACT_FIELD_SIZES, EXACT_FIELD_SIZES + F.floor(2 * F.log2(entrants)))
     return (
-        with_values(results, *ENTRY, "date")
+        spread(with_values(results, *ENTRY, "date"), "tournament_id", "player_id")
         .groupBy(*ENTRY)
         .agg(F.min("date").alias("date"), (F.count_if(made_cut()) > 0).alias("top_cut"))
-        .join(tournaments, "tournament_id", "left")
+        .join(tournaments.hint("shuffle_hash"), "tournament_id", "left")
         .select(
             *ENTRY,
             "top_cut",
@@ -84,8 +85,9 @@ def _with_features(entries: DataFrame) -> DataFrame:
         records = rated.groupBy(key).agg(
             F.sum("surprise").alias("record"), F.count("label").alias("known")
         )
+        # Each task hashes its share of the records, and the entries stream past unsorted.
         described = (
-            match(described, records, [key], "left")
+            match(described, records.hint("shuffle_hash"), [key], "left")
             .withColumn(feature, their_record / (others + RECORD_PRIOR))
             .drop("record", "known")
         )
