@@ -25,6 +25,7 @@ from topcut.catalog import QUERIES
 from topcut.models import strength
 from topcut.models.recommendations import recommend
 from topcut.operators import joins, near_names, page_rank, spreading
+from topcut.plans.audits.sql import STANDINGS_AUDIT_SQL
 from topcut.plans.loading.corrections import apply_corrections
 from topcut.plans.loading.sql import FINISH_HISTORY_TABLE_SQL
 from topcut.plans.relations import head_to_head
@@ -253,3 +254,14 @@ def test_entries_are_dealt_to_enough_tasks_and_meet_their_records_unsorted(as_if
     plans = as_if_large("top_cut_prediction")
     assert _tasks(plans, "tournament_id", "player_id") >= 20
     assert not re.search("SortMergeJoin .*(tournament|deck|player)_id", plans)
+
+
+def test_standings_are_audited_in_enough_tasks_without_tripling_the_rows(as_if_large):
+    plans = as_if_large("standings_audit")
+    assert _tasks(plans, "tournament_id") >= 20
+    assert "Expand" not in plans
+
+
+def test_a_crowded_tournament_gets_the_same_audit(spark, monkeypatch, lopsided):
+    monkeypatch.setattr(spreading, "CROWDED_ROWS", 25)
+    assert_matches_sql(QUERIES["standings_audit"](spark, lopsided), lopsided, STANDINGS_AUDIT_SQL)

@@ -2,32 +2,44 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions import first_label, sum_if
 from topcut.functions.dates import DEADLINE_DAYS, load_delay, month_of
 from topcut.functions.rates import made_cut
 from topcut.operators.ordering import quantile_of
+from topcut.operators.spreading import by_group_size, crowding, spread
 from topcut.operators.totals import with_values
 from topcut.sources.tables import Source
 
 
+def _reported(results: DataFrame, fits: bool) -> DataFrame:
+    """Each tournament's counts, from the rows of each of its players and of each position."""
+
+    def rows_by(column: str) -> GroupedData:
+        dealt_by = ["tournament_id"] if fits else ["tournament_id", column]
+        counted = spread(results, *dealt_by).groupBy("tournament_id", column).count()
+        return counted.groupBy("tournament_id")
+
+    by_player = rows_by("player_id").agg(
+        sum_if(F.isnotnull("player_id"), "count").alias("member_rows"),
+        F.count("player_id").alias("players"),
+    )
+    by_position = rows_by("position").agg(
+        F.sum("count").alias("result_rows"),
+        sum_if(made_cut(), "count").alias("top_rows"),
+        sum_if(F.col("position") >= 1, "count").alias("placed_rows"),
+        F.count("position").alias("positions"),
+        F.max("position").alias("last_position"),
+    )
+    return by_player.join(by_position, "tournament_id")
+
+
 def check_standings(results: DataFrame, tournaments: DataFrame) -> DataFrame:
     """One row per tournament that is played or registered, with the first fault found in it."""
-    reported = (
-        with_values(results, "tournament_id")
-        .groupBy("tournament_id")
-        .agg(
-            F.count("*").alias("result_rows"),
-            F.count_if(made_cut()).alias("top_rows"),
-            F.count("player_id").alias("member_rows"),
-            F.count_distinct("player_id").alias("players"),
-            F.count_if(F.col("position") >= 1).alias("placed_rows"),
-            F.count_distinct("position").alias("positions"),
-            F.max("position").alias("last_position"),
-        )
-    )
+    played = with_values(results, "tournament_id")
+    reported = by_group_size(played, crowding(played, "tournament_id"), _reported)
     register = tournaments.select("tournament_id", "entrants", F.lit(True).alias("registered"))
     rows, last, entrants = F.col("result_rows"), F.col("last_position"), F.col("entrants")
     status = first_label(
